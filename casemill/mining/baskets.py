@@ -48,7 +48,7 @@ def frequent_itemsets(baskets: Baskets, min_support: float) -> DataFrame:
     """
     needed = max(math.ceil(Fraction(str(min_support)) * baskets.count), 1)
     common = baskets.contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    gathered = lookup_join(baskets.contents, checkpoint(common), "item", "left_semi").groupBy("basket")
+    gathered = lookup_join(baskets.contents, common, "item", "left_semi").groupBy("basket")
     transactions = checkpoint(gathered.agg(F.collect_list("item").alias("items")).drop("basket"))
     if remaining := transactions.count():
         # FP-growth rounds its share up to a count, so half a basket less lands on the exact threshold.

@@ -1,7 +1,7 @@
 """k-means with many starts and several k, in a few shared scans.
 
 Fitting each start on its own takes tens of scans per start. Here every start first settles on the grid summary of
-all points. Lloyd's iterations on the points themselves then finish all the starts together, one scan per iteration.
+all points. Lloyd's iterations on the points themselves then finish the best starts together, one scan per iteration.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ CELL_BUDGET = 4096
 MAX_ITERATIONS = 300
 
 # A run has converged once no centre would move by more than this share of the points' distance from their centres.
-TOLERANCE = 1e-3
+TOLERANCE = 3e-3
+
+# Starts whose inertia on the summary is within this share of the lowest are too close to call there.
+SUMMARY_MARGIN = 2e-3
 
 
 @dataclass(frozen=True)
@@ -54,14 +57,20 @@ def kmeans_sweep(
     cells = summarise_points(df, columns, CELL_BUDGET)
     if not len(cells):
         return {k: Clustering(columns, cells.centres, 0.0, 0) for k in counts}
-    sites, sizes, runs = cells.centres, cells.sizes, {}
-    for k in counts:
-        random = np.random.default_rng([seed, k])
-        for _ in range(starts):
-            centres = _settle(sites, sizes, _spread_centres(sites, sizes, k, random))
-            runs[k, centres.round(9).tobytes()] = centres
-    finished = list(zip(runs, _finish(df, columns, list(runs.values()))))
-    return {k: min((run for (own, _), run in finished if own == k), key=lambda run: run.inertia) for k in counts}
+    contenders = [(k, centres) for k in counts for centres in _contenders(cells.centres, cells.sizes, k, starts, seed)]
+    finished = _finish(df, columns, [centres for _, centres in contenders])
+    return {
+        k: min((run for (own, _), run in zip(contenders, finished) if own == k), key=lambda run: run.inertia)
+        for k in counts
+    }
+
+
+def _contenders(sites: np.ndarray, sizes: np.ndarray, k: int, starts: int, seed: int) -> list[np.ndarray]:
+    """The distinct centres at which the starts settle on the summary, apart from those that have clearly lost."""
+    random = np.random.default_rng([seed, k])
+    settled = [_settle(sites, sizes, _spread_centres(sites, sizes, k, random)) for _ in range(starts)]
+    by_inertia = {_cluster_sums(sites, sizes, centres)[:, 1].sum(): centres for centres in settled}
+    return [centres for inertia, centres in by_inertia.items() if inertia <= min(by_inertia) * (1 + SUMMARY_MARGIN)]
 
 
 def _in_order(centres: np.ndarray) -> np.ndarray:

@@ -105,7 +105,7 @@ def _search(candidates: DataFrame, queries: DataFrame, k: int, division: regions
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered, points = offered.sort_by("id"), _points(asked)
-        reach = np.array(asked["reach"])
+        reach = asked["reach"].to_numpy().copy()
         distances, rows = _nearest(points, _points(offered), reach, k)
         elsewhere = [[] for _ in points]
         for region, visitors in regions.within_reach(division, points, reach) if division is not None else ():

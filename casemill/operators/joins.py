@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
 from casemill.operators.sets import union_all
+from casemill.scratch import columnar_checkpoint
 from casemill.session import shuffle_partitions
 
+# Any further key holds under a thousandth of the rows. It joins unsalted, and adaptive execution splits its task.
+MAX_SALTED_KEYS = 1000
+
+_CHEAP_TO_HASH = (NumericType, TimestampType, TimestampNTZType)
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -19,44 +25,46 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``facts`` to a table with few rows per ``key``; ``how`` is left, inner, left_semi or left_anti.
+    """Join ``facts`` to a computed table with few rows per ``key``; ``how`` is left, inner, left_semi or left_anti.
 
     A lookup that is small enough is broadcast. A larger one is shuffled, with the facts of hot keys salted over
-    several tasks. A stream cannot be counted in advance, so its batches take a plain shuffle join.
+    several tasks. Spark overestimates what filters and aggregations leave, so a lookup that seems too large is first
+    written out to learn its true size.
     """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
-    if facts.isStreaming:
-        return facts.join(lookup, key, how)
-    return _salted_join(facts, lookup, key, how)
-
+    return _join(facts, lookup if fits_broadcast(lookup) else columnar_checkpoint(lookup), key, how, facts)
 
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """Keys with more than one task's share of the rows, and the number of shares each holds.
 
-    There are fewer such keys than shuffle partitions, whatever the size of the table.
-    """
-    counts = facts.groupBy(F.col(key).alias("_hot_key")).count()
-    share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(facts.sparkSession)
-    return counts.select("_hot_key", F.ceil(F.col("count") / share).alias("_ways")).where(F.col("_ways") > 1)
+def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Attach each stored dimension by its key column as :func:`lookup_join` does, keeping unmatched facts."""
+    joined = facts
+    for key, dimension in dimensions.items():
+        joined = _join(joined, dimension, key, "left", facts)
+    return joined
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(facts, key))
+def _join(facts: DataFrame, lookup: DataFrame, key: str, how: str, keys_from: DataFrame) -> DataFrame:
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    if facts.isStreaming:
+        # A stream's keys cannot be counted in advance; its batches are bounded by the source instead.
+        return facts.join(lookup, key, how)
+    hot = F.broadcast(_hot_keys(keys_from, key))
     is_hot, ways = F.col(key).eqNullSafe(F.col("_hot_key")), F.coalesce("_ways", F.lit(1))
     # The salt is a hash of the row, so a task that is run again sends each row where it went before.
-    row_hash = F.xxhash64(*[field.name for field in facts.schema if isinstance(field.dataType, AtomicType)])
+    row_hash = F.xxhash64(*[field.name for field in keys_from.schema if isinstance(field.dataType, _CHEAP_TO_HASH)], key)
     salted = facts.join(hot, is_hot, "left").select(*facts.columns, F.pmod(row_hash, ways).alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copied = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt.alias("_salt"))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Attach each dimension by its key column, keeping facts whose key is null or unknown."""
-    for key, dimension in dimensions.items():
-        facts = lookup_join(facts, dimension, key)
-    return facts
+def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    """The commonest keys that hold more than one task's share of the rows, with the number of shares."""
+    counts = facts.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+    leaders = counts.sort(F.desc("_rows"), F.desc("_is_total"), key).limit(MAX_SALTED_KEYS + 1)
+    share = F.max("_rows").over(Window.partitionBy()) / shuffle_partitions(facts.sparkSession)
+    shares = leaders.withColumn("_ways", F.ceil(F.col("_rows") / share)).where("_is_total = 0 AND _ways > 1")
+    return shares.select(F.col(key).alias("_hot_key"), "_ways")
 
 
 def anti_join(children: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

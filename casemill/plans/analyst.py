@@ -16,8 +16,10 @@ from casemill.functions.sla import ratio_and_flags, sla_met
 from casemill.functions.text import ordinal_encode
 from casemill.plans.inputs import PRIORITIES, REQUEST_COLUMNS, read_input
 from casemill.plans.marts import attach_dimensions, features_of, read_dimensions
+from casemill.plans.registry import job
 from casemill.plans.staging import HOURS_IN_A_YEAR, UNKNOWN_AGE, typed_fields
 from casemill.reporting import report
+from casemill.scratch import checkpoint
 from casemill.sources.store import Store
 
 CLEANED = "exports.service_requests_clean"
@@ -53,6 +55,7 @@ def cleaned_requests(spark: SparkSession, data_dir: str, *dimensions: str) -> Da
     return attach_dimensions(cleaned, read_dimensions(spark, data_dir, *dimensions))
 
 
+@job
 def clean_requests(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Clean and judge the extract, report what that removed, save it as CSV and return it as read back."""
     raw = read_input(spark, data_dir, "service_requests")
@@ -70,6 +73,7 @@ def clean_requests(spark: SparkSession, data_dir: str, store: Store | None = Non
     return (store or Store(spark)).export_csv(CLEANED, cleaned)
 
 
+@job
 def engineer_features(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Add calendar parts, flags, district context and the SLA ratio to the cleaned rows, and save them as CSV."""
     derived = calendar_features("submitted_at", "submitted") | {"priority_rank": ordinal_encode("priority", PRIORITIES)}

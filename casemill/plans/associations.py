@@ -10,6 +10,7 @@ from casemill.functions.text import itemset_label
 from casemill.mining.baskets import Baskets, association_rules, build_baskets, frequent_itemsets
 from casemill.operators.joins import lookup_join
 from casemill.plans.inputs import read_input
+from casemill.plans.registry import job
 from casemill.reporting import as_records, report
 
 RETAIL_SUPPORT = 0.03
@@ -21,6 +22,7 @@ def _retail_baskets(spark: SparkSession, data_dir: str) -> Baskets:
     return build_baskets(read_input(spark, data_dir, "retail_transactions"), ["basket_id"], "item")
 
 
+@job
 def retail_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = RETAIL_SUPPORT) -> DataFrame:
     """Every set of items, of any size, that is bought together often enough to matter."""
     return frequent_itemsets(_retail_baskets(spark, data_dir), min_support).select(
@@ -28,6 +30,7 @@ def retail_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: fl
     )
 
 
+@job
 def retail_association_rules(spark: SparkSession, data_dir: str, min_support: float = RETAIL_SUPPORT) -> DataFrame:
     """The rules "who buys these also buys those" that hold at least as often as chance. The strongest are reported."""
     baskets = _retail_baskets(spark, data_dir)
@@ -38,6 +41,7 @@ def retail_association_rules(spark: SparkSession, data_dir: str, min_support: fl
     return rules
 
 
+@job
 def service_association_rules(spark: SparkSession, data_dir: str, min_support: float = SERVICE_SUPPORT) -> DataFrame:
     """Services that are requested together, among the district days on which two or more were requested.
 

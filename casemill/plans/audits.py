@@ -13,6 +13,7 @@ from casemill.operators.projection import coercion_audit
 from casemill.plans.analyst import cleaned_requests
 from casemill.plans.inputs import AS_OF, REQUEST_COLUMNS, read_input
 from casemill.plans.marts import enriched_requests
+from casemill.plans.registry import job
 from casemill.plans.staging import clean_rows, stage, staged_requests
 from casemill.quality import checks
 from casemill.quality.inspections import freshness, reconcile_counts, sequence_breaks
@@ -24,6 +25,7 @@ ERROR_AFTER = timedelta(days=90)
 MIN_AGE_BAND_SHARE = 0.85
 
 
+@job
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether the extract as a whole, and each channel that feeds it, has gone stale."""
     channels = checkpoint(
@@ -36,6 +38,7 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return both.withColumns(freshness("newest_at", as_of, WARN_AFTER, ERROR_AFTER))
 
 
+@job
 def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each conversion of the extract would silently destroy, such as reading mixed times as ISO only."""
     readings = [
@@ -49,13 +52,14 @@ def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coercion_audit(raw, [(column, label, parse(column)) for column, label, parse in readings])
 
 
+@job
 def duplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that arrived more than once, and whether their copies are identical, reformatted or conflicting.
 
     Repeated ids are found from the id column alone, so only their few rows are compared in full.
     """
     raw = read_input(spark, data_dir, "service_requests")
-    repeated = checkpoint(raw.groupBy("request_id").count().where("count > 1").select("request_id"))
+    repeated = raw.groupBy("request_id").count().where("count > 1").select("request_id")
     raw_versions = lookup_join(raw, repeated, "request_id", "left_semi").groupBy(*REQUEST_COLUMNS).count()
     kind = F.when(F.col("raw_versions") == 1, "identical").when(F.col("cleaned_versions") == 1, "format_only")
     return (
@@ -68,6 +72,7 @@ def duplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and staged rows per district and service, to show where staging removed rows and that it added none."""
     raw = read_input(spark, data_dir, "service_requests")
@@ -82,6 +87,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def compare_cleaning_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows on which the analyst's cleaning and the warehouse disagree, which explain why their figures differ."""
     shared = ["request_id", "submitted_at", "resolved_at", "priority", "status", "resolution_hours", "sla_met"]
@@ -90,6 +96,7 @@ def compare_cleaning_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return equality.offending_rows(cleaned_requests(spark, data_dir))
 
 
+@job
 def check_request_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gap in the sequence of request ids, with its length. Gaps point to requests lost on the way."""
     breaks = sequence_breaks(read_input(spark, data_dir, "service_requests"), "request_id")
@@ -99,6 +106,7 @@ def check_request_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_district_groups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The completeness, variety and recency checks that each pair of district and channel fails."""
     by = ["district_id", "channel_id"]

@@ -11,10 +11,12 @@ from casemill.ml import metrics
 from casemill.operators.aggregates import with_overall_group
 from casemill.plans.inputs import PRIORITIES
 from casemill.plans.marts import enriched_requests
+from casemill.plans.registry import job
 
 CUTOFF_PERCENTAGES = range(5, 100, 5)
 
 
+@job
 def target_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of taking a service's target as the forecast of resolution time, overall and per priority."""
     grouped = with_overall_group(enriched_requests(spark, data_dir), "priority", PRIORITIES, "group_name")
@@ -30,16 +32,19 @@ def _band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(guessed, "resolution_band", "guess", BANDS, weight="count")
 
 
+@job
 def band_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where it goes wrong to predict the commonest speed band among requests of equal priority and channel type."""
     return _band_confusion(spark, data_dir).withColumnRenamed("row_count", "requests")
 
 
+@job
 def band_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy of the forecast of :func:`band_confusion_matrix`, per band and averaged."""
     return metrics.classification_report(_band_confusion(spark, data_dir))
 
 
+@job
 def miss_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How precision and recall of miss alerts trade off as the cut-off moves.
 

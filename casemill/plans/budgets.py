@@ -16,6 +16,7 @@ from casemill.operators.ranking import dedupe_by_key
 from casemill.operators.series import fill_grid
 from casemill.plans.inputs import read_input
 from casemill.plans.marts import enriched_requests
+from casemill.plans.registry import job
 from casemill.reporting import report, tally
 from casemill.scratch import checkpoint, columnar_checkpoint
 from casemill.session import small_table
@@ -78,6 +79,7 @@ def land_budgets(workbooks: DataFrame, store: Store, quarters: Sequence[str] = Q
     )
 
 
+@job
 def ingest_budget_workbooks(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Land workbooks laid out for human readers as one tidy table, without their titles, spacers and totals."""
     store = store or Store(spark)
@@ -85,6 +87,7 @@ def ingest_budget_workbooks(spark: SparkSession, data_dir: str, store: Store | N
     return store.read(BUDGETS)
 
 
+@job
 def budget_against_demand(spark: SparkSession, data_dir: str, quarters: Sequence[str] = QUARTERS) -> DataFrame:
     """Each district's latest budget and headcount per quarter beside its requests and SLA rate.
 

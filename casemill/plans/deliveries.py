@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from casemill.functions.cleaning import fold_missing
 from casemill.functions.parsing import parse_integer
-from casemill.operators.joins import lookup_join
+from casemill.operators.joins import star_join
 from casemill.operators.sets import union_all
 from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, REQUEST_COLUMNS, REQUEST_IDS, STATUSES, read_input
+from casemill.plans.registry import job
 from casemill.plans.staging import STAGED, clean_rows, is_invalid_duration, staged_requests, staged_table, typed_fields
 from casemill.quality.rules import RowCheck
 from casemill.quality.suite import broken_rules
 from casemill.reporting import report, tally
 from casemill.scratch import checkpoint
-from casemill.session import run_concurrently
+from casemill.session import run_together
 from casemill.sources.delimited import MISSING_SPELLINGS, csv_records
 from casemill.sources.store import Store
 
@@ -52,6 +53,7 @@ def land_request_files(lines: DataFrame, store: Store) -> dict:
     return report("ingest_request_files", rows=landed.count(), problems=tally(problems, "problem"))
 
 
+@job
 def ingest_request_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Land the delivered request files as uninterpreted text, so that nothing is lost before it can be checked."""
     store = store or Store(spark)
@@ -59,6 +61,7 @@ def ingest_request_files(spark: SparkSession, data_dir: str, store: Store | None
     return store.read(LANDED_REQUESTS)
 
 
+@job
 def union_delivery_tables(
     spark: SparkSession, data_dir: str, pattern: str = "requests%", exclude: str = "%tmp%"
 ) -> DataFrame:
@@ -91,12 +94,16 @@ def _delivery_rules() -> list[RowCheck]:
     ]
 
 
+@job
 def validate_deliveries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """List every rule that a delivered record breaks. Records with an error are quarantined, the others accepted."""
-    records = looked_up = request_records(read_input(spark, data_dir, "extract_lines"))
-    for name, key in DIMENSION_KEYS.items():
-        known = read_input(spark, data_dir, name).select(F.col(key).alias("id"), F.lit(True).alias(f"known_{key}"))
-        looked_up = lookup_join(looked_up.withColumn("id", parse_integer(key)), known, "id")
+    records = request_records(read_input(spark, data_dir, "extract_lines"))
+    known = {
+        f"parsed_{key}": read_input(spark, data_dir, name).select(key, F.lit(True)).toDF(f"parsed_{key}", f"known_{key}")
+        for name, key in DIMENSION_KEYS.items()
+    }
+    parsed = records.withColumns({f"parsed_{key}": parse_integer(key) for key in DIMENSION_KEYS.values()})
+    looked_up = star_join(parsed, known)
     judged = checkpoint(looked_up.select(*records.columns, broken_rules(_delivery_rules()).alias("reasons")))
 
     has_error = F.array_contains("reasons.severity", "error")
@@ -104,6 +111,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str, store: Store | None
     return judged.select("file_name", "line_no", F.inline("reasons")).withColumnRenamed("value", "raw_value")
 
 
+@job
 def merge_late_deliveries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Upsert the accepted deliveries into the stored staged table, writing only the requests that change.
 
@@ -111,12 +119,11 @@ def merge_late_deliveries(spark: SparkSession, data_dir: str, store: Store | Non
     table is first built from the extract if it is absent.
     """
     store = store or Store(spark)
-    preparations = [
+    run_together(
+        spark,
         lambda: store.read_or_build(STAGED, lambda: store.replace(STAGED, staged_requests(spark, data_dir))),
         lambda: validate_deliveries(spark, data_dir, store),
-    ]
-    run_concurrently(spark, lambda prepare: prepare(), preparations)
-
+    )
     table = staged_table(store)
     table.upsert(clean_rows(store.read(ACCEPTED).withColumns({key: parse_integer(key) for key in REQUEST_IDS})))
     added, displaced = table.last_change()

@@ -13,6 +13,7 @@ from casemill.operators.reshape import unpivot
 from casemill.operators.sampling import SEED, sample_condition
 from casemill.plans.inputs import read_input
 from casemill.plans.marts import enriched_requests, features_of
+from casemill.plans.registry import job
 from casemill.plans.staging import stage
 from casemill.scratch import checkpoint
 from casemill.sources.store import Store
@@ -21,12 +22,14 @@ ORDERED_FEATURES = "exports.ordered_features"
 KEY_FIELDS = ("request_id", "submitted_at", "status", "resolved_at", "citizen_age_band")
 
 
+@job
 def unpivot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract as one row per field and value, blanks as null and without the personal age band."""
     raw = blank_to_null(read_input(spark, data_dir, "service_requests"))
     return unpivot(raw, ["request_id"], remove=["citizen_age_band"])
 
 
+@job
 def request_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two portable keys for every raw row: one that tells null from the empty string, and one that does not."""
     return read_input(spark, data_dir, "service_requests").select(
@@ -36,6 +39,7 @@ def request_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def district_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """An identifier-safe slug of each district's name, and how many districts would collide on it."""
     slugs = read_input(spark, data_dir, "districts").select("district_id", slugify("district_name").alias("slug"))
@@ -44,6 +48,7 @@ def district_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(slugs, collisions, "slug").select("district_id", "slug", sharing)
 
 
+@job
 def ordered_feature_export(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Export the modelling table as CSV files that, taken in name order, always hold the rows in the same order."""
     features = features_of(enriched_requests(spark, data_dir, "channels", "districts"))
@@ -53,6 +58,7 @@ def ordered_feature_export(spark: SparkSession, data_dir: str, store: Store | No
     return ordered
 
 
+@job
 def sample_requests(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = SEED) -> DataFrame:
     """A repeatable sample of staged requests in which every request is equally likely, however often it was sent.
 

@@ -14,6 +14,7 @@ from casemill.operators.joins import align_groups
 from casemill.operators.reshape import unpivot
 from casemill.operators.sampling import SEED, assign_folds, train_test_split
 from casemill.plans.marts import INPUTS, attach_dimensions, enriched_requests, features_of, read_dimensions
+from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
 from casemill.reporting import report
 from casemill.scratch import checkpoint
@@ -41,12 +42,14 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(modelling_table(spark, data_dir).dropna(subset=LABEL))
 
 
+@job
 def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = SEED) -> DataFrame:
     """The repeatable split that all SLA classifiers share: an equal part of each class is held out for testing."""
     labels = checkpoint(enriched_requests(spark, data_dir).select(KEY, LABEL))
     return train_test_split(labels, KEY, LABEL, test_share, seed)
 
 
+@job
 def impute_and_scale(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Every request's inputs, filled and standardised with figures learned on judged requests and saved for reuse."""
     features = checkpoint(modelling_table(spark, data_dir).drop(*OUTCOMES))
@@ -57,6 +60,7 @@ def impute_and_scale(spark: SparkSession, data_dir: str, store: Store | None = N
     return model.transform(features).drop(LABEL)
 
 
+@job
 def one_hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's channel as a list of indicators, one for every channel name in use."""
     staged = staged_requests(spark, data_dir).select(KEY, "channel_id")
@@ -67,11 +71,13 @@ def one_hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.withColumns(one_hot("channel_name", levels))
 
 
+@job
 def redundant_features(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """The pairs of candidate features that tell the same story, so that one of each can go."""
     return selection.correlated_pairs(impute_median(labelled_rows(spark, data_dir), CANDIDATES), CANDIDATES, threshold)
 
 
+@job
 def feature_filter_scores(spark: SparkSession, data_dir: str, keep: int = 5) -> DataFrame:
     """Each candidate's F statistic and mutual information against the label, and whether F puts it among the best."""
     filled = impute_median(labelled_rows(spark, data_dir), CANDIDATES)
@@ -81,6 +87,7 @@ def feature_filter_scores(spark: SparkSession, data_dir: str, keep: int = 5) ->
     return ranked.withColumn("selected", F.col("f_rank") <= keep)
 
 
+@job
 def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column alone ranks the label. An area far from a half is signal, or leakage of the outcome."""
     columns = [*INPUTS, *OUTCOMES]
@@ -90,6 +97,7 @@ def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_groups([listed, areas], ["feature"]).fillna(0, ["positives", "negatives"])
 
 
+@job
 def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which a refitted logistic model gives up its weakest feature, and which five and three it keeps."""
     dropped = selection.recursive_elimination(labelled_rows(spark, data_dir), CANDIDATES, LABEL, keep=3)
@@ -99,6 +107,7 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFra
     return small_table(spark, rows, "feature string, dropped_in_round int, kept_at_five boolean, kept_at_three boolean")
 
 
+@job
 def cross_validate_selection(
     spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 5, 7, 9), folds: int = 5
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from casemill.operators.aggregates import group_stats
 from casemill.operators.joins import lookup_join
 from casemill.plans.inputs import read_input
 from casemill.plans.marts import enriched_requests
+from casemill.plans.registry import job
 from casemill.reporting import report, tally
 from casemill.scratch import checkpoint, columnar_checkpoint
 from casemill.sources.feeds import RecordedTransport, RetryPolicy, Transport, fetch_feeds
@@ -24,6 +25,7 @@ FEED_SCHEMA = (
 )
 
 
+@job
 def fetch_holiday_feeds(
     spark: SparkSession, data_dir: str, policy: RetryPolicy = RetryPolicy(), transport: Transport = RecordedTransport()
 ) -> DataFrame:
@@ -65,6 +67,7 @@ def land_holidays(feeds: DataFrame, store: Store, transport: Transport, policy:
     return report("ingest_holiday_feeds", rows=landed.count(), problems=tally(problems, "problem"))
 
 
+@job
 def ingest_holiday_feeds(
     spark: SparkSession, data_dir: str, store: Store | None = None, transport: Transport = RecordedTransport()
 ) -> DataFrame:
@@ -74,6 +77,7 @@ def ingest_holiday_feeds(
     return store.read(HOLIDAYS)
 
 
+@job
 def holiday_sla_effect(spark: SparkSession, data_dir: str, transport: Transport = RecordedTransport()) -> DataFrame:
     """Each service's SLA rate and median hours on holidays, weekends and working days, by each district's own feed.
 

@@ -18,6 +18,7 @@ from casemill.operators.quantiles import FREQUENCY, MEDIAN, quantiles_of_frequen
 from casemill.operators.series import fill_grid, month_spine, period_change, running_total
 from casemill.operators.sets import union_all
 from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, read_input
+from casemill.plans.registry import job
 from casemill.plans.staging import STAGED_COLUMNS, staged_requests
 from casemill.quality.checks import check_dense_spine, check_key
 from casemill.quality.suite import enforce
@@ -169,6 +170,7 @@ def store_fact(enriched: DataFrame, store: Store) -> DataFrame:
     return store.replace(FACT, enriched.select(*FACT_COLUMNS), partition_by=["submitted_month_start"])
 
 
+@job
 def publish_dimensions(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store and check the four dimension tables, and list all their members in one table."""
     lists = read_dimensions(spark, data_dir, *DIMENSIONS)
@@ -183,12 +185,14 @@ def publish_dimensions(spark: SparkSession, data_dir: str, store: Store | None =
     return union_all([members(table, dimension) for table, dimension in stored.items()], allow_missing=True)
 
 
+@job
 def enrich_requests(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Publish every request with all its dimensions, calendar attributes and SLA outcome, defined in one place."""
     enriched = enriched_requests(spark, data_dir, "channels", "districts", "departments")
     return (store or Store(spark)).publish(ENRICHED, enriched)
 
 
+@job
 def request_fact(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the reporting fact table, one row per request however faulty, and check its key."""
     fact = store_fact(enriched_requests(spark, data_dir), store or Store(spark))
@@ -196,6 +200,7 @@ def request_fact(spark: SparkSession, data_dir: str, store: Store | None = None)
     return fact
 
 
+@job
 def sla_performance(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the mart that tells whether each service meets its target, month by month.
 
@@ -206,6 +211,7 @@ def sla_performance(spark: SparkSession, data_dir: str, store: Store | None = No
     return (store or Store(spark)).replace(SLA_MART, mart)
 
 
+@job
 def department_backlog(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the gap-free monthly trend of each department's unresolved requests, and check that it has no gaps.
 
@@ -219,12 +225,14 @@ def department_backlog(spark: SparkSession, data_dir: str, store: Store | None =
     return mart
 
 
+@job
 def request_features(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the governed modelling table. Nothing is filled or scaled; each model learns that from its own rows."""
     features = features_of(enriched_requests(spark, data_dir, "channels", "districts"))
     return (store or Store(spark)).replace(FEATURES, features)
 
 
+@job
 def service_sla_rollup(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Each service's overall SLA percentage, from the stored monthly mart, which is built first if it is absent."""
     store = store or Store(spark)

@@ -16,6 +16,7 @@ from casemill.operators.sampling import train_test_split
 from casemill.operators.sets import union_all
 from casemill.plans.features import KEY, LABEL, labelled_rows, modelling_table
 from casemill.plans.marts import INPUTS, enriched_requests
+from casemill.plans.registry import job
 from casemill.reporting import as_records, report
 from casemill.scratch import checkpoint
 from casemill.session import run_concurrently, small_table
@@ -52,6 +53,7 @@ def _predict_sla(spark: SparkSession, data_dir: str, estimator: Estimator, job:
     return scored.toDF(KEY, "split", "actual_sla_met", "predicted_probability", "predicted_sla_met")
 
 
+@job
 def resolution_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours each request will take, by least squares; the coefficients say what each input costs."""
     timed = modelling_table(spark, data_dir).dropna(subset=HOURS).select(KEY, F.col(HOURS).cast("double"), *INPUTS)
@@ -64,26 +66,31 @@ def resolution_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select(KEY, "split", HOURS, "prediction").toDF(KEY, "split", "actual_hours", "predicted_hours")
 
 
+@job
 def linear_descent_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of the resolution-time model falls, and its weights settle, under gradient descent."""
     return linear.linear_descent_curve(checkpoint(modelling_table(spark, data_dir).select(HOURS, *INPUTS)), INPUTS, HOURS)
 
 
+@job
 def sla_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each judged request's chance of meeting its target, by logistic regression."""
     return _predict_sla(spark, data_dir, logistic.logistic_regression(INPUTS, LABEL), "sla_logistic_model")
 
 
+@job
 def logistic_descent_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the loss of the SLA classifier falls, and its weights settle, under gradient descent."""
     return logistic.logistic_descent_curve(labelled_rows(spark, data_dir), INPUTS, LABEL)
 
 
+@job
 def sla_boosted_trees(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
     """Each judged request's chance of meeting its target, by gradient-boosted trees."""
     return _predict_sla(spark, data_dir, trees.gradient_boosting(INPUTS, LABEL, tree_count), "sla_boosted_trees")
 
 
+@job
 def tree_depth_curve(spark: SparkSession, data_dir: str, max_depth: int = 20) -> DataFrame:
     """Where a decision tree starts to overfit: its training accuracy keeps rising with depth, its test accuracy not."""
     curve = trees.depth_curve(_split_rows(spark, data_dir), INPUTS, LABEL, max_depth)
@@ -91,6 +98,7 @@ def tree_depth_curve(spark: SparkSession, data_dir: str, max_depth: int = 20) ->
     return curve.select("max_depth", labelled, *curve.columns[1:])
 
 
+@job
 def speed_band_forest(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
     """Whether each request will be Fast, On-time or Slow, by a three-class random forest."""
     band = ordinal_encode("resolution_band", BANDS).alias("band")
@@ -107,6 +115,7 @@ def speed_band_forest(spark: SparkSession, data_dir: str, tree_count: int = 300)
     return predicted
 
 
+@job
 def forest_feature_importances(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
     """The inputs that a random forest leans on to tell met from missed targets, the most important first."""
     model = trees.random_forest(INPUTS, LABEL, tree_count).fit(_split_rows(spark, data_dir).where(TRAIN))
@@ -115,6 +124,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, tree_count: i
     return small_table(spark, rows, "feature string, importance double, position int")
 
 
+@job
 def sla_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Each held-out request judged by the vote of its nearest training requests, with and without scaling.
 
@@ -142,6 +152,7 @@ def sla_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 15) -> D
     return predicted
 
 
+@job
 def model_leaderboard(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
     """Five SLA classifiers on one split, beside one that is shown the outcome and so looks too good to be true."""
     rows = _split_rows(spark, data_dir)

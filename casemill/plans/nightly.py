@@ -19,6 +19,7 @@ from casemill.plans.budgets import land_budgets
 from casemill.plans.deliveries import land_request_files
 from casemill.plans.holidays import land_holidays
 from casemill.plans.inputs import SCHEMAS, read_input
+from casemill.plans.registry import job
 from casemill.plans.scoring import PREDICTIONS, risk_of, score_features
 from casemill.quality.suite import ChecksFailed
 from casemill.reporting import as_records, report
@@ -124,6 +125,7 @@ def run_steps(spark: SparkSession, sources: Sources, store: Store, steps: Sequen
     return results
 
 
+@job
 def nightly_run(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Run the whole night on the tables of ``data_dir``, and return one row per step."""
     results = run_steps(spark, Sources(data_dir), store or Store(spark), list(STEPS))

@@ -15,6 +15,7 @@ from casemill.operators.series import date_spine, fill_grid, period_change, resa
 from casemill.plans.analyst import repaired_requests
 from casemill.plans.inputs import AS_OF, PRIORITIES, STATUSES, read_input
 from casemill.plans.marts import enriched_requests
+from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
 
 # The Mondays on which the reporting calendar starts, and before which it ends.
@@ -22,6 +23,7 @@ CALENDAR_START = date(2024, 1, 1)
 CALENDAR_END = date(2025, 3, 3)
 
 
+@job
 def most_overdue_requests(spark: SparkSession, data_dir: str, size: int = 100, as_of: datetime = AS_OF) -> DataFrame:
     """Each department's work list: its open requests that are furthest past their target."""
     allowed = F.col("target_resolution_hours").cast("bigint") * 3600
@@ -35,6 +37,7 @@ def most_overdue_requests(spark: SparkSession, data_dir: str, size: int = 100, a
     return ranked.select("department_id", "position", *details)
 
 
+@job
 def weekly_district_volume(
     spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
@@ -50,12 +53,14 @@ def weekly_district_volume(
     return grid.withColumns({"running_requests": running_total(*trend), "change": period_change(*trend)})
 
 
+@job
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned requests per calendar month and the change on the month before, to show whether demand is growing."""
     months = resample_counts(repaired_requests(spark, data_dir), "submitted_at", "requests")
     return months.withColumn("change", period_change("requests", "month_start"))
 
 
+@job
 def pivot_status_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per district, for a spreadsheet: its requests by status and its total hours by priority."""
     counts = pivot("status", STATUSES, prefix="status_")

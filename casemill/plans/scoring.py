@@ -15,8 +15,10 @@ from casemill.operators.sampling import train_test_split
 from casemill.plans.features import KEY, LABEL, OUTCOMES
 from casemill.plans.marts import FEATURES, request_features
 from casemill.plans.models import TRAIN, held_out_quality
+from casemill.plans.registry import job
 from casemill.reporting import as_records, report
 from casemill.scratch import checkpoint
+from casemill.session import run_together
 from casemill.sources.store import Store
 
 PREDICTIONS = "ml.sla_predictions"
@@ -52,10 +54,20 @@ def stored_sla_model(spark: SparkSession, data_dir: str, store: Store) -> Pipeli
 
 
 def score_features(features: DataFrame, store: Store) -> dict:
-    """Fit the model, replace the predictions table, and report the sizes and the held-out quality."""
+    """Fit the model, replace the saved model and the predictions, and report the sizes and the held-out quality."""
     model, rows, sizes = _fit(features)
-    scored = checkpoint(with_chance(model, rows).select(KEY, "split", LABEL, "chance", "predicted"))
-    predictions = scored.select(
+
+    def predict() -> dict:
+        scored = checkpoint(with_chance(model, rows).select(KEY, "split", LABEL, "chance", "predicted"))
+        store.replace(PREDICTIONS, _predictions(scored))
+        return held_out_quality(scored)
+
+    quality, _ = run_together(store.spark, predict, lambda: store.save_model(SLA_MODEL, model))
+    return report("train_and_score", **sizes, **quality)
+
+
+def _predictions(scored: DataFrame) -> DataFrame:
+    return scored.select(
         KEY,
         "split",
         F.col("predicted").alias("predicted_sla_met"),
@@ -63,8 +75,6 @@ def score_features(features: DataFrame, store: Store) -> dict:
         F.col(LABEL).alias("actual_sla_met"),
         flag(F.isnull(LABEL)).alias("is_open"),
     )
-    store.replace(PREDICTIONS, predictions)
-    return report("train_and_score", **sizes, **held_out_quality(scored))
 
 
 def risk_of(predictions: DataFrame) -> DataFrame:
@@ -78,6 +88,7 @@ def risk_of(predictions: DataFrame) -> DataFrame:
     )
 
 
+@job
 def train_and_score(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Train on judged requests and store a prediction for every request, above all the open ones that can be helped.
 
@@ -89,6 +100,7 @@ def train_and_score(spark: SparkSession, data_dir: str, store: Store | None = No
     return store.read(PREDICTIONS)
 
 
+@job
 def risk_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The manager's summary of the stored predictions, which are made first if they are absent."""
     store = store or Store(spark)

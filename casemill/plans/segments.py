@@ -13,6 +13,7 @@ from casemill.mining.silhouette import mean_silhouettes, with_silhouettes
 from casemill.mining.ward import ward_hierarchy
 from casemill.plans.features import KEY, modelling_table
 from casemill.plans.marts import INPUTS
+from casemill.plans.registry import job
 from casemill.reporting import report
 from casemill.scratch import checkpoint
 from casemill.session import small_table
@@ -37,28 +38,33 @@ def _segmented(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     )
 
 
+@job
 def request_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's place in the plane that keeps most of the variation of its inputs, for plotting and clustering."""
     return _projected(spark, data_dir).select(KEY, *PLANE)
 
 
+@job
 def request_segments(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Each request's k-means segment, the best of ten starts, and its squared distance from the segment's centre."""
     return _segmented(spark, data_dir, k).drop(*INPUTS)
 
 
+@job
 def segment_profiles(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """What sets the segments apart: the mean of each input in its own units."""
     means = [F.avg(name).alias(name) for name in INPUTS]
     return _segmented(spark, data_dir, k).groupBy("segment").agg(F.count("*").alias("requests"), *means)
 
 
+@job
 def silhouette_scores(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """How well each request sits in its segment, from -1 (misplaced) to 1 (well inside)."""
     segmented = _segmented(spark, data_dir, k).select(KEY, *PLANE, "segment")
     return with_silhouettes(segmented, PLANE, {"silhouette": "segment"})
 
 
+@job
 def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
     """Centres, inertia and mean silhouette for each number of segments. Inertia always falls; the silhouette chooses."""
     points = request_components(spark, data_dir).drop(KEY)
@@ -74,6 +80,7 @@ def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int
     return small_table(spark, rows, schema)
 
 
+@job
 def ward_segments(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4)) -> DataFrame:
     """Each request's cluster under nested cuts of Ward's hierarchy: a check on k-means by a different route."""
     points = request_components(spark, data_dir)
@@ -83,6 +90,7 @@ def ward_segments(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2
     return labelled
 
 
+@job
 def ward_merge_tree(spark: SparkSession, data_dir: str, leaves: int = 30) -> DataFrame:
     """The top of Ward's hierarchy as a dendrogram's nodes. A long gap between heights marks a natural cut."""
     tree = ward_hierarchy(request_components(spark, data_dir), PLANE).merge_tree(spark, leaves)

@@ -10,6 +10,7 @@ from casemill.functions.parsing import parse_decimal, parse_iso_timestamp, parse
 from casemill.operators.ordering import ascending
 from casemill.operators.ranking import dedupe_by_key
 from casemill.plans.inputs import REQUEST_COLUMNS, read_input
+from casemill.plans.registry import job
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.store import Store
 
@@ -89,6 +90,7 @@ def staged_table(store: Store) -> KeyedTable:
     return KeyedTable(store, STAGED, "request_id", copy_preference())
 
 
+@job
 def stage_requests(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Type, clean and deduplicate the extract, and publish it as the staging view that the marts rest on."""
     return (store or Store(spark)).publish(STAGED, staged_requests(spark, data_dir))

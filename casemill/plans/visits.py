@@ -12,6 +12,7 @@ from casemill.functions.web import url_host, url_parameter, url_path
 from casemill.operators.joins import lookup_join
 from casemill.plans.analyst import CLOSED_STATUSES
 from casemill.plans.inputs import read_input
+from casemill.plans.registry import job
 from casemill.quality import checks
 from casemill.quality.inspections import repeated_rows
 from casemill.quality.suite import broken_rules
@@ -21,6 +22,7 @@ FORBIDDEN_OUTCOMES = ("TEST", "Void")
 LABOUR_LIMIT_CENTS = 1_000_000
 
 
+@job
 def check_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visit and rule that it breaks, for the crews' office to correct."""
     visits = read_input(spark, data_dir, "crew_visits")
@@ -38,6 +40,7 @@ def check_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.select("visit_id", F.explode(broken_rules(rules).rule).alias("rule")).union(repeats)
 
 
+@job
 def check_orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits reported as fixed although their request is unknown, or no copy of it was ever closed."""
     requests = read_input(spark, data_dir, "service_requests").groupBy("request_id")
@@ -48,6 +51,7 @@ def check_orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(fixed, closures, "request_id").select("visit_id", "request_id", reason.alias("reason")).dropna()
 
 
+@job
 def check_visit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits whose time range is malformed or runs into the same crew's next visit."""
     visits = read_input(spark, data_dir, "crew_visits").select("visit_id", "crew_id", "started_at", "ended_at")
@@ -55,6 +59,7 @@ def check_visit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclusive.offending_rows(visits)
 
 
+@job
 def visit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's cost before and after rebate, an amount left blank counting as 0, and material per labour."""
     gross = safe_add("labour_cents", "material_cents")
@@ -66,6 +71,7 @@ def visit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def visit_distances(spark: SparkSession, data_dir: str, longest_km: float = 50.0, buckets: int = 10) -> DataFrame:
     """The length of each trip in miles and kilometres, and its distance bucket; longer trips share one more bucket."""
     return (
@@ -76,6 +82,7 @@ def visit_distances(spark: SparkSession, data_dir: str, longest_km: float = 50.0
     )
 
 
+@job
 def visit_url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job link's host, path, campaign source and id, to see through which tools crews open their sheets."""
     return read_input(spark, data_dir, "crew_visits").select(

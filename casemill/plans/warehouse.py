@@ -14,13 +14,14 @@ from casemill.operators.series import month_spine
 from casemill.plans import marts
 from casemill.plans.history import SERVICE_HISTORY, service_history
 from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, STATUSES
+from casemill.plans.registry import job
 from casemill.plans.staging import STAGED, staged_requests
 from casemill.quality import checks
 from casemill.quality.rules import Check
 from casemill.quality.suite import RESULT_SCHEMA, grade
 from casemill.reporting import report
 from casemill.scratch import checkpoint, columnar_checkpoint
-from casemill.session import run_concurrently, small_table
+from casemill.session import run_concurrently, run_together, small_table
 from casemill.sources.store import Store
 
 CHECK_RESULTS = "audit.check_results"
@@ -84,7 +85,7 @@ class Build:
 
     def add(self, publishers: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Publish independent objects side by side, then check them."""
-        published = dict(zip(publishers, run_concurrently(self.spark, lambda name: publishers[name](), publishers)))
+        published = dict(zip(publishers, run_together(self.spark, *publishers.values())))
         self.objects |= published
         self.results += grade({name: df for name, df in published.items() if name in self.checks}, self.checks)
 
@@ -133,6 +134,7 @@ def _results_table(spark: SparkSession, results: list[Row]) -> DataFrame:
     return table.withColumn("object_name", F.substring_index("object_name", ".", -1))
 
 
+@job
 def build_warehouse(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Build staging, dimensions, history, fact and marts, and list each as 'built', with its rows, or 'skipped'."""
     built = build(spark, data_dir, store or Store(spark)).objects
@@ -145,6 +147,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: Store | None = No
     return small_table(spark, run_concurrently(spark, outcome, OBJECTS), schema)
 
 
+@job
 def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade all declared checks without publishing or skipping anything: a dry run that shows every fault at once."""
     staged = columnar_checkpoint(staged_requests(spark, data_dir))

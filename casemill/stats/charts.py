@@ -78,7 +78,7 @@ def box_stats(df: DataFrame, column: str, by: str) -> DataFrame:
     value, q1, q3 = F.col(column), F.col("q1"), F.col("q3")
     within = 2 * F.greatest(q1 - value, value - q3) <= 3 * (q3 - q1)
     return (
-        lookup_join(counted, checkpoint(quartiles), by, "inner")
+        lookup_join(counted, quartiles, by, "inner")
         .groupBy(by)
         .agg(
             F.sum(FREQUENCY).alias("n"),
