@@ -39,7 +39,7 @@ def with_silhouettes(df: DataFrame, columns: Sequence[str], clusterings: Mapping
         for batch in batches:
             points = as_matrix(batch, columns)
             sums = {name: np.zeros((len(points), len(own))) for name, own in clusters.items()}
-            for block in row_blocks(len(points)):
+            for block in row_blocks(len(points), len(centres)):
                 distances = np.sqrt(squared_distances(points[block], centres) + lateral)
                 for name, weight in weights.items():
                     sums[name][block] = distances @ weight
@@ -49,7 +49,8 @@ def with_silhouettes(df: DataFrame, columns: Sequence[str], clusterings: Mapping
                 batch = batch.append_column(name, pa.array(scores, from_pandas=True))
             yield batch
 
-    return df.mapInArrow(score, StructType(df.schema.fields + [StructField(name, DoubleType()) for name in clusterings]))
+    added = [StructField(name, DoubleType()) for name in clusterings]
+    return df.mapInArrow(score, StructType(df.schema.fields + added))
 
 
 def mean_silhouettes(df: DataFrame, columns: Sequence[str], clusters: Sequence[str]) -> dict[str, float | None]:

@@ -20,6 +20,8 @@ from casemill.session import small_table
 
 CELL_BUDGET = 4096
 
+_NODE = "node int, left_node int, right_node int, size long, centre array<double>, height double, above_cut boolean"
+
 
 class Merge(NamedTuple):
     """The cluster of cell ``absorbed`` joins that of cell ``kept``, at a height of sqrt(2 * added sum of squares)."""
@@ -59,8 +61,7 @@ class Hierarchy:
             node_of_cell[kept] = len(sizes)
             above_cut = height > cut_share * self.merges[-1].height
             nodes.append((len(sizes), *children, sizes[-1], centres[-1], height, above_cut))
-        schema = "node int, left_node int, right_node int, size long, centre array<double>, height double, above_cut boolean"
-        return small_table(spark, nodes, schema)
+        return small_table(spark, nodes, _NODE)
 
     def _cut(self, clusters: int) -> tuple[np.ndarray, list[int], list[np.ndarray]]:
         """Each cell's label when so many clusters remain, and their sizes and centres in the order of the labels."""

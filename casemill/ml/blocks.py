@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Small enough for a block times a few hundred models or centres to stay in the processor's cache.
-ROWS_PER_BLOCK = 256
+# As many intermediate figures as stay in the processor's cache.
+FIGURES_PER_BLOCK = 65_536
 
 
 def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -18,9 +18,10 @@ def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nd
     return np.column_stack([np.asarray(batch[name], dtype=float) for name in columns])
 
 
-def row_blocks(rows: int) -> Iterator[slice]:
-    """Consecutive slices that cover so many rows."""
-    return (slice(start, start + ROWS_PER_BLOCK) for start in range(0, rows, ROWS_PER_BLOCK))
+def row_blocks(rows: int, figures_per_row: int) -> Iterator[slice]:
+    """Consecutive slices that cover so many rows, sized for the figures that each row gives rise to."""
+    size = max(FIGURES_PER_BLOCK // max(figures_per_row, 32), 1)
+    return (slice(start, start + size) for start in range(0, rows, size))
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -44,11 +45,11 @@ def sum_over_rows(
         total = np.zeros(shape)
         for batch in batches:
             rows = as_matrix(batch, columns)
-            for block in row_blocks(len(rows)):
+            for block in row_blocks(len(rows), shape[0]):
                 total += statistic(rows[block])
         yield pa.record_batch({"slot": np.arange(total.size), "amount": total.ravel()})
 
-    partial = df.select(*[F.col(name).cast("double") for name in columns]).mapInArrow(task_sum, "slot long, amount double")
+    partial = df.select(*columns).mapInArrow(task_sum, "slot long, amount double")
     summed = partial.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
     total = np.zeros(shape)
     total.flat[np.asarray(summed["slot"])] = np.asarray(summed["amount"])

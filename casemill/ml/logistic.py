@@ -6,6 +6,7 @@ weight vectors; for those, one scan evaluates all the vectors at once, which tur
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,8 +24,12 @@ from casemill.ml.preparation import model_pipeline, standard_scale
 from casemill.session import small_table
 
 MAX_NEWTON_STEPS = 60
+MAX_ROUGH_SCANS = 8
+ROUGH_ANCHORS = 48
+ROUGH_TOLERANCE = 0.02
+
+# The error left after a Newton step is about the square of that step.
 NEWTON_TOLERANCE = 1e-6
-PATH_TOLERANCE = 1e-11
 
 # Added to each probability before the learning curve takes its logarithm.
 LOG_GUARD = 1e-9
@@ -40,7 +45,8 @@ class LinearScore:
     @property
     def log_odds(self) -> str:
         """The SQL expression of a row's log-odds of label 1."""
-        return " + ".join([f"{self.intercept!r}D", *[f"{weight!r}D * `{name}`" for name, weight in self.weights.items()]])
+        terms = [f"{weight!r}D * `{name}`" for name, weight in self.weights.items()]
+        return " + ".join([f"{self.intercept!r}D", *terms])
 
     def prediction(self) -> Column:
         """1 where the chance of label 1 exceeds a half, else 0."""
@@ -57,7 +63,9 @@ class _UnitPenaltyLogistic(Estimator):
     def _fit(self, dataset: DataFrame) -> SQLTransformer:
         # MLlib penalises the mean loss instead of the sum.
         penalty = 1 / max(dataset.count(), 1)
-        solver = LogisticRegression(labelCol=self.label, regParam=penalty, standardization=False, maxIter=2000, tol=1e-9)
+        solver = LogisticRegression(
+            labelCol=self.label, regParam=penalty, standardization=False, maxIter=2000, tol=1e-8
+        )
         fit = solver.fit(VectorAssembler(inputCols=self.inputs, outputCol="features").transform(dataset))
         if not np.isfinite(fit.intercept):
             raise ValueError("logistic regression needs training rows of both classes")
@@ -135,9 +143,9 @@ def logistic_descent_curve(
 
     Each ``step`` has the mean ``log_loss`` before its update, and the ``intercept`` and ``weights`` after it.
 
-    The steps are solved together instead of with a scan each. A scan takes the gradient and Hessian at every point
-    of a guessed path; the descent is then replayed on those local expansions, which gives the next guess. This is
-    Newton's method on the whole path: it settles in about six scans, on the path that stepwise descent takes.
+    The steps are solved together instead of with a scan each. A scan takes the gradient and Hessian along a guessed
+    path; the descent is then replayed on those local expansions, which gives the next guess. This is Newton's method
+    on the whole path, and it settles in about six scans on the path that stepwise descent takes.
     """
     schema = "step int, log_loss double, intercept double, weights array<double>"
     complete = df.dropna(subset=[*inputs, label])
@@ -145,15 +153,22 @@ def logistic_descent_curve(
     if not rows:
         return small_table(df.sparkSession, [], schema)
     scaled = standard_scale(complete, inputs)
-    path = np.zeros((steps + 1, len(inputs) + 1))
-    # Each scan makes at least one more step exact, so this many always suffice.
-    for _ in range(steps + 1):
+    path, losses = np.zeros((steps + 1, len(inputs) + 1)), np.zeros(steps)
+    # While the guess is rough a few points of it are enough, set closest together where it moves fastest.
+    anchors = np.unique(np.geomspace(1, steps, ROUGH_ANCHORS).round().astype(int)) - 1
+    for scan in itertools.count(1):
         guess = path.copy()
-        at = _derivatives(scaled, inputs, label, guess[:-1], lambda chance: -np.log(chance + LOG_GUARD))
+        at = _derivatives(scaled, inputs, label, guess[anchors], lambda chance: -np.log(chance + LOG_GUARD))
         for step in range(steps):
-            gradient = at.gradient[step] + at.hessian[step] @ (path[step] - guess[step])
-            path[step + 1] = path[step] - rate * gradient / rows
-        if np.abs(path - guess).max() < PATH_TOLERANCE:
-            break
-    curve = zip(range(1, steps + 1), at.loss / rows, path[1:, 0], path[1:, 1:])
-    return small_table(df.sparkSession, curve, schema)
+            near = np.abs(anchors - step).argmin()
+            offset = path[step] - guess[anchors[near]]
+            path[step + 1] = path[step] - rate * (at.gradient[near] + at.hessian[near] @ offset) / rows
+            losses[step] = (at.loss[near] + at.gradient[near] @ offset) / rows
+        correction = np.abs(path - guess).max()
+        if not np.isfinite(correction):
+            raise ValueError(f"gradient descent diverges at rate {rate}")
+        if len(anchors) == steps and correction < NEWTON_TOLERANCE:
+            return small_table(df.sparkSession, zip(range(1, steps + 1), losses, path[1:, 0], path[1:, 1:]), schema)
+        # With every step as an anchor, each scan makes at least one more step exact, so the loop ends.
+        if correction < ROUGH_TOLERANCE or scan == MAX_ROUGH_SCANS:
+            anchors = np.arange(steps)

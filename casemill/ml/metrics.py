@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,10 @@ from casemill.stats.ranks import rank_sums, tally_samples
 PROBABILITY_BLOCKS = 2**14
 
 
+def _rows_where(condition: Column, weight: str | None) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col(weight) if weight else 1)))
+
+
 def accuracy(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     """The aggregate share of rows predicted correctly."""
     return F.avg(flag(as_column(actual) == as_column(predicted)))
@@ -48,14 +53,14 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (), is_pr
     return sums.select(*by, F.col("n1").alias("positives"), F.col("n2").alias("negatives"), auc.alias("auc"))
 
 
-def confusion_matrix(df: DataFrame, actual: str, predicted: str, labels: Sequence, weight: str | None = None) -> DataFrame:
+def confusion_matrix(
+    df: DataFrame, actual: str, predicted: str, labels: Sequence, weight: str | None = None
+) -> DataFrame:
     """``row_count`` of every pair of actual and predicted label, and its ``row_share`` of the actual label.
 
     With ``weight`` each input row stands for that many.
     """
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col(weight) if weight else 1)))
+    rows_where = partial(_rows_where, weight=weight)
 
     def cell(truth, guess) -> Column:
         is_truth = F.col(actual) == truth
@@ -81,9 +86,7 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
         return F.zeroifnull(safe_divide(numerator, denominator))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
-
+    rows_where = partial(_rows_where, weight="row_count")
     as_actual, everything = F.col("role") == 0, Window.partitionBy()
     per_label = (
         confusion.select("*", F.posexplode(F.array("actual", "predicted")).alias("role", "own_label"))
@@ -101,7 +104,11 @@ def classification_report(confusion: DataFrame) -> DataFrame:
         "recall": ratio("hits", "support"),
         "f1": ratio(2 * F.col("hits"), mentions),
     }
-    weights = [(F.col("own_label"), F.lit(1)), (F.lit("macro"), flag(mentions > 0)), (F.lit("weighted"), F.col("support"))]
+    weights = [
+        (F.col("own_label"), F.lit(1)),
+        (F.lit("macro"), flag(mentions > 0)),
+        (F.lit("weighted"), F.col("support")),
+    ]
     lines = F.array(*[F.struct(name.cast("string").alias("label"), weight.alias("weight")) for name, weight in weights])
     means = [ratio(F.sum(figure * F.col("weight")), F.sum("weight")).alias(name) for name, figure in figures.items()]
     return (
@@ -115,10 +122,7 @@ def threshold_sweep(
     df: DataFrame, score: str, is_positive: Column, cutoffs: Sequence[float], weight: str | None = None
 ) -> DataFrame:
     """``tp``, ``fp``, ``fn``, ``tn``, precision and recall of flagging the rows that score below each cutoff."""
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col(weight) if weight else 1)))
-
+    rows_where = partial(_rows_where, weight=weight)
     positives, negatives = rows_where(is_positive), rows_where(~is_positive)
 
     def outcome(cutoff: float) -> Column:

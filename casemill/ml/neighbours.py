@@ -12,13 +12,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.ml import regions
 from casemill.ml.blocks import row_blocks, squared_distances
 from casemill.operators.joins import lookup_join
 from casemill.operators.ranking import top_k
+from casemill.operators.sampling import SEED
 from casemill.scratch import checkpoint
 from casemill.session import shuffle_partitions
 
@@ -51,7 +52,8 @@ def nearest_neighbours(
     places = _with_region(queries.select(point).distinct(), division).withColumn("reach", F.lit(float("inf")))
 
     at_home = checkpoint(_search(candidates, checkpoint(places), k, division))
-    abroad = _search(candidates, at_home.select("point", F.explode("elsewhere").alias("region"), "reach"), k, None)
+    visits = at_home.select("point", F.explode("elsewhere").alias("region"), "reach")
+    abroad = _search(candidates, visits, k, regions.UNDIVIDED)
     found = F.flatten(F.collect_list(F.arrays_zip("distance", "id", "label")))
     nearest = at_home.unionByName(abroad).groupBy("point").agg(F.slice(F.sort_array(found), 1, k).alias("neighbours"))
     return lookup_join(queries.select("*", point), nearest, "point").drop("point")
@@ -62,11 +64,12 @@ def knn_classify(
 ) -> DataFrame:
     """:func:`nearest_neighbours` and ``predicted``, their commonest label; a tie goes to the smallest."""
     labels = F.col("neighbours.label")
-    ballots = F.transform(
-        F.array_distinct(labels),
-        lambda own: F.struct((-F.size(F.filter(labels, lambda vote: vote == own))).alias("deficit"), own.alias("label")),
-    )
-    return nearest_neighbours(known, queries, inputs, key, label, k).withColumn("predicted", F.array_min(ballots).label)
+
+    def standing(own: Column) -> Column:
+        return F.struct(F.size(F.array_remove(labels, own)).alias("votes_against"), own.alias("label"))
+
+    winner = F.array_min(F.transform(F.array_distinct(labels), standing))
+    return nearest_neighbours(known, queries, inputs, key, label, k).withColumn("predicted", winner["label"])
 
 
 def _points(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -79,7 +82,7 @@ def _divide_space(candidates: DataFrame, k: int) -> regions.Division:
     wanted = min(MAX_REGIONS, max(2 * shuffle_partitions(spark), size // ROWS_PER_REGION))
     per_region = max(SAMPLE_PER_REGION, k)
     fraction = min(1.0, 1.5 * wanted * per_region / max(size, 1))
-    sample = candidates.where(F.pmod(F.xxhash64("id"), 2**48) < fraction * 2**48).select("point").toArrow()
+    sample = candidates.sample(fraction=fraction, seed=SEED).select("point").toArrow()
     return regions.divide(np.unique(_points(sample), axis=0), per_region)
 
 
@@ -94,10 +97,11 @@ def _with_region(df: DataFrame, division: regions.Division) -> DataFrame:
     return df.mapInArrow(locate, df.withColumn("region", F.lit(0)).schema)
 
 
-def _search(candidates: DataFrame, queries: DataFrame, k: int, division: regions.Division | None) -> DataFrame:
-    """Each query's nearest candidates of its ``region`` within its ``reach``; with a division, where else to look.
+def _search(candidates: DataFrame, queries: DataFrame, k: int, onward: regions.Division) -> DataFrame:
+    """Each query's nearest candidates of its ``region`` within its ``reach``, and the ``onward`` regions to try.
 
-    A region with many queries is searched by several tasks, each with a copy of its candidates.
+    A region with many queries is searched by several tasks, each with a copy of its candidates. The task counts
+    can be broadcast because ``MAX_REGIONS`` bounds the regions.
     """
     tasks = F.broadcast(queries.groupBy("region").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("tasks")))
     asked = queries.join(tasks, "region").withColumn("task", F.pmod(F.xxhash64("point"), "tasks"))
@@ -107,22 +111,29 @@ def _search(candidates: DataFrame, queries: DataFrame, k: int, division: regions
         offered, points = offered.sort_by("id"), _points(asked)
         reach = asked["reach"].to_numpy().copy()
         distances, rows = _nearest(points, _points(offered), reach, k)
-        elsewhere = [[] for _ in points]
-        for region, visitors in regions.within_reach(division, points, reach) if division is not None else ():
-            for visitor in visitors:
-                elsewhere[visitor].append(region)
         found = rows >= 0
+        flat = {name: np.asarray(offered[name])[rows[found]] for name in ("id", "label")}
         offsets = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
-        neighbours = {name: np.asarray(offered[name])[rows[found]] for name in ("id", "label")}
-        lists = {
-            name: pa.ListArray.from_arrays(offsets, values)
-            for name, values in {"distance": distances[found], **neighbours}.items()
-        }
-        visits = pa.array(elsewhere, pa.list_(pa.int32()))
-        return pa.table({"point": asked["point"].cast(pa.list_(pa.float64())), "reach": reach, "elsewhere": visits, **lists})
+        return pa.table(
+            {
+                "point": asked["point"].cast(pa.list_(pa.float64())),
+                "reach": reach,
+                "elsewhere": _regions_to_visit(onward, points, reach),
+                "distance": pa.ListArray.from_arrays(offsets, distances[found]),
+                **{name: pa.ListArray.from_arrays(offsets, values) for name, values in flat.items()},
+            }
+        )
+
+    by_task = [side.drop("tasks").groupBy("region", "task") for side in (asked, offered)]
+    return by_task[0].cogroup(by_task[1]).applyInArrow(search, _FOUND)
+
 
-    grouped = [side.drop("tasks").groupBy("region", "task") for side in (asked, offered)]
-    return grouped[0].cogroup(grouped[1]).applyInArrow(search, _FOUND)
+def _regions_to_visit(division: regions.Division, points: np.ndarray, reach: np.ndarray) -> pa.Array:
+    visits = [[] for _ in points]
+    for region, visitors in regions.within_reach(division, points, reach):
+        for visitor in visitors.tolist():
+            visits[visitor].append(region)
+    return pa.array(visits, pa.list_(pa.int32()))
 
 
 def _nearest(points: np.ndarray, candidates: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +146,7 @@ def _nearest(points: np.ndarray, candidates: np.ndarray, reach: np.ndarray, k: i
     members = dict(regions.homes(division, candidates))
     for visits in (regions.homes(division, points), regions.within_reach(division, points, reach)) if members else ():
         for region, visitors in visits:
-            for block in row_blocks(len(visitors)):
+            for block in row_blocks(len(visitors), len(members[region])):
                 own, local = visitors[block], members[region]
                 pooled = np.hstack([distances[own], squared_distances(points[own], candidates[local])])
                 pooled_rows = np.hstack([rows[own], np.broadcast_to(local, (len(own), len(local)))])

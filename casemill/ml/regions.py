@@ -19,6 +19,7 @@ class Cut(NamedTuple):
 
 
 Division = Cut | int
+UNDIVIDED: Division = 0
 
 
 def divide(points: np.ndarray, min_points: int, numbers: Iterator[int] | None = None) -> Division:

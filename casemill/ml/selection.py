@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,12 +63,13 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str) -> Da
         .agg(F.sum(n).alias("n"), F.sum("given_value").alias("given_value"))
         .withColumn("gain", F.col("given_value") - log_share("feature"))
     )
-    return per_class.groupBy("feature").agg(F.greatest(F.sum("gain") / F.sum(n), F.lit(0.0)).alias("mutual_information"))
+    nats = F.greatest(F.sum("gain") / F.sum(n), F.lit(0.0))
+    return per_class.groupBy("feature").agg(nats.alias("mutual_information"))
 
 
 def rank_features(scores: DataFrame, features: Sequence[str], score: str, rank: str) -> DataFrame:
     """Every feature with its ``position`` in the list and its ``rank`` by descending score, ties by position."""
-    listed = small_table(scores.sparkSession, zip(features, range(1, len(features) + 1)), "feature string, position int")
+    listed = small_table(scores.sparkSession, zip(features, count(1)), "feature string, position int")
     order = [F.round(score, TIE_DECIMALS).desc_nulls_last(), "position"]
     return order_groups(listed.join(scores, "feature", "left"), order, position=rank)
 
@@ -88,7 +89,8 @@ def correlated_pairs(df: DataFrame, features: Sequence[str], threshold: float =
     pairs = [pair for pair in combinations(range(len(features)), 2) if strength[pair] > threshold]
     pairs.sort(key=lambda pair: -round(strength[pair], TIE_DECIMALS))
     rows = [(features[a], features[b], min(strength[a, b], 1.0), place) for place, (a, b) in enumerate(pairs, 1)]
-    return small_table(df.sparkSession, rows, "feature_a string, feature_b string, abs_correlation double, position int")
+    schema = "feature_a string, feature_b string, abs_correlation double, position int"
+    return small_table(df.sparkSession, rows, schema)
 
 
 def recursive_elimination(df: DataFrame, features: Sequence[str], label: str, keep: int) -> list[str]:
@@ -103,7 +105,12 @@ def recursive_elimination(df: DataFrame, features: Sequence[str], label: str, ke
 
 
 def cross_validate(
-    df: DataFrame, features: Sequence[str], label: str, counts: Sequence[int], folds: int, scorer: Scorer = anova_f_scores
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    counts: Sequence[int],
+    folds: int,
+    scorer: Scorer = anova_f_scores,
 ) -> DataFrame:
     """Held-out accuracy of filling, scaling, keeping the k best features and logistic regression, per k and fold.
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
 from casemill.operators.sets import union_all
 from casemill.scratch import columnar_checkpoint
@@ -15,47 +14,54 @@ from casemill.session import shuffle_partitions
 # Any further key holds under a thousandth of the rows. It joins unsalted, and adaptive execution splits its task.
 MAX_SALTED_KEYS = 1000
 
-_CHEAP_TO_HASH = (NumericType, TimestampType, TimestampNTZType)
+# Keys compress so well in Parquet that a small file can still hold more of them than is wise to broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether all the sources of ``df`` together are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size())) <= limit
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``facts`` to a computed table with few rows per ``key``; ``how`` is left, inner, left_semi or left_anti.
 
-    A lookup that is small enough is broadcast. A larger one is shuffled, with the facts of hot keys salted over
-    several tasks. Spark overestimates what filters and aggregations leave, so a lookup that seems too large is first
-    written out to learn its true size.
+    A lookup made from large sources is first written out to measure it. If it is small it is broadcast. Otherwise
+    it is shuffled, with the facts of hot keys salted over several tasks.
     """
-    return _join(facts, lookup if fits_broadcast(lookup) else columnar_checkpoint(lookup), key, how, facts)
+    if not fits_broadcast(lookup):
+        lookup = columnar_checkpoint(lookup)
+        if not fits_broadcast(lookup) or lookup.count() > MAX_BROADCAST_ROWS:
+            return _salted_join(facts, lookup, key, how, facts)
+    return facts.join(F.broadcast(lookup), key, how)
 
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Attach each stored dimension by its key column as :func:`lookup_join` does, keeping unmatched facts."""
+    """Attach each stored dimension by its key column, keeping unmatched facts: by broadcast if small, else salted."""
     joined = facts
     for key, dimension in dimensions.items():
-        joined = _join(joined, dimension, key, "left", facts)
+        if fits_broadcast(dimension):
+            joined = joined.join(F.broadcast(dimension), key, "left")
+        elif facts.isStreaming:
+            # A stream's keys cannot be counted in advance; the size of its batches is limited instead.
+            joined = joined.join(dimension, key, "left")
+        else:
+            joined = _salted_join(joined, dimension, key, "left", facts)
     return joined
 
 
-def _join(facts: DataFrame, lookup: DataFrame, key: str, how: str, keys_from: DataFrame) -> DataFrame:
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
-    if facts.isStreaming:
-        # A stream's keys cannot be counted in advance; its batches are bounded by the source instead.
-        return facts.join(lookup, key, how)
-    hot = F.broadcast(_hot_keys(keys_from, key))
+def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, original: DataFrame) -> DataFrame:
+    """A shuffle join in which each hot key of ``original``, the facts before any earlier join, takes several tasks."""
+    hot = F.broadcast(_hot_keys(original, key))
     is_hot, ways = F.col(key).eqNullSafe(F.col("_hot_key")), F.coalesce("_ways", F.lit(1))
     # The salt is a hash of the row, so a task that is run again sends each row where it went before.
-    row_hash = F.xxhash64(*[field.name for field in keys_from.schema if isinstance(field.dataType, _CHEAP_TO_HASH)], key)
-    salted = facts.join(hot, is_hot, "left").select(*facts.columns, F.pmod(row_hash, ways).alias("_salt"))
+    salt = F.pmod(F.xxhash64(*original.columns), ways)
+    salted = facts.join(hot, is_hot, "left").select(*facts.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copied = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt.alias("_salt"))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:

@@ -16,7 +16,7 @@ from casemill.scratch import checkpoint
 from casemill.session import shuffle_partitions
 
 BLOCK = "_block"
-BLOCKS_PER_LOG_UNIT = 128
+BLOCKS_PER_LOG_UNIT = 10
 
 
 def ascending(columns: Sequence[ColumnOrName]) -> list[Column]:
@@ -27,7 +27,7 @@ def ascending(columns: Sequence[ColumnOrName]) -> list[Column]:
 def magnitude_block(value: ColumnOrName) -> Column:
     """A block number that never falls as the value rises, known without looking at the data.
 
-    A block spans less than 1% of ``1 + |value|``. That bounds both the number of blocks and the distinct values in
+    A block spans about a tenth of ``1 + |value|``. That bounds both the number of blocks and the distinct values in
     one block for measures of fixed precision, such as counts, amounts and durations.
     """
     value = as_column(value).cast("double")
@@ -69,6 +69,7 @@ def with_neighbour(
     step, outermost = (F.lead, F.min_by) if following else (F.lag, F.max_by)
     own = F.struct(*keys)
     nulls_last = F.struct(*[part for key in keys for part in (F.isnull(key), F.col(key))])
+    # The edges are one row per shuffle partition, few enough to order in one task and to broadcast.
     edges = blocks.groupBy(BLOCK).agg(outermost(own, nulls_last).alias("_edge"))
     beyond = edges.select(BLOCK, step("_edge").over(Window.orderBy(BLOCK)).alias("_beyond"))
     within = step(own).over(Window.partitionBy(BLOCK).orderBy(*ascending(keys)))

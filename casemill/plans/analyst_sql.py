@@ -21,14 +21,16 @@ cleaned AS (
 
 CLEAN_REQUESTS = f"{WITH_CLEANED} SELECT * FROM cleaned"
 
+DAY_PART = """
+    CASE WHEN submitted_hour BETWEEN 6 AND 11 THEN 'morning' WHEN submitted_hour BETWEEN 12 AND 17 THEN 'afternoon'
+        WHEN submitted_hour BETWEEN 18 AND 21 THEN 'evening' WHEN submitted_hour >= 0 THEN 'night' END AS day_part"""
+
 ENGINEER_FEATURES = f"""{WITH_CLEANED},
 derived AS (
     SELECT c.*, {CALENDAR_AND_RANK}, is_digital::INT AS is_digital, population,
         resolution_hours::DOUBLE / nullif(target_resolution_hours, 0) AS sla_ratio
     FROM cleaned c LEFT JOIN channels USING (channel_id) LEFT JOIN districts USING (district_id)
 )
-SELECT request_id, sla_met, resolution_hours, {INPUT_LIST}, satisfaction_score,
-    CASE WHEN submitted_hour BETWEEN 6 AND 11 THEN 'morning' WHEN submitted_hour BETWEEN 12 AND 17 THEN 'afternoon'
-        WHEN submitted_hour BETWEEN 18 AND 21 THEN 'evening' WHEN submitted_hour >= 0 THEN 'night' END AS day_part,
+SELECT request_id, sla_met, resolution_hours, {INPUT_LIST}, satisfaction_score, {DAY_PART},
     sla_ratio, (sla_ratio > 1)::INT AS over_target
 FROM derived"""

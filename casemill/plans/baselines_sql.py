@@ -19,7 +19,8 @@ banded AS (
     FROM enriched WHERE resolution_band IS NOT NULL
 ),
 guessed AS (
-    SELECT actual, alike, first(actual) OVER (PARTITION BY priority, is_digital ORDER BY alike DESC, actual) AS predicted
+    SELECT actual, alike,
+        first(actual) OVER (PARTITION BY priority, is_digital ORDER BY alike DESC, actual) AS predicted
     FROM banded
 ),
 pairs AS (

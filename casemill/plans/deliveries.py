@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from casemill.functions.parsing import parse_integer
 from casemill.operators.joins import star_join
 from casemill.operators.sets import union_all
 from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, REQUEST_COLUMNS, REQUEST_IDS, STATUSES, read_input
+from casemill.plans.marts import read_dimensions
 from casemill.plans.registry import job
 from casemill.plans.staging import STAGED, clean_rows, is_invalid_duration, staged_requests, staged_table, typed_fields
 from casemill.quality.rules import RowCheck
@@ -76,6 +79,16 @@ def union_delivery_tables(
     return texts.withColumn("request_id", parse_integer("request_id"))
 
 
+def _with_known_ids(records: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``known_<key>`` for each dimension: true where the record's text is one of its ids, else null."""
+    members = {}
+    for name, dimension in dimensions.items():
+        key = DIMENSION_KEYS[name]
+        records = records.withColumn(f"parsed_{key}", parse_integer(key))
+        members[f"parsed_{key}"] = dimension.select(key, F.lit(True)).toDF(f"parsed_{key}", f"known_{key}")
+    return star_join(records, members)
+
+
 def _delivery_rules() -> list[RowCheck]:
     """One rule per column: an error where the record would fail the warehouse's checks, else a warning."""
     typed = typed_fields()
@@ -98,12 +111,7 @@ def _delivery_rules() -> list[RowCheck]:
 def validate_deliveries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """List every rule that a delivered record breaks. Records with an error are quarantined, the others accepted."""
     records = request_records(read_input(spark, data_dir, "extract_lines"))
-    known = {
-        f"parsed_{key}": read_input(spark, data_dir, name).select(key, F.lit(True)).toDF(f"parsed_{key}", f"known_{key}")
-        for name, key in DIMENSION_KEYS.items()
-    }
-    parsed = records.withColumns({f"parsed_{key}": parse_integer(key) for key in DIMENSION_KEYS.values()})
-    looked_up = star_join(parsed, known)
+    looked_up = _with_known_ids(records, read_dimensions(spark, data_dir, *DIMENSION_KEYS))
     judged = checkpoint(looked_up.select(*records.columns, broken_rules(_delivery_rules()).alias("reasons")))
 
     has_error = F.array_contains("reasons.severity", "error")

@@ -47,7 +47,8 @@ FROM hours"""
 GROUP_PERFORMANCE = f"""{WITH_CLEANED},
 long AS (
     FROM (
-        SELECT resolution_hours AS x, sla_met, COLUMNS(['channel_name', 'is_digital', 'priority', 'service_id'])::VARCHAR
+        SELECT resolution_hours AS x, sla_met,
+            COLUMNS(['channel_name', 'is_digital', 'priority', 'service_id'])::VARCHAR
         FROM cleaned LEFT JOIN channels USING (channel_id))
     UNPIVOT (group_value FOR group_by IN (channel_name, is_digital, priority, service_id))
 )
@@ -75,7 +76,8 @@ bins AS (
 )
 SELECT bin, (low + width * (bin - 1) / 50) / 10000 AS lower_edge, (low + width * bin / 50) / 10000 AS upper_edge,
     count(x) AS row_count
-FROM bins LEFT JOIN units ON 50 * x >= 50 * low + width * (bin - 1) AND 50 * x < 50 * low + width * bin + (bin = 50)::INT
+FROM bins LEFT JOIN units
+    ON 50 * x >= 50 * low + width * (bin - 1) AND 50 * x < 50 * low + width * bin + (bin = 50)::INT
 GROUP BY ALL"""
 
 RESOLUTION_DENSITY = f"""{_WITH_HOURS},

@@ -82,7 +82,10 @@ def feature_filter_scores(spark: SparkSession, data_dir: str, keep: int = 5) ->
     """Each candidate's F statistic and mutual information against the label, and whether F puts it among the best."""
     filled = impute_median(labelled_rows(spark, data_dir), CANDIDATES)
     binned = filled.withColumn("population", F.floor(F.col("population") / POPULATION_BIN))
-    scores = [selection.anova_f_scores(filled, CANDIDATES, LABEL), selection.mutual_information(binned, CANDIDATES, LABEL)]
+    scores = [
+        selection.anova_f_scores(filled, CANDIDATES, LABEL),
+        selection.mutual_information(binned, CANDIDATES, LABEL),
+    ]
     ranked = selection.rank_features(align_groups(scores, ["feature"]), CANDIDATES, "f_score", "f_rank")
     return ranked.withColumn("selected", F.col("f_rank") <= keep)
 

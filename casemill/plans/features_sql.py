@@ -19,7 +19,9 @@ candidates AS (SELECT * FROM filled WHERE sla_met IS NOT NULL AND position IS NO
 _WIDE = ", ".join(f"max(z) FILTER (feature = '{name}') AS {name}" for name in INPUTS)
 
 IMPUTE_AND_SCALE = f"""{_WITH_FILLED},
-moments AS (SELECT feature, avg(x) AS mean, stddev_pop(x) AS deviation FROM candidates GROUP BY 1 HAVING min(x) < max(x))
+moments AS (
+    SELECT feature, avg(x) AS mean, stddev_pop(x) AS deviation FROM candidates GROUP BY 1 HAVING min(x) < max(x)
+)
 SELECT request_id, {_WIDE}
 FROM (SELECT *, coalesce((x - mean) / deviation, 0) AS z FROM filled LEFT JOIN moments USING (feature)) GROUP BY 1"""
 

@@ -162,7 +162,9 @@ def backlog_of(activity: DataFrame, departments: DataFrame) -> DataFrame:
     """:func:`monthly_activity` for every department and month, with the running backlog and its monthly change."""
     grid = fill_grid(departments, month_spine(activity, "month_start"), activity, "department_id", "month_start")
     trend = ("unresolved_opened_this_month", "month_start", ["department_id"])
-    return grid.withColumns({"cumulative_backlog": running_total(*trend), "backlog_added_change": period_change(*trend)})
+    return grid.withColumns(
+        {"cumulative_backlog": running_total(*trend), "backlog_added_change": period_change(*trend)}
+    )
 
 
 def store_fact(enriched: DataFrame, store: Store) -> DataFrame:

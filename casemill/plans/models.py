@@ -69,7 +69,8 @@ def resolution_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def linear_descent_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of the resolution-time model falls, and its weights settle, under gradient descent."""
-    return linear.linear_descent_curve(checkpoint(modelling_table(spark, data_dir).select(HOURS, *INPUTS)), INPUTS, HOURS)
+    rows = checkpoint(modelling_table(spark, data_dir).select(HOURS, *INPUTS))
+    return linear.linear_descent_curve(rows, INPUTS, HOURS)
 
 
 @job
@@ -84,6 +85,12 @@ def logistic_descent_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.logistic_descent_curve(labelled_rows(spark, data_dir), INPUTS, LABEL)
 
 
+@job
+def sla_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
+    """Each judged request's chance of meeting its target, by a single tree shallow enough not to memorise."""
+    return _predict_sla(spark, data_dir, trees.decision_tree(INPUTS, LABEL, max_depth), "sla_decision_tree")
+
+
 @job
 def sla_boosted_trees(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
     """Each judged request's chance of meeting its target, by gradient-boosted trees."""
@@ -102,8 +109,8 @@ def tree_depth_curve(spark: SparkSession, data_dir: str, max_depth: int = 20) ->
 def speed_band_forest(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
     """Whether each request will be Fast, On-time or Slow, by a three-class random forest."""
     band = ordinal_encode("resolution_band", BANDS).alias("band")
-    banded = enriched_requests(spark, data_dir, "channels", "districts").select(KEY, band, *INPUTS).dropna(subset="band")
-    rows = train_test_split(checkpoint(banded), KEY, "band")
+    banded = enriched_requests(spark, data_dir, "channels", "districts").select(KEY, band, *INPUTS)
+    rows = train_test_split(checkpoint(banded.dropna(subset="band")), KEY, "band")
     model = trees.random_forest(INPUTS, "band", tree_count).fit(rows.where(TRAIN))
     names = F.lit(list(BANDS))
     actual, guess = names[F.col("band")], names[F.col("prediction").cast("int")]

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.columns import wall_clock
-from casemill.functions.dates import seconds_between
-from casemill.operators.ranking import top_k
+from casemill.functions.dates import day_part, month_start, seconds_between
+from casemill.functions.sla import ratio_and_flags
+from casemill.functions.text import slugify
+from casemill.operators.aggregates import group_rate
+from casemill.operators.ranking import top_k, top_values
 from casemill.operators.reshape import pivot
-from casemill.operators.series import date_spine, fill_grid, period_change, resample_counts, running_total
+from casemill.operators.series import date_spine, fill_grid, month_spine, period_change, resample_counts, running_total
 from casemill.plans.analyst import repaired_requests
 from casemill.plans.inputs import AS_OF, PRIORITIES, STATUSES, read_input
-from casemill.plans.marts import enriched_requests
+from casemill.plans.marts import attach_dimensions, enriched_requests, read_dimensions
 from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
+from casemill.scratch import checkpoint
 
 # The Mondays on which the reporting calendar starts, and before which it ends.
 CALENDAR_START = date(2024, 1, 1)
@@ -72,3 +76,51 @@ def pivot_status_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
         suffix="_hours",
     )
     return staged_requests(spark, data_dir).groupBy("district_id").agg(*counts, *hours)
+
+
+@job
+def district_channel_mix(spark: SparkSession, data_dir: str, channels: int = 4) -> DataFrame:
+    """One wide row per district with its requests through each of the busiest channels, which the data decides."""
+    named = attach_dimensions(staged_requests(spark, data_dir), read_dimensions(spark, data_dir, "channels"))
+    counts = checkpoint(named.groupBy("district_id", slugify("channel_name").alias("channel")).count())
+    busiest = top_values(counts.where("channel != ''"), "channel", channels, F.sum("count")).sort("position")
+    columns = pivot("channel", [row.channel for row in busiest.collect()], then=F.col("count"), prefix="via_")
+    return counts.groupBy("district_id").agg(F.sum("count").alias("requests"), *columns)
+
+
+@job
+def month_end_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's open requests as they stood at every month's end, from arrivals and resolutions.
+
+    The backlog mart counts only what is still open today. Here a request is also open in the months before it was
+    resolved. Closed requests without a believable resolution time count as resolved in the month they arrived.
+    """
+    arrived = month_start("submitted_at")
+    resolved = F.when(~F.col("status").eqNullSafe("Open"), F.greatest(arrived, month_start("resolved_at")))
+    requests = staged_requests(spark, data_dir).dropna(subset="submitted_at")
+    events = requests.select("department_id", F.posexplode(F.array(arrived, resolved)).alias("event", "month_start"))
+    flows = checkpoint(
+        events.groupBy("department_id", "month_start").agg(
+            F.count_if(F.col("event") == 0).alias("arrived"), F.count_if(F.col("event") == 1).alias("resolved")
+        )
+    )
+    departments = read_input(spark, data_dir, "departments")
+    grid = fill_grid(departments, month_spine(flows, "month_start"), flows, "department_id", "month_start")
+    inflow, outflow = (running_total(flow, "month_start", ["department_id"]) for flow in ("arrived", "resolved"))
+    return grid.withColumn("open_at_month_end", inflow - outflow)
+
+
+@job
+def sla_by_submission_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether it matters when a request comes in: volume, SLA rate and target used per weekday and part of the day."""
+    ratio = ratio_and_flags("resolution_hours", "target_resolution_hours")
+    return (
+        enriched_requests(spark, data_dir)
+        .dropna(subset="submitted_at")
+        .groupBy("submitted_dow", day_part("submitted_hour").alias("day_part"))
+        .agg(
+            F.count("*").alias("requests"),
+            group_rate("sla_met").alias("sla_met_pct"),
+            F.avg(ratio["sla_ratio"]).alias("mean_sla_ratio"),
+        )
+    )

@@ -1,6 +1,6 @@
 """DuckDB statements of the operational reports."""
 
-from casemill.plans.analyst_sql import WITH_CLEANED
+from casemill.plans.analyst_sql import DAY_PART, WITH_CLEANED
 from casemill.plans.audits_sql import AS_OF
 from casemill.plans.marts_sql import MONTHS, WITH_ENRICHED
 from casemill.plans.staging_sql import WITH_STAGED
@@ -41,3 +41,22 @@ SELECT district_id,
     coalesce(sum(resolution_hours) FILTER (priority = 'Medium'), 0)::DOUBLE AS medium_hours,
     coalesce(sum(resolution_hours) FILTER (priority = 'High'), 0)::DOUBLE AS high_hours
 FROM staged GROUP BY 1"""
+
+MONTH_END_BACKLOG = f"""{WITH_STAGED},
+spans AS (
+    SELECT department_id, date_trunc('month', submitted_at) AS came,
+        CASE WHEN status = 'Open' THEN NULL WHEN resolved_at > submitted_at THEN date_trunc('month', resolved_at)
+            ELSE came END AS went
+    FROM staged WHERE submitted_at IS NOT NULL
+),
+months AS (SELECT {MONTHS} FROM (SELECT unnest([came, went]) AS submitted_at FROM spans))
+SELECT department_id, department_name, month_start, count(*) FILTER (came = month_start) AS arrived,
+    count(*) FILTER (went = month_start) AS resolved,
+    count(*) FILTER (came <= month_start AND (went IS NULL OR went > month_start)) AS open_at_month_end
+FROM (SELECT *, unnest((SELECT list(month_start) FROM months)) AS month_start FROM departments)
+LEFT JOIN spans USING (department_id) GROUP BY 1, 2, 3"""
+
+SLA_BY_SUBMISSION_TIME = f"""{WITH_ENRICHED}
+SELECT submitted_dow, {DAY_PART}, count(*) AS requests, 100 * avg(sla_met) AS sla_met_pct,
+    avg(resolution_hours::DOUBLE / nullif(target_resolution_hours, 0)) AS mean_sla_ratio
+FROM enriched WHERE submitted_at IS NOT NULL GROUP BY 1, 2"""

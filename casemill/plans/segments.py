@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.mining.components import pca
@@ -66,7 +66,7 @@ def silhouette_scores(spark: SparkSession, data_dir: str, k: int = 2) -> DataFra
 
 @job
 def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
-    """Centres, inertia and mean silhouette for each number of segments. Inertia always falls; the silhouette chooses."""
+    """Centres, inertia and mean silhouette per number of segments. Inertia always falls; the silhouette chooses."""
     points = request_components(spark, data_dir).drop(KEY)
     fits = kmeans_sweep(points, PLANE, counts)
     labels = {f"cluster_of_{k}": fit.nearest().cluster for k, fit in fits.items()}
@@ -80,6 +80,24 @@ def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int
     return small_table(spark, rows, schema)
 
 
+@job
+def silhouette_profiles(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
+    """The silhouette plots for several numbers of segments: requests per segment and tenth of the score.
+
+    Thin segments and bars near zero show where k-means cut through a dense region only because it was asked to.
+    """
+    points = request_components(spark, data_dir).drop(KEY)
+    labels = {f"segment_{k}": fit.nearest().cluster for k, fit in kmeans_sweep(points, PLANE, counts).items()}
+    scored = with_silhouettes(points.withColumns(labels), PLANE, {f"score_{k}": f"segment_{k}" for k in counts})
+
+    def bar(k: int) -> Column:
+        score_from = F.floor(F.col(f"score_{k}") * 10) / 10
+        return F.struct(F.lit(k).alias("k"), F.col(f"segment_{k}").alias("segment"), score_from.alias("score_from"))
+
+    bars = scored.select(F.inline(F.array(*map(bar, counts))))
+    return bars.groupBy(*bars.columns).agg(F.count("*").alias("requests"))
+
+
 @job
 def ward_segments(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4)) -> DataFrame:
     """Each request's cluster under nested cuts of Ward's hierarchy: a check on k-means by a different route."""

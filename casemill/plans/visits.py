@@ -9,10 +9,12 @@ from casemill.functions.arithmetic import safe_add, safe_divide, safe_subtract,
 from casemill.functions.columns import holds
 from casemill.functions.geo import PER_MILE, haversine_distance
 from casemill.functions.web import url_host, url_parameter, url_path
-from casemill.operators.joins import lookup_join
+from casemill.operators.joins import anti_join, lookup_join
+from casemill.operators.sets import union_all
 from casemill.plans.analyst import CLOSED_STATUSES
 from casemill.plans.inputs import read_input
 from casemill.plans.registry import job
+from casemill.plans.staging import staged_requests
 from casemill.quality import checks
 from casemill.quality.inspections import repeated_rows
 from casemill.quality.suite import broken_rules
@@ -43,12 +45,21 @@ def check_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def check_orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits reported as fixed although their request is unknown, or no copy of it was ever closed."""
-    requests = read_input(spark, data_dir, "service_requests").groupBy("request_id")
-    closures = requests.agg(F.bool_or(holds(F.col("status").isin(*CLOSED_STATUSES))).alias("was_closed"))
-    visits = read_input(spark, data_dir, "crew_visits")
+    visits, requests = (read_input(spark, data_dir, name) for name in ("crew_visits", "service_requests"))
     fixed = visits.where(F.col("outcome") == "Fixed").select("visit_id", "request_id").dropna()
-    reason = F.when(F.isnull("was_closed"), "unknown_request").when(~F.col("was_closed"), "not_closed")
-    return lookup_join(fixed, closures, "request_id").select("visit_id", "request_id", reason.alias("reason")).dropna()
+    mentions = [
+        fixed.select("request_id", F.lit(True).alias("visited")),
+        requests.select("request_id", holds(F.col("status").isin(*CLOSED_STATUSES)).alias("closed")),
+    ]
+    # One aggregation over both tables leaves only the few faulty ids, where a join would keep every request.
+    orphans = (
+        union_all(mentions, allow_missing=True)
+        .groupBy("request_id")
+        .agg(F.bool_or("visited").alias("visited"), F.bool_or("closed").alias("closed"))
+        .where("visited AND closed IS NOT TRUE")
+    )
+    reason = F.when(F.isnull("closed"), "unknown_request").otherwise("not_closed")
+    return lookup_join(fixed, orphans, "request_id", "inner").select("visit_id", "request_id", reason.alias("reason"))
 
 
 @job
@@ -59,6 +70,14 @@ def check_visit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclusive.offending_rows(visits)
 
 
+@job
+def unvisited_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open requests that no crew has been booked for, for the dispatchers to pick up."""
+    waiting = staged_requests(spark, data_dir).where(F.col("status") == "Open")
+    details = waiting.select("request_id", "department_id", "district_id", "priority", "submitted_at")
+    return anti_join(details, read_input(spark, data_dir, "crew_visits"), "request_id")
+
+
 @job
 def visit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's cost before and after rebate, an amount left blank counting as 0, and material per labour."""

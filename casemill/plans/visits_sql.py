@@ -1,5 +1,7 @@
 """DuckDB statements of the checks and figures of the visit log."""
 
+from casemill.plans.staging_sql import WITH_STAGED
+
 CHECK_VISIT_ROWS = """
 SELECT * FROM (
     SELECT visit_id, unnest([
@@ -27,6 +29,11 @@ SELECT visit_id, crew_id, started_at, ended_at, lead(started_at) OVER rota AS ne
 FROM crew_visits WINDOW rota AS (PARTITION BY crew_id ORDER BY started_at, ended_at, visit_id)
 QUALIFY bad_range OR overlaps_next"""
 
+UNVISITED_OPEN_REQUESTS = f"""{WITH_STAGED}
+SELECT request_id, department_id, district_id, priority, submitted_at
+FROM staged ANTI JOIN crew_visits USING (request_id) WHERE status = 'Open'
+"""
+
 VISIT_COSTS = """
 SELECT visit_id, coalesce(labour_cents, 0)::BIGINT + coalesce(material_cents, 0) AS gross_cents,
     gross_cents - coalesce(rebate_cents, 0) AS net_cents,

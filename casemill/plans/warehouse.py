@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.functions.columns import wall_clock
 from casemill.functions.sla import BANDS
 from casemill.operators.series import month_spine
 from casemill.plans import marts
 from casemill.plans.history import SERVICE_HISTORY, service_history
-from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, STATUSES
+from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, STATUSES, read_input
 from casemill.plans.registry import job
-from casemill.plans.staging import STAGED, staged_requests
+from casemill.plans.staging import STAGED, UNKNOWN_AGE, stage, staged_requests
 from casemill.quality import checks
 from casemill.quality.rules import Check
 from casemill.quality.suite import RESULT_SCHEMA, grade
@@ -39,7 +41,7 @@ OBJECTS = (
 
 
 def declared_checks(staged: DataFrame, lists: Mapping[str, DataFrame]) -> dict[str, list[Check]]:
-    """The warehouse's checks by object. Only impossible times are tolerated, as they are a known fault of the source."""
+    """The warehouse's checks by object. Only impossible times, a known fault of the source, are tolerated."""
     return {
         STAGED: [
             *checks.check_key("request_id"),
@@ -117,18 +119,19 @@ def _request_marts(staged: DataFrame, lists: Mapping[str, DataFrame], store: Sto
     def enriched(*others: str) -> DataFrame:
         return marts.enrich(staged, {name: lists[name] for name in ("services", *others)})
 
-    def backlog() -> DataFrame:
-        return marts.backlog_of(checkpoint(marts.monthly_activity(staged)), lists["departments"])
-
     return {
         marts.SLA_MART: lambda: store.replace(marts.SLA_MART, marts.monthly_sla(enriched(), lists["services"])),
-        marts.BACKLOG_MART: lambda: store.replace(marts.BACKLOG_MART, backlog()),
+        marts.BACKLOG_MART: lambda: store.replace(marts.BACKLOG_MART, _backlog(staged, lists)),
         marts.FACT: lambda: marts.store_fact(enriched(), store),
         marts.FEATURES: lambda: store.replace(marts.FEATURES, marts.features_of(enriched("channels", "districts"))),
         marts.ENRICHED: lambda: store.publish(marts.ENRICHED, marts.enrich(staged, lists)),
     }
 
 
+def _backlog(staged: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    return marts.backlog_of(checkpoint(marts.monthly_activity(staged)), lists["departments"])
+
+
 def _results_table(spark: SparkSession, results: list[Row]) -> DataFrame:
     table = small_table(spark, results, RESULT_SCHEMA).coalesce(1)
     return table.withColumn("object_name", F.substring_index("object_name", ".", -1))
@@ -156,8 +159,40 @@ def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         STAGED: staged,
         **{names[name]: lists[name] for names in (STAGED_LISTS, marts.DIMENSIONS) for name in lists},
         marts.FACT: marts.enrich(staged, {"services": lists["services"]}).select(*marts.FACT_COLUMNS),
-        marts.BACKLOG_MART: marts.backlog_of(checkpoint(marts.monthly_activity(staged)), lists["departments"]),
+        marts.BACKLOG_MART: _backlog(staged, lists),
     }
     results = grade(tables, declared_checks(staged, lists))
     report("warehouse_checks", status="failed" if any(result.status == "error" for result in results) else "ok")
     return _results_table(spark, results)
+
+
+@job
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade the layers against each other: no join lost or multiplied a request, and no period or version is amiss."""
+    raw = read_input(spark, data_dir, "service_requests")
+    staged = columnar_checkpoint(stage(raw))
+    lists = marts.read_dimensions(spark, data_dir, *DIMENSION_KEYS)
+    history = service_history(spark, data_dir).withColumn("valid_to", F.coalesce("valid_to", wall_clock(date.max)))
+    tables = {
+        STAGED: staged,
+        marts.ENRICHED: marts.enrich(staged, lists),
+        marts.BACKLOG_MART: checkpoint(_backlog(staged, lists)),
+        SERVICE_HISTORY: history,
+    }
+    declared = {
+        STAGED: [
+            checks.check_equality(raw, columns=["request_id"]),
+            checks.check_fewer_rows(raw).but(severity="warn"),
+            checks.check_rejected_values("citizen_age_band", ["", UNKNOWN_AGE]),
+        ],
+        marts.ENRICHED: [
+            checks.check_equal_rowcount(staged, ["department_id"]),
+            checks.check_cardinality_equality("district_id", staged),
+        ],
+        marts.BACKLOG_MART: [
+            checks.check_unique_combination("department_id", "month_start"),
+            checks.check_sequential("month_start", period="month", by=["department_id"]),
+        ],
+        SERVICE_HISTORY: [checks.check_exclusive_ranges("valid_from", "valid_to", ["service_id"])],
+    }
+    return _results_table(spark, grade(tables, declared))

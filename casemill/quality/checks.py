@@ -157,7 +157,11 @@ def check_fewer_rows(other: DataFrame, by: Sequence[str] = ()) -> TableCheck:
 def check_cardinality_equality(column: str, other: DataFrame, other_column: str | None = None) -> TableCheck:
     """Each value occurs as often as in ``other``. Fails once per pair of value and count found on one side only."""
     expected = _row_counts(other.select(F.col(other_column or column).alias(column)), column)
-    return TableCheck("cardinality_equality", column, lambda df: symmetric_difference(_row_counts(df, column), expected))
+
+    def differences(df: DataFrame) -> DataFrame:
+        return symmetric_difference(_row_counts(df, column), expected, ("checked", "other"))
+
+    return TableCheck("cardinality_equality", column, differences)
 
 
 def check_equality(

@@ -18,7 +18,9 @@ from casemill.operators.ordering import with_neighbour
 GAP_RULES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
 
 
-def freshness(newest: ColumnOrName, as_of: datetime, warn_after: timedelta, error_after: timedelta) -> dict[str, Column]:
+def freshness(
+    newest: ColumnOrName, as_of: datetime, warn_after: timedelta, error_after: timedelta
+) -> dict[str, Column]:
     """``age_seconds`` of the newest record and a ``status`` of pass, warn or error. No record at all is an error."""
     age = seconds_between(newest, wall_clock(as_of))
     status = F.when(age <= warn_after.total_seconds(), "pass").when(age <= error_after.total_seconds(), "warn")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casemill.session import spread_out
+
 FETCH_COLUMNS = "outcome string, attempts int, backoff_seconds int, last_status int, body string"
 
 
@@ -142,4 +144,4 @@ def fetch_feeds(feeds: DataFrame, transport: Transport, policy: RetryPolicy = Re
                 results = pa.RecordBatch.from_pylist(fetched, added_arrow)
                 yield pa.record_batch(batch.columns + results.columns, batch.schema.names + results.schema.names)
 
-    return feeds.mapInArrow(fetch_batches, StructType(feeds.schema.fields + added.fields))
+    return spread_out(feeds).mapInArrow(fetch_batches, StructType(feeds.schema.fields + added.fields))

@@ -34,6 +34,10 @@ class _Write:
     batch: int | None
 
 
+def _serial(path: str) -> int:
+    return int(path.rpartition("/")[2].partition("-")[0])
+
+
 class Store:
     """Tables named ``layer.table`` under one root folder; without a root, under a new one in the shared folder."""
 
@@ -91,6 +95,10 @@ class Store:
         """The folders that make up the table now, oldest first."""
         return list(self._current(table))
 
+    def versions(self, table: str) -> list[int]:
+        """The rising serial numbers of the writes that make up the table now."""
+        return [_serial(path) for path in self._current(table)]
+
     def parts(self, table: str) -> list[DataFrame]:
         """The last replacement and each part appended since, oldest first."""
         return [self._load(path, write) for path, write in self._current(table).items()]
@@ -109,7 +117,7 @@ class Store:
         return self.read(table)
 
     def has_batch(self, table: str, batch: int) -> bool:
-        """Whether the table already reflects a stream's ``batch``, as it does when a restart replays it."""
+        """Whether the table already reflects that numbered ``batch`` of its input, as when a restart replays it."""
         return any(write.batch is not None and write.batch >= batch for write in self._current(table).values())
 
     def _write_parquet(
@@ -138,7 +146,7 @@ class Store:
         return [name for name in files.list_names(self.spark, self.location(table)) if name[0].isdigit()]
 
     def _next_path(self, table: str) -> str:
-        number = max((int(name.partition("-")[0]) for name in self._attempts(table)), default=0) + 1
+        number = max(map(_serial, self._attempts(table)), default=0) + 1
         return f"{self.location(table)}/{number:010d}-{uuid.uuid4().hex[:8]}"
 
     def _current(self, table: str) -> dict[str, _Write]:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casemill.session import spread_out
+
 SHEET_ROWS = (
     "file_name string, sheet string, row_no int, headings array<string>, "
     "cells array<struct<text: string, is_number: boolean>>, problem string"
@@ -50,7 +52,7 @@ def scan_workbooks(workbooks: DataFrame, sheets: Sequence[str], header_row: int)
                     rows = [{"problem": "unreadable workbook"}]
                 yield pa.RecordBatch.from_pylist([{"file_name": str(file_name), **row} for row in rows], arrow_schema)
 
-    return workbooks.select("file_name", "content").mapInArrow(unpack, schema)
+    return spread_out(workbooks.select("file_name", "content")).mapInArrow(unpack, schema)
 
 
 def cell_under(heading: str) -> Column:
@@ -62,7 +64,10 @@ def _workbook_rows(content: bytes, sheets: Sequence[str], header_row: int) -> It
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
 
         def part(name: str) -> ElementTree.Element:
-            return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", name))[1:]))
+            root = ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", name))[1:]))
+            for element in root.iter():
+                element.tag = element.tag.rpartition("}")[2]
+            return root
 
         links = list(part("_rels/workbook.xml.rels"))
         targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
@@ -70,7 +75,7 @@ def _workbook_rows(content: bytes, sheets: Sequence[str], header_row: int) -> It
         strings = [_text(item) for name in string_parts for item in part(name)]
         sheet_parts = {
             sheet.get("name"): targets[value]
-            for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet")
+            for sheet in part("workbook.xml").iter("sheet")
             for attribute, value in sheet.items()
             if attribute.endswith("}id")
         }
@@ -84,7 +89,7 @@ def _workbook_rows(content: bytes, sheets: Sequence[str], header_row: int) -> It
 
 def _sheet_rows(sheet: ElementTree.Element, strings: Sequence[str], header_row: int) -> list[dict]:
     rows, row_no = {}, 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
+    for row in sheet.iter("row"):
         row_no = int(row.get("r", row_no + 1))
         rows[row_no] = _filled_cells(row, strings)
     header = dict(sorted(rows.get(header_row, {}).items()))
@@ -101,12 +106,12 @@ def _sheet_rows(sheet: ElementTree.Element, strings: Sequence[str], header_row:
 def _filled_cells(row: ElementTree.Element, strings: Sequence[str]) -> dict[int, dict]:
     """The non-empty cells of a row by column number. A cell without an address follows the one before."""
     cells, column = {}, 0
-    for cell in row.iterfind("{*}c"):
+    for cell in row.findall("c"):
         letters = cell.get("r", "").rstrip("0123456789")
         column = sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(letters[::-1])) or column + 1
-        kind, text = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, text = cell.get("t", "n"), cell.findtext("v")
         if kind == "inlineStr":
-            text = "".join(map(_text, cell.iterfind("{*}is")))
+            text = "".join(map(_text, cell.findall("is")))
         elif kind == "s" and text:
             text = strings[int(text)]
         if text:
@@ -116,4 +121,4 @@ def _filled_cells(row: ElementTree.Element, strings: Sequence[str]) -> dict[int,
 
 def _text(item: ElementTree.Element) -> str:
     """A string stored plainly or as formatted runs."""
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    return "".join(run.findtext("t", "") for run in [item, *item.findall("r")])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from casemill.operators.ranking import top_k
 from casemill.scratch import checkpoint
 from casemill.session import small_table
 
+# The columns in which a profile holds values of each type. Writing ids and times out as text would double its cost.
+_SLOTS = {"double": "number", "string": "text", "bigint": "id", "timestamp_ntz": "time"}
+
 
 def skewness(column: str) -> Column:
     """The aggregate bias-corrected sample skewness; null below three values or if all are equal."""
@@ -43,24 +48,22 @@ def _kind(field: StructField, ids: Sequence[str]) -> str:
     return "number" if isinstance(field.dataType, NumericType) else "text"
 
 
+def _typed_slots(field: StructField, kind: str) -> Column:
+    """A column's name, and its value in the one of ``_SLOTS`` that suits it."""
+    own = "number" if kind == "number" else _SLOTS.get(field.dataType.simpleString(), "text")
+    filled = [F.lit(F.col(field.name) if slot == own else None).cast(to).alias(slot) for to, slot in _SLOTS.items()]
+    return F.struct(F.lit(field.name).alias("column_name"), *filled)
+
+
 def profile(df: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
     """One row per column: completeness and exact distinct count, and a numeric summary or the commonest text.
 
     The table is read once, into the frequency of each value of each column; every figure comes from those.
     """
     kinds = {field.name: _kind(field, ids) for field in df.schema}
-    slots = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (F.col(name) if kind == "number" else F.lit(None)).cast("double").alias("number"),
-            (F.lit(None) if kind == "number" else F.col(name)).cast("string").alias("text"),
-        )
-        for name, kind in kinds.items()
-    ]
-    counted = checkpoint(
-        df.select(F.inline(F.array(*slots))).groupBy("column_name", "number", "text").agg(F.count("*").alias(FREQUENCY))
-    )
-    present = F.isnotnull("number") | F.isnotnull("text")
+    values = df.select(F.inline(F.array(*[_typed_slots(field, kinds[field.name]) for field in df.schema])))
+    counted = checkpoint(values.groupBy(*values.columns).agg(F.count("*").alias(FREQUENCY)))
+    present = reduce(operator.or_, map(F.isnotnull, _SLOTS.values()))
     counts = counted.groupBy("column_name").agg(
         F.sum(FREQUENCY).alias("row_count"),
         F.sum(F.when(present, F.col(FREQUENCY))).alias("non_null_count"),

@@ -30,22 +30,31 @@ def maintain_backlog(spark: SparkSession, inbox: Inbox, store: Store, department
     """Keep the staged requests current, and the backlog mart with them.
 
     When a better copy of a request arrives, the counts lose its earlier contribution and gain the new one, so a
-    batch aggregates the requests it changed instead of all requests. Every write is tagged with its batch, and a
-    batch that is replayed after a stop skips the writes it had finished.
+    batch aggregates the requests it changed instead of all requests.
     """
     staged = staged_table(store)
 
     def apply(rows: DataFrame, batch: int) -> None:
         staged.upsert(rows, batch)
-        if not store.has_batch(ACTIVITY, batch):
-            up_to_date = store.has_batch(ACTIVITY, batch - 1)
-            activity = _corrected(store.read(ACTIVITY), staged) if up_to_date else monthly_activity(staged.read())
-            store.replace(ACTIVITY, activity, batch=batch)
-        store.replace(BACKLOG_MART, backlog_of(store.read(ACTIVITY), departments))
+        store.replace(BACKLOG_MART, backlog_of(_current_activity(store, staged), departments))
 
     return inbox.writer(clean_rows(inbox.read(spark)), store, PROGRESS).foreachBatch(apply).start()
 
 
+def _current_activity(store: Store, staged: KeyedTable) -> DataFrame:
+    """The stored monthly counts, brought up to date.
+
+    They are tagged with the version of the staged table that they reflect. After a replayed batch they may be
+    current already; if more than one upsert behind, as after a compaction or another job's merge, they are recounted.
+    """
+    *earlier, latest = store.versions(staged.table)
+    if store.has_batch(ACTIVITY, latest):
+        return store.read(ACTIVITY)
+    one_behind = earlier and store.has_batch(ACTIVITY, earlier[-1])
+    activity = _corrected(store.read(ACTIVITY), staged) if one_behind else monthly_activity(staged.read())
+    return store.replace(ACTIVITY, activity, batch=latest)
+
+
 def _corrected(activity: DataFrame, staged: KeyedTable) -> DataFrame:
     """The counts after the latest upsert. A month left without requests goes, as it may have been the first or last."""
     group = ["department_id", "month_start"]

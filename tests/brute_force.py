@@ -25,7 +25,7 @@ def with_intercept(inputs):
 
 
 def sigmoid(log_odds):
-    return 1 / (1 + np.exp(-log_odds))
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def logistic_fit(inputs, labels):

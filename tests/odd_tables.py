@@ -26,7 +26,8 @@ TIMES = [
     "",
     "  ",
 ]
-NUMBERS = ["0", "-0.00004", "0.00005", "8760", "8760.00005", "+20", " 10.00 ", "5.", ".5", "1e3", "NaN", "\t7", "9" * 15]
+NUMBERS = ["0", "-0.00004", "0.00005", "8760", "8760.00005", "+20", " 10.00 "]
+NUMBERS += ["5.", ".5", "1e3", "NaN", "\t7", "9" * 15]
 WORDS = ["", " ", " 2", "vERY  hIGH", "on-time", "émile zola", " Unknown ", "unknown", 'a,"b"\nc', "Open ", "NULL"]
 LINKS = ["", "http://", "host?a=/b", "https://http://x/y", "x/?uid=1&id=", "HTTP://X/?id=1#f", "a#b/c/d?e?id=2&id=3"]
 
@@ -43,6 +44,7 @@ DELIVERY = [
     "",
     HEADER,
 ]
+REPEATED_HEADING = ['Status,"request_id",status,extra', "first, 12 ,second,", ",1.0,,", "short"]
 
 
 def _with_nulls(rows, protected, chance):
@@ -67,7 +69,7 @@ def _lines(rows):
     files = {
         "requests_odd.csv": enumerate(DELIVERY, 1),
         "requests_headless.csv": enumerate(DELIVERY, 2),
-        "Requests_twice.csv": enumerate(['Status,"request_id",status,extra', "first, 12 ,second,", ",1.0,,", "short"], 1),
+        "Requests_twice.csv": enumerate(REPEATED_HEADING, 1),
     }
     added = [
         {"file_name": name, "line_no": number, "delivered_at": datetime(2025, 3, 20), "line": line}

@@ -85,7 +85,8 @@ def _rules(sets, percent):
         for left in (side for size in range(1, len(itemset)) for side in combinations(itemset, size)):
             right = tuple(item for item in itemset if item not in left)
             if both * n >= counts[left] * counts[right]:
-                yield list(left), list(right), both, both / n, both / counts[left], both * n / counts[left] / counts[right]
+                confidence = both / counts[left]
+                yield list(left), list(right), both, both / n, confidence, confidence * n / counts[right]
 
 
 def test_retail_itemsets_and_rules_equal_brute_force(spark, data_dir, tmp_path, reported):

@@ -109,7 +109,8 @@ def test_neighbours_equal_an_exhaustive_search(table, monkeypatch, known_rows, k
     points[::3] = 0
     points[-1] = 500
     rows = [(n, *point, n % 3) for n, point in enumerate(points)]
-    known, asked = (table("id long, a double, b double, c double, d double, label int", part) for part in (rows[:known_rows], rows[3000:]))
+    schema = "id long, a double, b double, c double, d double, label int"
+    known, asked = table(schema, rows[:known_rows]), table(schema, rows[3000:])
 
     found = neighbours.knn_classify(known, asked, list("abcd"), "id", "label", k).collect()
 

@@ -52,7 +52,8 @@ def test_regression_equals_least_squares(spark, odd_dir, everything, reported):
     design = brute_force.with_intercept(timed[COLUMNS].fillna(timed[COLUMNS][train].median()))
     exact = design @ np.linalg.lstsq(design[train], timed.resolution_hours[train])[0]
     assert result.predicted_hours.to_numpy() == pytest.approx(exact, abs=1e-4)
-    assert reported("resolution_regression")["test"]["mae"] == pytest.approx(abs(exact - result.actual_hours)[~train].mean())
+    errors = abs(exact - result.actual_hours)
+    assert reported("resolution_regression")["test"]["mae"] == pytest.approx(errors[~train].mean())
 
 
 def test_logistic_model_reaches_the_optimum(spark, odd_dir, labelled, reported):
@@ -77,7 +78,8 @@ def test_linear_descent_equals_stepwise_descent(spark, odd_dir, everything):
 
 def test_logistic_descent_equals_stepwise_descent(spark, odd_dir, labelled):
     complete = labelled.dropna(subset=COLUMNS)
-    design, labels = brute_force.with_intercept(brute_force.standardised(complete[COLUMNS])), complete.sla_met.to_numpy()
+    design = brute_force.with_intercept(brute_force.standardised(complete[COLUMNS]))
+    labels = complete.sla_met.to_numpy()
     fit, curve = np.zeros(9), models.logistic_descent_curve(spark, odd_dir).sort("step").collect()
     assert len(curve) == 400
     for step in curve:
@@ -114,7 +116,10 @@ def test_cross_validation_equals_brute_force(spark, odd_dir, labelled):
 
 def test_neighbours_are_the_nearest_training_requests(spark, odd_dir, labelled):
     train, inputs = labelled.split == "train", labelled[COLUMNS]
-    spaces = {"unscaled": inputs.fillna(inputs[train].median()), "scaled": brute_force.standardised(inputs, inputs[train])}
+    spaces = {
+        "unscaled": inputs.fillna(inputs[train].median()),
+        "scaled": brute_force.standardised(inputs, inputs[train]),
+    }
     results = models.sla_nearest_neighbours(spark, odd_dir).collect()
     assert len(results) == 2 * (~train).sum()
     for result in results:
@@ -125,8 +130,9 @@ def test_neighbours_are_the_nearest_training_requests(spark, odd_dir, labelled):
         assert result.predicted_sla_met == (result.votes_met > 7)
 
 
-def test_boosting_beats_priority_alone(spark, odd_dir, priority_auc):
-    result = as_frame(models.sla_boosted_trees(spark, odd_dir, FEW_TREES))
+@pytest.mark.parametrize("job, size", [(models.sla_boosted_trees, FEW_TREES), (models.sla_decision_tree, 4)])
+def test_trees_beat_priority_alone(spark, odd_dir, priority_auc, job, size):
+    result = as_frame(job(spark, odd_dir, size))
     train, test = result[result.split == "train"], result[result.split == "test"]
     assert brute_force.auc(test.predicted_probability, test.actual_sla_met) >= priority_auc
     assert train.predicted_probability.mean() == pytest.approx(train.actual_sla_met.mean(), abs=0.03)

@@ -94,7 +94,7 @@ def test_canonical_order_numbers_the_whole_table(table, shuffled):
 @pytest.mark.parametrize("following", [True, False])
 def test_neighbours_cross_blocks_but_not_groups(table, shuffled, following):
     walk = sorted(shuffled, key=_nulls_last, reverse=not following)
-    expected = [(row[2], after[2] if after and after[0] == row[0] else None) for row, after in zip(walk, walk[1:] + [()])]
+    expected = [(row[2], after[2] if after[:1] == row[:1] else None) for row, after in zip(walk, walk[1:] + [()])]
     df = table("g string, v int, id int", shuffled)
     linked = ordering.with_neighbour(df, ["v", "id"], ["g"], following=following, name="other")
     assert_rows(linked.select("id", "other.id"), expected)
@@ -149,7 +149,8 @@ def test_spines(spark):
 
 def test_resample_counts_keep_empty_months(table):
     df = table("at timestamp_ntz", [(datetime(2023, 12, 31, 23),), (datetime(2024, 2, 1),), (None,)])
-    assert_rows(series.resample_counts(df, "at"), [(date(2023, 12, 1), 1), (date(2024, 1, 1), 0), (date(2024, 2, 1), 1)])
+    expected = [(date(2023, 12, 1), 1), (date(2024, 1, 1), 0), (date(2024, 2, 1), 1)]
+    assert_rows(series.resample_counts(df, "at"), expected)
     assert_rows(series.resample_counts(df.where("at IS NULL"), "at"), [])
 
 
@@ -194,7 +195,8 @@ def test_history_rejects_a_key_twice_in_one_capture(table):
 def test_as_of_join_on_boundaries_and_in_gaps(table):
     versions = table("id string, valid_from int, valid_to int, target int", [("a", 2, 3, 10), ("a", 5, None, 20)])
     expected = [("a", 0, 10), ("a", 2, 10), ("a", 3, None), ("a", 5, 20), ("a", None, None), (None, 2, None)]
-    assert_rows(history.as_of_join(table("id string, at int", [row[:2] for row in expected]), versions, "id", "at"), expected)
+    facts = table("id string, at int", [row[:2] for row in expected])
+    assert_rows(history.as_of_join(facts, versions, "id", "at"), expected)
 
 
 @pytest.fixture(scope="module")

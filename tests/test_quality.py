@@ -118,7 +118,8 @@ def test_checks_against_another_table(df):
 
 def test_equality_rounds_and_insists_on_equal_columns(table):
     ours, theirs = table("v double", [(1.00001,)]), table("v double", [(1.00002,)])
-    assert_failures(ours, (checks.check_equality(theirs, precision=4), 0), (checks.check_equality(theirs, precision=8), 2))
+    coarse, fine = (checks.check_equality(theirs, precision=places) for places in (4, 8))
+    assert_failures(ours, (coarse, 0), (fine, 2))
     with pytest.raises(ValueError):
         checks.check_equality(theirs.toDF("w")).offending_rows(ours)
 

@@ -29,7 +29,8 @@ def ward_costs(points):
 
 
 def test_components_equal_the_singular_vectors(spark, odd_dir, points):
-    assert as_frame(segments.request_components(spark, odd_dir), "request_id").to_numpy() == pytest.approx(points, abs=1e-7)
+    result = as_frame(segments.request_components(spark, odd_dir), "request_id")
+    assert result.to_numpy() == pytest.approx(points, abs=1e-7)
 
 
 def test_segments_their_profiles_and_their_silhouettes_agree(spark, odd_dir, inputs, points):
@@ -52,7 +53,16 @@ def test_the_sweep_finds_good_clusterings(spark, odd_dir, points):
         gaps = brute_force.distances(points, list(zip(row.centres_pc1, row.centres_pc2)))
         assert row.inertia == pytest.approx((gaps.min(axis=1) ** 2).sum())
         assert row.inertia <= 1.02 * brute_force.lowest_inertia(points, row.k)
-        assert row.mean_silhouette == pytest.approx(brute_force.silhouettes(points, gaps.argmin(axis=1)).mean(), abs=0.001)
+        exact = brute_force.silhouettes(points, gaps.argmin(axis=1)).mean()
+        assert row.mean_silhouette == pytest.approx(exact, abs=0.001)
+
+
+def test_silhouette_profiles_count_every_request_for_each_k(spark, odd_dir, points):
+    bars = as_frame(segments.silhouette_profiles(spark, odd_dir, counts=(2, 3)))
+    assert bars.groupby("k").requests.sum().to_dict() == {2: len(points), 3: len(points)}
+    labels, halves = as_frame(segments.request_segments(spark, odd_dir), "request_id").segment, bars[bars.k == 2]
+    exact = np.floor(brute_force.silhouettes(points, labels) * 10).mean() / 10
+    assert np.average(halves.score_from, weights=halves.requests) == pytest.approx(exact, abs=1e-3)
 
 
 def test_ward_cuts_are_nested_and_near_the_exact_ones(spark, odd_dir, points, ward_costs, reported):

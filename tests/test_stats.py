@@ -22,7 +22,8 @@ def test_digital_gap_equals_a_comparison_of_all_pairs(spark, odd_dir):
     _, rows = run_sql(
         odd_dir, f"{WITH_CLEANED} SELECT is_digital, resolution_hours FROM cleaned JOIN channels USING (channel_id)"
     )
-    digital, other = (np.array([float(h) for own, h in rows if own is kind and h is not None]) for kind in (True, False))
+    timed = [(is_digital, float(hours)) for is_digital, hours in rows if hours is not None]
+    digital, other = (np.array([hours for own, hours in timed if own is kind]) for kind in (True, False))
     u = (np.sign(digital[:, None] - other) + 1).sum() / 2
     pairs, n = len(digital) * len(other), len(digital) + len(other)
     ties = sum(t**3 - t for t in Counter([*digital, *other]).values())

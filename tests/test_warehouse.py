@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from casemill.plans import analyst, deliveries, exports, marts, raw_layer, staging, warehouse
+from casemill.plans import analyst, deliveries, exports, marts, raw_layer, reports, staging, warehouse
 from casemill.plans.deliveries_sql import MERGE_LATE_DELIVERIES
 from casemill.plans.history import SERVICE_HISTORY
 from casemill.plans.history_sql import SERVICE_HISTORY as HISTORY_SQL
@@ -95,3 +95,15 @@ def test_exported_files_hold_the_rows_in_order(spark, odd_dir, store):
 def test_the_sample_consists_of_staged_requests(spark, odd_dir):
     sample = set(map(tuple, exports.sample_requests(spark, odd_dir, size=500).collect()))
     assert len(sample) == 500 and sample <= set(run_sql(odd_dir, STAGE_REQUESTS)[1])
+
+
+def test_the_layers_reconcile_even_when_the_extract_is_faulty(spark, odd_dir):
+    assert_rows(warehouse.reconcile_warehouse(spark, odd_dir).groupBy("status").count(), [("pass", 8)])
+
+
+def test_the_channel_mix_pivots_on_the_busiest_channels(spark, data_dir, tmp_path):
+    routes = [(1, 33), (1, 33), (1, 31), (None, 33), (None, 36), (2, 31), (2, None), (2, None), (2, None), (2, None)]
+    rows = [request(n, district_id=district, channel_id=channel) for n, (district, channel) in enumerate(routes)]
+    mix = reports.district_channel_mix(spark, write_inputs(data_dir, tmp_path, service_requests=rows), channels=2)
+    assert mix.columns == ["district_id", "requests", "via_phone_desk", "via_self_service_site"]
+    assert_rows(mix, [(1, 3, 2, 1), (None, 2, 1, 0), (2, 5, 0, 1)])
