@@ -21,7 +21,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetched as one text, "{folder/a,folder/b}", since each entry on its own would cost a call into the JVM.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    _, *entries = listing.split(f"{system.makeQualified(location)}/")
+    return sorted(entry[:-1] for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -32,7 +32,7 @@ def scd2_snapshot(
     timeline = checkpoint(moments.withColumn("valid_to", F.lead("valid_from").over(Window.orderBy("valid_from"))))
     first_capture = timeline.agg(F.min("valid_from")).scalar()
     still_open = history.where(F.isnull("valid_to")).withColumn("valid_to", first_capture)
-    spans = still_open.unionByName(fresh.join(timeline, "valid_from").select(*history.columns))
+    spans = still_open.unionByName(lookup_join(fresh, timeline, "valid_from").select(*history.columns))
     return history.where(F.isnotnull("valid_to")).unionByName(_merge_unchanged(spans, key, tracked))
 
 

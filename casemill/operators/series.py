@@ -64,7 +64,7 @@ def fill_grid(members: DataFrame, spine: DataFrame, activity: DataFrame, key: st
     """
     measures = [name for name in activity.columns if name not in (key, period)]
     by_period = F.map_from_entries(F.collect_list(F.struct(period, F.struct(*measures))))
-    packed = activity.join(spine, period, "left_semi").groupBy(key).agg(by_period.alias("_activity"))
+    packed = activity.dropna(subset=period).groupBy(key).agg(by_period.alias("_activity"))
     grid = dense_grid(members.join(packed, key, "left"), spine)
     cell = F.try_element_at("_activity", F.col(period))
     return grid.select(*members.columns, *spine.columns, *[F.zeroifnull(cell[name]).alias(name) for name in measures])

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.columns import wall_clock
@@ -20,7 +20,7 @@ from casemill.plans.registry import job
 from casemill.plans.staging import STAGED, UNKNOWN_AGE, stage, staged_requests
 from casemill.quality import checks
 from casemill.quality.rules import Check
-from casemill.quality.suite import RESULT_SCHEMA, grade
+from casemill.quality.suite import CheckResult, grade, results_table
 from casemill.reporting import report
 from casemill.scratch import checkpoint, columnar_checkpoint
 from casemill.session import run_concurrently, run_together, small_table
@@ -74,10 +74,10 @@ class Build:
     spark: SparkSession
     checks: Mapping[str, list[Check]]
     objects: dict[str, DataFrame] = field(default_factory=dict)
-    results: list[Row] = field(default_factory=list)
+    results: list[CheckResult] = field(default_factory=list)
 
     @property
-    def errors(self) -> list[Row]:
+    def errors(self) -> list[CheckResult]:
         """The results that fail the build."""
         return [result for result in self.results if result.status == "error"]
 
@@ -132,9 +132,9 @@ def _backlog(staged: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     return marts.backlog_of(checkpoint(marts.monthly_activity(staged)), lists["departments"])
 
 
-def _results_table(spark: SparkSession, results: list[Row]) -> DataFrame:
-    table = small_table(spark, results, RESULT_SCHEMA).coalesce(1)
-    return table.withColumn("object_name", F.substring_index("object_name", ".", -1))
+def _results_table(spark: SparkSession, results: list[CheckResult]) -> DataFrame:
+    """The results with each object under its own name, without its layer."""
+    return results_table(spark, results).withColumn("object_name", F.substring_index("object_name", ".", -1))
 
 
 @job

@@ -116,7 +116,7 @@ def check_relationships(
     The offending rows are the orphaned keys with their ``row_count``; counting first keeps a hot key out of the join.
     """
     eligible = parents if parents_where is None else parents.where(parents_where)
-    known = eligible.select(F.col(parent_column or column).alias(column)).distinct()
+    known = eligible.select(F.col(parent_column or column).alias(column))
 
     def orphans(df: DataFrame) -> DataFrame:
         keys = compare_group_counts(df.dropna(subset=column), known, [column])

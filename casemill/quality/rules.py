@@ -38,6 +38,16 @@ class Check(ABC):
     def offending_rows(self, df: DataFrame) -> DataFrame:
         """What breaks the rule; no rows means a pass."""
 
+    def failures(self, df: DataFrame) -> int:
+        """How often the rule is broken."""
+        return self.offending_rows(df).count()
+
+    def status(self, failures: int) -> str:
+        """The grade for so many failures: 'pass', 'warn' or 'error'."""
+        if self.severity == "error" and failures > self.error_above:
+            return "error"
+        return "warn" if failures > self.warn_above else "pass"
+
     def _in_scope(self, df: DataFrame) -> DataFrame:
         return df if self.where is None else df.where(self.where)
 
@@ -78,3 +88,6 @@ class TableCheck(Check):
 
     def offending_rows(self, df: DataFrame) -> DataFrame:
         return self.find(self._in_scope(df))
+
+    def failures(self, df: DataFrame) -> int:
+        return self.offending_rows(df).agg(F.sum(self.weight or F.lit(1))).first()[0] or 0

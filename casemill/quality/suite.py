@@ -2,85 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.operators.joins import align_groups
-from casemill.operators.sets import union_all
-from casemill.quality.rules import Check, GroupCheck, RowCheck, TableCheck
+from casemill.quality.rules import Check, GroupCheck, RowCheck
 from casemill.reporting import report
-from casemill.session import small_table
+from casemill.session import run_together, small_table
 
-RESULT_SCHEMA = "object_name string, column_name string, check_name string, failures bigint, status string"
 
-_DECLARATION = (
-    "check_no int, object_name string, column_name string, check_name string, "
-    "severity string, warn_above bigint, error_above bigint"
-)
+class CheckResult(NamedTuple):
+    """The number of failures of one check, and its ``status``: pass, warn or error."""
+
+    object_name: str
+    column_name: str
+    check_name: str
+    failures: int
+    status: str
 
 
 class ChecksFailed(RuntimeError):
     """One or more checks ended in an error."""
 
-    def __init__(self, errors: Sequence[Row]):
+    def __init__(self, errors: Sequence[CheckResult]):
         super().__init__("; ".join(f"{e.check_name} on {e.object_name}.{e.column_name}: {e.failures}" for e in errors))
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """Count the ``failures`` of the checks listed for each named table and grade them pass, warn or error.
+def grade(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> list[CheckResult]:
+    """Run the checks listed for each named table, and report every result.
 
-    Everything is one query, in which all row checks of a table share a single scan.
+    All row checks of a table share one scan. Each other check is a query of its own that reads only its columns,
+    and the queries run side by side.
     """
-    declared = list(enumerate((name, check) for name in tables for check in checks[name]))
-    failures = union_all(
-        counts
-        for name, df in tables.items()
-        for counts in _failures(df, {number: check for number, (table, check) in declared if table == name})
-    )
-    declarations = small_table(
-        failures.sparkSession,
-        [(number, name, c.column, c.name, c.severity, c.warn_above, c.error_above) for number, (name, c) in declared],
-        _DECLARATION,
-    )
-    totals = failures.groupBy("check_no").agg(F.sum("failures").alias("failures"))
-    count = F.zeroifnull("failures")
-    status = (
-        F.when((F.col("severity") == "error") & (count > F.col("error_above")), "error")
-        .when(count > F.col("warn_above"), "warn")
-        .otherwise("pass")
-    )
-    return align_groups([declarations, totals], ["check_no"]).select(
-        "object_name", "column_name", "check_name", count.alias("failures"), status.alias("status")
-    )
-
-
-def _failures(df: DataFrame, checks: Mapping[int, Check]) -> Iterator[DataFrame]:
-    """Tables of ``check_no`` and ``failures`` that add up to each check's count."""
-
-    def tally(number: int, failures: Column) -> list[Column]:
-        return [F.lit(number).alias("check_no"), failures.cast("bigint").alias("failures")]
-
-    on_rows = []
-    for number, check in checks.items():
-        if isinstance(check, RowCheck):
-            on_rows.append(F.struct(*tally(number, F.count_if(check.offends))))
-        else:
-            weight = F.col(check.weight) if isinstance(check, TableCheck) and check.weight else F.lit(1)
-            yield check.offending_rows(df).select(*tally(number, weight))
-    if on_rows:
-        yield df.agg(F.array(*on_rows).alias("tallies")).select(F.inline("tallies"))
-
-
-def grade(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> list[Row]:
-    """The rows of :func:`run_checks`, one per check, each reported as it is collected."""
-    results = sorted(run_checks(tables, checks).collect()) if tables else []
+    if not tables:
+        return []
+    spark, queries = next(iter(tables.values())).sparkSession, []
+    for name, df in tables.items():
+        queries += [partial(_grade_alone, name, df, check) for check in checks[name] if not isinstance(check, RowCheck)]
+        if on_rows := [check for check in checks[name] if isinstance(check, RowCheck)]:
+            queries.append(partial(_grade_together, name, df, on_rows))
+    results = sorted(result for graded in run_together(spark, *queries) for result in graded)
     for result in results:
-        report("check", **result.asDict())
+        report("check", **result._asdict())
     return results
 
 
+def _result(table: str, check: Check, failures: int) -> CheckResult:
+    return CheckResult(table, check.column, check.name, failures, check.status(failures))
+
+
+def _grade_alone(table: str, df: DataFrame, check: Check) -> list[CheckResult]:
+    return [_result(table, check, check.failures(df))]
+
+
+def _grade_together(table: str, df: DataFrame, checks: Sequence[RowCheck]) -> list[CheckResult]:
+    counts = df.agg(*[F.count_if(check.offends) for check in checks]).first()
+    return [_result(table, check, failures) for check, failures in zip(checks, counts)]
+
+
+def results_table(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
+    """Check results as a table."""
+    schema = "object_name string, column_name string, check_name string, failures bigint, status string"
+    return small_table(spark, results, schema)
+
+
+def run_checks(df: DataFrame, checks: Sequence[Check], name: str = "table") -> DataFrame:
+    """The :func:`grade` of one table's checks, as a table with a row per check."""
+    return results_table(df.sparkSession, grade({name: df}, {name: checks}))
+
+
 def enforce(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> None:
     """Run the checks and raise :class:`ChecksFailed` if any ends in an error. Warnings stop nothing."""
     if errors := [result for result in grade(tables, checks) if result.status == "error"]:

@@ -47,7 +47,7 @@ class KeyedTable:
         if len(self.store.paths(self.table)) >= self.max_parts:
             self.store.replace(self.table, self.read())
         offered = checkpoint(self._best(rows))
-        held = self.store.read(self.table).join(offered, self.key, "left_semi")
+        held = self._with_keys_of(offered, self.store.read(self.table))
         contest = offered.withColumn("_offered", F.lit(True)).unionByName(held.withColumn("_offered", F.lit(False)))
         winners = dedupe_by_key(contest, [self.key], [*self.preference, "_offered"])
         self.store.append(self.table, winners.where("_offered").drop("_offered"), batch)
@@ -57,7 +57,12 @@ class KeyedTable:
         """The rows that the latest upsert put in, and the rows that they displaced."""
         *earlier, added = self.store.parts(self.table)
         before = union_all([added.limit(0), *earlier])
-        return added, self._best(before.join(added, self.key, "left_semi"))
+        return added, self._best(self._with_keys_of(added, before))
+
+    def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The stored rows with those keys. Files are sorted by key, so the range lets Parquet skip the older pages."""
+        lowest, highest = rows.agg(F.min(self.key), F.max(self.key)).first()
+        return stored.where(F.col(self.key).between(lowest, highest)).join(rows, self.key, "left_semi")
 
     def _best(self, rows: DataFrame) -> DataFrame:
         return dedupe_by_key(rows, [self.key], self.preference)

@@ -12,6 +12,9 @@ from casemill.streaming.inbox import Inbox
 
 INTAKE_QUALITY = "audit.intake_quality"
 
+# The state is small however much arrives, and each of its partitions writes a file in every batch.
+STATE_PARTITIONS = 4
+
 
 def daily_faults(raw: DataFrame) -> DataFrame:
     """Raw rows and their faults per day of submission and channel, for a table or a stream."""
@@ -31,5 +34,7 @@ def monitor_intake(spark: SparkSession, inbox: Inbox, store: Store) -> Streaming
     def publish(counts: DataFrame, batch: int) -> None:
         store.replace(INTAKE_QUALITY, counts, batch=batch)
 
-    writer = inbox.writer(daily_faults(inbox.read(spark)), store, "intake_quality")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    writer = inbox.writer(daily_faults(inbox.read(session)), store, "intake_quality")
     return writer.outputMode("complete").foreachBatch(publish).start()

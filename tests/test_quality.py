@@ -28,7 +28,7 @@ def df(table):
 
 def assert_failures(df, *cases):
     declared = [check.but(name=f"{check.name} {number}") for number, (check, _) in enumerate(cases)]
-    counted = dict(run_checks({"t": df}, {"t": declared}).select("check_name", "failures").collect())
+    counted = dict(run_checks(df, declared).select("check_name", "failures").collect())
     assert counted == {check.name: failures for check, (_, failures) in zip(declared, cases)}
 
 
@@ -147,7 +147,7 @@ def test_grades_follow_severity_and_thresholds(df):
         twice.but(name="warn", error_above=2),
         twice.but(name="pass", error_above=2, warn_above=2),
     ]
-    assert all(row.status == row.check_name for row in run_checks({"t": df}, {"t": graded}).collect())
+    assert all(row.status == row.check_name for row in run_checks(df, graded).collect())
     enforce({"t": df}, {"t": graded[1:]})
     with pytest.raises(ChecksFailed, match="error on t.g: 2"):
         enforce({"t": df}, {"t": graded})
