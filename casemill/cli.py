@@ -8,6 +8,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from casemill import reporting
 from casemill.plans import nightly
 from casemill.plans.inputs import read_input
@@ -22,6 +24,10 @@ from casemill.streaming import alerts, intake, staged
 from casemill.streaming.inbox import Inbox
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
+    return Store(spark, options.warehouse, options.catalog)
+
+
 def _list_jobs(options: argparse.Namespace) -> int:
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -31,7 +37,7 @@ def _list_jobs(options: argparse.Namespace) -> int:
 def _run_job(options: argparse.Namespace) -> int:
     spark, job = build_session(), all_jobs()[options.job]
     publishes = "store" in inspect.signature(job).parameters
-    result = job(spark, options.data, **({"store": Store(spark, options.warehouse)} if publishes else {}))
+    result = job(spark, options.data, **({"store": _store(spark, options)} if publishes else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -48,13 +54,13 @@ def _run_night(options: argparse.Namespace) -> int:
     transport = HttpTransport() if options.live_feeds else RecordedTransport()
     sources = nightly.Sources(options.data, options.request_files, options.workbooks, options.feeds, transport)
     chosen = [options.step] if options.step else steps[steps.index(options.from_step or steps[0]) :]
-    results = nightly.run_steps(spark, sources, Store(spark, options.warehouse), chosen)
+    results = nightly.run_steps(spark, sources, _store(spark, options), chosen)
     return 0 if all(result.status == "ok" for result in results) else 1
 
 
 def _run_stream(options: argparse.Namespace) -> int:
     spark, data = build_session(), options.data
-    store, inbox = Store(spark, options.warehouse), Inbox(options.inbox, options.files_per_batch, options.interval)
+    store, inbox = _store(spark, options), Inbox(options.inbox, options.files_per_batch, options.interval)
     if options.stream == "staged":
         query = staged.maintain_staged(spark, inbox, store)
     elif options.stream == "backlog":
@@ -75,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", required=True, help="folder of the input tables")
     stored = argparse.ArgumentParser(add_help=False, parents=[inputs])
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    stored.add_argument("--catalog", action="store_true", help="also enter the stored tables in Spark's catalog")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     commands.add_parser("check", parents=[inputs], help="grade the data checks").set_defaults(command=_run_checks)
@@ -83,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name listed by 'jobs'")
     run.add_argument("--warehouse", help="root folder of the stored tables; a scratch folder by default")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
-    run.set_defaults(command=_run_job)
+    run.set_defaults(command=_run_job, catalog=False)
 
     night = commands.add_parser("nightly", parents=[stored], help="run the nightly steps")
     which = night.add_mutually_exclusive_group()

@@ -28,6 +28,7 @@ def scd2_snapshot(
     fresh = captures.where(~holds(F.col(captured_at) <= latest_change)).withColumnRenamed(captured_at, "valid_from")
 
     # A row of a capture is known to hold until the next capture, and an open version until the first new one.
+    # The timeline has one row per capture, however large the dimension.
     moments = fresh.select("valid_from").distinct()
     timeline = checkpoint(moments.withColumn("valid_to", F.lead("valid_from").over(Window.orderBy("valid_from"))))
     first_capture = timeline.agg(F.min("valid_from")).scalar()

@@ -56,8 +56,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, origin
     """A shuffle join in which each hot key of ``original``, the facts before any earlier join, takes several tasks."""
     hot = F.broadcast(_hot_keys(original, key))
     is_hot, ways = F.col(key).eqNullSafe(F.col("_hot_key")), F.coalesce("_ways", F.lit(1))
-    # The salt is a hash of the row, so a task that is run again sends each row where it went before.
-    salt = F.pmod(F.xxhash64(*original.columns), ways)
+    # The partition number parts identical copies. Nothing depends on chance or on the order within a partition, so a
+    # task that is run again sends each row where it went before.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *original.columns), ways)
     salted = facts.join(hot, is_hot, "left").select(*facts.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copied = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt.alias("_salt"))

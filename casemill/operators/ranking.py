@@ -1,7 +1,7 @@
 """The best rows of a table or of each group.
 
 Spark trims every group to the rows wanted before it shuffles them, so a group of any size costs each map task at
-most that many rows.
+most that many rows. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, 1000 by default.
 """
 
 from __future__ import annotations

@@ -6,6 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemill import files
+from casemill.sources.delimited import read_typed_csv
+
 REQUEST_IDS = ("request_id", "service_id", "channel_id", "district_id", "department_id")
 REQUEST_COLUMNS = (
     "request_id",
@@ -63,5 +66,8 @@ AS_OF = datetime(2025, 3, 1, 2)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<table>.parquet``, with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """The file or folder ``<table>.parquet`` of ``data_dir``, or else ``<table>.csv``, with the declared schema."""
+    parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
+    if not files.exists(spark, parquet) and files.exists(spark, csv):
+        return read_typed_csv(spark, csv, SCHEMAS[table])
+    return spark.read.schema(SCHEMAS[table]).parquet(parquet)

@@ -4,14 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.operators.sets import union_relations
 
 
+def _ensure_database(spark: SparkSession, database: str) -> None:
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+
+
+def point_view_at(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Make the lasting view ``database.view`` show a Parquet folder. Readers switch over in one step."""
+    database, view = name.split(".")
+    _ensure_database(spark, database)
+    if spark.read.schema(schema).parquet(path).inputFiles():
+        values, source = [f"`{column}`" for column in schema.names], f"FROM parquet.`{path}`"
+    else:
+        values, source = ["NULL"] * len(schema), "WHERE false"
+    columns = [f"CAST({value} AS {f.dataType.simpleString()}) AS `{f.name}`" for value, f in zip(values, schema)]
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS SELECT {', '.join(columns)} {source}")
+
+
 def land_table(df: DataFrame, database: str, table: str) -> int:
     """Create the database if it is absent, replace the table and return its row count."""
     spark = df.sparkSession
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    _ensure_database(spark, database)
     df.write.mode("overwrite").saveAsTable(f"{database}.{table}")
     return spark.table(f"{database}.{table}").count()
 

@@ -34,20 +34,28 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes, which shows as an odd number of them."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes.bitwiseAND(1) == 1).count() > 0
+
+
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool | None = None
+) -> DataFrame:
     """CSV with declared column types. A missing file, a wrong header or a malformed value is an error.
 
-    Turn ``multi_line`` off for large files without line breaks inside fields, so that Spark can split them.
+    Spark can split a large file over many tasks only if no field holds a line break. Unless ``multi_line`` says
+    whether one does, a quick parallel scan finds out.
     """
+    multi_line = _has_quoted_line_breaks(spark, path) if multi_line is None else multi_line
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=_UNUSED_NULL_SPELLING)
     return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], missing: Sequence[str] = ("",), multi_line: bool = True
-) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str], missing: Sequence[str] = ("",)) -> DataFrame:
     """CSV with every column as uninterpreted text, apart from the ``missing`` spellings, which become null."""
-    texts = read_typed_csv(spark, path, ", ".join(f"`{name}` string" for name in columns), multi_line)
+    texts = read_typed_csv(spark, path, ", ".join(f"`{name}` string" for name in columns))
     return texts.select(*[fold_missing(texts[name], missing).alias(name) for name in columns])
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from casemill import files, scratch
 from casemill.operators.sets import union_all
 from casemill.session import run_concurrently
+from casemill.sources.catalog import point_view_at
 from casemill.sources.delimited import read_typed_csv, write_csv
 
 MARKER = "_written.json"
@@ -39,10 +40,14 @@ def _serial(path: str) -> int:
 
 
 class Store:
-    """Tables named ``layer.table`` under one root folder; without a root, under a new one in the shared folder."""
+    """Tables named ``layer.table`` under one root folder; without a root, under a new one in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    With ``in_catalog`` each replaced table is also entered in Spark's catalog under its name, with a database per
+    layer, so that other applications always find its current version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, in_catalog: bool = False):
+        self.spark, self.in_catalog = spark, in_catalog
         self.root = root.rstrip("/") if root else scratch.new_folder(spark, "warehouse")
 
     def location(self, table: str) -> str:
@@ -59,7 +64,10 @@ class Store:
         self, table: str, df: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None
     ) -> DataFrame:
         """Store ``df`` as Parquet in place of the earlier table, publish it and return it as read back."""
-        return self.publish(table, self._write_parquet(table, df, partition_by, True, batch))
+        stored = self._write_parquet(table, df, partition_by, True, batch)
+        if self.in_catalog:
+            point_view_at(self.spark, table, self.paths(table)[-1], df.schema)
+        return self.publish(table, stored)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`replace` for several tables side by side."""
@@ -139,7 +147,7 @@ class Store:
     def _load(self, path: str, write: _Write) -> DataFrame:
         schema = StructType.fromJson(write.schema)
         if write.file_format == "csv":
-            return read_typed_csv(self.spark, path, schema)
+            return read_typed_csv(self.spark, path, schema, multi_line=True)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _attempts(self, table: str) -> list[str]:

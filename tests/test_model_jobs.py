@@ -5,9 +5,10 @@ import pytest
 
 from casemill.operators.sampling import assign_folds
 from casemill.plans import features, models
+from casemill.plans.features_sql import FEATURE_FILTER_SCORES
 from casemill.plans.marts import INPUTS
 from tests import brute_force
-from tests.support import as_frame
+from tests.support import as_frame, run_sql
 
 COLUMNS = list(INPUTS)
 CANDIDATES = list(features.CANDIDATES)
@@ -151,10 +152,15 @@ def test_deep_trees_overfit(spark, odd_dir, labelled):
     assert curve.train_accuracy[20] > 0.95 and curve.test_accuracy[20] < curve.test_accuracy.max()
 
 
-def test_target_priority_and_channel_matter_more_than_the_calendar(spark, odd_dir):
+def test_the_forest_leans_on_the_inputs_with_most_information(spark, odd_dir):
+    _, informative = run_sql(
+        odd_dir,
+        f"SELECT feature FROM ({FEATURE_FILTER_SCORES}) WHERE feature IN {INPUTS} ORDER BY mutual_information DESC",
+    )
     ranking = as_frame(models.forest_feature_importances(spark, odd_dir, FEW_TREES), "position")
-    assert set(ranking.feature.loc[:3]) == {"target_resolution_hours", "priority_rank", "is_digital"}
-    assert ranking.importance.is_monotonic_decreasing
+    assert set(ranking.feature.loc[:2]) == {name for (name,) in informative[:2]}
+    assert sorted(ranking.feature) == sorted(INPUTS)
+    assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
 
 
 def test_the_leaked_model_tops_the_leaderboard(spark, odd_dir, labelled, priority_auc):

@@ -55,8 +55,8 @@ def test_salted_lookup_equals_a_plain_join(skewed, no_broadcast, how):
     assert_rows(joins.lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how).collect())
 
 
-def test_salted_lookup_spreads_a_hot_key(spark, no_broadcast):
-    facts = spark.range(2000).withColumn("key", F.lit(1))
+def test_salted_lookup_spreads_even_identical_rows_of_a_hot_key(spark, no_broadcast):
+    facts = spark.range(2000, numPartitions=20).select(F.lit(1).alias("key"))
     joined = joins.lookup_join(facts, spark.range(5).toDF("key"), "key")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -20,11 +20,13 @@ from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.store import Store
 from tests.support import assert_rows
 
-TEXTS = [None, "", " pad ", "a,b", '"', '""x', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#é😀", "NA", "x" * 50_000]
+TEXTS = [None, "", " pad ", "a,b", '"', '""x', "\\", '\\"', "#é😀", "NA", "x" * 50_000]
+LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb", "\n"]
 
 
-def test_csv_round_trip_loses_nothing(spark, table, tmp_path):
-    rows = [(text, n, datetime(2024, 3, 10, 2, 30, 0, n), Decimal("1.2500"), text) for n, text in enumerate(TEXTS)]
+@pytest.mark.parametrize("values", [TEXTS, TEXTS + LINE_BREAKS], ids=["splittable", "multi-line"])
+def test_csv_round_trip_loses_nothing(spark, table, tmp_path, values):
+    rows = [(text, n, datetime(2024, 3, 10, 2, 30, 0, n), Decimal("1.2500"), text) for n, text in enumerate(values)]
     rows.append((None, -1, None, None, None))
     df = table("first string, n int, at timestamp_ntz, amount decimal(18,4), last string", rows)
     delimited.write_csv(df, f"{tmp_path}/t")
@@ -33,6 +35,12 @@ def test_csv_round_trip_loses_nothing(spark, table, tmp_path):
     assert_rows(texts.select("n", "last"), [(str(row[1]), None if row[0] in ("", "NA") else row[0]) for row in rows])
 
 
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b\n" + f'1,"{"x," * 500}"\n' * 10_000)
+    rows = delimited.read_raw_csv(spark, f"{tmp_path}/t.csv", ["a", "b"])
+    assert rows.rdd.getNumPartitions() > 1 and rows.count() == 10_000
+
+
 def test_a_missing_file_or_a_wrong_header_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         delimited.read_raw_csv(spark, f"{tmp_path}/t.csv", ["a", "b"])
@@ -72,10 +80,13 @@ def test_a_failed_write_leaves_the_earlier_table(spark, store):
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "x"), (1, "y")]])
-def test_partitioned_tables_keep_their_schema(table, store, rows):
-    stored = store.replace("a.t", table("part bigint, v string", rows), partition_by=["part"])
-    assert stored.dtypes == [("part", "bigint"), ("v", "string")]
-    assert_rows(stored, rows)
+def test_partitioned_tables_keep_their_schema_in_the_store_and_the_catalog(spark, table, tmp_path, rows):
+    store = Store(spark, f"{tmp_path}/ware house,1", in_catalog=True)
+    store.replace("shelf.t", spark.range(3))
+    store.replace("shelf.t", table("part bigint, v string", rows), partition_by=["part"])
+    for stored in (store.read("shelf.t"), spark.newSession().table("shelf.t")):
+        assert stored.dtypes == [("part", "bigint"), ("v", "string")]
+        assert_rows(stored, rows)
 
 
 def test_upserts_write_only_winners_and_survive_compaction(table, store):

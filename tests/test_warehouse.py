@@ -85,6 +85,11 @@ def test_the_raw_layer_holds_what_was_delivered(spark, odd_dir, store, tmp_path)
     assert_rows(measures.where("column_name = 'citizen_age_band'"), [expected])
 
 
+def test_inputs_may_be_csv_files(spark, odd_dir, tmp_path):
+    write_csv(read_input(spark, odd_dir, "service_requests"), f"{tmp_path}/service_requests.csv")
+    assert_matches_sql(staging.stage_requests(spark, str(tmp_path)), odd_dir, STAGE_REQUESTS)
+
+
 def test_exported_files_hold_the_rows_in_order(spark, odd_dir, store):
     rows = exports.ordered_feature_export(spark, odd_dir, store).count()
     files = sorted(Path(store.paths(exports.ORDERED_FEATURES)[0]).glob("*.csv"))
