@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 
@@ -29,8 +31,14 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
 
 
 def _list_jobs(options: argparse.Namespace) -> int:
-    for name, job in all_jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    def summary(documented) -> str:
+        return re.sub(r"(:\w+:)?`+", "`", inspect.getdoc(documented).splitlines()[0])
+
+    print("# Jobs\n\nAs printed by `python -m casemill jobs`. Run one with `python -m casemill run JOB --data DATA`.")
+    for module, jobs in groupby(sorted(all_jobs().values(), key=lambda job: job.__module__), inspect.getmodule):
+        print(f"\n## {module.__name__}\n\n{summary(module)}\n")
+        for job in jobs:
+            print(f"- `{job.__name__}`: {summary(job)}")
     return 0
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from casemill.functions.columns import flag
 from casemill.ml.blocks import sum_over_rows
-from casemill.ml.preparation import model_pipeline, standard_scale
-from casemill.session import small_table
+from casemill.ml.preparation import PopulationScaler, model_pipeline
+from casemill.scratch import checkpoint
+from casemill.session import small_table, spread_out
 
 MAX_NEWTON_STEPS = 60
 MAX_ROUGH_SCANS = 8
@@ -87,20 +89,19 @@ class _Derivatives(NamedTuple):
 
 
 def _derivatives(
-    df: DataFrame, inputs: Sequence[str], label: str, coefficients: np.ndarray, loss: Callable[[np.ndarray], np.ndarray]
+    df: DataFrame, inputs: Sequence[str], label: str, coefficients: np.ndarray, log_guard: float = 0.0
 ) -> _Derivatives:
-    """Evaluate every row of ``coefficients``, intercept first, in one scan. ``loss`` takes the true label's chance."""
+    """Evaluate every row of ``coefficients``, intercept first, in one scan. Each row of ``df`` has its ``_copies``."""
     models, size = coefficients.shape
 
     def statistic(rows: np.ndarray) -> np.ndarray:
-        design = np.column_stack([np.ones(len(rows)), rows[:, :-1]])
-        towards_label = design * (2 * rows[:, -1:] - 1)
-        right = 1 / (1 + np.exp(np.minimum(-coefficients @ towards_label.T, 700)))
-        wrong = 1 - right
-        outer = (design[:, :, None] * design[:, None, :]).reshape(len(rows), -1)
-        return np.column_stack([loss(right).sum(axis=1), -(wrong @ towards_label), (right * wrong) @ outer])
-
-    sums = sum_over_rows(df, [*inputs, label], statistic, (models, 1 + size + size * size))
+        design, sign, copies = np.column_stack([np.ones(len(rows)), rows[:, 2:]]), 2 * rows[:, :1] - 1, rows[:, 1:2]
+        right = 1 / (1 + np.exp(np.minimum(-coefficients @ (design * sign).T, 700)))
+        wrong, counted = 1 - right, design * copies
+        outer = (design[:, :, None] * counted[:, None, :]).reshape(len(rows), -1)
+        return np.hstack([np.log(right + log_guard) @ -copies, wrong @ (counted * -sign), (right * wrong) @ outer])
+
+    sums = sum_over_rows(df, [label, "_copies", *inputs], statistic, (models, 1 + size + size * size))
     return _Derivatives(sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(models, size, size))
 
 
@@ -115,7 +116,7 @@ def fit_subsets(
     coefficients = free * np.array([start.intercept, *(start.weights.get(name, 0.0) for name in inputs)])
     steps, lowest = np.zeros(free.shape), np.full(len(subsets), np.inf)
     for _ in range(MAX_NEWTON_STEPS):
-        at = _derivatives(df, inputs, label, coefficients, lambda chance: -np.log(chance))
+        at = _derivatives(df.withColumn("_copies", F.lit(1)), inputs, label, coefficients)
         for model, kept in enumerate(free):
             objective = at.loss[model] + penalty @ coefficients[model] ** 2 / 2
             if objective > lowest[model] * (1 + 1e-10):
@@ -142,33 +143,44 @@ def logistic_descent_curve(
     """Unpenalised full-batch gradient descent from zero on the standardised, complete rows.
 
     Each ``step`` has the mean ``log_loss`` before its update, and the ``intercept`` and ``weights`` after it.
-
-    The steps are solved together instead of with a scan each. A scan takes the gradient and Hessian along a guessed
-    path; the descent is then replayed on those local expansions, which gives the next guess. This is Newton's method
-    on the whole path, and it settles in about six scans on the path that stepwise descent takes.
     """
     schema = "step int, log_loss double, intercept double, weights array<double>"
     complete = df.dropna(subset=[*inputs, label])
     rows = complete.count()
     if not rows:
         return small_table(df.sparkSession, [], schema)
-    scaled = standard_scale(complete, inputs)
-    path, losses = np.zeros((steps + 1, len(inputs) + 1)), np.zeros(steps)
-    # While the guess is rough a few points of it are enough, set closest together where it moves fastest.
+    distinct = checkpoint(spread_out(complete.groupBy(*inputs, label).agg(F.count("*").alias("_copies"))))
+    scaled = PopulationScaler(inputs).fit(complete).transform(distinct)
+    evaluate = partial(_derivatives, scaled, inputs, label, log_guard=LOG_GUARD)
+    path, losses = _descend(evaluate, len(inputs) + 1, rate / rows, steps)
+    return small_table(df.sparkSession, zip(itertools.count(1), losses / rows, path[:, 0], path[:, 1:]), schema)
+
+
+def _descend(
+    evaluate: Callable[[np.ndarray], _Derivatives], size: int, rate: float, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients after each step of gradient descent from zero, and the loss before it.
+
+    The steps are solved together instead of with a scan each. A scan takes the gradient and Hessian at anchors along
+    a guessed path; the descent is then replayed on those local expansions, which gives the next guess. This is
+    Newton's method on the whole path, and it settles in about six scans on the path that stepwise descent takes.
+    """
+    path, losses = np.zeros((steps + 1, size)), np.zeros(steps)
+    # While the guess is rough a few anchors are enough, set closest together where the path moves fastest.
     anchors = np.unique(np.geomspace(1, steps, ROUGH_ANCHORS).round().astype(int)) - 1
     for scan in itertools.count(1):
         guess = path.copy()
-        at = _derivatives(scaled, inputs, label, guess[anchors], lambda chance: -np.log(chance + LOG_GUARD))
+        at = evaluate(guess[anchors])
         for step in range(steps):
             near = np.abs(anchors - step).argmin()
             offset = path[step] - guess[anchors[near]]
-            path[step + 1] = path[step] - rate * (at.gradient[near] + at.hessian[near] @ offset) / rows
-            losses[step] = (at.loss[near] + at.gradient[near] @ offset) / rows
+            path[step + 1] = path[step] - rate * (at.gradient[near] + at.hessian[near] @ offset)
+            losses[step] = at.loss[near] + at.gradient[near] @ offset
         correction = np.abs(path - guess).max()
         if not np.isfinite(correction):
-            raise ValueError(f"gradient descent diverges at rate {rate}")
+            raise ValueError("gradient descent diverges at this rate")
         if len(anchors) == steps and correction < NEWTON_TOLERANCE:
-            return small_table(df.sparkSession, zip(range(1, steps + 1), losses, path[1:, 0], path[1:, 1:]), schema)
+            return path[1:], losses
         # With every step as an anchor, each scan makes at least one more step exact, so the loop ends.
         if correction < ROUGH_TOLERANCE or scan == MAX_ROUGH_SCANS:
             anchors = np.arange(steps)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from casemill.operators.series import fill_grid, month_spine, period_change, run
 from casemill.operators.sets import union_all
 from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, read_input
 from casemill.plans.registry import job
-from casemill.plans.staging import STAGED_COLUMNS, staged_requests
+from casemill.plans.staging import staged_requests
 from casemill.quality.checks import check_dense_spine, check_key
 from casemill.quality.suite import enforce
 from casemill.scratch import checkpoint
@@ -83,18 +84,21 @@ def attach_dimensions(requests: DataFrame, dimensions: Mapping[str, DataFrame])
     return joined.select(*requests.columns, *[name for name in joined.columns if name not in requests.columns])
 
 
+@cache
+def _derived_attributes() -> dict[str, Column]:
+    is_open = flag(F.col("status") == "Open")
+    return {
+        **calendar_features("submitted_at", "submitted"),
+        "priority_rank": ordinal_encode("priority", PRIORITIES),
+        "sla_met": sla_met(is_open == 0, "resolution_hours", "target_resolution_hours"),
+        "resolution_band": resolution_band("resolution_hours", "target_resolution_hours"),
+        "is_open": is_open,
+    }
+
+
 def enrich(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Attach the dimensions, which must include services, and derive the calendar and the SLA outcome."""
-    is_open = flag(F.col("status") == "Open")
-    return attach_dimensions(staged.select(*STAGED_COLUMNS), dimensions).withColumns(
-        {
-            **calendar_features("submitted_at", "submitted"),
-            "priority_rank": ordinal_encode("priority", PRIORITIES),
-            "sla_met": sla_met(is_open == 0, "resolution_hours", "target_resolution_hours"),
-            "resolution_band": resolution_band("resolution_hours", "target_resolution_hours"),
-            "is_open": is_open,
-        }
-    )
+    return attach_dimensions(staged, dimensions).withColumns(_derived_attributes())
 
 
 def enriched_requests(spark: SparkSession, data_dir: str, *other_dimensions: str) -> DataFrame:

@@ -1,7 +1,13 @@
-"""The warehouse's cleaning policy: one typed row per request, with faults flagged instead of hidden."""
+"""The warehouse's cleaning policy: one typed row per request, with faults flagged instead of hidden.
+
+Nearly every job starts here, and building these expressions takes hundreds of calls into the JVM, so they are built
+once. No data is cached.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +44,7 @@ HOURS_IN_A_YEAR = 8760
 UNKNOWN_AGE = "Unknown"
 
 
+@cache
 def typed_fields() -> dict[str, Column]:
     """The reading of each text field of the extract that every cleaning policy shares."""
     return {
@@ -54,18 +61,23 @@ def is_invalid_duration(hours: Column) -> Column:
     return out_of_range(hours, 0, HOURS_IN_A_YEAR, inclusive="high")
 
 
-def clean_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type, repair and flag each raw row on its own, so that it also works on a stream. ``keep`` passes through."""
+@cache
+def _repairs() -> dict[str, Column]:
     hours = F.col("resolution_hours")
-    repairs = {
+    return {
         "resolution_hours": F.when(~is_invalid_duration(hours), hours),
         "citizen_age_band": fold_missing(F.trim("citizen_age_band"), ["", UNKNOWN_AGE]),
         "has_invalid_duration": is_invalid_duration(hours),
         "has_impossible_timestamps": ends_before_start("submitted_at", "resolved_at"),
     }
-    return raw.withColumns(typed_fields()).withColumns(repairs).select(*STAGED_COLUMNS, *keep)
 
 
+def clean_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type, repair and flag each raw row on its own, so that it also works on a stream. ``keep`` passes through."""
+    return raw.withColumns(typed_fields()).withColumns(_repairs()).select(*STAGED_COLUMNS, *keep)
+
+
+@cache
 def copy_preference() -> list[Column]:
     """Which cleaned copy of a request wins: one with a submission time, then the earliest resolved.
 

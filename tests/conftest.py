@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         # A zone with daylight saving shows up anything that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "128k",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log -XX:+UseParallelGC",
     }

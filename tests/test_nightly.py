@@ -4,6 +4,7 @@ import contextlib
 import io
 import json
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -107,7 +108,11 @@ def test_the_check_command_fails_on_an_error(spark, odd_dir):
     assert code == 1 and sum(line["event"] == "check" for line in lines) == 34
 
 
-def test_jobs_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
-    assert cli.main(["jobs"]) == 0 and "visit_costs: " in capsys.readouterr().out
+def test_the_documented_list_of_jobs_is_current(capsys):
+    assert cli.main(["jobs"]) == 0
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+
+
+def test_a_job_is_run_by_name(spark, data_dir, tmp_path):
     assert command("run", "visit_costs", "--data", data_dir, "--output", tmp_path / "out")[0] == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), data_dir, VISIT_COSTS)
