@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from casemill import reporting
 from casemill.plans import nightly
-from casemill.plans.inputs import read_input
+from casemill.plans.inputs import Inputs, StagedInputs, read_input
 from casemill.plans.marts import read_dimensions
 from casemill.plans.registry import all_jobs
 from casemill.plans.scoring import stored_sla_model
@@ -30,6 +30,10 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     return Store(spark, options.warehouse, options.catalog)
 
 
+def _inputs(store: Store, options: argparse.Namespace) -> Inputs:
+    return StagedInputs(options.data, store) if options.from_staged else options.data
+
+
 def _list_jobs(options: argparse.Namespace) -> int:
     def summary(documented) -> str:
         return re.sub(r"(:\w+:)?`+", "`", inspect.getdoc(documented).splitlines()[0])
@@ -44,8 +48,9 @@ def _list_jobs(options: argparse.Namespace) -> int:
 
 def _run_job(options: argparse.Namespace) -> int:
     spark, job = build_session(), all_jobs()[options.job]
+    store = _store(spark, options)
     publishes = "store" in inspect.signature(job).parameters
-    result = job(spark, options.data, **({"store": _store(spark, options)} if publishes else {}))
+    result = job(spark, _inputs(store, options), **({"store": store} if publishes else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -59,10 +64,11 @@ def _run_checks(options: argparse.Namespace) -> int:
 
 def _run_night(options: argparse.Namespace) -> int:
     spark, steps = build_session(), list(nightly.STEPS)
+    store = _store(spark, options)
+    places = (options.request_files, options.workbooks, options.feeds)
     transport = HttpTransport() if options.live_feeds else RecordedTransport()
-    sources = nightly.Sources(options.data, options.request_files, options.workbooks, options.feeds, transport)
     chosen = [options.step] if options.step else steps[steps.index(options.from_step or steps[0]) :]
-    results = nightly.run_steps(spark, sources, _store(spark, options), chosen)
+    results = nightly.run_steps(spark, nightly.Sources(_inputs(store, options), *places, transport), store, chosen)
     return 0 if all(result.status == "ok" for result in results) else 1
 
 
@@ -90,17 +96,19 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False, parents=[inputs])
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     stored.add_argument("--catalog", action="store_true", help="also enter the stored tables in Spark's catalog")
+    reuse = argparse.ArgumentParser(add_help=False)
+    reuse.add_argument("--from-staged", action="store_true", help="build on the stored staged table, not the extract")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     commands.add_parser("check", parents=[inputs], help="grade the data checks").set_defaults(command=_run_checks)
 
-    run = commands.add_parser("run", parents=[inputs], help="run one job")
+    run = commands.add_parser("run", parents=[inputs, reuse], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name listed by 'jobs'")
     run.add_argument("--warehouse", help="root folder of the stored tables; a scratch folder by default")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     run.set_defaults(command=_run_job, catalog=False)
 
-    night = commands.add_parser("nightly", parents=[stored], help="run the nightly steps")
+    night = commands.add_parser("nightly", parents=[stored, reuse], help="run the nightly steps")
     which = night.add_mutually_exclusive_group()
     which.add_argument("--step", choices=nightly.STEPS, help="run only this step")
     which.add_argument("--from-step", choices=nightly.STEPS, help="restart at this step")

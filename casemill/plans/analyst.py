@@ -14,7 +14,7 @@ from casemill.functions.columns import holds
 from casemill.functions.dates import calendar_features, day_part
 from casemill.functions.sla import ratio_and_flags, sla_met
 from casemill.functions.text import ordinal_encode
-from casemill.plans.inputs import PRIORITIES, REQUEST_COLUMNS, read_input
+from casemill.plans.inputs import PRIORITIES, REQUEST_COLUMNS, Inputs, read_input
 from casemill.plans.marts import attach_dimensions, features_of, read_dimensions
 from casemill.plans.registry import job
 from casemill.plans.staging import HOURS_IN_A_YEAR, UNKNOWN_AGE, typed_fields
@@ -44,19 +44,19 @@ def _judge(repaired: DataFrame, services: dict[str, DataFrame]) -> DataFrame:
     return attach_dimensions(repaired, services).withColumn("sla_met", verdict).select(*CLEANED_COLUMNS)
 
 
-def repaired_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def repaired_requests(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The extract's twelve columns, cleaned, for analyses that need no verdict."""
     return _repair(read_input(spark, data_dir, "service_requests").distinct().withColumns(typed_fields()))
 
 
-def cleaned_requests(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
+def cleaned_requests(spark: SparkSession, data_dir: Inputs, *dimensions: str) -> DataFrame:
     """:func:`repaired_requests` with each row's target and verdict, and the attributes of the named dimensions."""
     cleaned = _judge(repaired_requests(spark, data_dir), read_dimensions(spark, data_dir, "services"))
     return attach_dimensions(cleaned, read_dimensions(spark, data_dir, *dimensions))
 
 
 @job
-def clean_requests(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def clean_requests(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Clean and judge the extract, report what that removed, save it as CSV and return it as read back."""
     raw = read_input(spark, data_dir, "service_requests")
     parsed = ("submitted_at", "resolved_at", "resolution_hours", "satisfaction_score")
@@ -74,7 +74,7 @@ def clean_requests(spark: SparkSession, data_dir: str, store: Store | None = Non
 
 
 @job
-def engineer_features(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def engineer_features(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Add calendar parts, flags, district context and the SLA ratio to the cleaned rows, and save them as CSV."""
     derived = calendar_features("submitted_at", "submitted") | {"priority_rank": ordinal_encode("priority", PRIORITIES)}
     features = (

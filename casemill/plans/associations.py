@@ -9,7 +9,7 @@ from casemill.functions.parsing import parse_mixed_timestamp
 from casemill.functions.text import itemset_label
 from casemill.mining.baskets import Baskets, association_rules, build_baskets, frequent_itemsets
 from casemill.operators.joins import lookup_join
-from casemill.plans.inputs import read_input
+from casemill.plans.inputs import Inputs, read_input
 from casemill.plans.registry import job
 from casemill.reporting import as_records, report
 
@@ -18,12 +18,12 @@ SERVICE_SUPPORT = 0.05
 RULES_REPORTED = 8
 
 
-def _retail_baskets(spark: SparkSession, data_dir: str) -> Baskets:
+def _retail_baskets(spark: SparkSession, data_dir: Inputs) -> Baskets:
     return build_baskets(read_input(spark, data_dir, "retail_transactions"), ["basket_id"], "item")
 
 
 @job
-def retail_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = RETAIL_SUPPORT) -> DataFrame:
+def retail_frequent_itemsets(spark: SparkSession, data_dir: Inputs, min_support: float = RETAIL_SUPPORT) -> DataFrame:
     """Every set of items, of any size, that is bought together often enough to matter."""
     return frequent_itemsets(_retail_baskets(spark, data_dir), min_support).select(
         "itemset", itemset_label("itemset").alias("label"), F.size("itemset").alias("size"), "baskets", "support"
@@ -31,7 +31,7 @@ def retail_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: fl
 
 
 @job
-def retail_association_rules(spark: SparkSession, data_dir: str, min_support: float = RETAIL_SUPPORT) -> DataFrame:
+def retail_association_rules(spark: SparkSession, data_dir: Inputs, min_support: float = RETAIL_SUPPORT) -> DataFrame:
     """The rules "who buys these also buys those" that hold at least as often as chance. The strongest are reported."""
     baskets = _retail_baskets(spark, data_dir)
     rules = association_rules(frequent_itemsets(baskets, min_support), baskets.count)
@@ -42,7 +42,7 @@ def retail_association_rules(spark: SparkSession, data_dir: str, min_support: fl
 
 
 @job
-def service_association_rules(spark: SparkSession, data_dir: str, min_support: float = SERVICE_SUPPORT) -> DataFrame:
+def service_association_rules(spark: SparkSession, data_dir: Inputs, min_support: float = SERVICE_SUPPORT) -> DataFrame:
     """Services that are requested together, among the district days on which two or more were requested.
 
     A basket is a set, so repeated rows fall away by themselves and only three columns of the extract are read.

@@ -11,7 +11,7 @@ from casemill.functions.parsing import parse_decimal, parse_iso_timestamp, parse
 from casemill.operators.joins import lookup_join
 from casemill.operators.projection import coercion_audit
 from casemill.plans.analyst import cleaned_requests
-from casemill.plans.inputs import AS_OF, REQUEST_COLUMNS, read_input
+from casemill.plans.inputs import AS_OF, REQUEST_COLUMNS, Inputs, read_input
 from casemill.plans.marts import enriched_requests
 from casemill.plans.registry import job
 from casemill.plans.staging import clean_rows, stage, staged_requests
@@ -26,7 +26,7 @@ MIN_AGE_BAND_SHARE = 0.85
 
 
 @job
-def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: Inputs, as_of: datetime = AS_OF) -> DataFrame:
     """Whether the extract as a whole, and each channel that feeds it, has gone stale."""
     channels = checkpoint(
         read_input(spark, data_dir, "service_requests")
@@ -39,7 +39,7 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 
 @job
-def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_loss_audit(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """What each conversion of the extract would silently destroy, such as reading mixed times as ISO only."""
     readings = [
         ("submitted_at", "iso", parse_iso_timestamp),
@@ -53,7 +53,7 @@ def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def duplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_requests(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The ids that arrived more than once, and whether their copies are identical, reformatted or conflicting.
 
     Repeated ids are found from the id column alone, so only their few rows are compared in full.
@@ -73,7 +73,7 @@ def duplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_row_counts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Raw and staged rows per district and service, to show where staging removed rows and that it added none."""
     raw = read_input(spark, data_dir, "service_requests")
     return reconcile_counts(stage(raw), raw, ["district_id", "service_id"]).select(
@@ -88,7 +88,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def compare_cleaning_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_cleaning_policies(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The rows on which the analyst's cleaning and the warehouse disagree, which explain why their figures differ."""
     shared = ["request_id", "submitted_at", "resolved_at", "priority", "status", "resolution_hours", "sla_met"]
     warehouse = enriched_requests(spark, data_dir)
@@ -97,7 +97,7 @@ def compare_cleaning_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_request_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_request_sequence(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each gap in the sequence of request ids, with its length. Gaps point to requests lost on the way."""
     breaks = sequence_breaks(read_input(spark, data_dir, "service_requests"), "request_id")
     missing = F.col("request_id") - F.col("previous") - 1
@@ -107,7 +107,7 @@ def check_request_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_district_groups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def check_district_groups(spark: SparkSession, data_dir: Inputs, as_of: datetime = AS_OF) -> DataFrame:
     """The completeness, variety and recency checks that each pair of district and channel fails."""
     by = ["district_id", "channel_id"]
     declared = [

@@ -9,7 +9,7 @@ from casemill.functions.sla import BANDS
 from casemill.functions.text import ordinal_encode
 from casemill.ml import metrics
 from casemill.operators.aggregates import with_overall_group
-from casemill.plans.inputs import PRIORITIES
+from casemill.plans.inputs import PRIORITIES, Inputs
 from casemill.plans.marts import enriched_requests
 from casemill.plans.registry import job
 
@@ -17,13 +17,13 @@ CUTOFF_PERCENTAGES = range(5, 100, 5)
 
 
 @job
-def target_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_forecast_errors(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The errors of taking a service's target as the forecast of resolution time, overall and per priority."""
     grouped = with_overall_group(enriched_requests(spark, data_dir), "priority", PRIORITIES, "group_name")
     return metrics.regression_metrics(grouped, "resolution_hours", "target_resolution_hours", ["group_name"])
 
 
-def _band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def _band_confusion(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     banded = enriched_requests(spark, data_dir, "channels").dropna(subset="resolution_band")
     counts = banded.groupBy("priority", "is_digital", "resolution_band").count()
     alike = Window.partitionBy("priority", "is_digital")
@@ -33,19 +33,19 @@ def _band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def band_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_confusion_matrix(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Where it goes wrong to predict the commonest speed band among requests of equal priority and channel type."""
     return _band_confusion(spark, data_dir).withColumnRenamed("row_count", "requests")
 
 
 @job
-def band_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_classification_report(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Precision, recall, F1 and accuracy of the forecast of :func:`band_confusion_matrix`, per band and averaged."""
     return metrics.classification_report(_band_confusion(spark, data_dir))
 
 
 @job
-def miss_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def miss_threshold_sweep(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How precision and recall of miss alerts trade off as the cut-off moves.
 
     A request is flagged when the SLA rate of those with its service, priority and channel type is below the cut-off.

@@ -14,7 +14,7 @@ from casemill.functions.parsing import parse_currency, parse_integer
 from casemill.operators.joins import lookup_join
 from casemill.operators.ranking import dedupe_by_key
 from casemill.operators.series import fill_grid
-from casemill.plans.inputs import read_input
+from casemill.plans.inputs import Inputs, read_input
 from casemill.plans.marts import enriched_requests
 from casemill.plans.registry import job
 from casemill.reporting import report, tally
@@ -80,7 +80,7 @@ def land_budgets(workbooks: DataFrame, store: Store, quarters: Sequence[str] = Q
 
 
 @job
-def ingest_budget_workbooks(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def ingest_budget_workbooks(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Land workbooks laid out for human readers as one tidy table, without their titles, spacers and totals."""
     store = store or Store(spark)
     land_budgets(read_input(spark, data_dir, "budget_workbooks"), store)
@@ -88,7 +88,7 @@ def ingest_budget_workbooks(spark: SparkSession, data_dir: str, store: Store | N
 
 
 @job
-def budget_against_demand(spark: SparkSession, data_dir: str, quarters: Sequence[str] = QUARTERS) -> DataFrame:
+def budget_against_demand(spark: SparkSession, data_dir: Inputs, quarters: Sequence[str] = QUARTERS) -> DataFrame:
     """Each district's latest budget and headcount per quarter beside its requests and SLA rate.
 
     Workbooks name districts instead of giving their ids, so names are matched ignoring case and outer spaces.

@@ -11,10 +11,10 @@ from casemill.functions.cleaning import fold_missing
 from casemill.functions.parsing import parse_integer
 from casemill.operators.joins import star_join
 from casemill.operators.sets import union_all
-from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, REQUEST_COLUMNS, REQUEST_IDS, STATUSES, read_input
+from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, REQUEST_COLUMNS, REQUEST_IDS, STATUSES, Inputs, read_input
 from casemill.plans.marts import read_dimensions
 from casemill.plans.registry import job
-from casemill.plans.staging import STAGED, clean_rows, is_invalid_duration, staged_requests, staged_table, typed_fields
+from casemill.plans.staging import clean_rows, is_invalid_duration, seeded_staged_table, typed_fields
 from casemill.quality.rules import RowCheck
 from casemill.quality.suite import broken_rules
 from casemill.reporting import report, tally
@@ -57,7 +57,7 @@ def land_request_files(lines: DataFrame, store: Store) -> dict:
 
 
 @job
-def ingest_request_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def ingest_request_files(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Land the delivered request files as uninterpreted text, so that nothing is lost before it can be checked."""
     store = store or Store(spark)
     land_request_files(read_input(spark, data_dir, "extract_lines"), store)
@@ -66,7 +66,7 @@ def ingest_request_files(spark: SparkSession, data_dir: str, store: Store | None
 
 @job
 def union_delivery_tables(
-    spark: SparkSession, data_dir: str, pattern: str = "requests%", exclude: str = "%tmp%"
+    spark: SparkSession, data_dir: Inputs, pattern: str = "requests%", exclude: str = "%tmp%"
 ) -> DataFrame:
     """All delivered files whose names match a LIKE pattern, in any case, as one table despite their differing columns.
 
@@ -108,7 +108,7 @@ def _delivery_rules() -> list[RowCheck]:
 
 
 @job
-def validate_deliveries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def validate_deliveries(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """List every rule that a delivered record breaks. Records with an error are quarantined, the others accepted."""
     records = request_records(read_input(spark, data_dir, "extract_lines"))
     looked_up = _with_known_ids(records, read_dimensions(spark, data_dir, *DIMENSION_KEYS))
@@ -120,19 +120,16 @@ def validate_deliveries(spark: SparkSession, data_dir: str, store: Store | None
 
 
 @job
-def merge_late_deliveries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def merge_late_deliveries(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Upsert the accepted deliveries into the stored staged table, writing only the requests that change.
 
     The result is the whole table, each row marked 'inserted', 'updated' or 'unchanged' by this merge. The staged
     table is first built from the extract if it is absent.
     """
     store = store or Store(spark)
-    run_together(
-        spark,
-        lambda: store.read_or_build(STAGED, lambda: store.replace(STAGED, staged_requests(spark, data_dir))),
-        lambda: validate_deliveries(spark, data_dir, store),
+    table, _ = run_together(
+        spark, lambda: seeded_staged_table(spark, data_dir, store), lambda: validate_deliveries(spark, data_dir, store)
     )
-    table = staged_table(store)
     table.upsert(clean_rows(store.read(ACCEPTED).withColumns({key: parse_integer(key) for key in REQUEST_IDS})))
     added, displaced = table.last_change()
     change = F.when(F.count("*") > 1, "updated").otherwise("inserted")

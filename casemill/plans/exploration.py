@@ -11,7 +11,7 @@ from casemill.operators.quantiles import approximate_quantiles
 from casemill.operators.ranking import order_groups
 from casemill.operators.reshape import unpivot
 from casemill.plans.analyst import cleaned_requests, repaired_requests
-from casemill.plans.inputs import PRIORITIES, REQUEST_COLUMNS, REQUEST_IDS, read_input
+from casemill.plans.inputs import PRIORITIES, REQUEST_COLUMNS, REQUEST_IDS, Inputs, read_input
 from casemill.plans.marts import attach_dimensions, read_dimensions
 from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
@@ -26,31 +26,31 @@ HOURS = "resolution_hours"
 SKETCH_BITS = 14
 
 
-def _hours_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hours_by_channel(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     hours = repaired_requests(spark, data_dir).select("channel_id", HOURS)
     return attach_dimensions(hours, read_dimensions(spark, data_dir, "channels"))
 
 
 @job
-def top_raw_values(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+def top_raw_values(spark: SparkSession, data_dir: Inputs, size: int = 20) -> DataFrame:
     """The commonest values and the distinct count of every raw column, which is where dirty spellings show."""
     return commonest_values(read_input(spark, data_dir, "service_requests"), REQUEST_COLUMNS, size)
 
 
 @job
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """A first look at every cleaned column: how complete and varied it is, and its summary or commonest text."""
     return profile(cleaned_requests(spark, data_dir), REQUEST_IDS)
 
 
 @job
-def resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_summary(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The shape of resolution time. Its skew is the reason why reports quote the median beside the mean."""
     return describe(repaired_requests(spark, data_dir), HOURS)
 
 
 @job
-def group_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_performance(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Resolution time and SLA rate by channel, digital intake, priority and service, each ranked by its median."""
     groupings = ["channel_name", "is_digital", "priority", "service_id"]
     cleaned = cleaned_requests(spark, data_dir, "channels").select(HOURS, "sla_met", *groupings)
@@ -68,41 +68,41 @@ def group_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """What moves with what among resolution time, its target and the resident's satisfaction."""
     columns = [HOURS, "target_resolution_hours", "satisfaction_score"]
     return correlation.correlation_matrix(cleaned_requests(spark, data_dir), columns)
 
 
 @job
-def digital_gap_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def digital_gap_test(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Whether digital channels really resolve faster: a rank test, as the times are skewed, and the size of the gap."""
     names = {"n1": "n_digital", "n2": "n_other", "median1": "median_digital", "median2": "median_other"}
     return mann_whitney(_hours_by_channel(spark, data_dir), HOURS, F.col("is_digital")).withColumnsRenamed(names)
 
 
 @job
-def resolution_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+def resolution_histogram(spark: SparkSession, data_dir: Inputs, bins: int = 50) -> DataFrame:
     """The bars of the histogram of resolution time."""
     return charts.histogram(repaired_requests(spark, data_dir), HOURS, bins)
 
 
 @job
-def resolution_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+def resolution_density(spark: SparkSession, data_dir: Inputs, points: int = 200) -> DataFrame:
     """Smooth curves of resolution time, overall and per priority, for density and violin charts."""
     grouped = with_overall_group(repaired_requests(spark, data_dir), "priority", PRIORITIES, "group_name")
     return charts.density(grouped, HOURS, "group_name", points).withColumnRenamed(HOURS, "hours")
 
 
 @job
-def channel_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_box_stats(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The boxes and whiskers of resolution time per channel, numbered from the fastest median to the slowest."""
     boxes = charts.box_stats(_hours_by_channel(spark, data_dir), HOURS, "channel_name")
     return order_groups(boxes, ["median", "channel_name"]).select("channel_name", "position", *boxes.columns[1:])
 
 
 @job
-def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_resolution_quantiles(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Sketched quartiles and tail of resolution time per service and month, at the cost of one aggregation."""
     staged = staged_requests(spark, data_dir).withColumn("month_start", month_start("submitted_at"))
     levels = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -110,7 +110,7 @@ def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 @job
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Estimated distinct requests and districts per service and overall, from one scan that shuffles only sketches."""
     estimates = {"requests_estimate": "request_id", "districts_estimate": "district_id"}
     services = checkpoint(

@@ -11,7 +11,7 @@ from casemill.operators.ordering import canonical_order
 from casemill.operators.projection import blank_to_null
 from casemill.operators.reshape import unpivot
 from casemill.operators.sampling import SEED, sample_condition
-from casemill.plans.inputs import read_input
+from casemill.plans.inputs import Inputs, read_input
 from casemill.plans.marts import enriched_requests, features_of
 from casemill.plans.registry import job
 from casemill.plans.staging import stage
@@ -23,14 +23,14 @@ KEY_FIELDS = ("request_id", "submitted_at", "status", "resolved_at", "citizen_ag
 
 
 @job
-def unpivot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_requests(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The raw extract as one row per field and value, blanks as null and without the personal age band."""
     raw = blank_to_null(read_input(spark, data_dir, "service_requests"))
     return unpivot(raw, ["request_id"], remove=["citizen_age_band"])
 
 
 @job
-def request_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_surrogate_keys(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Two portable keys for every raw row: one that tells null from the empty string, and one that does not."""
     return read_input(spark, data_dir, "service_requests").select(
         "request_id",
@@ -40,7 +40,7 @@ def request_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def district_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_slugs(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """An identifier-safe slug of each district's name, and how many districts would collide on it."""
     slugs = read_input(spark, data_dir, "districts").select("district_id", slugify("district_name").alias("slug"))
     collisions = slugs.groupBy("slug").count().where("count > 1")
@@ -49,7 +49,7 @@ def district_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def ordered_feature_export(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def ordered_feature_export(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Export the modelling table as CSV files that, taken in name order, always hold the rows in the same order."""
     features = features_of(enriched_requests(spark, data_dir, "channels", "districts"))
     key, *others = features.columns
@@ -59,7 +59,7 @@ def ordered_feature_export(spark: SparkSession, data_dir: str, store: Store | No
 
 
 @job
-def sample_requests(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = SEED) -> DataFrame:
+def sample_requests(spark: SparkSession, data_dir: Inputs, size: int = 2000, seed: int = SEED) -> DataFrame:
     """A repeatable sample of staged requests in which every request is equally likely, however often it was sent.
 
     The ids are drawn first, so only the sampled requests are cleaned and deduplicated.

@@ -13,6 +13,7 @@ from casemill.ml.preparation import impute_median, learn_levels, model_pipeline,
 from casemill.operators.joins import align_groups
 from casemill.operators.reshape import unpivot
 from casemill.operators.sampling import SEED, assign_folds, train_test_split
+from casemill.plans.inputs import Inputs
 from casemill.plans.marts import INPUTS, attach_dimensions, enriched_requests, features_of, read_dimensions
 from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
@@ -32,25 +33,25 @@ CANDIDATES = (*INPUTS, "satisfaction_score")
 POPULATION_BIN = 10_000
 
 
-def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelling_table(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The features of every request, not yet computed. Checkpoint the part that is needed before fitting to it."""
     return features_of(enriched_requests(spark, data_dir, "channels", "districts"))
 
 
-def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_rows(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The judged requests of the modelling table, checkpointed for the many passes of learning."""
     return checkpoint(modelling_table(spark, data_dir).dropna(subset=LABEL))
 
 
 @job
-def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = SEED) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: Inputs, test_share: float = 0.25, seed: int = SEED) -> DataFrame:
     """The repeatable split that all SLA classifiers share: an equal part of each class is held out for testing."""
     labels = checkpoint(enriched_requests(spark, data_dir).select(KEY, LABEL))
     return train_test_split(labels, KEY, LABEL, test_share, seed)
 
 
 @job
-def impute_and_scale(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def impute_and_scale(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Every request's inputs, filled and standardised with figures learned on judged requests and saved for reuse."""
     features = checkpoint(modelling_table(spark, data_dir).drop(*OUTCOMES))
     model = model_pipeline(INPUTS).fit(features.dropna(subset=LABEL))
@@ -61,7 +62,7 @@ def impute_and_scale(spark: SparkSession, data_dir: str, store: Store | None = N
 
 
 @job
-def one_hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_channels(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each request's channel as a list of indicators, one for every channel name in use."""
     staged = staged_requests(spark, data_dir).select(KEY, "channel_id")
     named = attach_dimensions(staged, read_dimensions(spark, data_dir, "channels"))
@@ -72,13 +73,13 @@ def one_hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def redundant_features(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def redundant_features(spark: SparkSession, data_dir: Inputs, threshold: float = 0.3) -> DataFrame:
     """The pairs of candidate features that tell the same story, so that one of each can go."""
     return selection.correlated_pairs(impute_median(labelled_rows(spark, data_dir), CANDIDATES), CANDIDATES, threshold)
 
 
 @job
-def feature_filter_scores(spark: SparkSession, data_dir: str, keep: int = 5) -> DataFrame:
+def feature_filter_scores(spark: SparkSession, data_dir: Inputs, keep: int = 5) -> DataFrame:
     """Each candidate's F statistic and mutual information against the label, and whether F puts it among the best."""
     filled = impute_median(labelled_rows(spark, data_dir), CANDIDATES)
     binned = filled.withColumn("population", F.floor(F.col("population") / POPULATION_BIN))
@@ -91,7 +92,7 @@ def feature_filter_scores(spark: SparkSession, data_dir: str, keep: int = 5) ->
 
 
 @job
-def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_roc_auc(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How well each column alone ranks the label. An area far from a half is signal, or leakage of the outcome."""
     columns = [*INPUTS, *OUTCOMES]
     labelled = modelling_table(spark, data_dir).dropna(subset=LABEL).select(LABEL, *columns)
@@ -101,7 +102,7 @@ def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_feature_elimination(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The order in which a refitted logistic model gives up its weakest feature, and which five and three it keeps."""
     dropped = selection.recursive_elimination(labelled_rows(spark, data_dir), CANDIDATES, LABEL, keep=3)
     turn = {name: number for number, name in enumerate(dropped, 1)}
@@ -112,7 +113,7 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def cross_validate_selection(
-    spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 5, 7, 9), folds: int = 5
+    spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 5, 7, 9), folds: int = 5
 ) -> DataFrame:
     """Cross-validated accuracy with the best k features, to see how few suffice. Selection happens inside each fold."""
     dealt = assign_folds(labelled_rows(spark, data_dir), KEY, LABEL, folds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.columns import flag
 from casemill.operators.history import as_of_join, scd2_snapshot
-from casemill.plans.inputs import read_input
+from casemill.plans.inputs import Inputs, read_input
 from casemill.plans.marts import enriched_requests
 from casemill.plans.registry import job
 from casemill.sources.store import Store
@@ -17,7 +17,7 @@ TRACKED = ("service_name", "category", "target_resolution_hours")
 
 
 @job
-def service_history(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def service_history(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Merge new captures of the service catalogue into its stored history, so that revisions never rewrite the past."""
     store = store or Store(spark)
     history = store.read(SERVICE_HISTORY) if store.exists(SERVICE_HISTORY) else None
@@ -26,7 +26,7 @@ def service_history(spark: SparkSession, data_dir: str, store: Store | None = No
 
 
 @job
-def sla_restatement(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def sla_restatement(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Per service and month, the SLA rate under the target in force at submission beside the rate under today's."""
     targets = service_history(spark, data_dir, store).select(
         "service_id", "valid_from", "valid_to", F.col("target_resolution_hours").alias("target_then")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemill.functions.parsing import parse_iso_date
 from casemill.operators.aggregates import group_stats
 from casemill.operators.joins import lookup_join
-from casemill.plans.inputs import read_input
+from casemill.plans.inputs import Inputs, read_input
 from casemill.plans.marts import enriched_requests
 from casemill.plans.registry import job
 from casemill.reporting import report, tally
@@ -27,7 +27,10 @@ FEED_SCHEMA = (
 
 @job
 def fetch_holiday_feeds(
-    spark: SparkSession, data_dir: str, policy: RetryPolicy = RetryPolicy(), transport: Transport = RecordedTransport()
+    spark: SparkSession,
+    data_dir: Inputs,
+    policy: RetryPolicy = RetryPolicy(),
+    transport: Transport = RecordedTransport(),
 ) -> DataFrame:
     """How the fetch of each feed went. By default the replies recorded in the table stand in for the network."""
     feeds = read_input(spark, data_dir, "holiday_feeds").drop("fallback_body")
@@ -69,7 +72,7 @@ def land_holidays(feeds: DataFrame, store: Store, transport: Transport, policy:
 
 @job
 def ingest_holiday_feeds(
-    spark: SparkSession, data_dir: str, store: Store | None = None, transport: Transport = RecordedTransport()
+    spark: SparkSession, data_dir: Inputs, store: Store | None = None, transport: Transport = RecordedTransport()
 ) -> DataFrame:
     """Land one row per holiday of every feed. A feed that is down gives its stored copy, so the night goes on."""
     store = store or Store(spark)
@@ -78,7 +81,7 @@ def ingest_holiday_feeds(
 
 
 @job
-def holiday_sla_effect(spark: SparkSession, data_dir: str, transport: Transport = RecordedTransport()) -> DataFrame:
+def holiday_sla_effect(spark: SparkSession, data_dir: Inputs, transport: Transport = RecordedTransport()) -> DataFrame:
     """Each service's SLA rate and median hours on holidays, weekends and working days, by each district's own feed.
 
     Requests without a time, or from a district whose feed gave no dates, count as 'unknown'.

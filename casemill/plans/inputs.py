@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill import files
 from casemill.sources.delimited import read_typed_csv
+from casemill.sources.store import Store
 
 REQUEST_IDS = ("request_id", "service_id", "channel_id", "district_id", "department_id")
 REQUEST_COLUMNS = (
@@ -65,7 +67,25 @@ STATUSES = ("Resolved", "Open", "Reopened")
 AS_OF = datetime(2025, 3, 1, 2)
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+@dataclass(frozen=True)
+class StagedInputs:
+    """An input folder, with a store whose staged table stands in for staging the extract anew.
+
+    Jobs given this skip the cleaning and the shuffle of the whole extract, and see merged deliveries and streamed
+    rows. Those that examine raw rows still read the folder.
+    """
+
+    folder: str
+    store: Store
+
+    def __str__(self) -> str:
+        return self.folder
+
+
+Inputs = str | StagedInputs
+
+
+def read_input(spark: SparkSession, data_dir: Inputs, table: str) -> DataFrame:
     """The file or folder ``<table>.parquet`` of ``data_dir``, or else ``<table>.csv``, with the declared schema."""
     parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
     if not files.exists(spark, parquet) and files.exists(spark, csv):

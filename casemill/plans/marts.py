@@ -18,7 +18,7 @@ from casemill.operators.joins import align_groups, lookup_join, star_join
 from casemill.operators.quantiles import FREQUENCY, MEDIAN, quantiles_of_frequencies
 from casemill.operators.series import fill_grid, month_spine, period_change, running_total
 from casemill.operators.sets import union_all
-from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, read_input
+from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, Inputs, read_input
 from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
 from casemill.quality.checks import check_dense_spine, check_key
@@ -73,7 +73,7 @@ INPUTS = (
 )
 
 
-def read_dimensions(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def read_dimensions(spark: SparkSession, data_dir: Inputs, *names: str) -> dict[str, DataFrame]:
     """The named dimension lists as the star schema presents them."""
     return {name: read_input(spark, data_dir, name).withColumnRenamed("category", "service_category") for name in names}
 
@@ -101,7 +101,7 @@ def enrich(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     return attach_dimensions(staged, dimensions).withColumns(_derived_attributes())
 
 
-def enriched_requests(spark: SparkSession, data_dir: str, *other_dimensions: str) -> DataFrame:
+def enriched_requests(spark: SparkSession, data_dir: Inputs, *other_dimensions: str) -> DataFrame:
     """:func:`enrich` over the extract with services and only the other dimensions that a job needs."""
     return enrich(staged_requests(spark, data_dir), read_dimensions(spark, data_dir, "services", *other_dimensions))
 
@@ -177,7 +177,7 @@ def store_fact(enriched: DataFrame, store: Store) -> DataFrame:
 
 
 @job
-def publish_dimensions(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def publish_dimensions(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Store and check the four dimension tables, and list all their members in one table."""
     lists = read_dimensions(spark, data_dir, *DIMENSIONS)
     stored = (store or Store(spark)).replace_all({table: lists[name] for name, table in DIMENSIONS.items()})
@@ -192,14 +192,14 @@ def publish_dimensions(spark: SparkSession, data_dir: str, store: Store | None =
 
 
 @job
-def enrich_requests(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def enrich_requests(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Publish every request with all its dimensions, calendar attributes and SLA outcome, defined in one place."""
     enriched = enriched_requests(spark, data_dir, "channels", "districts", "departments")
     return (store or Store(spark)).publish(ENRICHED, enriched)
 
 
 @job
-def request_fact(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def request_fact(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Store the reporting fact table, one row per request however faulty, and check its key."""
     fact = store_fact(enriched_requests(spark, data_dir), store or Store(spark))
     enforce({FACT: fact}, {FACT: check_key("request_id")})
@@ -207,7 +207,7 @@ def request_fact(spark: SparkSession, data_dir: str, store: Store | None = None)
 
 
 @job
-def sla_performance(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def sla_performance(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Store the mart that tells whether each service meets its target, month by month.
 
     Open requests are not judged, but the hours they have run so far count in the mean and the median.
@@ -218,7 +218,7 @@ def sla_performance(spark: SparkSession, data_dir: str, store: Store | None = No
 
 
 @job
-def department_backlog(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def department_backlog(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Store the gap-free monthly trend of each department's unresolved requests, and check that it has no gaps.
 
     The backlog adds up requests that are open now by the month they came in; it is not the state at each month's end.
@@ -232,14 +232,14 @@ def department_backlog(spark: SparkSession, data_dir: str, store: Store | None =
 
 
 @job
-def request_features(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def request_features(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Store the governed modelling table. Nothing is filled or scaled; each model learns that from its own rows."""
     features = features_of(enriched_requests(spark, data_dir, "channels", "districts"))
     return (store or Store(spark)).replace(FEATURES, features)
 
 
 @job
-def service_sla_rollup(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def service_sla_rollup(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Each service's overall SLA percentage, from the stored monthly mart, which is built first if it is absent."""
     store = store or Store(spark)
     mart = store.read_or_build(SLA_MART, lambda: sla_performance(spark, data_dir, store))

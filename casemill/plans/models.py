@@ -15,6 +15,7 @@ from casemill.ml.preparation import model_pipeline
 from casemill.operators.sampling import train_test_split
 from casemill.operators.sets import union_all
 from casemill.plans.features import KEY, LABEL, labelled_rows, modelling_table
+from casemill.plans.inputs import Inputs
 from casemill.plans.marts import INPUTS, enriched_requests
 from casemill.plans.registry import job
 from casemill.reporting import as_records, report
@@ -25,7 +26,7 @@ HOURS = "resolution_hours"
 TRAIN, TEST = "split = 'train'", "split = 'test'"
 
 
-def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_rows(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return train_test_split(labelled_rows(spark, data_dir), KEY, LABEL)
 
 
@@ -45,7 +46,7 @@ def held_out_quality(scored: DataFrame) -> dict:
     }
 
 
-def _predict_sla(spark: SparkSession, data_dir: str, estimator: Estimator, job: str) -> DataFrame:
+def _predict_sla(spark: SparkSession, data_dir: Inputs, estimator: Estimator, job: str) -> DataFrame:
     rows = _split_rows(spark, data_dir)
     scored = with_chance(estimator.fit(rows.where(TRAIN)), rows)
     scored = checkpoint(scored.select(KEY, "split", LABEL, "chance", "predicted"))
@@ -54,7 +55,7 @@ def _predict_sla(spark: SparkSession, data_dir: str, estimator: Estimator, job:
 
 
 @job
-def resolution_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_regression(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How many hours each request will take, by least squares; the coefficients say what each input costs."""
     timed = modelling_table(spark, data_dir).dropna(subset=HOURS).select(KEY, F.col(HOURS).cast("double"), *INPUTS)
     rows = train_test_split(checkpoint(timed), KEY)
@@ -67,38 +68,38 @@ def resolution_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def linear_descent_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_descent_curve(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How the error of the resolution-time model falls, and its weights settle, under gradient descent."""
     rows = checkpoint(modelling_table(spark, data_dir).select(HOURS, *INPUTS))
     return linear.linear_descent_curve(rows, INPUTS, HOURS)
 
 
 @job
-def sla_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_logistic_model(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each judged request's chance of meeting its target, by logistic regression."""
     return _predict_sla(spark, data_dir, logistic.logistic_regression(INPUTS, LABEL), "sla_logistic_model")
 
 
 @job
-def logistic_descent_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_descent_curve(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How the loss of the SLA classifier falls, and its weights settle, under gradient descent."""
     return logistic.logistic_descent_curve(labelled_rows(spark, data_dir), INPUTS, LABEL)
 
 
 @job
-def sla_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
+def sla_decision_tree(spark: SparkSession, data_dir: Inputs, max_depth: int = 4) -> DataFrame:
     """Each judged request's chance of meeting its target, by a single tree shallow enough not to memorise."""
     return _predict_sla(spark, data_dir, trees.decision_tree(INPUTS, LABEL, max_depth), "sla_decision_tree")
 
 
 @job
-def sla_boosted_trees(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
+def sla_boosted_trees(spark: SparkSession, data_dir: Inputs, tree_count: int = 300) -> DataFrame:
     """Each judged request's chance of meeting its target, by gradient-boosted trees."""
     return _predict_sla(spark, data_dir, trees.gradient_boosting(INPUTS, LABEL, tree_count), "sla_boosted_trees")
 
 
 @job
-def tree_depth_curve(spark: SparkSession, data_dir: str, max_depth: int = 20) -> DataFrame:
+def tree_depth_curve(spark: SparkSession, data_dir: Inputs, max_depth: int = 20) -> DataFrame:
     """Where a decision tree starts to overfit: its training accuracy keeps rising with depth, its test accuracy not."""
     curve = trees.depth_curve(_split_rows(spark, data_dir), INPUTS, LABEL, max_depth)
     labelled = (F.col("train_rows") + F.col("test_rows")).alias("labelled_rows")
@@ -106,7 +107,7 @@ def tree_depth_curve(spark: SparkSession, data_dir: str, max_depth: int = 20) ->
 
 
 @job
-def speed_band_forest(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
+def speed_band_forest(spark: SparkSession, data_dir: Inputs, tree_count: int = 300) -> DataFrame:
     """Whether each request will be Fast, On-time or Slow, by a three-class random forest."""
     band = ordinal_encode("resolution_band", BANDS).alias("band")
     banded = enriched_requests(spark, data_dir, "channels", "districts").select(KEY, band, *INPUTS)
@@ -123,7 +124,7 @@ def speed_band_forest(spark: SparkSession, data_dir: str, tree_count: int = 300)
 
 
 @job
-def forest_feature_importances(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
+def forest_feature_importances(spark: SparkSession, data_dir: Inputs, tree_count: int = 300) -> DataFrame:
     """The inputs that a random forest leans on to tell met from missed targets, the most important first."""
     model = trees.random_forest(INPUTS, LABEL, tree_count).fit(_split_rows(spark, data_dir).where(TRAIN))
     ranked = enumerate(trees.feature_importances(model, INPUTS).items(), 1)
@@ -132,7 +133,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, tree_count: i
 
 
 @job
-def sla_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+def sla_nearest_neighbours(spark: SparkSession, data_dir: Inputs, k: int = 15) -> DataFrame:
     """Each held-out request judged by the vote of its nearest training requests, with and without scaling.
 
     Unscaled, population drowns out every other input; the two variants show what that costs.
@@ -160,7 +161,7 @@ def sla_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 15) -> D
 
 
 @job
-def model_leaderboard(spark: SparkSession, data_dir: str, tree_count: int = 300) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: Inputs, tree_count: int = 300) -> DataFrame:
     """Five SLA classifiers on one split, beside one that is shown the outcome and so looks too good to be true."""
     rows = _split_rows(spark, data_dir)
     contenders = {

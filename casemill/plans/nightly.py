@@ -18,7 +18,7 @@ from casemill.plans import marts, warehouse
 from casemill.plans.budgets import land_budgets
 from casemill.plans.deliveries import land_request_files
 from casemill.plans.holidays import land_holidays
-from casemill.plans.inputs import SCHEMAS, read_input
+from casemill.plans.inputs import SCHEMAS, Inputs, read_input
 from casemill.plans.registry import job
 from casemill.plans.scoring import PREDICTIONS, risk_of, score_features
 from casemill.quality.suite import ChecksFailed
@@ -39,7 +39,7 @@ class Sources:
     ``request_files`` and ``workbooks`` are folders of CSV and .xlsx files, and ``feeds`` is a Parquet list of feeds.
     """
 
-    data_dir: str
+    data_dir: Inputs
     request_files: str | None = None
     workbooks: str | None = None
     feeds: str | None = None
@@ -126,7 +126,7 @@ def run_steps(spark: SparkSession, sources: Sources, store: Store, steps: Sequen
 
 
 @job
-def nightly_run(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def nightly_run(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Run the whole night on the tables of ``data_dir``, and return one row per step."""
     results = run_steps(spark, Sources(data_dir), store or Store(spark), list(STEPS))
     rows = [result._replace(summary=json.dumps(result.summary)) for result in results]

@@ -16,7 +16,7 @@ from casemill.operators.ranking import top_k, top_values
 from casemill.operators.reshape import pivot
 from casemill.operators.series import date_spine, fill_grid, month_spine, period_change, resample_counts, running_total
 from casemill.plans.analyst import repaired_requests
-from casemill.plans.inputs import AS_OF, PRIORITIES, STATUSES, read_input
+from casemill.plans.inputs import AS_OF, PRIORITIES, STATUSES, Inputs, read_input
 from casemill.plans.marts import attach_dimensions, enriched_requests, read_dimensions
 from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
@@ -28,7 +28,7 @@ CALENDAR_END = date(2025, 3, 3)
 
 
 @job
-def most_overdue_requests(spark: SparkSession, data_dir: str, size: int = 100, as_of: datetime = AS_OF) -> DataFrame:
+def most_overdue_requests(spark: SparkSession, data_dir: Inputs, size: int = 100, as_of: datetime = AS_OF) -> DataFrame:
     """Each department's work list: its open requests that are furthest past their target."""
     allowed = F.col("target_resolution_hours").cast("bigint") * 3600
     details = ["request_id", "service_id", "priority", "submitted_at", "overdue_seconds"]
@@ -43,7 +43,7 @@ def most_overdue_requests(spark: SparkSession, data_dir: str, size: int = 100, a
 
 @job
 def weekly_district_volume(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = CALENDAR_END
+    spark: SparkSession, data_dir: Inputs, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
     """Requests per district and week on a fixed calendar, quiet weeks included, with running total and change."""
     week_no = (F.floor(F.datediff("submitted_at", F.lit(start)) / 7) + 1).cast("int")
@@ -58,14 +58,14 @@ def weekly_district_volume(
 
 
 @job
-def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_volume(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Cleaned requests per calendar month and the change on the month before, to show whether demand is growing."""
     months = resample_counts(repaired_requests(spark, data_dir), "submitted_at", "requests")
     return months.withColumn("change", period_change("requests", "month_start"))
 
 
 @job
-def pivot_status_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_status_by_district(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """One wide row per district, for a spreadsheet: its requests by status and its total hours by priority."""
     counts = pivot("status", STATUSES, prefix="status_")
     hours = pivot(
@@ -79,7 +79,7 @@ def pivot_status_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def district_channel_mix(spark: SparkSession, data_dir: str, channels: int = 4) -> DataFrame:
+def district_channel_mix(spark: SparkSession, data_dir: Inputs, channels: int = 4) -> DataFrame:
     """One wide row per district with its requests through each of the busiest channels, which the data decides."""
     named = attach_dimensions(staged_requests(spark, data_dir), read_dimensions(spark, data_dir, "channels"))
     counts = checkpoint(named.groupBy("district_id", slugify("channel_name").alias("channel")).count())
@@ -89,7 +89,7 @@ def district_channel_mix(spark: SparkSession, data_dir: str, channels: int = 4)
 
 
 @job
-def month_end_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_backlog(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each department's open requests as they stood at every month's end, from arrivals and resolutions.
 
     The backlog mart counts only what is still open today. Here a request is also open in the months before it was
@@ -111,7 +111,7 @@ def month_end_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sla_by_submission_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_by_submission_time(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Whether it matters when a request comes in: volume, SLA rate and target used per weekday and part of the day."""
     ratio = ratio_and_flags("resolution_hours", "target_resolution_hours")
     return (

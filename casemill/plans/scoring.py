@@ -13,6 +13,7 @@ from casemill.ml.preparation import model_inputs
 from casemill.ml.trees import random_forest
 from casemill.operators.sampling import train_test_split
 from casemill.plans.features import KEY, LABEL, OUTCOMES
+from casemill.plans.inputs import Inputs
 from casemill.plans.marts import FEATURES, request_features
 from casemill.plans.models import TRAIN, held_out_quality
 from casemill.plans.registry import job
@@ -41,11 +42,11 @@ def _fit(features: DataFrame) -> tuple[PipelineModel, DataFrame, dict]:
     return model, rows, sizes
 
 
-def _stored_features(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
+def _stored_features(spark: SparkSession, data_dir: Inputs, store: Store) -> DataFrame:
     return store.read_or_build(FEATURES, lambda: request_features(spark, data_dir, store))
 
 
-def stored_sla_model(spark: SparkSession, data_dir: str, store: Store) -> PipelineModel:
+def stored_sla_model(spark: SparkSession, data_dir: Inputs, store: Store) -> PipelineModel:
     """The saved model for scoring new requests. If there is none it is first fitted as in :func:`train_and_score`."""
     if not store.exists(SLA_MODEL):
         model, _, _ = _fit(_stored_features(spark, data_dir, store))
@@ -89,7 +90,7 @@ def risk_of(predictions: DataFrame) -> DataFrame:
 
 
 @job
-def train_and_score(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def train_and_score(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Train on judged requests and store a prediction for every request, above all the open ones that can be helped.
 
     ``is_open`` marks every request without a verdict, which includes closed ones without valid hours. The features
@@ -101,7 +102,7 @@ def train_and_score(spark: SparkSession, data_dir: str, store: Store | None = No
 
 
 @job
-def risk_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def risk_report(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """The manager's summary of the stored predictions, which are made first if they are absent."""
     store = store or Store(spark)
     risk = risk_of(store.read_or_build(PREDICTIONS, lambda: train_and_score(spark, data_dir, store)))

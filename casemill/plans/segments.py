@@ -12,6 +12,7 @@ from casemill.mining.kmeans import kmeans, kmeans_sweep
 from casemill.mining.silhouette import mean_silhouettes, with_silhouettes
 from casemill.mining.ward import ward_hierarchy
 from casemill.plans.features import KEY, modelling_table
+from casemill.plans.inputs import Inputs
 from casemill.plans.marts import INPUTS
 from casemill.plans.registry import job
 from casemill.reporting import report
@@ -21,7 +22,7 @@ from casemill.session import small_table
 PLANE = ("pc1", "pc2")
 
 
-def _projected(spark: SparkSession, data_dir: str) -> DataFrame:
+def _projected(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The requests that have all their inputs, with those inputs and their coordinates in the plane."""
     complete = checkpoint(modelling_table(spark, data_dir).select(KEY, *INPUTS).dropna())
     components = pca(complete, INPUTS, len(PLANE))
@@ -29,7 +30,7 @@ def _projected(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete.withColumns(components.coordinates())
 
 
-def _segmented(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+def _segmented(spark: SparkSession, data_dir: Inputs, k: int) -> DataFrame:
     points = _projected(spark, data_dir)
     best = kmeans(points, PLANE, k)
     report("request_segments", centres=best.centres.tolist(), inertia=best.inertia)
@@ -39,33 +40,33 @@ def _segmented(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
 
 
 @job
-def request_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_components(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each request's place in the plane that keeps most of the variation of its inputs, for plotting and clustering."""
     return _projected(spark, data_dir).select(KEY, *PLANE)
 
 
 @job
-def request_segments(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def request_segments(spark: SparkSession, data_dir: Inputs, k: int = 2) -> DataFrame:
     """Each request's k-means segment, the best of ten starts, and its squared distance from the segment's centre."""
     return _segmented(spark, data_dir, k).drop(*INPUTS)
 
 
 @job
-def segment_profiles(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def segment_profiles(spark: SparkSession, data_dir: Inputs, k: int = 2) -> DataFrame:
     """What sets the segments apart: the mean of each input in its own units."""
     means = [F.avg(name).alias(name) for name in INPUTS]
     return _segmented(spark, data_dir, k).groupBy("segment").agg(F.count("*").alias("requests"), *means)
 
 
 @job
-def silhouette_scores(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def silhouette_scores(spark: SparkSession, data_dir: Inputs, k: int = 2) -> DataFrame:
     """How well each request sits in its segment, from -1 (misplaced) to 1 (well inside)."""
     segmented = _segmented(spark, data_dir, k).select(KEY, *PLANE, "segment")
     return with_silhouettes(segmented, PLANE, {"silhouette": "segment"})
 
 
 @job
-def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
+def segment_count_sweep(spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
     """Centres, inertia and mean silhouette per number of segments. Inertia always falls; the silhouette chooses."""
     points = request_components(spark, data_dir).drop(KEY)
     fits = kmeans_sweep(points, PLANE, counts)
@@ -81,7 +82,7 @@ def segment_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[int
 
 
 @job
-def silhouette_profiles(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
+def silhouette_profiles(spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
     """The silhouette plots for several numbers of segments: requests per segment and tenth of the score.
 
     Thin segments and bars near zero show where k-means cut through a dense region only because it was asked to.
@@ -99,7 +100,7 @@ def silhouette_profiles(spark: SparkSession, data_dir: str, counts: Sequence[int
 
 
 @job
-def ward_segments(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2, 3, 4)) -> DataFrame:
+def ward_segments(spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4)) -> DataFrame:
     """Each request's cluster under nested cuts of Ward's hierarchy: a check on k-means by a different route."""
     points = request_components(spark, data_dir)
     cuts = {f"cluster_of_{k}": k for k in counts}
@@ -109,7 +110,7 @@ def ward_segments(spark: SparkSession, data_dir: str, counts: Sequence[int] = (2
 
 
 @job
-def ward_merge_tree(spark: SparkSession, data_dir: str, leaves: int = 30) -> DataFrame:
+def ward_merge_tree(spark: SparkSession, data_dir: Inputs, leaves: int = 30) -> DataFrame:
     """The top of Ward's hierarchy as a dendrogram's nodes. A long gap between heights marks a natural cut."""
     tree = ward_hierarchy(request_components(spark, data_dir), PLANE).merge_tree(spark, leaves)
     centre = [F.col("centre")[axis].alias(f"centre_{name}") for axis, name in enumerate(PLANE)]

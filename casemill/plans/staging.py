@@ -15,7 +15,7 @@ from casemill.functions.cleaning import ends_before_start, fold_missing, normali
 from casemill.functions.parsing import parse_decimal, parse_iso_timestamp, parse_mixed_timestamp
 from casemill.operators.ordering import ascending
 from casemill.operators.ranking import dedupe_by_key
-from casemill.plans.inputs import REQUEST_COLUMNS, read_input
+from casemill.plans.inputs import REQUEST_COLUMNS, Inputs, StagedInputs, read_input
 from casemill.plans.registry import job
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.store import Store
@@ -92,8 +92,10 @@ def stage(raw: DataFrame) -> DataFrame:
     return dedupe_by_key(clean_rows(raw), ["request_id"], copy_preference())
 
 
-def staged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`stage` over the extract, for other jobs to build on."""
+def staged_requests(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    """What other jobs build on: :func:`stage` over the extract, or the stored table of :class:`StagedInputs`."""
+    if isinstance(data_dir, StagedInputs):
+        return seeded_staged_table(spark, data_dir.folder, data_dir.store).read()
     return stage(read_input(spark, data_dir, "service_requests"))
 
 
@@ -102,7 +104,14 @@ def staged_table(store: Store) -> KeyedTable:
     return KeyedTable(store, STAGED, "request_id", copy_preference())
 
 
+def seeded_staged_table(spark: SparkSession, data_dir: Inputs, store: Store) -> KeyedTable:
+    """The :func:`staged_table`, which is first filled from the extract if it is absent."""
+    if not store.exists(STAGED):
+        store.replace(STAGED, stage(read_input(spark, data_dir, "service_requests")))
+    return staged_table(store)
+
+
 @job
-def stage_requests(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def stage_requests(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Type, clean and deduplicate the extract, and publish it as the staging view that the marts rest on."""
     return (store or Store(spark)).publish(STAGED, staged_requests(spark, data_dir))

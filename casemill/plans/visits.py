@@ -12,7 +12,7 @@ from casemill.functions.web import url_host, url_parameter, url_path
 from casemill.operators.joins import anti_join, lookup_join
 from casemill.operators.sets import union_all
 from casemill.plans.analyst import CLOSED_STATUSES
-from casemill.plans.inputs import read_input
+from casemill.plans.inputs import Inputs, read_input
 from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
 from casemill.quality import checks
@@ -25,7 +25,7 @@ LABOUR_LIMIT_CENTS = 1_000_000
 
 
 @job
-def check_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_visit_rows(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """One row per visit and rule that it breaks, for the crews' office to correct."""
     visits = read_input(spark, data_dir, "crew_visits")
     cost = F.col("labour_cents").cast("bigint") + F.col("material_cents")
@@ -43,7 +43,7 @@ def check_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_orphan_visits(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Visits reported as fixed although their request is unknown, or no copy of it was ever closed."""
     visits, requests = (read_input(spark, data_dir, name) for name in ("crew_visits", "service_requests"))
     fixed = visits.where(F.col("outcome") == "Fixed").select("visit_id", "request_id").dropna()
@@ -63,7 +63,7 @@ def check_orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_visit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_visit_overlaps(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Visits whose time range is malformed or runs into the same crew's next visit."""
     visits = read_input(spark, data_dir, "crew_visits").select("visit_id", "crew_id", "started_at", "ended_at")
     exclusive = checks.check_exclusive_ranges("started_at", "ended_at", ["crew_id"], tie_break=["visit_id"])
@@ -71,7 +71,7 @@ def check_visit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def unvisited_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def unvisited_open_requests(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The open requests that no crew has been booked for, for the dispatchers to pick up."""
     waiting = staged_requests(spark, data_dir).where(F.col("status") == "Open")
     details = waiting.select("request_id", "department_id", "district_id", "priority", "submitted_at")
@@ -79,7 +79,7 @@ def unvisited_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def visit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_costs(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each visit's cost before and after rebate, an amount left blank counting as 0, and material per labour."""
     gross = safe_add("labour_cents", "material_cents")
     return read_input(spark, data_dir, "crew_visits").select(
@@ -91,7 +91,7 @@ def visit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def visit_distances(spark: SparkSession, data_dir: str, longest_km: float = 50.0, buckets: int = 10) -> DataFrame:
+def visit_distances(spark: SparkSession, data_dir: Inputs, longest_km: float = 50.0, buckets: int = 10) -> DataFrame:
     """The length of each trip in miles and kilometres, and its distance bucket; longer trips share one more bucket."""
     return (
         read_input(spark, data_dir, "crew_visits")
@@ -102,7 +102,7 @@ def visit_distances(spark: SparkSession, data_dir: str, longest_km: float = 50.0
 
 
 @job
-def visit_url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_url_fields(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each job link's host, path, campaign source and id, to see through which tools crews open their sheets."""
     return read_input(spark, data_dir, "crew_visits").select(
         "visit_id",

@@ -15,7 +15,7 @@ from casemill.functions.sla import BANDS
 from casemill.operators.series import month_spine
 from casemill.plans import marts
 from casemill.plans.history import SERVICE_HISTORY, service_history
-from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, STATUSES, read_input
+from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, STATUSES, Inputs, read_input
 from casemill.plans.registry import job
 from casemill.plans.staging import STAGED, UNKNOWN_AGE, stage, staged_requests
 from casemill.quality import checks
@@ -92,7 +92,7 @@ class Build:
         self.results += grade({name: df for name, df in published.items() if name in self.checks}, self.checks)
 
 
-def build(spark: SparkSession, data_dir: str, store: Store) -> Build:
+def build(spark: SparkSession, data_dir: Inputs, store: Store) -> Build:
     """Publish each layer once the one below has passed its checks. What is skipped keeps its stored version."""
     staged = columnar_checkpoint(staged_requests(spark, data_dir))
     lists = marts.read_dimensions(spark, data_dir, *DIMENSION_KEYS)
@@ -138,7 +138,7 @@ def _results_table(spark: SparkSession, results: list[CheckResult]) -> DataFrame
 
 
 @job
-def build_warehouse(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Build staging, dimensions, history, fact and marts, and list each as 'built', with its rows, or 'skipped'."""
     built = build(spark, data_dir, store or Store(spark)).objects
 
@@ -151,7 +151,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: Store | None = No
 
 
 @job
-def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_checks(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Grade all declared checks without publishing or skipping anything: a dry run that shows every fault at once."""
     staged = columnar_checkpoint(staged_requests(spark, data_dir))
     lists = marts.read_dimensions(spark, data_dir, *DIMENSION_KEYS)
@@ -167,7 +167,7 @@ def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_warehouse(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Grade the layers against each other: no join lost or multiplied a request, and no period or version is amiss."""
     raw = read_input(spark, data_dir, "service_requests")
     staged = columnar_checkpoint(stage(raw))

@@ -10,7 +10,7 @@ from casemill.plans import analyst, deliveries, exports, marts, raw_layer, repor
 from casemill.plans.deliveries_sql import MERGE_LATE_DELIVERIES
 from casemill.plans.history import SERVICE_HISTORY
 from casemill.plans.history_sql import SERVICE_HISTORY as HISTORY_SQL
-from casemill.plans.inputs import read_input
+from casemill.plans.inputs import StagedInputs, read_input
 from casemill.plans.marts_sql import DEPARTMENT_BACKLOG, REQUEST_FACT, REQUEST_FEATURES, SLA_PERFORMANCE
 from casemill.plans.staging_sql import STAGE_REQUESTS
 from casemill.plans.warehouse_sql import BUILD_WAREHOUSE, WAREHOUSE_CHECKS
@@ -62,6 +62,13 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, odd_dir, store
     assert_rows(problems.select("line_no", "problem"), expected)
 
 
+def test_jobs_on_staged_inputs_see_the_merged_deliveries(spark, data_dir, store):
+    merged = deliveries.merge_late_deliveries(spark, data_dir, store)
+    assert not merged.where("change = 'inserted'").isEmpty()
+    fact = marts.request_fact(spark, StagedInputs(data_dir, store), store)
+    assert_rows(fact.select("request_id", "status"), merged.select("request_id", "status").collect())
+
+
 def test_cleaning_reports_what_it_removed(spark, data_dir, tmp_path, reported):
     rows = [request(1), request(1), request(2, submitted_at="soon", resolution_hours="-1"), request(3, resolved_at="")]
     analyst.clean_requests(spark, write_inputs(data_dir, tmp_path, service_requests=rows))
