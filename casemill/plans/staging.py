@@ -81,10 +81,12 @@ def clean_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def copy_preference() -> list[Column]:
     """Which cleaned copy of a request wins: one with a submission time, then the earliest resolved.
 
-    The remaining columns settle every tie, so the winner never depends on the order of arrival.
+    The remaining columns settle every tie, so the winner never depends on the order of arrival. As none can then be
+    pruned, all branches of a query that read the staged rows also share one shuffle.
     """
     others = [name for name in REQUEST_COLUMNS if name not in ("request_id", "resolved_at")]
-    return ascending([F.isnull("submitted_at"), "resolved_at", *others, "has_invalid_duration"])
+    flags = ["has_invalid_duration", "has_impossible_timestamps"]
+    return ascending([F.isnull("submitted_at"), "resolved_at", *others, *flags])
 
 
 def stage(raw: DataFrame) -> DataFrame:

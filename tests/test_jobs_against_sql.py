@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,11 +17,23 @@ def _statement(name):
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+def _compare(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, _statement(name))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_dir, request):
+    """The selected comparisons, run side by side because most of their time goes into planning."""
+    names = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(_compare, spark, odd_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if _statement(name)])
-def test_job_agrees_with_sql_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, _statement(name))
+def test_job_agrees_with_sql_on_odd_tables(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["enrich_requests", "check_visit_rows", "duplicate_requests", "union_delivery_tables"])
 def test_job_agrees_with_sql_when_nothing_can_be_broadcast(spark, odd_dir, no_broadcast, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, _statement(name))
+    _compare(spark, odd_dir, name)

@@ -34,6 +34,13 @@ def test_a_large_dimension_is_salted_instead_of_broadcast(spark, data_dir, no_br
     assert nodes(plan, "SortMergeJoin") == 1 and re.search(r"hashpartitioning\(service_id#\w+, _salt", plan)
 
 
+def test_counting_hot_keys_does_not_stage_the_extract_again(spark, data_dir, no_broadcast):
+    enriched = marts.enriched_requests(spark, data_dir)
+    enriched.collect()
+    executed = plan_of(enriched).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 2
+
+
 def test_only_the_needed_columns_are_read(spark, data_dir):
     plan = plan_of(visits.check_orphan_visits(spark, data_dir))
     assert "ReadSchema: struct<request_id:bigint,status:string>" in plan and "EqualTo(outcome,Fixed)" in plan
