@@ -1,8 +1,9 @@
 """A summary of bounded size that every point contributes to: the occupied cells of a grid.
 
-Spark counts the points into square cells, and the grid is refined for as long as the occupied cells are sure to
-stay within a budget. Outliers get cells of their own instead of being missed, as a sample would miss them. The grid
-is fine for the few dimensions in which clusters are sought, such as principal components, and coarse for many.
+Spark counts the points into cells, and the grid is refined for as long as the occupied cells are sure to stay within
+a budget. Cells widen away from the mean, so outliers get cells of their own, where a sample would miss them, without
+using up those of the dense middle. The grid is fine for the few dimensions in which clusters are sought, such as
+principal components, and coarse for many.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 MAX_HALVINGS = 48
 
+# Keeps the extremes and their midpoint off the borders of cells, where rounding noise would decide their side.
+MARGIN = 0.001
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -52,19 +56,18 @@ def summarise_points(df: DataFrame, columns: Sequence[str], budget: int, by: Seq
     if 2**dimensions > budget:
         raise ValueError(f"{budget} cells cannot resolve {dimensions} dimensions; project the points first")
     axes = [F.col(name).cast("double") for name in columns]
-    corners = df.groupBy(*by).agg(F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high"))
-    groups = [group for group in corners.take(budget + 1) if None not in group.low]
-    if len(groups) > budget:
+    figures = [F.array(F.min(axis), F.max(axis), F.avg(axis), F.var_pop(axis)) for axis in axes]
+    groups, *per_axis = df.agg(F.count_distinct(F.struct(*by)) if by else F.lit(1), *figures).first()
+    if groups > budget:
         raise ValueError(f"there are more groups than the {budget} cells allowed")
-    bounds = np.array([corner for group in groups for corner in (group.low, group.high)] or [[0.0] * dimensions])
-    origin, extent = bounds.min(axis=0), 1.001 * np.ptp(bounds, axis=0).max() or 1.0
+    places = _unit_coordinates(axes, *np.nan_to_num(np.array(per_axis, dtype=float)).T)
 
     def affordable_halvings(occupied: int) -> int:
         return int(math.log2(budget / max(occupied, 1))) // dimensions
 
-    halvings = affordable_halvings(len(groups))
+    halvings = affordable_halvings(groups)
     while True:
-        cell = F.array(*[F.floor((axis - low) / extent * 2.0**halvings) for axis, low in zip(axes, origin.tolist())])
+        cell = F.array(*[F.floor(place * 2.0**halvings) for place in places])
         cells = Cells(cell, _count_cells(df, axes, cell, by), dimensions)
         further = min(affordable_halvings(len(cells)), MAX_HALVINGS - halvings)
         if further < 1 or not cells.spreads.any():
@@ -72,6 +75,19 @@ def summarise_points(df: DataFrame, columns: Sequence[str], budget: int, by: Seq
         halvings += further
 
 
+def _unit_coordinates(
+    axes: Sequence[Column], lows: np.ndarray, highs: np.ndarray, means: np.ndarray, variances: np.ndarray
+) -> list[Column]:
+    """Each axis mapped into [0, 1): evenly within a deviation of the mean, and logarithmically beyond."""
+    deviation = math.sqrt(variances.sum()) or 1.0
+    starts, ends = np.arcsinh((lows - means) / deviation), np.arcsinh((highs - means) / deviation)
+    extent = float((ends - starts).max()) or 1.0
+    return [
+        (F.asinh((axis - mean) / deviation) - start) / extent * (1 - 3 * MARGIN) + MARGIN
+        for axis, mean, start in zip(axes, means.tolist(), starts.tolist())
+    ]
+
+
 def _count_cells(df: DataFrame, axes: Sequence[Column], cell: Column, by: Sequence[str]) -> pa.Table:
     def unless_constant(axis: Column, figure: Column, constant: Column | float) -> Column:
         return F.when(F.min(axis) < F.max(axis), figure).otherwise(constant)

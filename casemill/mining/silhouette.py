@@ -2,7 +2,7 @@
 
 The exact figure needs the distance between every two points. Here a point's mean distance to a cluster is summed
 over that cluster's grid cells, each with its size, centre and spread. Every point is counted and every point is
-scored; in two dimensions the scores lie within about 0.002 of the exact ones.
+scored; in two dimensions the scores typically lie within 0.001 of the exact ones, and within 0.01 with heavy tails.
 """
 
 from __future__ import annotations

@@ -37,20 +37,18 @@ class KeyedTable:
         changes = union_all(parts[1:])
         return parts[0].join(changes, self.key, "left_anti").unionByName(self._best(changes))
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert new keys and replace rows that are outranked. A ``batch`` that was applied before is skipped."""
-        if batch is not None and self.store.has_batch(self.table, batch):
-            return
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert new keys and replace rows that are outranked. Offering the same rows again changes nothing."""
         if not self.store.exists(self.table):
-            self.store.replace(self.table, self._best(rows), batch=batch)
+            self.store.replace(self.table, self._best(rows), is_whole=False)
             return
         if len(self.store.paths(self.table)) >= self.max_parts:
-            self.store.replace(self.table, self.read())
+            self.store.replace(self.table, self.read(), is_whole=False)
         offered = checkpoint(self._best(rows))
         held = self._with_keys_of(offered, self.store.read(self.table))
         contest = offered.withColumn("_offered", F.lit(True)).unionByName(held.withColumn("_offered", F.lit(False)))
         winners = dedupe_by_key(contest, [self.key], [*self.preference, "_offered"])
-        self.store.append(self.table, winners.where("_offered").drop("_offered"), batch)
+        self.store.append(self.table, winners.where("_offered").drop("_offered"))
         self.store.publish(self.table, self.read())
 
     def last_change(self) -> tuple[DataFrame, DataFrame]:

@@ -32,7 +32,7 @@ class _Write:
     schema: dict
     file_format: str
     replaces: bool
-    batch: int | None
+    source_version: int | None
 
 
 def _serial(path: str) -> int:
@@ -61,11 +61,21 @@ class Store:
         return df
 
     def replace(
-        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None
+        self,
+        table: str,
+        df: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        source_version: int | None = None,
+        is_whole: bool = True,
     ) -> DataFrame:
-        """Store ``df`` as Parquet in place of the earlier table, publish it and return it as read back."""
-        stored = self._write_parquet(table, df, partition_by, True, batch)
-        if self.in_catalog:
+        """Store ``df`` as Parquet in place of the earlier table, publish it and return it as read back.
+
+        ``source_version`` is kept for :meth:`reflects`. A base that later parts will amend is not ``is_whole``, and
+        stays out of the catalog.
+        """
+        stored = self._write_parquet(table, df, partition_by, True, source_version)
+        if self.in_catalog and is_whole:
             point_view_at(self.spark, table, self.paths(table)[-1], df.schema)
         return self.publish(table, stored)
 
@@ -73,9 +83,9 @@ class Store:
         """:meth:`replace` for several tables side by side."""
         return dict(zip(tables, run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)))
 
-    def append(self, table: str, df: DataFrame, batch: int | None = None) -> DataFrame:
+    def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add the rows of ``df`` to the table as a further part, and return that part as read back."""
-        return self._write_parquet(table, df, (), False, batch)
+        return self._write_parquet(table, df, (), False, None)
 
     def export_csv(self, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as CSV with headers in place of the earlier table, and return it as read back."""
@@ -124,18 +134,18 @@ class Store:
             build()
         return self.read(table)
 
-    def has_batch(self, table: str, batch: int) -> bool:
-        """Whether the table already reflects that numbered ``batch`` of its input, as when a restart replays it."""
-        return any(write.batch is not None and write.batch >= batch for write in self._current(table).values())
+    def reflects(self, table: str, source_version: int) -> bool:
+        """Whether the table was derived from that one of the :meth:`versions` of its source."""
+        return any(write.source_version == source_version for write in self._current(table).values())
 
     def _write_parquet(
-        self, table: str, df: DataFrame, partition_by: Sequence[str], replaces: bool, batch: int | None
+        self, table: str, df: DataFrame, partition_by: Sequence[str], replaces: bool, source_version: int | None
     ) -> DataFrame:
         path = self._next_path(table)
         # Rebalancing merges small partition values into few tasks and splits a hot one over many.
         arranged = df.hint("rebalance", *partition_by) if partition_by else df
         arranged.write.partitionBy(*partition_by).parquet(path)
-        return self._finish(path, _Write(df.schema.jsonValue(), "parquet", replaces, batch))
+        return self._finish(path, _Write(df.schema.jsonValue(), "parquet", replaces, source_version))
 
     def _mark(self, path: str, write: _Write) -> None:
         files.create_text(self.spark, f"{path}/{MARKER}", json.dumps(vars(write)))

@@ -16,7 +16,7 @@ from casemill.operators.ranking import top_k
 from casemill.scratch import checkpoint
 from casemill.session import small_table
 
-# The columns in which a profile holds values of each type. Writing ids and times out as text would double its cost.
+# The columns in which a profile holds values of each type. They spare it writing ids and times out as text.
 _SLOTS = {"double": "number", "string": "text", "bigint": "id", "timestamp_ntz": "time"}
 
 
@@ -87,5 +87,6 @@ def _weighted_moments(numbers: DataFrame) -> DataFrame:
     value, weight = F.col("number"), F.col(FREQUENCY)
     means = numbers.groupBy("column_name").agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
     variance = F.try_divide(F.sum((value - F.col("mean")) ** 2 * weight), F.sum(weight) - 1)
+    # There is one mean per column of the table.
     centred = numbers.join(F.broadcast(means), "column_name")
     return centred.groupBy("column_name", "mean").agg(F.sqrt(variance).alias("stddev"))

@@ -32,7 +32,7 @@ def monitor_intake(spark: SparkSession, inbox: Inbox, store: Store) -> Streaming
     """Keep :func:`daily_faults` stored. The state is a row per day and channel, so each batch stores all of it."""
 
     def publish(counts: DataFrame, batch: int) -> None:
-        store.replace(INTAKE_QUALITY, counts, batch=batch)
+        store.replace(INTAKE_QUALITY, counts)
 
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)

@@ -23,7 +23,8 @@ PROGRESS = "staged_requests"
 
 def maintain_staged(spark: SparkSession, inbox: Inbox, store: Store) -> StreamingQuery:
     """Clean each arriving row, and let it replace the stored row of its request if staging prefers it."""
-    return inbox.writer(clean_rows(inbox.read(spark)), store, PROGRESS).foreachBatch(staged_table(store).upsert).start()
+    writer = inbox.writer(clean_rows(inbox.read(spark)), store, PROGRESS)
+    return writer.foreachBatch(lambda rows, batch: staged_table(store).upsert(rows)).start()
 
 
 def maintain_backlog(spark: SparkSession, inbox: Inbox, store: Store, departments: DataFrame) -> StreamingQuery:
@@ -35,7 +36,7 @@ def maintain_backlog(spark: SparkSession, inbox: Inbox, store: Store, department
     staged = staged_table(store)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        staged.upsert(rows, batch)
+        staged.upsert(rows)
         store.replace(BACKLOG_MART, backlog_of(_current_activity(store, staged), departments))
 
     return inbox.writer(clean_rows(inbox.read(spark)), store, PROGRESS).foreachBatch(apply).start()
@@ -44,15 +45,13 @@ def maintain_backlog(spark: SparkSession, inbox: Inbox, store: Store, department
 def _current_activity(store: Store, staged: KeyedTable) -> DataFrame:
     """The stored monthly counts, brought up to date.
 
-    They are tagged with the version of the staged table that they reflect. After a replayed batch they may be
-    current already; if more than one upsert behind, as after a compaction or another job's merge, they are recounted.
+    They are tagged with the version of the staged table that they reflect. If they are more than one upsert behind,
+    as after a stop, a compaction or another job's merge, they are recounted.
     """
     *earlier, latest = store.versions(staged.table)
-    if store.has_batch(ACTIVITY, latest):
-        return store.read(ACTIVITY)
-    one_behind = earlier and store.has_batch(ACTIVITY, earlier[-1])
+    one_behind = earlier and store.reflects(ACTIVITY, earlier[-1])
     activity = _corrected(store.read(ACTIVITY), staged) if one_behind else monthly_activity(staged.read())
-    return store.replace(ACTIVITY, activity, batch=latest)
+    return store.replace(ACTIVITY, activity, source_version=latest)
 
 
 def _corrected(activity: DataFrame, staged: KeyedTable) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.mining import baskets
 from casemill.mining.cells import summarise_points
@@ -53,6 +54,19 @@ def test_silhouettes_lie_near_the_exact_ones(table, blobs):
     assert scored.single.isna().all()
 
 
+def test_scattered_outliers_do_not_blur_the_silhouettes_of_the_dense_middle(spark):
+    def coordinate(seed):
+        return F.when(F.col("id") % 400 == 0, F.rand(seed) * 160 - 80).otherwise(F.randn(seed))
+
+    df = spark.range(300_000).withColumns({"x": coordinate(1), "y": coordinate(100)}).checkpoint()
+    df = df.withColumn("quadrant", F.expr("2 * int(x > 0) + int(y > 0)"))
+    scored = as_frame(with_silhouettes(df, PLANE, {"score": "quadrant"}))
+    for point in scored.head(40).itertuples():
+        means = np.hypot(scored.x - point.x, scored.y - point.y).groupby(scored.quadrant).mean()
+        inside, outside = means[point.quadrant], means.drop(point.quadrant).min()
+        assert point.score == pytest.approx((outside - inside) / max(inside, outside), abs=0.01)
+
+
 def test_ward_is_exact_while_every_point_has_its_own_cell(spark, table):
     points = np.random.default_rng(3).normal(size=(60, 2))
     tree = as_frame(ward_hierarchy(table("x double, y double", points), PLANE).merge_tree(spark, leaves=10), "node")

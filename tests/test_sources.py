@@ -93,9 +93,8 @@ def test_upserts_write_only_winners_and_survive_compaction(table, store):
     keyed = KeyedTable(store, "a.t", "id", [F.desc("version")], max_parts=3)
     offers = [[(1, 1), (1, 2), (2, 5)], [(1, 3), (2, 4), (3, 1)], [(1, 3)], [(1, 4), (3, 1)]]
     changes = [([(1, 2), (2, 5)], []), ([(1, 3), (3, 1)], [(1, 2)]), ([], []), ([(1, 4)], [(1, 3)])]
-    for batch, (rows, expected) in enumerate(zip(offers, changes)):
-        keyed.upsert(table("id int, version int", rows), batch)
-        keyed.upsert(table("id int, version int", [(9, 9)]), batch)
+    for rows, expected in zip(offers, changes):
+        keyed.upsert(table("id int, version int", rows))
         for got, wanted in zip(keyed.last_change(), expected):
             assert_rows(got, wanted)
     assert len(store.paths("a.t")) == 2
