@@ -16,6 +16,7 @@ class Inbox:
     """A folder of Parquet files with the extract's columns, and the pace at which it is read.
 
     With an ``interval`` such as '1 minute' a job keeps watching; without one it stops when it has caught up.
+    Files must appear whole: write them under a name that starts with '_' and then rename them.
     """
 
     folder: str

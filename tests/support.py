@@ -115,7 +115,8 @@ def workbook(sheets, shared_strings=False):
 
 
 def deliver(data_dir, inbox, rows):
-    """Add a file of raw request rows to an inbox folder."""
+    """Add a file of raw request rows to an inbox folder, where it appears only when it is complete."""
     Path(inbox).mkdir(exist_ok=True)
     content = pa.Table.from_pylist(rows, pq.read_schema(f"{data_dir}/service_requests.parquet"))
-    pq.write_table(content, f"{inbox}/{len(list(Path(inbox).iterdir()))}.parquet")
+    pq.write_table(content, f"{inbox}/_arriving")
+    Path(inbox, "_arriving").rename(f"{inbox}/{len(list(Path(inbox).iterdir()))}.parquet")

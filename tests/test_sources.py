@@ -144,6 +144,12 @@ def test_retry_policy_is_adjustable(table):
     assert_rows(fetched, [("ok", 4, 12, 200, "[1]"), ("exhausted", 5, 20, None, None)])
 
 
+def test_http_transport_runs_on_the_executors_and_opens_no_local_files(table):
+    feeds = table("url string", [("file:///feeds/holidays.json",)])
+    fetched = fetch_feeds(feeds, HttpTransport(), RetryPolicy(backoff=0))
+    assert_rows(fetched.drop("url"), [("exhausted", 3, 0, None, None)])
+
+
 def test_http_transport_turns_every_failure_into_a_reply(monkeypatch):
     class Response(io.BytesIO):
         status = 200

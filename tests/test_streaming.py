@@ -58,6 +58,18 @@ def test_a_better_copy_withdraws_the_earlier_count_and_its_month(spark, data_dir
     assert_rows(store.read(BACKLOG_MART), [(61, "a", may, 1, 1, 0, 0, None), (62, "b", may, 0, 0, 0, 0, None)])
 
 
+def test_a_job_with_an_interval_keeps_watching(spark, data_dir, store, inbox):
+    deliver(data_dir, inbox.folder, [request(1)])
+    query = staged.maintain_staged(spark, Inbox(inbox.folder, interval="1 second"), store)
+    try:
+        query.processAllAvailable()
+        deliver(data_dir, inbox.folder, [request(2)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(staged_table(store).read().select("request_id"), [(1,), (2,)])
+
+
 def test_intake_counts_each_row_once_across_a_stop(spark, odd_dir, store, inbox):
     rows = input_rows(odd_dir, "service_requests")
     deliver(odd_dir, inbox.folder, rows[1000:])
