@@ -12,12 +12,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casemill.ml import regions
 from casemill.ml.blocks import row_blocks, squared_distances
-from casemill.operators.joins import lookup_join
+from casemill.operators.joins import compare_group_counts, lookup_join
 from casemill.operators.ranking import top_k
 from casemill.operators.sampling import SEED
 from casemill.scratch import checkpoint
@@ -26,7 +26,7 @@ from casemill.session import shuffle_partitions
 MAX_REGIONS = 2**15
 SAMPLE_PER_REGION = 32
 ROWS_PER_REGION = 200_000
-QUERIES_PER_TASK = 200_000
+ROWS_PER_TASK = 400_000
 ROWS_PER_SUBREGION = 96
 
 _FOUND = (
@@ -97,35 +97,52 @@ def _with_region(df: DataFrame, division: regions.Division) -> DataFrame:
     return df.mapInArrow(locate, df.withColumn("region", F.lit(0)).schema)
 
 
+def _in_tasks(queries: DataFrame, candidates: DataFrame) -> tuple[GroupedData, GroupedData]:
+    """Both tables grouped so that each query meets each candidate of its region once, in groups of bounded size.
+
+    A crowded region's queries and candidates are each cut into parts, and every two parts form a group. The part
+    counts can be broadcast because ``MAX_REGIONS`` bounds the regions.
+    """
+    sizes = compare_group_counts(queries, candidates, ["region"]).where("left_rows > 0")
+    parts = [F.greatest(F.ceil(F.col(rows) / ROWS_PER_TASK), F.lit(1)) for rows in ("left_rows", "right_rows")]
+
+    def grouped(df: DataFrame, side: int, spread_by: str) -> GroupedData:
+        return (
+            df.join(F.broadcast(sizes), "region")
+            .withColumn(f"part_{side}", F.pmod(F.xxhash64(spread_by), parts[side]))
+            .withColumn(f"part_{1 - side}", F.explode(F.sequence(F.lit(0), parts[1 - side] - 1)))
+            .drop("left_rows", "right_rows")
+            .groupBy("region", "part_0", "part_1")
+        )
+
+    return grouped(queries, 0, "point"), grouped(candidates, 1, "id")
+
+
 def _search(candidates: DataFrame, queries: DataFrame, k: int, onward: regions.Division) -> DataFrame:
     """Each query's nearest candidates of its ``region`` within its ``reach``, and the ``onward`` regions to try.
 
-    A region with many queries is searched by several tasks, each with a copy of its candidates. The task counts
-    can be broadcast because ``MAX_REGIONS`` bounds the regions.
+    Only the first part of a region's candidates names onward regions, so that none is visited twice.
     """
-    tasks = F.broadcast(queries.groupBy("region").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("tasks")))
-    asked = queries.join(tasks, "region").withColumn("task", F.pmod(F.xxhash64("point"), "tasks"))
-    offered = candidates.join(tasks, "region").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered, points = offered.sort_by("id"), _points(asked)
         reach = asked["reach"].to_numpy().copy()
         distances, rows = _nearest(points, _points(offered), reach, k)
-        found = rows >= 0
+        found, is_later_part = rows >= 0, np.any(asked["part_1"])
         flat = {name: np.asarray(offered[name])[rows[found]] for name in ("id", "label")}
         offsets = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
         return pa.table(
             {
                 "point": asked["point"].cast(pa.list_(pa.float64())),
                 "reach": reach,
-                "elsewhere": _regions_to_visit(onward, points, reach),
+                "elsewhere": _regions_to_visit(regions.UNDIVIDED if is_later_part else onward, points, reach),
                 "distance": pa.ListArray.from_arrays(offsets, distances[found]),
                 **{name: pa.ListArray.from_arrays(offsets, values) for name, values in flat.items()},
             }
         )
 
-    by_task = [side.drop("tasks").groupBy("region", "task") for side in (asked, offered)]
-    return by_task[0].cogroup(by_task[1]).applyInArrow(search, _FOUND)
+    asking, offering = _in_tasks(queries, candidates)
+    return asking.cogroup(offering).applyInArrow(search, _FOUND)
 
 
 def _regions_to_visit(division: regions.Division, points: np.ndarray, reach: np.ndarray) -> pa.Array:

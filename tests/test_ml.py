@@ -101,10 +101,10 @@ def test_a_forest_finds_the_signal_whatever_the_layout(planted):
     assert list(importances) == INPUTS and sum(importances.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("known_rows, k", [(3000, 7), (4, 7)])
-def test_neighbours_equal_an_exhaustive_search(table, monkeypatch, known_rows, k):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 20)
-    random = np.random.default_rng(1)
+@pytest.mark.parametrize("known_rows, rows_per_task", [(3000, 10_000), (3000, 30), (4, 30)])
+def test_neighbours_equal_an_exhaustive_search(table, monkeypatch, known_rows, rows_per_task):
+    monkeypatch.setattr(neighbours, "ROWS_PER_TASK", rows_per_task)
+    k, random = 7, np.random.default_rng(1)
     points = np.column_stack([random.integers(0, 3, 3300), random.normal(size=(3300, 3)).round(1)])
     points[::3] = 0
     points[-1] = 500
