@@ -1,0 +1,146 @@
+"""Finding credentials, and telling live-looking ones from examples by how many owners in the corpus have them.
+
+A key that hundreds of unrelated owners hold was copied from a manual; one that a single owner holds is probably
+theirs. Only hashes of the values leave the scanning task, so no secret is shuffled or stored.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import re
+from collections import Counter
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casemill.llm.batches import map_last_column
+from casemill.llm.expressions import replace_spans, whole_text
+from casemill.llm.tables import keyed_rows, row_key, stored
+from casemill.operators.joins import lookup_join
+
+EXAMPLE, SHARED, WEAK, LIVE = "example", "shared", "weak", "live"
+
+
+class Detector(NamedTuple):
+    """A kind of credential. Its value is the pattern's last group, or the whole match, and has ``min_length``.
+
+    The pattern is only tried on texts that hold one of the ``hints`` in any case, or on all if there are none.
+    """
+
+    kind: str
+    pattern: str
+    hints: tuple[bytes, ...] = ()
+    min_length: int = 1
+
+
+DETECTORS = (
+    Detector(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        (b"passw", b"secret", b"token", b"apikey", b"api_key"),
+        6,
+    ),
+    Detector("access", r"AKIA[A-Z0-9]+", (b"akia",), 20),
+    Detector("hex", r"[0-9a-f]{24,}"),
+    Detector("forge", r"\b(?:gh[pos]_|github_pat_|glpat-)[\w-]{20,}", (b"ghp_", b"gho_", b"ghs_", b"_pat_", b"glpat-")),
+    Detector("chat", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", (b"xox",)),
+    Detector("payment", r"\b[sr]k_live_[A-Za-z0-9]{16,}", (b"k_live_",)),
+    Detector("cloud", r"\bAIza[\w-]{35}", (b"aiza",)),
+    Detector("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", (b".eyj",)),
+    Detector("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +([\w.~+/=-]{16,})", (b"authorization:",)),
+    Detector("url", r"://[^\s:/@]+:([^\s:/@]{3,})@", (b"://",)),
+    Detector("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([\sA-Za-z0-9+/=]{32,})-----END", (b"private key-----",)),
+)
+
+_CANDIDATES = "found array<struct<start: int, rank: int, end: int, kind: string, digest: binary, entropy: double>>"
+
+
+@dataclass(frozen=True)
+class Ownership:
+    """The columns that say whose a document is, and the limits that classify a value.
+
+    A value is an ``example`` if at least ``example_owners`` owners hold it in at least ``example_repositories``
+    repositories. Any other is ``weak`` below ``min_entropy`` bits per character, else ``shared`` if it has several
+    owners, else ``live``. All null owners count as one owner, and likewise an owner's null repositories.
+    """
+
+    owner_column: str = "source"
+    repository_column: str = "doc_id"
+    example_owners: int = 5
+    example_repositories: int = 10
+    min_entropy: float = 3.0
+
+    def verdict(self) -> Column:
+        """The class of a value, given its ``owners``, ``repositories`` and ``entropy``."""
+        widespread = (F.col("owners") >= self.example_owners) & (F.col("repositories") >= self.example_repositories)
+        weak = F.col("entropy") < self.min_entropy
+        return F.when(widespread, EXAMPLE).when(weak, WEAK).when(F.col("owners") > 1, SHARED).otherwise(LIVE)
+
+
+def scan_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per input row: the id and its ``secrets``, ordered by start and then as in ``DETECTORS``.
+
+    Each has the ``start`` and exclusive ``end`` of its value in code points, its ``kind``, the ``owners`` and
+    ``repositories`` that hold the value anywhere in ``docs``, and its ``verdict``. Matches of one kind are leftmost and
+    never overlap; those of different kinds may. A null text has none. Every row is judged by its own text, even if
+    its id is null or repeated, and repeated rows add no owner or repository.
+    """
+    scanned = _scan(docs, ownership, id_column, text_column)
+    rows = scanned.select("key").join(_secrets_by_key(scanned, ownership), "key", "left")
+    return rows.select(F.col("key.id").alias(id_column), F.coalesce("secrets", F.array()).alias("secrets"))
+
+
+def redact_secrets(
+    docs: DataFrame,
+    ownership: Ownership = Ownership(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    *,
+    replacement: str = "[REDACTED]",
+) -> DataFrame:
+    """``docs`` with every value that :func:`scan_secrets` finds replaced, except examples. Null texts stay null."""
+    found = _secrets_by_key(_scan(docs, ownership, id_column, text_column), ownership)
+    spans = found.select("key", F.filter("secrets", lambda secret: secret["verdict"] != EXAMPLE).alias("spans"))
+    rows = keyed_rows(docs, row_key(id_column, text_column)).join(spans, "key", "left")
+    redacted = replace_spans(F.col("row")[text_column], F.col("spans"), replacement)
+    return rows.select(F.inline(F.array(F.col("row").withField(text_column, redacted))))
+
+
+def _scan(docs: DataFrame, ownership: Ownership, id_column: str, text_column: str) -> DataFrame:
+    patterns = [re.compile(detector.pattern, re.ASCII) for detector in DETECTORS]
+
+    def candidates(text: str) -> tuple:
+        found, folded = [], text.encode().lower()
+        for rank, (detector, pattern) in enumerate(zip(DETECTORS, patterns)):
+            if detector.hints and not any(hint in folded for hint in detector.hints):
+                continue
+            for match in pattern.finditer(text):
+                value, (start, end) = match[pattern.groups], match.span(pattern.groups)
+                if len(value) >= detector.min_length:
+                    digest = hashlib.sha256(value.encode()).digest()
+                    found.append((start, rank, end, detector.kind, digest, _entropy(value)))
+        return (found,)
+
+    columns = [row_key(id_column, text_column), ownership.owner_column, ownership.repository_column]
+    texts = docs.select(*columns, whole_text(text_column)).toDF("key", "owner", "repository", "text")
+    return stored(map_last_column(texts, candidates, _CANDIDATES))
+
+
+def _secrets_by_key(scanned: DataFrame, ownership: Ownership) -> DataFrame:
+    found = scanned.select("key", "owner", "repository", F.inline("found"))
+    # Each step aggregates before it shuffles, so a value that is everywhere never gathers in one task.
+    by_owner = found.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").count()
+    spread = by_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
+    judged = lookup_join(found.drop("owner", "repository").distinct(), spread, "digest")
+    secret = F.struct("start", "end", "kind", "owners", "repositories", ownership.verdict().alias("verdict"))
+    ordered = F.sort_array(F.collect_list(F.struct("start", "rank", secret.alias("secret"))))
+    return stored(judged.groupBy("key").agg(ordered["secret"].alias("secrets")))
+
+
+def _entropy(value: str) -> float:
+    return sum(count / len(value) * math.log2(len(value) / count) for count in Counter(value).values())
