@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.llm import byte_pairs, decontamination, quality, secrets, sharding, url_filter
+from casemill.llm import (
+    byte_pairs,
+    decontamination,
+    licenses,
+    main_text,
+    near_duplicates,
+    passages,
+    quality,
+    secrets,
+    sharding,
+    url_filter,
+)
 from casemill.llm.expressions import listed, whole_text
+from casemill.llm.license_rules import BASE_RULES, RULES
 from casemill.llm.tables import read_table
 from casemill.llm.url_examples import starter_labels
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+NEAR_COPIES = near_duplicates.Likeness(percent=85)
 BASE_QUALITY_RULES = ("too_short", "repeated_words")
 BASE_SECRET_KINDS = ("assign", "access", "hex")
 SHARDS = 8
@@ -30,6 +43,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", *digests)
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies that are at least 85% alike in five-word shingles, and whether it is kept."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), NEAR_COPIES)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that is at least 80% like one of an earlier document, and where that is."""
+    return passages.find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of the benchmark, and which items those come from."""
     windows = decontamination.benchmark_windows(read_table(spark, data_dir, "benchmark"))
@@ -52,6 +75,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.MEASURES, base_failed, "kept", failed_rules, "host_rate", "host_rejected")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels. The three plain phrases are reported even where a stronger rule covers them."""
+    base = F.filter("detections", lambda found: found["rule"].isin([RULES.index(rule) for rule in BASE_RULES]))
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "labels")).alias("labels"),
+        "score",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials. A source counts as an owner, and a document as a repository."""
 
@@ -72,6 +110,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    extracted = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+
+
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot among eight equal shards, and its shard once a ninth opens a third region."""
     content = whole_text("text").cast("binary")
