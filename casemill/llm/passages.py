@@ -84,8 +84,8 @@ def drop_repeated_passages(
     spans = found.groupBy(F.col(id_column).alias("key")).agg(F.collect_set(span).alias("spans"))
 
     def remainder(words: Column) -> Column:
-        kept = gaps(F.col("spans"), F.size(words))
-        return F.flatten(F.transform(kept, lambda gap: F.slice(words, gap.start + 1, F.greatest(gap.end - gap.start, F.lit(0)))))
+        kept = F.filter(gaps(F.col("spans"), F.size(words)), lambda gap: gap["start"] < gap["end"])
+        return F.flatten(F.transform(kept, lambda gap: F.slice(words, gap["start"] + 1, gap["end"] - gap["start"])))
 
     text = F.col("row")[text_column]
     cut = F.array_join(bind(F.regexp_extract_all(text, F.lit(r"(?:\A\s+)?\S+\s*"), 0), remainder), "")
@@ -187,7 +187,9 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
                 passage = (document, offset + first, offset + last + width)
                 yield *passage, source, source_offset + low, source_offset + high + width, similarity
 
-    return map_rows(candidates, run, _PASSAGES).distinct()
+    found = map_rows(candidates, run, _PASSAGES)
+    passage, source = found.columns[:3], found.columns[3:]
+    return found.groupBy(*passage).agg(F.min(F.struct(*source)).alias("earliest")).select(*passage, "earliest.*")
 
 
 def _alike_runs(own: np.ndarray, other: np.ndarray, expected: np.ndarray, repetition: Repetition) -> Iterator[tuple]:

@@ -1,0 +1,12 @@
+import pytest
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps even tiny tables in all their shuffle partitions, and their joins shuffled, as large ones are."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -1,0 +1,57 @@
+import hashlib
+
+from casemill.llm.secrets import Ownership, redact_secrets, scan_secrets
+from tests.llm.corpus import DOCS, ODD_TEXTS, numbered
+from tests.support import assert_rows
+
+# Every credential in this file is made up for the test.
+OWNED = f"{DOCS}, source string"
+HEX = hashlib.sha1(b"made up").hexdigest()
+LETTERS = "MadeUpForTheTest0123456789xyzQRSTUVW"
+
+
+def test_each_kind_is_found_at_its_code_points(table):
+    cases = {
+        f'😀é Token" : \'{HEX}\'': [("assign", 13, 53), ("hex", 13, 53)],
+        "PASSWD=123456 api_key=12345 APIKEY=token=abcdef": [("assign", 7, 13), ("assign", 35, 47)],
+        "secret=token = abcdefgh to\u212aen=abcdefgh secret\t=abcdefgh": [],
+        f"xAKIA{'Z' * 16} AKIA{'Z' * 15}": [("access", 1, 21)],
+        f"{HEX[:23]} G{HEX[:24]}G": [("hex", 25, 49)],
+        f"ghp_{LETTERS} xoxb-{LETTERS}": [("forge", 0, 40), ("chat", 41, 82)],
+        f"sk_live_{LETTERS} AIza{LETTERS[:35]}": [("payment", 0, 44), ("cloud", 45, 84)],
+        f"Authorization: Bearer eyJ{LETTERS}.eyJ{LETTERS}.{LETTERS}": [("jwt", 22, 138), ("bearer", 22, 138)],
+        "db://me:madeup@host.example http://host.example:80/a@b": [("url", 8, 14)],
+        f"-----BEGIN PRIVATE KEY-----\n{LETTERS}\n-----END PRIVATE KEY-----": [("pem", 27, 65)],
+        "é " * 1_000_000 + HEX: [("hex", 2_000_000, 2_000_040)],
+        **dict.fromkeys(ODD_TEXTS, []),
+    }
+    scanned = scan_secrets(table(OWNED, [(*row, None) for row in numbered(cases)])).sort("doc_id").collect()
+    assert [[(s.kind, s.start, s.end) for s in row.secrets] for row in scanned] == list(cases.values())
+
+
+def test_values_are_judged_by_their_distinct_owners_and_repositories(table, many_partitions):
+    holders = {
+        "FromTheManual01": ([(f"owner{n % 5}", f"repo{n}") for n in range(10)], (5, 10, "example")),
+        "TooFewRepos0123": ([(f"owner{n}", "fork") for n in range(9)], (9, 9, "shared")),
+        "TooFewOwners012": ([(f"owner{n % 4}", f"repo{n}") for n in range(30)], (4, 30, "shared")),
+        "OneBusyOwner012": ([("owner0", f"repo{n % 50}") for n in range(400)], (1, 50, "live")),
+        "NobodyKnows0123": ([(None, None)] * 3, (1, 1, "live")),
+        "xxxxxxxx": ([("owner0", "repo0")], (1, 1, "weak")),
+    }
+    rows = [(n, f"token={value}", *place) for n, (value, (places, _)) in enumerate(holders.items()) for place in places]
+    scanned = scan_secrets(table(f"{OWNED}, repo string", rows), Ownership(repository_column="repo"))
+    found = scanned.selectExpr("doc_id", "inline(secrets)").select("doc_id", "owners", "repositories", "verdict")
+    assert_rows(found, [(n, *expected) for n, (places, expected) in enumerate(holders.values()) for _ in places])
+
+
+def test_redaction_merges_overlaps_and_spares_examples(table):
+    redacted = {
+        f'é token = "{HEX}" and {HEX[:30]}': 'é token = "[REDACTED]" and [REDACTED]',
+        f"{HEX}AKIA{'Z' * 16}, password=X{HEX}X.": "[REDACTED], password=[REDACTED]",
+        HEX[5:]: "[REDACTED]",
+    }
+    rows = [(None, text, "owner", 1) for text in [*redacted, *redacted, *ODD_TEXTS]]
+    rows += [(n, "token=FromTheManual01", f"owner{n}", None) for n in range(10)]
+    docs = table(f"{OWNED}, spans int", rows)
+    assert_rows(redact_secrets(docs), [(n, redacted.get(text, text), *rest) for n, text, *rest in rows])
+    assert redact_secrets(docs.limit(0)).count() == 0
