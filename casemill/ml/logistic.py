@@ -131,6 +131,8 @@ def fit_subsets(
             lowest[model] = objective
         if np.abs(steps).max() < NEWTON_TOLERANCE:
             break
+    else:
+        raise ArithmeticError(f"logistic regression did not converge in {MAX_NEWTON_STEPS} steps")
     return [
         LinearScore(fitted[0], {name: fitted[1 + inputs.index(name)] for name in subset})
         for subset, fitted in zip(subsets, coefficients.tolist())

@@ -102,6 +102,11 @@ def model_pipeline(inputs: Sequence[str], *later_stages, scale: bool = True) ->
     return Pipeline(stages=[MedianImputer(inputs), *scaling, *later_stages])
 
 
+def without_filling(pipeline: Pipeline) -> Pipeline:
+    """A :func:`model_pipeline` for rows that are filled already, as when several models share their medians."""
+    return Pipeline(stages=[stage for stage in pipeline.getStages() if not isinstance(stage, MedianImputer)])
+
+
 def model_inputs(df: DataFrame, label: str, withheld: Sequence[str]) -> list[str]:
     """The columns that a model may see: all but the label and the ``withheld`` keys and outcomes."""
     return [name for name in df.columns if name != label and name not in withheld]

@@ -93,6 +93,17 @@ def sample_rows(df: DataFrame, key: str, size: int, seed: int = SEED) -> DataFra
     return df.where(sample_condition(df, key, size, seed))
 
 
+def stratified_sample(df: DataFrame, key: str, stratify: str, size: int, seed: int = SEED) -> DataFrame:
+    """The same share of each class, rounded down but at least one row, such that about ``size`` rows remain."""
+    if size <= 0:
+        raise ValueError("the sample size must be positive")
+    labelled = df.where(F.isnotnull(stratify))
+    total = labelled.count()
+    if total <= size:
+        return labelled
+    return labelled.where(_deal(df, key, F.col(stratify), lambda rows: [max(rows * size // total, 1)], seed) == 0)
+
+
 def train_test_split(
     df: DataFrame, key: str, stratify: str | None = None, test_share: float = 0.25, seed: int = SEED
 ) -> DataFrame:

@@ -11,7 +11,8 @@ from casemill.functions.text import ordinal_encode
 from casemill.ml import linear, logistic, metrics, trees
 from casemill.ml.comparison import binary_metrics, compare_models, with_chance
 from casemill.ml.neighbours import knn_classify
-from casemill.ml.preparation import model_pipeline
+from casemill.ml.preparation import MedianImputer, model_pipeline, without_filling
+from casemill.ml.trees import TreeSettings
 from casemill.operators.sampling import train_test_split
 from casemill.operators.sets import union_all
 from casemill.plans.features import KEY, LABEL, labelled_rows, modelling_table
@@ -20,7 +21,7 @@ from casemill.plans.marts import INPUTS, enriched_requests
 from casemill.plans.registry import job
 from casemill.reporting import as_records, report
 from casemill.scratch import checkpoint
-from casemill.session import run_concurrently, small_table
+from casemill.session import run_concurrently, run_together, small_table
 
 HOURS = "resolution_hours"
 TRAIN, TEST = "split = 'train'", "split = 'test'"
@@ -33,9 +34,14 @@ def _split_rows(spark: SparkSession, data_dir: Inputs) -> DataFrame:
 def held_out_quality(scored: DataFrame) -> dict:
     """Accuracy, ROC AUC, confusion matrix and per-class figures of the test rows; ``miss`` is class 0 on its own."""
     test = scored.where(TEST)
-    confusion = metrics.confusion_matrix(test, LABEL, "predicted", [0, 1])
-    summaries = [binary_metrics(test, LABEL), confusion, metrics.classification_report(confusion).sort("label")]
-    (overall,), cells, classes = run_concurrently(scored.sparkSession, as_records, summaries)
+
+    def per_class() -> tuple[list[dict], list[dict]]:
+        confusion = checkpoint(metrics.confusion_matrix(test, LABEL, "predicted", [0, 1])).coalesce(1)
+        return as_records(confusion), as_records(metrics.classification_report(confusion).sort("label"))
+
+    (overall,), (cells, classes) = run_together(
+        scored.sparkSession, lambda: as_records(binary_metrics(test, LABEL)), per_class
+    )
     return {
         "test_rows": overall["row_count"],
         "accuracy": overall["accuracy"],
@@ -87,32 +93,42 @@ def logistic_descent_curve(spark: SparkSession, data_dir: Inputs) -> DataFrame:
 
 
 @job
-def sla_decision_tree(spark: SparkSession, data_dir: Inputs, max_depth: int = 4) -> DataFrame:
+def sla_decision_tree(
+    spark: SparkSession, data_dir: Inputs, max_depth: int = 4, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Each judged request's chance of meeting its target, by a single tree shallow enough not to memorise."""
-    return _predict_sla(spark, data_dir, trees.decision_tree(INPUTS, LABEL, max_depth), "sla_decision_tree")
+    tree = trees.decision_tree(INPUTS, LABEL, KEY, max_depth, settings)
+    return _predict_sla(spark, data_dir, tree, "sla_decision_tree")
 
 
 @job
-def sla_boosted_trees(spark: SparkSession, data_dir: Inputs, tree_count: int = 300) -> DataFrame:
+def sla_boosted_trees(
+    spark: SparkSession, data_dir: Inputs, tree_count: int = 300, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Each judged request's chance of meeting its target, by gradient-boosted trees."""
-    return _predict_sla(spark, data_dir, trees.gradient_boosting(INPUTS, LABEL, tree_count), "sla_boosted_trees")
+    boosting = trees.gradient_boosting(INPUTS, LABEL, KEY, tree_count, settings)
+    return _predict_sla(spark, data_dir, boosting, "sla_boosted_trees")
 
 
 @job
-def tree_depth_curve(spark: SparkSession, data_dir: Inputs, max_depth: int = 20) -> DataFrame:
+def tree_depth_curve(
+    spark: SparkSession, data_dir: Inputs, max_depth: int = 20, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Where a decision tree starts to overfit: its training accuracy keeps rising with depth, its test accuracy not."""
-    curve = trees.depth_curve(_split_rows(spark, data_dir), INPUTS, LABEL, max_depth)
+    curve = trees.depth_curve(_split_rows(spark, data_dir), INPUTS, LABEL, KEY, max_depth, settings)
     labelled = (F.col("train_rows") + F.col("test_rows")).alias("labelled_rows")
     return curve.select("max_depth", labelled, *curve.columns[1:])
 
 
 @job
-def speed_band_forest(spark: SparkSession, data_dir: Inputs, tree_count: int = 300) -> DataFrame:
+def speed_band_forest(
+    spark: SparkSession, data_dir: Inputs, tree_count: int = 300, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Whether each request will be Fast, On-time or Slow, by a three-class random forest."""
     band = ordinal_encode("resolution_band", BANDS).alias("band")
     banded = enriched_requests(spark, data_dir, "channels", "districts").select(KEY, band, *INPUTS)
     rows = train_test_split(checkpoint(banded.dropna(subset="band")), KEY, "band")
-    model = trees.random_forest(INPUTS, "band", tree_count).fit(rows.where(TRAIN))
+    model = trees.random_forest(INPUTS, "band", KEY, tree_count, settings).fit(rows.where(TRAIN))
     names = F.lit(list(BANDS))
     actual, guess = names[F.col("band")], names[F.col("prediction").cast("int")]
     predicted = checkpoint(
@@ -124,9 +140,12 @@ def speed_band_forest(spark: SparkSession, data_dir: Inputs, tree_count: int = 3
 
 
 @job
-def forest_feature_importances(spark: SparkSession, data_dir: Inputs, tree_count: int = 300) -> DataFrame:
+def forest_feature_importances(
+    spark: SparkSession, data_dir: Inputs, tree_count: int = 300, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """The inputs that a random forest leans on to tell met from missed targets, the most important first."""
-    model = trees.random_forest(INPUTS, LABEL, tree_count).fit(_split_rows(spark, data_dir).where(TRAIN))
+    forest = trees.random_forest(INPUTS, LABEL, KEY, tree_count, settings)
+    model = forest.fit(_split_rows(spark, data_dir).where(TRAIN))
     ranked = enumerate(trees.feature_importances(model, INPUTS).items(), 1)
     rows = [(name, importance, position) for position, (name, importance) in ranked]
     return small_table(spark, rows, "feature string, importance double, position int")
@@ -161,18 +180,21 @@ def sla_nearest_neighbours(spark: SparkSession, data_dir: Inputs, k: int = 15) -
 
 
 @job
-def model_leaderboard(spark: SparkSession, data_dir: Inputs, tree_count: int = 300) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: Inputs, tree_count: int = 300, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Five SLA classifiers on one split, beside one that is shown the outcome and so looks too good to be true."""
     rows = _split_rows(spark, data_dir)
+    rows = checkpoint(MedianImputer([*INPUTS, HOURS]).fit(rows.where(TRAIN)).transform(rows))
     contenders = {
-        "boosted": trees.gradient_boosting(INPUTS, LABEL, tree_count),
-        "forest": trees.random_forest(INPUTS, LABEL, tree_count),
-        "deep_tree": trees.decision_tree(INPUTS, LABEL),
-        "shallow_tree": trees.decision_tree(INPUTS, LABEL, max_depth=4),
+        "boosted": trees.gradient_boosting(INPUTS, LABEL, KEY, tree_count, settings),
+        "forest": trees.random_forest(INPUTS, LABEL, KEY, tree_count, settings),
+        "deep_tree": trees.decision_tree(INPUTS, LABEL, KEY, settings=settings),
+        "shallow_tree": trees.decision_tree(INPUTS, LABEL, KEY, max_depth=4, settings=settings),
         "logistic": logistic.logistic_regression(INPUTS, LABEL),
         "logistic_leaked": logistic.logistic_regression([*INPUTS, HOURS], LABEL),
     }
-    return compare_models(rows, LABEL, contenders).select(
+    return compare_models(rows, LABEL, {name: without_filling(model) for name, model in contenders.items()}).select(
         "model",
         (F.col("model") == "logistic_leaked").alias("uses_outcome"),
         F.lit(rows.count()).cast("bigint").alias("labelled_rows"),

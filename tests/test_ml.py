@@ -1,10 +1,12 @@
 """Learning methods on small tables with planted structure, ties and constant columns."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.ml import linear, logistic, metrics, neighbours, preparation, selection, trees
+from casemill.ml import forest, linear, logistic, metrics, neighbours, preparation, selection, trees
 from casemill.ml.comparison import compare_models, with_chance
 from tests import brute_force
 from tests.support import as_frame, assert_rows
@@ -85,8 +87,8 @@ def test_the_best_features_come_in_listed_order(planted, scorer):
 
 
 def test_depth_curve_equals_trees_grown_to_each_depth(planted):
-    curve = as_frame(trees.depth_curve(planted, INPUTS, "label", max_depth=9), "max_depth")
-    grown = compare_models(planted, "label", {str(d): trees.decision_tree(INPUTS, "label", d) for d in (1, 5, 9)})
+    curve = as_frame(trees.depth_curve(planted, INPUTS, "label", "id", max_depth=9), "max_depth")
+    grown = compare_models(planted, "label", {str(d): trees.decision_tree(INPUTS, "label", "id", d) for d in (1, 5, 9)})
     for tree in grown.collect():
         assert curve.test_accuracy[int(tree.model)] == pytest.approx(tree.accuracy)
     assert curve.train_accuracy.is_monotonic_increasing
@@ -94,13 +96,63 @@ def test_depth_curve_equals_trees_grown_to_each_depth(planted):
 
 
 def test_a_forest_finds_the_signal_whatever_the_layout(planted):
-    forest = trees.random_forest(INPUTS, "label", trees=10, max_depth=4, scale=True)
+    forest = trees.random_forest(INPUTS, "label", "id", trees=40, min_leaf_rows=20, scale=True)
     first, second = forest.fit(planted), forest.fit(planted.repartition(3))
     assert_rows(with_chance(first, planted), with_chance(second, planted).collect())
     importances = trees.feature_importances(first, INPUTS)
     assert list(importances) == INPUTS and sum(importances.values()) == pytest.approx(1)
 
 
+def test_a_forest_tells_the_rates_of_a_few_large_groups_of_equal_rows(table):
+    rows = [(n, n % 3, 1, int(n // 3 % 10 < (2, 5, 9)[n % 3])) for n in range(6000)]
+    df = table("id long, priority int, same int, met int", rows)
+    model = trees.random_forest(["priority", "same"], "met", "id", 200, min_leaf_rows=5).fit(df)
+    chances = dict(with_chance(model, df).select("priority", "chance").distinct().collect())
+    assert chances == pytest.approx({0: 0.2, 1: 0.5, 2: 0.9}, abs=0.01)
+
+
+@pytest.mark.parametrize("min_leaf_rows", [1, 5])
+def test_leaves_hold_their_minimum_and_depth_has_no_cap(planted, min_leaf_rows):
+    model = trees.random_forest(INPUTS, "label", "id", 3, min_leaf_rows=min_leaf_rows).fit(planted)
+    for tree in model.stages[-1].trees.collect():
+        leaves = Counter()
+        for row in as_frame(planted)[INPUTS].to_numpy():
+            node = depth = 0
+            while tree.feature[node] >= 0:
+                node, depth = tree.child[node] + (row[tree.feature[node]] > tree.threshold[node]), depth + 1
+            leaves[node, depth] += 1
+        assert len(leaves) == tree.feature.count(-1) and min(leaves.values()) >= min_leaf_rows
+        assert max(depth for _, depth in leaves) > 8
+
+
+def test_each_node_takes_the_purest_of_all_thresholds():
+    random, sizes = np.random.default_rng(1), np.array([40, 3, 25, 60])
+    ranks, votes = random.integers(12, size=(128, 1)), np.eye(3, dtype=int)[random.integers(3, size=128)] * 2
+    nodes = np.split(np.arange(128), np.cumsum(sizes)[:-1])
+    totals = np.array([votes[rows].sum(axis=0) for rows in nodes])
+
+    def purest(rows):
+        cuts = [(rows[ranks[rows, 0] <= rank], rows[ranks[rows, 0] > rank]) for rank in range(12)]
+        allowed = [[votes[side].sum(axis=0) for side in cut] for cut in cuts if min(map(len, cut)) >= 4]
+        return max(sum(side @ side / side.sum() for side in cut) for cut in allowed)
+
+    split, *_, purity = forest._best_splits(ranks, votes, sizes, totals, 4, random)
+    assert split.tolist() == [0, 2, 3] and purity == pytest.approx([purest(nodes[node]) for node in split])
+
+
+def test_a_bounded_forest_fits_a_sample_and_scores_every_row(planted):
+    model = trees.random_forest(INPUTS, "label", "id", 30, trees.TreeSettings(max_training_rows=60)).fit(planted)
+    assert max(len(tree.feature) for tree in model.stages[-1].trees.collect()) < 60
+    scored = as_frame(with_chance(model, planted))
+    assert len(scored) == 900 and brute_force.auc(scored.chance, scored.label) > 0.75
+
+
+def test_newton_steps_that_run_out_are_an_error(planted, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        logistic.fit_subsets(planted, [["strong"]], "label")
+
+
 @pytest.mark.parametrize("known_rows, rows_per_task", [(3000, 10_000), (3000, 30), (4, 30)])
 def test_neighbours_equal_an_exhaustive_search(table, monkeypatch, known_rows, rows_per_task):
     monkeypatch.setattr(neighbours, "ROWS_PER_TASK", rows_per_task)

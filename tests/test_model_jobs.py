@@ -13,7 +13,7 @@ from tests.support import as_frame, run_sql
 COLUMNS = list(INPUTS)
 CANDIDATES = list(features.CANDIDATES)
 
-# Enough trees to beat the baselines on two thousand requests.
+# Enough boosted trees to beat the baselines on two thousand requests. Forests are tested at full size.
 FEW_TREES = 20
 
 
@@ -140,9 +140,10 @@ def test_trees_beat_priority_alone(spark, odd_dir, priority_auc, job, size):
 
 
 def test_speed_bands_beat_the_commonest_band(spark, odd_dir, reported):
-    result = as_frame(models.speed_band_forest(spark, odd_dir, FEW_TREES))
+    result = as_frame(models.speed_band_forest(spark, odd_dir))
     test = result[result.split == "test"]
     assert (test.actual_band == test.predicted_band).mean() >= test.actual_band.value_counts(normalize=True).max()
+    assert (test.actual_band == test.predicted_band).groupby(test.actual_band).mean().mean() > 1 / 3
     assert sum(cell["row_count"] for cell in reported("speed_band_forest")["confusion"]) == len(test)
 
 
@@ -157,7 +158,7 @@ def test_the_forest_leans_on_the_inputs_with_most_information(spark, odd_dir):
         odd_dir,
         f"SELECT feature FROM ({FEATURE_FILTER_SCORES}) WHERE feature IN {INPUTS} ORDER BY mutual_information DESC",
     )
-    ranking = as_frame(models.forest_feature_importances(spark, odd_dir, FEW_TREES), "position")
+    ranking = as_frame(models.forest_feature_importances(spark, odd_dir), "position")
     assert set(ranking.feature.loc[:2]) == {name for (name,) in informative[:2]}
     assert sorted(ranking.feature) == sorted(INPUTS)
     assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
@@ -170,3 +171,14 @@ def test_the_leaked_model_tops_the_leaderboard(spark, odd_dir, labelled, priorit
     for name, columns in {"logistic": COLUMNS, "logistic_leaked": [*COLUMNS, "resolution_hours"]}.items():
         right = (_exact_chances(labelled, columns) > 0.5) == labelled.sla_met
         assert board.accuracy[name] == pytest.approx(right[test].mean(), abs=0.003)
+
+    filled = labelled[COLUMNS].fillna(labelled[COLUMNS][~test].median()).to_numpy()
+    problem = (filled[~test], labelled.sla_met[~test].to_numpy(), filled[test])
+    boosted = as_frame(models.sla_boosted_trees(spark, odd_dir, FEW_TREES), "request_id").predicted_probability[test]
+    for name, chances, tolerance in [
+        ("shallow_tree", brute_force.tree_chances(*problem, depth=4), 0.01),
+        ("deep_tree", brute_force.tree_chances(*problem, depth=99), 0.06),
+        ("forest", brute_force.forest_chances(*problem, FEW_TREES), 0.06),
+        ("boosted", boosted, 0.01),
+    ]:
+        assert board.accuracy[name] == pytest.approx(((chances > 0.5) == labelled.sla_met[test]).mean(), abs=tolerance)
