@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.arithmetic import wide_count
-from casemill.operators.joins import lookup_join
+from casemill.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from casemill.operators.ranking import order_groups
+from casemill.operators.sets import union_all
 from casemill.scratch import checkpoint
-from casemill.session import shuffle_partitions
+from casemill.session import spread_out
 
 
 @dataclass(frozen=True)
@@ -43,22 +44,42 @@ def build_baskets(df: DataFrame, keys: Sequence[str], item: str, min_items: int
 def frequent_itemsets(baskets: Baskets, min_support: float) -> DataFrame:
     """Every sorted ``itemset`` in at least that share of the baskets, with its ``baskets`` and ``support``.
 
-    Rare items go before the baskets are gathered. At most ``mean size / min_support`` items can be frequent, which
-    bounds what is left of the largest basket.
+    At most ``mean size / min_support`` items can be frequent. Those are numbered and the others go, which bounds what
+    is left of the largest basket. Equal baskets are then counted into one. Itemsets grow by one item per pass: every
+    task extends the frequent sets of its own baskets and counts them before the shuffle, so the work is spread by
+    basket, however few the items.
     """
     needed = max(math.ceil(Fraction(str(min_support)) * baskets.count), 1)
-    common = baskets.contents.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    gathered = lookup_join(baskets.contents, common, "item", "left_semi").groupBy("basket")
-    transactions = checkpoint(gathered.agg(F.collect_list("item").alias("items")).drop("basket"))
-    if remaining := transactions.count():
-        # FP-growth rounds its share up to a count, so half a basket less lands on the exact threshold.
-        miner = FPGrowth(minSupport=(needed - 0.5) / remaining, numPartitions=shuffle_partitions(common.sparkSession))
-        found = miner.fit(transactions).freqItemsets
-    else:
-        found = transactions.withColumn("freq", F.lit(0).cast("bigint"))
-    support = F.try_divide("freq", F.lit(baskets.count))
-    return checkpoint(
-        found.select(F.sort_array("items").alias("itemset"), F.col("freq").alias("baskets"), support.alias("support"))
+    common = baskets.contents.groupBy("item").count().where(F.col("count") >= needed)
+    numbered = checkpoint(order_groups(common, ["item"], position="number"))
+    gathered = baskets.contents.join(F.broadcast(numbered), "item").groupBy("basket")
+    contents = gathered.agg(F.sort_array(F.collect_list("number")).alias("rest"))
+    distinct_baskets = checkpoint(spread_out(contents.groupBy("rest").count()))
+
+    levels = [numbered.select(F.array("number").alias("itemset"), "count")]
+    held = _extended(distinct_baskets.withColumn("itemset", F.array().cast("array<int>")))
+    while True:
+        held = _extended(held)
+        level = checkpoint(held.groupBy("itemset").agg(F.sum("count").alias("count")).where(F.col("count") >= needed))
+        levels.append(level)
+        # A set with one more item has that many frequent subsets on this level.
+        if (found := level.count()) <= len(levels):
+            break
+        held = held.join(F.broadcast(level) if found <= MAX_BROADCAST_ROWS else level, "itemset", "left_semi")
+
+    items = numbered.agg(F.sort_array(F.collect_list("item"))).scalar()
+    itemset = F.transform("itemset", lambda number: F.element_at("items", number)).alias("itemset")
+    support = F.try_divide("count", F.lit(baskets.count)).alias("support")
+    named = union_all(levels).withColumn("items", items)
+    return checkpoint(named.select(itemset, F.col("count").alias("baskets"), support))
+
+
+def _extended(held: DataFrame) -> DataFrame:
+    """Each ``itemset`` of a basket with one more of the later items, its ``rest``."""
+    return held.select("*", F.posexplode("rest").alias("place", "next")).select(
+        F.concat("itemset", F.array("next")).alias("itemset"),
+        F.slice("rest", F.col("place") + 2, F.size("rest") - F.col("place") - 1).alias("rest"),
+        "count",
     )
 
 

@@ -1,9 +1,9 @@
-"""A summary of bounded size that every point contributes to: the occupied cells of a grid.
+"""A summary that every point contributes to: the occupied cells of a grid.
 
-Spark counts the points into cells, and the grid is refined for as long as the occupied cells are sure to stay within
-a budget. Cells widen away from the mean, so outliers get cells of their own, where a sample would miss them, without
-using up those of the dense middle. The grid is fine for the few dimensions in which clusters are sought, such as
-principal components, and coarse for many.
+Spark counts the points into cells, and the grid is refined until the points lie within a tolerance of their cells'
+centres. The number of cells follows from that tolerance and the shape of the data, not from the number of points.
+Cells widen away from the mean, so outliers get cells of their own, where a sample would miss them, without making the
+dense middle coarse. This suits the few dimensions in which clusters are sought, such as principal components.
 """
 
 from __future__ import annotations
@@ -17,11 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_HALVINGS = 48
+from casemill.reporting import report
 
-# Keeps the extremes and their midpoint off the borders of cells, where rounding noise would decide their side.
+# The summary is collected, so a tolerance that needs more cells than this is refused.
+MAX_CELLS = 100_000
+
+# Keeps the mean off the borders of cells, where rounding noise would decide its side.
 MARGIN = 0.001
 
+# The side of a cell, in tolerances, that is just enough for a normal cloud in a plane, and the step to finer ones.
+FIRST_SIDE = 1.7
+REFINEMENT = 0.75
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -49,43 +56,36 @@ class Cells:
         """The mean squared distance of each cell's points from their centre."""
         return np.asarray(self.table["spread"])
 
+    @property
+    def error(self) -> float:
+        """A bound on the points' mean distance from their cells' centres, relative to that from the overall mean."""
+        if not self.spreads.any():
+            return 0.0
+        offsets = self.centres - np.average(self.centres, axis=0, weights=self.sizes)
+        return float(self.sizes @ np.sqrt(self.spreads) / (self.sizes @ np.sqrt((offsets**2).sum(1) + self.spreads)))
 
-def summarise_points(df: DataFrame, columns: Sequence[str], budget: int, by: Sequence[str] = ()) -> Cells:
-    """At most ``budget`` cells over all points, kept apart for each combination of the few values of ``by``."""
-    dimensions = len(columns)
-    if 2**dimensions > budget:
-        raise ValueError(f"{budget} cells cannot resolve {dimensions} dimensions; project the points first")
-    axes = [F.col(name).cast("double") for name in columns]
-    figures = [F.array(F.min(axis), F.max(axis), F.avg(axis), F.var_pop(axis)) for axis in axes]
-    groups, *per_axis = df.agg(F.count_distinct(F.struct(*by)) if by else F.lit(1), *figures).first()
-    if groups > budget:
-        raise ValueError(f"there are more groups than the {budget} cells allowed")
-    places = _unit_coordinates(axes, *np.nan_to_num(np.array(per_axis, dtype=float)).T)
 
-    def affordable_halvings(occupied: int) -> int:
-        return int(math.log2(budget / max(occupied, 1))) // dimensions
+def summarise_points(df: DataFrame, columns: Sequence[str], tolerance: float, by: Sequence[str] = ()) -> Cells:
+    """Cells over all points whose ``error`` is within ``tolerance``, kept apart for the few values of ``by``.
 
-    halvings = affordable_halvings(groups)
+    The error reached is reported. Raises ``ValueError`` if it takes more than ``MAX_CELLS``.
+    """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
+    axes = [F.col(name).cast("double") for name in columns]
+    moments = df.agg(*[F.array(F.avg(axis), F.var_pop(axis)) for axis in axes]).first()
+    means, variances = np.nan_to_num(np.array(moments, dtype=float)).T
+    # Even within a deviation of the mean, and logarithmic beyond.
+    places = [F.asinh((axis - mean) / (math.sqrt(variances.sum()) or 1.0)) for axis, mean in zip(axes, means.tolist())]
+    side = FIRST_SIDE * tolerance
     while True:
-        cell = F.array(*[F.floor(place * 2.0**halvings) for place in places])
-        cells = Cells(cell, _count_cells(df, axes, cell, by), dimensions)
-        further = min(affordable_halvings(len(cells)), MAX_HALVINGS - halvings)
-        if further < 1 or not cells.spreads.any():
+        cell = F.array(*[F.floor(place / side + MARGIN) for place in places])
+        cells = Cells(cell, _count_cells(df, axes, cell, by), len(columns))
+        if cells.error <= tolerance:
+            report("point_summary", cells=len(cells), error=cells.error, tolerance=tolerance)
             return cells
-        halvings += further
-
-
-def _unit_coordinates(
-    axes: Sequence[Column], lows: np.ndarray, highs: np.ndarray, means: np.ndarray, variances: np.ndarray
-) -> list[Column]:
-    """Each axis mapped into [0, 1): evenly within a deviation of the mean, and logarithmically beyond."""
-    deviation = math.sqrt(variances.sum()) or 1.0
-    starts, ends = np.arcsinh((lows - means) / deviation), np.arcsinh((highs - means) / deviation)
-    extent = float((ends - starts).max()) or 1.0
-    return [
-        (F.asinh((axis - mean) / deviation) - start) / extent * (1 - 3 * MARGIN) + MARGIN
-        for axis, mean, start in zip(axes, means.tolist(), starts.tolist())
-    ]
+        # Whole steps keep the grid the same from run to run, although sums of doubles vary in their last digits.
+        side *= REFINEMENT ** math.ceil(math.log(tolerance / cells.error, REFINEMENT))
 
 
 def _count_cells(df: DataFrame, axes: Sequence[Column], cell: Column, by: Sequence[str]) -> pa.Table:
@@ -97,6 +97,8 @@ def _count_cells(df: DataFrame, axes: Sequence[Column], cell: Column, by: Sequen
         F.array(*[unless_constant(axis, F.avg(axis), F.min(axis)) for axis in axes]).alias("centre"),
         sum(unless_constant(axis, F.var_pop(axis), 0.0) for axis in axes).alias("spread"),
     )
-    table = counted.toArrow()
+    table = counted.limit(MAX_CELLS + 1).toArrow()
+    if table.num_rows > MAX_CELLS:
+        raise ValueError(f"the tolerance needs more than {MAX_CELLS} cells; loosen it or project the points first")
     keys = table["cell"].to_pylist()
     return table.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))

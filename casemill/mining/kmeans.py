@@ -1,7 +1,7 @@
 """k-means with many starts and several k, in a few shared scans.
 
 Fitting each start on its own takes tens of scans per start. Here every start first settles on the grid summary of
-all points. Lloyd's iterations on the points themselves then finish the best starts together, one scan per iteration.
+all points. Lloyd's iterations on the points themselves then finish all distinct starts, one scan per iteration.
 """
 
 from __future__ import annotations
@@ -17,15 +17,12 @@ from casemill.mining.cells import summarise_points
 from casemill.ml.blocks import squared_distances, sum_over_rows
 from casemill.operators.sampling import SEED
 
-CELL_BUDGET = 4096
+SUMMARY_TOLERANCE = 0.03
 MAX_ITERATIONS = 300
 
 # A run has converged once no centre would move by more than this share of the points' distance from their centres.
 TOLERANCE = 3e-3
 
-# Starts whose inertia on the summary is within this share of the lowest are too close to call there.
-SUMMARY_MARGIN = 2e-3
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -54,7 +51,7 @@ def kmeans_sweep(
     df: DataFrame, columns: Sequence[str], counts: Sequence[int], starts: int = 10, seed: int = SEED
 ) -> dict[int, Clustering]:
     """:func:`kmeans` for each k of ``counts``."""
-    cells = summarise_points(df, columns, CELL_BUDGET)
+    cells = summarise_points(df, columns, SUMMARY_TOLERANCE)
     if not len(cells):
         return {k: Clustering(columns, cells.centres, 0.0, 0) for k in counts}
     contenders = [(k, centres) for k in counts for centres in _contenders(cells.centres, cells.sizes, k, starts, seed)]
@@ -66,11 +63,10 @@ def kmeans_sweep(
 
 
 def _contenders(sites: np.ndarray, sizes: np.ndarray, k: int, starts: int, seed: int) -> list[np.ndarray]:
-    """The distinct centres at which the starts settle on the summary, apart from those that have clearly lost."""
+    """The distinct centres at which the starts settle on the summary."""
     random = np.random.default_rng([seed, k])
     settled = [_settle(sites, sizes, _spread_centres(sites, sizes, k, random)) for _ in range(starts)]
-    by_inertia = {_cluster_sums(sites, sizes, centres)[:, 1].sum(): centres for centres in settled}
-    return [centres for inertia, centres in by_inertia.items() if inertia <= min(by_inertia) * (1 + SUMMARY_MARGIN)]
+    return list({centres.tobytes(): centres for centres in settled}.values())
 
 
 def _in_order(centres: np.ndarray) -> np.ndarray:
@@ -99,6 +95,7 @@ def _spread_centres(sites: np.ndarray, sizes: np.ndarray, k: int, random: np.ran
 
 
 def _settle(sites: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A head start for :func:`_finish`, which alone decides whether a run has converged."""
     for _ in range(MAX_ITERATIONS):
         centres, before = _means(_cluster_sums(sites, sizes, centres), centres), centres
         if np.array_equal(centres, before):
@@ -117,8 +114,8 @@ def _finish(df: DataFrame, columns: Sequence[str], starts: Sequence[np.ndarray])
             if np.linalg.norm(moving[run] - centres, axis=1).max() <= TOLERANCE * np.sqrt(inertia / points) + 1e-12:
                 del moving[run]
         if not moving:
-            break
-    return list(results.values())
+            return list(results.values())
+    raise ArithmeticError(f"k-means did not converge in {MAX_ITERATIONS} iterations")
 
 
 def _scan(df: DataFrame, columns: Sequence[str], runs: Sequence[np.ndarray]) -> list[np.ndarray]:

@@ -18,16 +18,19 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from casemill.mining.cells import summarise_points
 from casemill.ml.blocks import as_matrix, row_blocks, squared_distances
 
-CELL_BUDGET = 2048
+TOLERANCE = 0.035
 
 
-def with_silhouettes(df: DataFrame, columns: Sequence[str], clusterings: Mapping[str, str]) -> DataFrame:
+def with_silhouettes(
+    df: DataFrame, columns: Sequence[str], clusterings: Mapping[str, str], tolerance: float = TOLERANCE
+) -> DataFrame:
     """Add each point's silhouette under several clusterings, given as ``{result column: cluster column}``.
 
     With a the mean distance to the rest of its cluster and b to the nearest other, the silhouette is
     ``(b - a) / max(a, b)``. It is 0 in a cluster of one point, and null if there is no other cluster.
+    ``tolerance`` is that of :func:`casemill.mining.cells.summarise_points`.
     """
-    cells = summarise_points(df, columns, CELL_BUDGET, list(clusterings.values()))
+    cells = summarise_points(df, columns, tolerance, list(clusterings.values()))
     centres, sizes = cells.centres, cells.sizes
     # Only the part of a cell's spread that lies across the line of sight adds to the mean distance.
     lateral = cells.spreads * max(1 - 1 / len(columns), 0.5)
@@ -53,9 +56,12 @@ def with_silhouettes(df: DataFrame, columns: Sequence[str], clusterings: Mapping
     return df.mapInArrow(score, StructType(df.schema.fields + added))
 
 
-def mean_silhouettes(df: DataFrame, columns: Sequence[str], clusters: Sequence[str]) -> dict[str, float | None]:
+def mean_silhouettes(
+    df: DataFrame, columns: Sequence[str], clusters: Sequence[str], tolerance: float = TOLERANCE
+) -> dict[str, float | None]:
     """The mean silhouette over all points under each of the ``clusters`` columns."""
-    scored = with_silhouettes(df.select(*columns, *clusters), columns, {f"{name}_score": name for name in clusters})
+    results = {f"{name}_score": name for name in clusters}
+    scored = with_silhouettes(df.select(*columns, *clusters), columns, results, tolerance)
     return scored.agg(*[F.avg(f"{name}_score").alias(name) for name in clusters]).first().asDict()
 
 

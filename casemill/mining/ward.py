@@ -18,7 +18,7 @@ from casemill.mining.cells import Cells, summarise_points
 from casemill.ml.blocks import squared_distances
 from casemill.session import small_table
 
-CELL_BUDGET = 4096
+TOLERANCE = 0.02
 
 _NODE = "node int, left_node int, right_node int, size long, centre array<double>, height double, above_cut boolean"
 
@@ -76,9 +76,9 @@ class Hierarchy:
         return labels, sizes[order].astype(int).tolist(), list(centres[order])
 
 
-def ward_hierarchy(df: DataFrame, columns: Sequence[str], budget: int = CELL_BUDGET) -> Hierarchy:
-    """The hierarchy over all points, starting from at most ``budget`` cells. Equal points are never parted."""
-    cells = summarise_points(df, columns, budget)
+def ward_hierarchy(df: DataFrame, columns: Sequence[str], tolerance: float = TOLERANCE) -> Hierarchy:
+    """The hierarchy over all points, starting from cells within ``tolerance``. Equal points are never parted."""
+    cells = summarise_points(df, columns, tolerance)
     return Hierarchy(cells, _merge_all(cells.centres, cells.sizes.copy()))
 
 

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.mining import silhouette, ward
 from casemill.mining.components import pca
 from casemill.mining.kmeans import kmeans, kmeans_sweep
-from casemill.mining.silhouette import mean_silhouettes, with_silhouettes
-from casemill.mining.ward import ward_hierarchy
 from casemill.plans.features import KEY, modelling_table
 from casemill.plans.inputs import Inputs
 from casemill.plans.marts import INPUTS
@@ -59,19 +58,24 @@ def segment_profiles(spark: SparkSession, data_dir: Inputs, k: int = 2) -> DataF
 
 
 @job
-def silhouette_scores(spark: SparkSession, data_dir: Inputs, k: int = 2) -> DataFrame:
+def silhouette_scores(
+    spark: SparkSession, data_dir: Inputs, k: int = 2, tolerance: float = silhouette.TOLERANCE
+) -> DataFrame:
     """How well each request sits in its segment, from -1 (misplaced) to 1 (well inside)."""
     segmented = _segmented(spark, data_dir, k).select(KEY, *PLANE, "segment")
-    return with_silhouettes(segmented, PLANE, {"silhouette": "segment"})
+    return silhouette.with_silhouettes(segmented, PLANE, {"silhouette": "segment"}, tolerance)
 
 
 @job
-def segment_count_sweep(spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
+def segment_count_sweep(
+    spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4, 5), tolerance: float = silhouette.TOLERANCE
+) -> DataFrame:
     """Centres, inertia and mean silhouette per number of segments. Inertia always falls; the silhouette chooses."""
     points = request_components(spark, data_dir).drop(KEY)
     fits = kmeans_sweep(points, PLANE, counts)
     labels = {f"cluster_of_{k}": fit.nearest().cluster for k, fit in fits.items()}
-    scores = dict(zip(counts, mean_silhouettes(points.withColumns(labels), PLANE, list(labels)).values()))
+    means = silhouette.mean_silhouettes(points.withColumns(labels), PLANE, list(labels), tolerance)
+    scores = dict(zip(counts, means.values()))
     best = max(sorted(k for k in counts if scores[k] is not None), key=scores.get, default=None)
     rows = [(k, fit.points, *fit.centres.T.tolist(), fit.inertia, scores[k], k == best) for k, fit in fits.items()]
     schema = (
@@ -82,14 +86,17 @@ def segment_count_sweep(spark: SparkSession, data_dir: Inputs, counts: Sequence[
 
 
 @job
-def silhouette_profiles(spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
+def silhouette_profiles(
+    spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4, 5), tolerance: float = silhouette.TOLERANCE
+) -> DataFrame:
     """The silhouette plots for several numbers of segments: requests per segment and tenth of the score.
 
     Thin segments and bars near zero show where k-means cut through a dense region only because it was asked to.
     """
     points = request_components(spark, data_dir).drop(KEY)
     labels = {f"segment_{k}": fit.nearest().cluster for k, fit in kmeans_sweep(points, PLANE, counts).items()}
-    scored = with_silhouettes(points.withColumns(labels), PLANE, {f"score_{k}": f"segment_{k}" for k in counts})
+    scores = {f"score_{k}": f"segment_{k}" for k in counts}
+    scored = silhouette.with_silhouettes(points.withColumns(labels), PLANE, scores, tolerance)
 
     def bar(k: int) -> Column:
         score_from = F.floor(F.col(f"score_{k}") * 10) / 10
@@ -100,18 +107,22 @@ def silhouette_profiles(spark: SparkSession, data_dir: Inputs, counts: Sequence[
 
 
 @job
-def ward_segments(spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4)) -> DataFrame:
+def ward_segments(
+    spark: SparkSession, data_dir: Inputs, counts: Sequence[int] = (2, 3, 4), tolerance: float = ward.TOLERANCE
+) -> DataFrame:
     """Each request's cluster under nested cuts of Ward's hierarchy: a check on k-means by a different route."""
     points = request_components(spark, data_dir)
     cuts = {f"cluster_of_{k}": k for k in counts}
-    labelled = ward_hierarchy(points, PLANE).with_clusters(points, cuts)
-    report("ward_segments", mean_silhouettes=mean_silhouettes(labelled, PLANE, list(cuts)))
+    labelled = ward.ward_hierarchy(points, PLANE, tolerance).with_clusters(points, cuts)
+    report("ward_segments", mean_silhouettes=silhouette.mean_silhouettes(labelled, PLANE, list(cuts)))
     return labelled
 
 
 @job
-def ward_merge_tree(spark: SparkSession, data_dir: Inputs, leaves: int = 30) -> DataFrame:
+def ward_merge_tree(
+    spark: SparkSession, data_dir: Inputs, leaves: int = 30, tolerance: float = ward.TOLERANCE
+) -> DataFrame:
     """The top of Ward's hierarchy as a dendrogram's nodes. A long gap between heights marks a natural cut."""
-    tree = ward_hierarchy(request_components(spark, data_dir), PLANE).merge_tree(spark, leaves)
+    tree = ward.ward_hierarchy(request_components(spark, data_dir), PLANE, tolerance).merge_tree(spark, leaves)
     centre = [F.col("centre")[axis].alias(f"centre_{name}") for axis, name in enumerate(PLANE)]
     return tree.select("node", "left_node", "right_node", "size", *centre, "height", "above_cut")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemill.mining import baskets
 from casemill.mining.cells import summarise_points
-from casemill.mining.kmeans import kmeans
+from casemill.mining.kmeans import _contenders, kmeans
 from casemill.mining.silhouette import with_silhouettes
 from casemill.mining.ward import ward_hierarchy
 from casemill.plans import associations
@@ -29,11 +29,42 @@ def blobs():
     return points, np.repeat([0, 2, 1, 0, 3], [800, 800, 800, 1200, 1])
 
 
-def test_the_summary_counts_every_point_within_its_budget(table, blobs):
+@pytest.mark.parametrize("tolerance", [0.1, 0.005])
+def test_the_summary_counts_every_point_and_reports_its_error(table, blobs, reported, tolerance):
     points, _ = blobs
-    cells = summarise_points(table("x double, y double", points), PLANE, budget=256)
-    assert 64 < len(cells) <= 256 and cells.sizes.sum() == len(points)
-    assert cells.sizes @ cells.centres == pytest.approx(points.sum(axis=0))
+    df = table("x double, y double", points)
+    summary = summarise_points(df, PLANE, tolerance)
+    assert summary.sizes.sum() == len(points) and summary.sizes @ summary.centres == pytest.approx(points.sum(axis=0))
+    placed = as_frame(df.withColumn("cell", summary.cell.cast("string")))
+    moved = np.linalg.norm(placed[PLANE] - placed.groupby("cell")[PLANE].transform("mean"), axis=1).mean()
+    radius = np.linalg.norm(points - points.mean(axis=0), axis=1).mean()
+    assert moved / radius <= reported("point_summary")["error"] <= tolerance
+
+
+def test_a_tolerance_that_needs_too_many_cells_is_refused(table, blobs, monkeypatch):
+    monkeypatch.setattr("casemill.mining.cells.MAX_CELLS", 50)
+    with pytest.raises(ValueError, match="cells"):
+        summarise_points(table("x double, y double", blobs[0]), PLANE, 0.001)
+
+
+def test_every_distinct_start_is_finished_and_must_converge(table, blobs, monkeypatch):
+    points = blobs[0][:2400]
+    starts = _contenders(points, np.ones(len(points)), 2, 30, 1)
+    inertias = [(brute_force.distances(points, centres).min(axis=1) ** 2).sum() for centres in starts]
+    assert max(inertias) > 1.1 * min(inertias)
+    monkeypatch.setattr("casemill.mining.kmeans.MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        kmeans(table("x double, y double", points), PLANE, 9)
+
+
+def test_ward_stays_near_exact_with_far_more_points_than_cells(table):
+    points = np.random.default_rng(5).uniform(size=(8000, 2)) * [3, 1]
+    df, costs = table("x double, y double", points), brute_force.ward_costs(points)
+    hierarchy = ward_hierarchy(df, PLANE, tolerance=0.06)
+    assert len(hierarchy.cells) < len(points) / 15
+    labelled = as_frame(hierarchy.with_clusters(df, {f"of_{k}": k for k in (2, 4, 30)}))
+    for k in (2, 4, 30):
+        assert brute_force.within_cluster_squares(labelled[PLANE], labelled[f"of_{k}"]) <= 1.25 * costs[: 1 - k].sum()
 
 
 def test_kmeans_recovers_planted_clusters(table, blobs):
@@ -131,6 +162,13 @@ def test_service_rules_equal_brute_force(spark, odd_dir, reported):
     assert reported("service_association_rules")["baskets"] == len(sets)
 
 
+def test_itemsets_of_every_size_are_found(table):
+    sets = [set("abcde")] * 3 + [set("abf"), set("cf")]
+    rows = [(n, item) for n, items in enumerate(sets) for item in items]
+    found = baskets.frequent_itemsets(baskets.build_baskets(table("id int, item string", rows), ["id"], "item"), 0.4)
+    assert_rows(found, [(list(items), count, count / 5) for items, count in _frequent(sets, 40).items()])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a"), (2, "b"), (3, "c")]])
 def test_nothing_frequent_gives_no_rules(table, rows):
     gathered = baskets.build_baskets(table("id int, item string", rows), ["id"], "item")
