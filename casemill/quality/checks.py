@@ -12,11 +12,10 @@ from pyspark.sql.types import FractionalType
 from casemill.functions.arithmetic import safe_divide
 from casemill.functions.cleaning import ends_before_start, out_of_range
 from casemill.functions.columns import wall_clock
-from casemill.operators.joins import compare_group_counts
 from casemill.operators.projection import star_except
 from casemill.operators.sets import symmetric_difference
 from casemill.quality.inspections import range_faults, reconcile_counts, sequence_breaks
-from casemill.quality.rules import Check, GroupCheck, RowCheck, TableCheck
+from casemill.quality.rules import Check, GroupCheck, RowCheck, TableCheck, ValueCheck
 
 
 def check_not_null(column: str) -> RowCheck:
@@ -88,9 +87,9 @@ def check_unique_combination(*columns: str) -> TableCheck:
     return TableCheck("unique_combination", columns[0], lambda df: _row_counts(df, *columns).where("row_count > 1"))
 
 
-def check_unique(column: str) -> TableCheck:
+def check_unique(column: str) -> ValueCheck:
     """No value repeats; nulls may. Fails once per repeated value."""
-    return TableCheck("unique", column, lambda df: _row_counts(df.dropna(subset=column), column).where("row_count > 1"))
+    return ValueCheck("unique", column, F.isnotnull(column), min_rows=2)
 
 
 def check_key(column: str) -> list[Check]:
@@ -98,31 +97,23 @@ def check_key(column: str) -> list[Check]:
     return [check_unique(column), check_not_null(column)]
 
 
-def check_accepted_values(column: str, values: Sequence) -> TableCheck:
+def check_accepted_values(column: str, values: Sequence) -> ValueCheck:
     """Every value is listed; null passes. Fails once per other value."""
-    return TableCheck("accepted_values", column, lambda df: _row_counts(df.where(~df[column].isin(*values)), column))
+    return ValueCheck("accepted_values", column, ~F.col(column).isin(*values))
 
 
-def check_rejected_values(column: str, values: Sequence) -> TableCheck:
+def check_rejected_values(column: str, values: Sequence) -> ValueCheck:
     """No listed value occurs. Fails once for each that does."""
-    return TableCheck("rejected_values", column, lambda df: _row_counts(df.where(df[column].isin(*values)), column))
+    return ValueCheck("rejected_values", column, F.col(column).isin(*values))
 
 
 def check_relationships(
     column: str, parents: DataFrame, parent_column: str | None = None, parents_where: Column | None = None
-) -> TableCheck:
-    """Every non-null key has a parent, among those meeting ``parents_where``. Fails once per orphaned row.
-
-    The offending rows are the orphaned keys with their ``row_count``; counting first keeps a hot key out of the join.
-    """
+) -> ValueCheck:
+    """Every non-null key has a parent, among those meeting ``parents_where``. Fails once per orphaned row."""
     eligible = parents if parents_where is None else parents.where(parents_where)
-    known = eligible.select(F.col(parent_column or column).alias(column))
-
-    def orphans(df: DataFrame) -> DataFrame:
-        keys = compare_group_counts(df.dropna(subset=column), known, [column])
-        return keys.where("right_rows = 0").select(column, F.col("left_rows").alias("row_count"))
-
-    return TableCheck("relationships", column, orphans, weight="row_count")
+    known = eligible.select(parent_column or column)
+    return ValueCheck("relationships", column, F.isnotnull(column), excused=known, per_row=True)
 
 
 def check_dense_spine(column: str, spine: DataFrame, period: str) -> TableCheck:

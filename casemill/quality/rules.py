@@ -1,4 +1,4 @@
-"""The three kinds of check: on single rows, on groups of rows and on whole tables."""
+"""The four kinds of check: on single rows, on the values of a column, on groups of rows and on whole tables."""
 
 from __future__ import annotations
 
@@ -67,6 +67,33 @@ class RowCheck(Check):
         return df.where(self.offends)
 
 
+@dataclass(frozen=True, eq=False)
+class ValueCheck(Check):
+    """Fails for each value of the column that ``min_rows`` or more ``suspect`` rows hold and that is not ``excused``.
+
+    ``excused`` is a table of one column. A value fails once, or with ``per_row`` once for each of its rows.
+    """
+
+    suspect: Column
+    min_rows: int = 1
+    excused: DataFrame | None = None
+    per_row: bool = False
+
+    @property
+    def offends(self) -> Column:
+        """Whether a row is in scope and suspect."""
+        return self.suspect if self.where is None else self.where & self.suspect
+
+    def offending_rows(self, df: DataFrame) -> DataFrame:
+        """The failing values with their ``row_count``. Counting first keeps a hot value out of the join."""
+        counts = df.where(self.offends).groupBy(self.column).agg(F.count("*").alias("row_count"))
+        found = counts.where(F.col("row_count") >= self.min_rows)
+        return found if self.excused is None else found.join(self.excused.toDF(self.column), self.column, "left_anti")
+
+    def failures(self, df: DataFrame) -> int:
+        return self.offending_rows(df).agg(F.sum("row_count" if self.per_row else F.lit(1))).first()[0] or 0
+
+
 @dataclass(frozen=True, eq=False)
 class GroupCheck(Check):
     """Fails once for each group ``by`` on which the aggregate condition ``broken`` is true."""

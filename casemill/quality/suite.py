@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -9,7 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.quality.rules import Check, GroupCheck, RowCheck
+from casemill.functions.columns import flag
+from casemill.functions.text import slugify_name
+from casemill.operators.sets import union_all
+from casemill.quality.rules import Check, GroupCheck, RowCheck, ValueCheck
 from casemill.reporting import report
 from casemill.session import run_together, small_table
 
@@ -34,16 +38,20 @@ class ChecksFailed(RuntimeError):
 def grade(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> list[CheckResult]:
     """Run the checks listed for each named table, and report every result.
 
-    All row checks of a table share one scan. Each other check is a query of its own that reads only its columns,
-    and the queries run side by side.
+    All row and value checks are one query, which scans each table once. Each other check is a query of its own that
+    reads only its columns, and the queries run side by side.
     """
     if not tables:
         return []
-    spark, queries = next(iter(tables.values())).sparkSession, []
+    spark, queries, shared = next(iter(tables.values())).sparkSession, [], []
     for name, df in tables.items():
-        queries += [partial(_grade_alone, name, df, check) for check in checks[name] if not isinstance(check, RowCheck)]
-        if on_rows := [check for check in checks[name] if isinstance(check, RowCheck)]:
-            queries.append(partial(_grade_together, name, df, on_rows))
+        for check in checks[name]:
+            if isinstance(check, RowCheck | ValueCheck):
+                shared.append((name, check))
+            else:
+                queries.append(partial(_grade_alone, name, df, check))
+    if shared:
+        queries.insert(0, partial(_grade_together, tables, shared))
     results = sorted(result for graded in run_together(spark, *queries) for result in graded)
     for result in results:
         report("check", **result._asdict())
@@ -58,9 +66,42 @@ def _grade_alone(table: str, df: DataFrame, check: Check) -> list[CheckResult]:
     return [_result(table, check, check.failures(df))]
 
 
-def _grade_together(table: str, df: DataFrame, checks: Sequence[RowCheck]) -> list[CheckResult]:
-    counts = df.agg(*[F.count_if(check.offends) for check in checks]).first()
-    return [_result(table, check, failures) for check, failures in zip(checks, counts)]
+def _grade_together(
+    tables: Mapping[str, DataFrame], checks: Sequence[tuple[str, RowCheck | ValueCheck]]
+) -> list[CheckResult]:
+    """Count the suspect rows by check and value, and then the failures by check."""
+    by_table, excuses, failures = defaultdict(dict), [], []
+    for number, (name, check) in enumerate(checks):
+        by_table[name][number] = check
+        if isinstance(check, ValueCheck):
+            fails = (F.col("rows") >= check.min_rows) & ~F.col("excused")
+            failures.append(F.when(F.col("check") == number, flag(fails) * (F.col("rows") if check.per_row else 1)))
+            if check.excused is not None:
+                values = check.excused.toDF(_slot(tables[name], check))
+                excuses.append(values.selectExpr("*", f"{number} AS check", "true AS excuses"))
+    suspects = [_suspects(tables[name], own) for name, own in by_table.items()]
+    rows = union_all([*suspects, *excuses], allow_missing=True)
+    values = rows.groupBy(*rows.drop("excuses").columns)
+    counted = values.agg(F.count("*").alias("rows"), F.bool_or("excuses").alias("excused"))
+    totals = dict(counted.groupBy("check").agg(F.sum(F.coalesce(*failures, "rows"))).collect())
+    return [_result(name, check, totals.get(number, 0)) for number, (name, check) in enumerate(checks)]
+
+
+def _slot(df: DataFrame, check: ValueCheck) -> str:
+    """The column for a check's values. Checks share one per type, so that no value has to be written out as text."""
+    return slugify_name(f"as_{df.schema[check.column].dataType.simpleString()}")
+
+
+def _suspects(df: DataFrame, checks: Mapping[int, RowCheck | ValueCheck]) -> DataFrame:
+    """A row for every row and ``check`` that suspects it, with its value if that is a value check."""
+    suspected_by = F.array(*[F.when(check.offends, number) for number, check in checks.items()])
+    slots = defaultdict(list)
+    for number, check in checks.items():
+        if isinstance(check, ValueCheck):
+            slots[_slot(df, check)].append(F.when(F.col("_check") == number, F.col(check.column)))
+    values = [F.coalesce(*options).alias(slot) for slot, options in slots.items()]
+    rows = df.withColumn("_check", F.explode_outer(suspected_by)).where("_check IS NOT NULL")
+    return rows.select(F.col("_check").alias("check"), F.lit(False).alias("excuses"), *values)
 
 
 def results_table(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
