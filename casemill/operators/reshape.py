@@ -22,8 +22,9 @@ def pivot(
     otherwise: Column | int | None = 0,
     prefix: str = "",
     suffix: str = "",
+    labels: Sequence[str] | None = None,
 ) -> list[Column]:
-    """One conditional aggregate per listed value, named by its slug, for use in ``agg``.
+    """One conditional aggregate per listed value, named by the slug of the value or its label, for use in ``agg``.
 
     Several pivots can share an aggregation, and an empty cell is 0; ``GroupedData.pivot`` offers neither.
     """
@@ -31,7 +32,8 @@ def pivot(
     def cell(value) -> Column:
         return aggregate(F.when(matches(F.col(column), value), then).otherwise(otherwise))
 
-    return [cell(value).alias(slugify_name(f"{prefix}{value}{suffix}")) for value in values]
+    names = [slugify_name(f"{prefix}{label}{suffix}") for label in labels or values]
+    return [cell(value).alias(name) for value, name in zip(values, names, strict=True)]
 
 
 def unpivot(

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from casemill.functions.columns import wall_clock
 from casemill.functions.dates import day_part, month_start, seconds_between
 from casemill.functions.sla import ratio_and_flags
-from casemill.functions.text import slugify
+from casemill.functions.text import slugify_name
 from casemill.operators.aggregates import group_rate
 from casemill.operators.ranking import top_k, top_values
 from casemill.operators.reshape import pivot
 from casemill.operators.series import date_spine, fill_grid, month_spine, period_change, resample_counts, running_total
 from casemill.plans.analyst import repaired_requests
 from casemill.plans.inputs import AS_OF, PRIORITIES, STATUSES, Inputs, read_input
-from casemill.plans.marts import attach_dimensions, enriched_requests, read_dimensions
+from casemill.plans.marts import enriched_requests
 from casemill.plans.registry import job
 from casemill.plans.staging import staged_requests
 from casemill.scratch import checkpoint
@@ -80,32 +80,51 @@ def pivot_status_by_district(spark: SparkSession, data_dir: Inputs) -> DataFrame
 
 @job
 def district_channel_mix(spark: SparkSession, data_dir: Inputs, channels: int = 4) -> DataFrame:
-    """One wide row per district with its requests through each of the busiest channels, which the data decides."""
-    named = attach_dimensions(staged_requests(spark, data_dir), read_dimensions(spark, data_dir, "channels"))
-    counts = checkpoint(named.groupBy("district_id", slugify("channel_name").alias("channel")).count())
-    busiest = top_values(counts.where("channel != ''"), "channel", channels, F.sum("count")).sort("position")
-    columns = pivot("channel", [row.channel for row in busiest.collect()], then=F.col("count"), prefix="via_")
-    return counts.groupBy("district_id").agg(F.sum("count").alias("requests"), *columns)
+    """One wide row per district with its requests through each of the busiest channels, which the data decides.
+
+    ``via_other`` holds the rest, those without a known channel included, so that each row adds up. A column is named
+    after its channel, or after the channel's id where the name gives no slug of its own.
+    """
+    listed = read_input(spark, data_dir, "channels")
+    counts = checkpoint(staged_requests(spark, data_dir).groupBy("district_id", "channel_id").count())
+    leaders = top_values(counts.join(listed, "channel_id", "left_semi"), "channel_id", channels, F.sum("count"))
+    busiest = leaders.join(listed, "channel_id").sort("position").collect()
+    ids, slugs = [row.channel_id for row in busiest], [slugify_name(row.channel_name or "").strip("_") for row in busiest]
+    by_id = [slugify_name(f"channel_{channel_id}") for channel_id in ids]
+    taken = ["", "other", *by_id, *slugs]
+    labels = [slug if taken.count(slug) == 1 else plain for slug, plain in zip(slugs, by_id)]
+    columns = pivot("channel_id", ids, then=F.col("count"), prefix="via_", labels=labels)
+    other = F.sum(F.when(F.col("channel_id").isin(ids), 0).otherwise(F.col("count"))).alias("via_other")
+    return counts.groupBy("district_id").agg(F.sum("count").alias("requests"), *columns, other)
 
 
 @job
-def month_end_backlog(spark: SparkSession, data_dir: Inputs) -> DataFrame:
-    """Each department's open requests as they stood at every month's end, from arrivals and resolutions.
+def month_end_backlog(spark: SparkSession, data_dir: Inputs, as_of: datetime = AS_OF) -> DataFrame:
+    """Each department's open requests as they stood at every month's end up to ``as_of``.
 
     The backlog mart counts only what is still open today. Here a request is also open in the months before it was
-    resolved. Closed requests without a believable resolution time count as resolved in the month they arrived.
+    resolved. One that is not Open ends at its resolution time. If that is missing or before its submission, a Resolved
+    request counts as resolved in the month it arrived, and any other, Reopened or without a status, stays open.
     """
-    arrived = month_start("submitted_at")
-    resolved = F.when(~F.col("status").eqNullSafe("Open"), F.greatest(arrived, month_start("resolved_at")))
-    requests = staged_requests(spark, data_dir).dropna(subset="submitted_at")
-    events = requests.select("department_id", F.posexplode(F.array(arrived, resolved)).alias("event", "month_start"))
+    arrived, current_month = month_start("submitted_at"), month_start(wall_clock(as_of))
+    resolved = (
+        F.when(F.col("status") == "Open", None)
+        .when(F.col("resolved_at") >= F.col("submitted_at"), month_start("resolved_at"))
+        .when(F.col("status") == "Resolved", arrived)
+    )
+    events = (
+        staged_requests(spark, data_dir)
+        .select("department_id", F.posexplode(F.array(arrived, resolved)).alias("event", "month_start"))
+        .where(F.col("month_start") < current_month)
+    )
     flows = checkpoint(
         events.groupBy("department_id", "month_start").agg(
             F.count_if(F.col("event") == 0).alias("arrived"), F.count_if(F.col("event") == 1).alias("resolved")
         )
     )
     departments = read_input(spark, data_dir, "departments")
-    grid = fill_grid(departments, month_spine(flows, "month_start"), flows, "department_id", "month_start")
+    ends = flows.select(F.explode(F.array("month_start", F.add_months(current_month, -1))).alias("month"))
+    grid = fill_grid(departments, month_spine(ends, "month"), flows, "department_id", "month_start")
     inflow, outflow = (running_total(flow, "month_start", ["department_id"]) for flow in ("arrived", "resolved"))
     return grid.withColumn("open_at_month_end", inflow - outflow)
 

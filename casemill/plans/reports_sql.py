@@ -45,11 +45,13 @@ FROM staged GROUP BY 1"""
 MONTH_END_BACKLOG = f"""{WITH_STAGED},
 spans AS (
     SELECT department_id, date_trunc('month', submitted_at) AS came,
-        CASE WHEN status = 'Open' THEN NULL WHEN resolved_at > submitted_at THEN date_trunc('month', resolved_at)
-            ELSE came END AS went
+        CASE WHEN status = 'Open' THEN NULL WHEN resolved_at >= submitted_at THEN date_trunc('month', resolved_at)
+            WHEN status = 'Resolved' THEN came END AS went
     FROM staged WHERE submitted_at IS NOT NULL
 ),
-months AS (SELECT {MONTHS} FROM (SELECT unnest([came, went]) AS submitted_at FROM spans))
+months AS (
+    SELECT unnest(range(min(came), date_trunc('month', {AS_OF}), INTERVAL 1 MONTH))::DATE AS month_start FROM spans
+)
 SELECT department_id, department_name, month_start, count(*) FILTER (came = month_start) AS arrived,
     count(*) FILTER (went = month_start) AS resolved,
     count(*) FILTER (came <= month_start AND (went IS NULL OR went > month_start)) AS open_at_month_end

@@ -72,10 +72,14 @@ def check_visit_overlaps(spark: SparkSession, data_dir: Inputs) -> DataFrame:
 
 @job
 def unvisited_open_requests(spark: SparkSession, data_dir: Inputs) -> DataFrame:
-    """The open requests that no crew has been booked for, for the dispatchers to pick up."""
+    """The open requests that no crew has been booked for, for the dispatchers to pick up.
+
+    Test and void entries are no bookings; an entry that has no outcome yet is one.
+    """
     waiting = staged_requests(spark, data_dir).where(F.col("status") == "Open")
     details = waiting.select("request_id", "department_id", "district_id", "priority", "submitted_at")
-    return anti_join(details, read_input(spark, data_dir, "crew_visits"), "request_id")
+    booked = read_input(spark, data_dir, "crew_visits").where(~holds(F.col("outcome").isin(*FORBIDDEN_OUTCOMES)))
+    return anti_join(details, booked, "request_id")
 
 
 @job

@@ -31,7 +31,8 @@ QUALIFY bad_range OR overlaps_next"""
 
 UNVISITED_OPEN_REQUESTS = f"""{WITH_STAGED}
 SELECT request_id, department_id, district_id, priority, submitted_at
-FROM staged ANTI JOIN crew_visits USING (request_id) WHERE status = 'Open'
+FROM staged ANTI JOIN (FROM crew_visits WHERE coalesce(outcome, '') NOT IN ('TEST', 'Void')) USING (request_id)
+WHERE status = 'Open'
 """
 
 VISIT_COSTS = """
