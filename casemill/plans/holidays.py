@@ -19,10 +19,11 @@ from casemill.sources.store import Store
 HOLIDAYS = "landing.public_holidays"
 FEED_PROBLEMS = "audit.feed_problems"
 
+# The holidays are read as texts and then one by one, so that a malformed element cannot take the others with it.
 FEED_SCHEMA = (
-    "feed string, version string, coverage struct<`from`: string, `to`: string>, count int, "
-    "holidays array<struct<date: string, name: string, scope: string>>"
+    "feed string, version string, coverage struct<`from`: string, `to`: string>, count int, holidays array<string>"
 )
+HOLIDAY_SCHEMA = "date string, name string, scope string"
 
 
 @job
@@ -39,19 +40,18 @@ def fetch_holiday_feeds(
 
 def _documents(feeds: DataFrame, transport: Transport, policy: RetryPolicy) -> DataFrame:
     """Each feed's ``holidays``, from the fetched body or else the stored copy; null if neither can be used."""
-    fetched = F.col("outcome") == "ok"
-    text = F.when(fetched, F.col("body")).otherwise(F.col("fallback_body"))
-    return fetch_feeds(feeds, transport, policy).select(
+    return fetch_feeds(feeds, transport, policy, fallback="fallback_body").select(
         "district_id",
         "url",
         "outcome",
-        F.when(fetched, "api").otherwise("fixture").alias("source"),
-        F.from_json(text, FEED_SCHEMA, {"allowSingleQuotes": "false"})["holidays"].alias("holidays"),
+        F.when(F.col("outcome") == "ok", "api").otherwise("fixture").alias("source"),
+        F.from_json("body", FEED_SCHEMA)["holidays"].alias("holidays"),
     )
 
 
 def _flatten(documents: DataFrame) -> DataFrame:
-    return documents.select("district_id", "source", F.posexplode("holidays").alias("index", "holiday")).select(
+    elements = documents.select("district_id", "source", F.posexplode("holidays").alias("index", "element"))
+    return elements.withColumn("holiday", F.from_json("element", HOLIDAY_SCHEMA)).select(
         "district_id",
         (F.col("index") + 1).alias("position"),
         parse_iso_date("holiday.date").alias("holiday_date"),

@@ -28,16 +28,19 @@ _DIALECT = {
 # Spark reads a quoted empty field as null too, unless null is given a spelling that no file uses.
 _UNUSED_NULL_SPELLING = "\x00null"
 
+# Any whole fields and then a quoted one that is still open. A quote in the middle of a field opens nothing.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers. Null is an empty field, and the empty string a quoted one."""
     df.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes, which shows as an odd number of them."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes.bitwiseAND(1) == 1).count() > 0
+def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    lines = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_ENDS_INSIDE_QUOTES))
+    return [file for (file,) in lines.select("_metadata.file_path").distinct().collect()]
 
 
 def read_typed_csv(
@@ -46,11 +49,17 @@ def read_typed_csv(
     """CSV with declared column types. A missing file, a wrong header or a malformed value is an error.
 
     Spark can split a large file over many tasks only if no field holds a line break. Unless ``multi_line`` says
-    whether one does, a quick parallel scan finds out.
+    whether one does, a quick parallel scan finds out for each file.
     """
-    multi_line = _has_quoted_line_breaks(spark, path) if multi_line is None else multi_line
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=_UNUSED_NULL_SPELLING)
-    return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
+
+    def read(whole_files: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=_UNUSED_NULL_SPELLING)
+        return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
+
+    if multi_line is not None or not (unsplittable := _files_with_quoted_line_breaks(spark, path)):
+        return read(bool(multi_line))
+    is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+    return read(False).where(~is_unsplittable).union(read(True).where(is_unsplittable))
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str], missing: Sequence[str] = ("",)) -> DataFrame:

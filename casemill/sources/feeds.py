@@ -93,9 +93,14 @@ class RecordedTransport:
         """Recorded replies are there at once."""
 
 
-def _is_json(text: str | None) -> bool:
+def is_json(text: str | None) -> bool:
+    """Whether all of ``text`` is one JSON value. ``NaN`` and ``Infinity``, which Python would accept, are not JSON."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
     try:
-        json.loads(text)
+        json.loads(text, parse_constant=refuse, parse_int=str)
     except (TypeError, ValueError, RecursionError):
         return False
     return True
@@ -107,10 +112,10 @@ def _verdict(reply: Reply) -> str | None:
         return None
     if reply.status >= 400:
         return "client_error"
-    return "ok" if _is_json(reply.body) else None
+    return "ok" if is_json(reply.body) else None
 
 
-def _fetch(feed: dict, transport: Transport, policy: RetryPolicy) -> dict:
+def _fetch(feed: dict, transport: Transport, policy: RetryPolicy, stored: str | None) -> dict:
     waited = 0
     for failures in range(policy.attempts):
         transport.wait(failures * policy.backoff)
@@ -123,24 +128,30 @@ def _fetch(feed: dict, transport: Transport, policy: RetryPolicy) -> dict:
         "attempts": failures + 1,
         "backoff_seconds": waited,
         "last_status": reply.status,
-        "body": reply.body if outcome == "ok" else None,
+        "body": reply.body if outcome == "ok" else stored if is_json(stored) else None,
     }
 
 
-def fetch_feeds(feeds: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+def fetch_feeds(
+    feeds: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy(), fallback: str | None = None
+) -> DataFrame:
     """Fetch the feed of every row and add ``FETCH_COLUMNS``; a failing feed never stops the others.
 
     ``outcome`` is 'ok' once a body is valid JSON, 'client_error' at once on a 4xx status, and 'exhausted' when
-    timeouts, 5xx statuses and broken bodies have used up the attempts. Each evaluation calls the feeds again, so
+    timeouts, 5xx statuses and broken bodies have used up the attempts. Unless it is 'ok', ``body`` is the stored copy
+    in the column ``fallback`` if that is valid JSON, and otherwise null. Each evaluation calls the feeds again, so
     checkpoint or store a result that is read twice.
     """
     added = StructType.fromDDL(FETCH_COLUMNS)
     added_arrow = to_arrow_schema(added)
 
+    def fetch(feed: dict) -> dict:
+        return _fetch(feed, transport, policy, feed[fallback] if fallback else None)
+
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(transport.concurrency) as pool:
             for batch in batches:
-                fetched = list(pool.map(lambda feed: _fetch(feed, transport, policy), batch.to_pylist()))
+                fetched = list(pool.map(fetch, batch.to_pylist()))
                 results = pa.RecordBatch.from_pylist(fetched, added_arrow)
                 yield pa.record_batch(batch.columns + results.columns, batch.schema.names + results.schema.names)
 

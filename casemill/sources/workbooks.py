@@ -5,8 +5,7 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -22,8 +21,6 @@ SHEET_ROWS = (
     "cells array<struct<text: string, is_number: boolean>>, problem string"
 )
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
-
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``received_at`` and ``content`` of each workbook in a folder."""
@@ -43,14 +40,18 @@ def scan_workbooks(workbooks: DataFrame, sheets: Sequence[str], header_row: int)
     schema = StructType.fromDDL(SHEET_ROWS)
     arrow_schema = to_arrow_schema(schema)
 
+    def as_batch(file_name: str, rows: Iterable[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"file_name": file_name, **row} for row in rows], arrow_schema)
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_name, content in zip(*batch.columns):
+                # Damage can surface as nearly any error of the zip, compression, XML or Arrow code.
                 try:
-                    rows = list(_workbook_rows(content.as_py(), sheets, header_row))
-                except _DAMAGE:
-                    rows = [{"problem": "unreadable workbook"}]
-                yield pa.RecordBatch.from_pylist([{"file_name": str(file_name), **row} for row in rows], arrow_schema)
+                    rows = as_batch(str(file_name), _workbook_rows(content.as_py(), sheets, header_row))
+                except Exception:
+                    rows = as_batch(str(file_name), [{"problem": "unreadable workbook"}])
+                yield rows
 
     return spread_out(workbooks.select("file_name", "content")).mapInArrow(unpack, schema)
 
