@@ -4,37 +4,63 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import re
 import sys
 from collections.abc import Sequence
 from itertools import groupby
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from casemill import reporting
-from casemill.plans import nightly
-from casemill.plans.inputs import Inputs, StagedInputs, read_input
+from casemill.ml.trees import TreeSettings
+from casemill.plans import nightly, raw_layer
+from casemill.plans.inputs import DatabaseInputs, Inputs, RawLayerInputs, StagedInputs, read_input
 from casemill.plans.marts import read_dimensions
 from casemill.plans.registry import all_jobs
 from casemill.plans.scoring import stored_sla_model
 from casemill.plans.warehouse import warehouse_checks
 from casemill.session import build_session
+from casemill.sources.database import Database
 from casemill.sources.feeds import HttpTransport, RecordedTransport
 from casemill.sources.store import Store
 from casemill.streaming import alerts, intake, staged
 from casemill.streaming.inbox import Inbox
 
 
+class _Printer(logging.StreamHandler):
+    """Prints the reported figures, and notes whether any of them tells of a failed step or check."""
+
+    has_failure = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.has_failure |= record.figures.get("status") in ("error", "failed")
+        super().emit(record)
+
+
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
-    return Store(spark, options.warehouse, options.catalog)
+    return Store(spark, options.warehouse, options.catalog, options.catalog_prefix)
+
+
+def _database(url: str, options: argparse.Namespace) -> Database:
+    return Database(url, json.loads(Path(options.jdbc_properties).read_text()) if options.jdbc_properties else {})
 
 
 def _inputs(store: Store, options: argparse.Namespace) -> Inputs:
+    if options.from_database:
+        return DatabaseInputs(options.data, _database(options.from_database, options), options.extract_table)
+    if options.from_raw:
+        return RawLayerInputs(options.data, store)
     return StagedInputs(options.data, store) if options.from_staged else options.data
 
 
-def _list_jobs(options: argparse.Namespace) -> int:
+def _tree_settings(options: argparse.Namespace) -> TreeSettings:
+    return TreeSettings(options.max_training_rows, options.bins)
+
+
+def _list_jobs(options: argparse.Namespace) -> None:
     def summary(documented) -> str:
         return re.sub(r"(:\w+:)?`+", "`", inspect.getdoc(documented).splitlines()[0])
 
@@ -43,36 +69,46 @@ def _list_jobs(options: argparse.Namespace) -> int:
         print(f"\n## {module.__name__}\n\n{summary(module)}\n")
         for job in jobs:
             print(f"- `{job.__name__}`: {summary(job)}")
-    return 0
 
 
-def _run_job(options: argparse.Namespace) -> int:
+def _run_job(options: argparse.Namespace) -> None:
     spark, job = build_session(), all_jobs()[options.job]
     store = _store(spark, options)
-    publishes = "store" in inspect.signature(job).parameters
-    result = job(spark, _inputs(store, options), **({"store": store} if publishes else {}))
+    offered, taken = {"store": store, "settings": _tree_settings(options)}, inspect.signature(job).parameters
+    result = job(spark, _inputs(store, options), **{name: offered[name] for name in offered if name in taken})
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
-    return 0
 
 
-def _run_checks(options: argparse.Namespace) -> int:
-    return 0 if warehouse_checks(build_session(), options.data).where("status = 'error'").isEmpty() else 1
+def _run_checks(options: argparse.Namespace) -> None:
+    warehouse_checks(build_session(), options.data)
+
+
+def _land(options: argparse.Namespace) -> None:
+    spark = build_session()
+    store = _store(spark, options)
+    raw_layer.land_deliveries(spark, RawLayerInputs(options.data, store), store)
 
 
-def _run_night(options: argparse.Namespace) -> int:
+def _run_night(options: argparse.Namespace) -> None:
     spark, steps = build_session(), list(nightly.STEPS)
     store = _store(spark, options)
-    places = (options.request_files, options.workbooks, options.feeds)
-    transport = HttpTransport() if options.live_feeds else RecordedTransport()
+    night = nightly.Night(
+        _inputs(store, options),
+        options.request_files,
+        options.workbooks,
+        options.feeds,
+        HttpTransport() if options.live_feeds else RecordedTransport(),
+        _database(options.to_database, options) if options.to_database else None,
+        _tree_settings(options),
+    )
     chosen = [options.step] if options.step else steps[steps.index(options.from_step or steps[0]) :]
-    results = nightly.run_steps(spark, nightly.Sources(_inputs(store, options), *places, transport), store, chosen)
-    return 0 if all(result.status == "ok" for result in results) else 1
+    nightly.run_steps(spark, night, store, chosen)
 
 
-def _run_stream(options: argparse.Namespace) -> int:
+def _run_stream(options: argparse.Namespace) -> None:
     spark, data = build_session(), options.data
     store, inbox = _store(spark, options), Inbox(options.inbox, options.files_per_batch, options.interval)
     if options.stream == "staged":
@@ -83,9 +119,9 @@ def _run_stream(options: argparse.Namespace) -> int:
         query = intake.monitor_intake(spark, inbox, store)
     else:
         dimensions = read_dimensions(spark, data, "services", "channels", "districts")
-        query = alerts.score_arrivals(spark, inbox, store, stored_sla_model(spark, data, store), dimensions)
+        model, earlier = stored_sla_model(spark, data, store), read_input(spark, data, "service_requests")
+        query = alerts.score_arrivals(spark, inbox, store, model, dimensions, earlier)
     query.awaitTermination()
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,22 +129,34 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", required=True, help="folder of the input tables")
-    stored = argparse.ArgumentParser(add_help=False, parents=[inputs])
+    named = argparse.ArgumentParser(add_help=False, parents=[inputs])
+    named.add_argument("--catalog", action="store_true", help="also enter the tables and views in Spark's catalog")
+    named.add_argument("--catalog-prefix", default="", help="such as dev_, to go before the names of the layers")
+    stored = argparse.ArgumentParser(add_help=False, parents=[named])
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    stored.add_argument("--catalog", action="store_true", help="also enter the stored tables in Spark's catalog")
-    reuse = argparse.ArgumentParser(add_help=False)
-    reuse.add_argument("--from-staged", action="store_true", help="build on the stored staged table, not the extract")
+    batch = argparse.ArgumentParser(add_help=False)
+    extract = batch.add_mutually_exclusive_group()
+    extract.add_argument("--from-staged", action="store_true", help="build on the stored staged table")
+    extract.add_argument("--from-raw", action="store_true", help="take the extract and the lists from the raw layer")
+    extract.add_argument("--from-database", metavar="URL", help="take the extract from this JDBC address")
+    batch.add_argument("--extract-table", default="service_requests", help="the extract's name in that database")
+    batch.add_argument("--jdbc-properties", metavar="FILE", help="JSON file with the user, password and driver")
+    batch.add_argument("--max-training-rows", type=int, help="most labelled rows that a tree model is fitted on")
+    batch.add_argument("--bins", type=int, default=TreeSettings.bins, help="per input, for single and boosted trees")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     commands.add_parser("check", parents=[inputs], help="grade the data checks").set_defaults(command=_run_checks)
 
-    run = commands.add_parser("run", parents=[inputs, reuse], help="run one job")
+    run = commands.add_parser("run", parents=[named, batch], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name listed by 'jobs'")
     run.add_argument("--warehouse", help="root folder of the stored tables; a scratch folder by default")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
-    run.set_defaults(command=_run_job, catalog=False)
+    run.set_defaults(command=_run_job)
+
+    land = commands.add_parser("land", parents=[stored], help="add the screened deliveries to the raw extract")
+    land.set_defaults(command=_land)
 
-    night = commands.add_parser("nightly", parents=[stored, reuse], help="run the nightly steps")
+    night = commands.add_parser("nightly", parents=[stored, batch], help="run the nightly steps")
     which = night.add_mutually_exclusive_group()
     which.add_argument("--step", choices=nightly.STEPS, help="run only this step")
     which.add_argument("--from-step", choices=nightly.STEPS, help="restart at this step")
@@ -116,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     night.add_argument("--workbooks", help="folder of budget workbooks")
     night.add_argument("--feeds", help="Parquet list of holiday feeds")
     night.add_argument("--live-feeds", action="store_true", help="call the feeds instead of using recorded replies")
+    night.add_argument("--to-database", metavar="URL", help="also deliver the results to this JDBC address")
     night.set_defaults(command=_run_night)
 
     stream = commands.add_parser("stream", parents=[stored], help="keep a table current from arriving files")
@@ -130,10 +179,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
-    printer = logging.StreamHandler(sys.stdout)
+    printer = _Printer(sys.stdout)
     reporting.LOG.addHandler(printer)
     reporting.LOG.setLevel(logging.INFO)
     try:
-        return options.command(options)
+        options.command(options)
     finally:
         reporting.LOG.removeHandler(printer)
+    return int(printer.has_failure)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -49,3 +51,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def fingerprint(spark: SparkSession, uris: list[str]) -> int:
+    """A number that changes with the names, sizes and modification times of files. It is 0 for none."""
+    listing = spark.read.format("binaryFile").load([unquote(uri) for uri in uris])
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casemill.operators.sets import union_all
 from casemill.scratch import columnar_checkpoint
-from casemill.session import shuffle_partitions
+from casemill.session import run_concurrently, shuffle_partitions
 
 # Any further key holds under a thousandth of the rows. It joins unsalted, and adaptive execution splits its task.
 MAX_SALTED_KEYS = 1000
@@ -18,47 +18,57 @@ MAX_SALTED_KEYS = 1000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
+def has_small_sources(df: DataFrame) -> bool:
     """Whether all the sources of ``df`` together are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size())) <= limit
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is small both in the bytes of its sources and in its own rows."""
+    return has_small_sources(df) and df.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``facts`` to a computed table with few rows per ``key``; ``how`` is left, inner, left_semi or left_anti.
 
     A lookup made from large sources is first written out to measure it. If it is small it is broadcast. Otherwise
     it is shuffled, with the facts of hot keys salted over several tasks.
     """
-    if not fits_broadcast(lookup):
+    if not has_small_sources(lookup):
         lookup = columnar_checkpoint(lookup)
-        if not fits_broadcast(lookup) or lookup.count() > MAX_BROADCAST_ROWS:
-            return _salted_join(facts, lookup, key, how, facts)
-    return facts.join(F.broadcast(lookup), key, how)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    return _salted_join(facts, lookup, key, how, _hot_keys(facts, key), facts.columns)
+
 
+def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], typical: DataFrame | None = None) -> DataFrame:
+    """Attach each stored dimension by its key column, keeping unmatched facts: by broadcast if small, else salted.
 
-def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Attach each stored dimension by its key column, keeping unmatched facts: by broadcast if small, else salted."""
-    joined = facts
-    for key, dimension in dimensions.items():
-        if fits_broadcast(dimension):
+    A stream's keys cannot be counted in advance, so its hot keys are learned, once, from a table of ``typical`` rows.
+    """
+    if facts.isStreaming and typical is None:
+        raise ValueError("joining a stream needs a table of typical rows")
+    joined, small = facts, run_concurrently(facts.sparkSession, fits_broadcast, dimensions.values())
+    for (key, dimension), is_small in zip(dimensions.items(), small):
+        if is_small:
             joined = joined.join(F.broadcast(dimension), key, "left")
-        elif facts.isStreaming:
-            # A stream's keys cannot be counted in advance; the size of its batches is limited instead.
-            joined = joined.join(dimension, key, "left")
         else:
-            joined = _salted_join(joined, dimension, key, "left", facts)
+            hot = _hot_keys(facts, key) if typical is None else columnar_checkpoint(_hot_keys(typical, key))
+            joined = _salted_join(joined, dimension, key, "left", hot, facts.columns)
     return joined
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, original: DataFrame) -> DataFrame:
-    """A shuffle join in which each hot key of ``original``, the facts before any earlier join, takes several tasks."""
-    hot = F.broadcast(_hot_keys(original, key))
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: DataFrame, salt_from: Sequence[str]
+) -> DataFrame:
+    """A shuffle join in which each of the ``hot_keys`` takes several tasks, chosen by the columns ``salt_from``."""
+    hot = F.broadcast(hot_keys)
     is_hot, ways = F.col(key).eqNullSafe(F.col("_hot_key")), F.coalesce("_ways", F.lit(1))
     # The partition number parts identical copies. Nothing depends on chance or on the order within a partition, so a
     # task that is run again sends each row where it went before.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *original.columns), ways)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *salt_from), ways)
     salted = facts.join(hot, is_hot, "left").select(*facts.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copied = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt.alias("_salt"))

@@ -18,6 +18,7 @@ from casemill.plans.staging import clean_rows, stage, staged_requests
 from casemill.quality import checks
 from casemill.quality.inspections import freshness, reconcile_counts, sequence_breaks
 from casemill.quality.suite import failing_groups
+from casemill.reporting import report, tally
 from casemill.scratch import checkpoint
 
 WARN_AFTER = timedelta(days=30)
@@ -35,7 +36,10 @@ def source_freshness(spark: SparkSession, data_dir: Inputs, as_of: datetime = AS
     )
     source = channels.agg(F.lit("source").alias("scope"), F.max("newest_at").alias("newest_at"))
     both = channels.unionByName(source, allowMissingColumns=True)
-    return both.withColumns(freshness("newest_at", as_of, WARN_AFTER, ERROR_AFTER))
+    graded = both.withColumns(freshness("newest_at", as_of, WARN_AFTER, ERROR_AFTER))
+    statuses = tally(graded, "status")
+    report("source_freshness", status="failed" if "error" in statuses else "ok", statuses=statuses)
+    return graded
 
 
 @job

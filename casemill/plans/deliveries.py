@@ -11,7 +11,7 @@ from casemill.functions.cleaning import fold_missing
 from casemill.functions.parsing import parse_integer
 from casemill.operators.joins import star_join
 from casemill.operators.sets import union_all
-from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, REQUEST_COLUMNS, REQUEST_IDS, STATUSES, Inputs, read_input
+from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, REQUEST_COLUMNS, STATUSES, Inputs, read_input, typed_ids
 from casemill.plans.marts import read_dimensions
 from casemill.plans.registry import job
 from casemill.plans.staging import clean_rows, is_invalid_duration, seeded_staged_table, typed_fields
@@ -33,15 +33,25 @@ REQUEST_HEADER = ",".join(REQUEST_COLUMNS)
 
 def request_records(lines: DataFrame) -> DataFrame:
     """The sound records of the files that have the extract's header, as text, with missing values as null."""
-    records = csv_records(lines).where((F.col("header") == REQUEST_HEADER) & F.col("is_sound"))
+    return _sound_records(_parsed(lines))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """The records of the files that have the extract's header: their ``fields`` if sound, else their ``line``."""
+    records, is_sound = csv_records(lines).where(F.col("header") == REQUEST_HEADER), F.col("is_sound")
+    either = [F.when(is_sound, F.col("fields")).alias("fields"), F.when(~is_sound, F.col("line")).alias("line")]
+    return records.select("file_name", "line_no", "is_sound", *either)
+
+
+def _sound_records(parsed: DataFrame) -> DataFrame:
     fields = [fold_missing(F.get("fields", i), MISSING_SPELLINGS).alias(name) for i, name in enumerate(REQUEST_COLUMNS)]
-    return records.select("file_name", "line_no", *fields)
+    return parsed.where("is_sound").select("file_name", "line_no", *fields)
 
 
-def _file_problems(lines: DataFrame) -> DataFrame:
+def _file_problems(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     has_header = F.bool_or((F.col("line_no") == 1) & (F.col("line") == REQUEST_HEADER))
     ignored = lines.groupBy("file_name").agg(has_header.alias("has_header")).where("NOT has_header")
-    malformed = csv_records(lines).where((F.col("header") == REQUEST_HEADER) & ~F.col("is_sound"))
+    malformed = parsed.where("NOT is_sound")
     problems = [
         malformed.select("file_name", "line_no", "line", F.lit("line set aside").alias("problem")),
         ignored.select("file_name", F.lit("file ignored").alias("problem")),
@@ -51,7 +61,8 @@ def _file_problems(lines: DataFrame) -> DataFrame:
 
 def land_request_files(lines: DataFrame, store: Store) -> dict:
     """Replace the landed records and the list of ignored files and lines set aside, and report their counts."""
-    tables = {LANDED_REQUESTS: request_records(lines), FILE_PROBLEMS: _file_problems(lines)}
+    parsed = checkpoint(_parsed(lines))
+    tables = {LANDED_REQUESTS: _sound_records(parsed), FILE_PROBLEMS: _file_problems(lines, parsed)}
     landed, problems = store.replace_all(tables).values()
     return report("ingest_request_files", rows=landed.count(), problems=tally(problems, "problem"))
 
@@ -124,14 +135,13 @@ def merge_late_deliveries(spark: SparkSession, data_dir: Inputs, store: Store |
     """Upsert the accepted deliveries into the stored staged table, writing only the requests that change.
 
     The result is the whole table, each row marked 'inserted', 'updated' or 'unchanged' by this merge. The staged
-    table is first built from the extract if it is absent.
+    table first takes in the extract, unless it already has.
     """
     store = store or Store(spark)
     table, _ = run_together(
         spark, lambda: seeded_staged_table(spark, data_dir, store), lambda: validate_deliveries(spark, data_dir, store)
     )
-    table.upsert(clean_rows(store.read(ACCEPTED).withColumns({key: parse_integer(key) for key in REQUEST_IDS})))
-    added, displaced = table.last_change()
+    added, displaced = table.upsert(clean_rows(store.read(ACCEPTED).withColumns(typed_ids())))
     change = F.when(F.count("*") > 1, "updated").otherwise("inserted")
     changes = added.unionByName(displaced).groupBy("request_id").agg(change.alias("change"))
     return table.read().join(changes, "request_id", "left").fillna({"change": "unchanged"})

@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemill import files
+from casemill.functions.parsing import parse_integer
+from casemill.sources.database import Database
 from casemill.sources.delimited import read_typed_csv
 from casemill.sources.store import Store
 
@@ -59,6 +62,10 @@ DIMENSION_KEYS = {
     "departments": "department_id",
 }
 
+# The tables of the raw layer, and the stored extract, whose columns are all text.
+RAW_TABLES = ("service_requests", *DIMENSION_KEYS)
+RAW_EXTRACT = "raw.service_requests"
+
 # The valid priorities, lowest first, and the valid statuses.
 PRIORITIES = ("Low", "Medium", "High")
 STATUSES = ("Resolved", "Open", "Reopened")
@@ -68,25 +75,68 @@ AS_OF = datetime(2025, 3, 1, 2)
 
 
 @dataclass(frozen=True)
-class StagedInputs:
+class InputFolder:
+    """The folder of the input tables. Subclasses take some of the tables from elsewhere."""
+
+    folder: str
+
+    def __str__(self) -> str:
+        return self.folder
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """An input table with its declared schema."""
+        return read_input(spark, self.folder, table)
+
+
+@dataclass(frozen=True)
+class StagedInputs(InputFolder):
     """An input folder, with a store whose staged table stands in for staging the extract anew.
 
     Jobs given this skip the cleaning and the shuffle of the whole extract, and see merged deliveries and streamed
-    rows. Those that examine raw rows still read the folder.
+    rows. An extract whose files have changed is merged in first. Jobs that examine raw rows still read the folder.
     """
 
-    folder: str
     store: Store
 
-    def __str__(self) -> str:
-        return self.folder
+
+@dataclass(frozen=True)
+class RawLayerInputs(InputFolder):
+    """An input folder, with a store whose raw layer holds the extract and the four dimension lists."""
+
+    store: Store
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table == "service_requests":
+            return self.store.read(RAW_EXTRACT).withColumns(typed_ids())
+        return self.store.read(f"raw.{table}") if table in RAW_TABLES else super().read(spark, table)
+
+
+@dataclass(frozen=True)
+class DatabaseInputs(InputFolder):
+    """An input folder, with the table of a database that holds the extract. It is read in parallel ranges of ids."""
+
+    database: Database
+    extract: str
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table != "service_requests":
+            return super().read(spark, table)
+        rows = self.database.read_table(spark, self.extract, split_on="request_id")
+        return rows.select(*[F.col(c).cast("bigint" if c in REQUEST_IDS else "string") for c in REQUEST_COLUMNS])
+
+
+Inputs = str | InputFolder
 
 
-Inputs = str | StagedInputs
+def typed_ids() -> dict[str, Column]:
+    """The ids of an all-text request row as integers, outer spaces ignored."""
+    return {key: parse_integer(key) for key in REQUEST_IDS}
 
 
 def read_input(spark: SparkSession, data_dir: Inputs, table: str) -> DataFrame:
     """The file or folder ``<table>.parquet`` of ``data_dir``, or else ``<table>.csv``, with the declared schema."""
+    if isinstance(data_dir, InputFolder):
+        return data_dir.read(spark, table)
     parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
     if not files.exists(spark, parquet) and files.exists(spark, csv):
         return read_typed_csv(spark, csv, SCHEMAS[table])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.arithmetic import rounded_ratio
@@ -37,6 +37,7 @@ DIMENSIONS = {
     "districts": "marts.dim_district",
     "departments": "marts.dim_department",
 }
+DIMENSION_RENAMES = {"category": "service_category"}
 
 FACT_COLUMNS = (
     "request_id",
@@ -75,17 +76,20 @@ INPUTS = (
 
 def read_dimensions(spark: SparkSession, data_dir: Inputs, *names: str) -> dict[str, DataFrame]:
     """The named dimension lists as the star schema presents them."""
-    return {name: read_input(spark, data_dir, name).withColumnRenamed("category", "service_category") for name in names}
+    return {name: read_input(spark, data_dir, name).withColumnsRenamed(DIMENSION_RENAMES) for name in names}
 
 
-def attach_dimensions(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The requests with the attributes of each given dimension after their own columns."""
-    joined = star_join(requests, {DIMENSION_KEYS[name]: dimension for name, dimension in dimensions.items()})
+def attach_dimensions(
+    requests: DataFrame, dimensions: Mapping[str, DataFrame], typical: DataFrame | None = None
+) -> DataFrame:
+    """The requests with the attributes of each dimension after their own columns. A stream needs ``typical`` rows."""
+    joined = star_join(requests, {DIMENSION_KEYS[name]: dimension for name, dimension in dimensions.items()}, typical)
     return joined.select(*requests.columns, *[name for name in joined.columns if name not in requests.columns])
 
 
 @cache
-def _derived_attributes() -> dict[str, Column]:
+def derived_attributes() -> dict[str, Column]:
+    """The calendar and the SLA outcome of a staged request that has its service's target."""
     is_open = flag(F.col("status") == "Open")
     return {
         **calendar_features("submitted_at", "submitted"),
@@ -96,9 +100,9 @@ def _derived_attributes() -> dict[str, Column]:
     }
 
 
-def enrich(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def enrich(staged: DataFrame, dimensions: Mapping[str, DataFrame], typical: DataFrame | None = None) -> DataFrame:
     """Attach the dimensions, which must include services, and derive the calendar and the SLA outcome."""
-    return attach_dimensions(staged, dimensions).withColumns(_derived_attributes())
+    return attach_dimensions(staged, dimensions, typical).withColumns(derived_attributes())
 
 
 def enriched_requests(spark: SparkSession, data_dir: Inputs, *other_dimensions: str) -> DataFrame:

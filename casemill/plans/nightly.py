@@ -1,7 +1,8 @@
 """The nightly job: land three sources, build and check the warehouse, score every request and report the risk.
 
 Steps hand over only through the store, and each replaces its own tables. Any step can therefore be retried, and a
-stopped run can start again at the step that failed.
+stopped run can start again at the step that failed. With a destination database, a step that has succeeded also
+replaces its tables there.
 """
 
 from __future__ import annotations
@@ -13,17 +14,21 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casemill.ml.trees import TreeSettings
 from casemill.plans import marts, warehouse
-from casemill.plans.budgets import land_budgets
-from casemill.plans.deliveries import land_request_files
-from casemill.plans.holidays import land_holidays
+from casemill.plans.budgets import BUDGETS, land_budgets
+from casemill.plans.deliveries import LANDED_REQUESTS, land_request_files
+from casemill.plans.holidays import HOLIDAYS, land_holidays
 from casemill.plans.inputs import SCHEMAS, Inputs, read_input
+from casemill.plans.raw_layer import column_measures
 from casemill.plans.registry import job
 from casemill.plans.scoring import PREDICTIONS, risk_of, score_features
 from casemill.quality.suite import ChecksFailed
 from casemill.reporting import as_records, report
 from casemill.session import run_concurrently, small_table
+from casemill.sources.database import Database
 from casemill.sources.delimited import read_lines
 from casemill.sources.feeds import RecordedTransport, Transport
 from casemill.sources.store import Store
@@ -31,10 +36,19 @@ from casemill.sources.workbooks import read_workbook_files
 
 LOG = logging.getLogger(__name__)
 
+# The stored tables that each step delivers to a destination database, with their names there.
+DELIVERED = {
+    "ingest_csv": {LANDED_REQUESTS: "landing.service_requests_csv"},
+    "ingest_excel": {BUDGETS: BUDGETS},
+    "ingest_api": {HOLIDAYS: HOLIDAYS},
+    "transform": {marts.SLA_MART: marts.SLA_MART, marts.BACKLOG_MART: marts.BACKLOG_MART},
+    "score": {PREDICTIONS: PREDICTIONS},
+}
+
 
 @dataclass(frozen=True)
-class Sources:
-    """Where the night's input is. Whatever is not given a place of its own is a table of ``data_dir``.
+class Night:
+    """Where the night's input is and its results go. Input without a place of its own is a table of ``data_dir``.
 
     ``request_files`` and ``workbooks`` are folders of CSV and .xlsx files, and ``feeds`` is a Parquet list of feeds.
     """
@@ -44,6 +58,8 @@ class Sources:
     workbooks: str | None = None
     feeds: str | None = None
     transport: Transport = RecordedTransport()
+    destination: Database | None = None
+    trees: TreeSettings = TreeSettings()
 
 
 class StepResult(NamedTuple):
@@ -55,37 +71,39 @@ class StepResult(NamedTuple):
     summary: dict
 
 
-def _ingest_csv(spark: SparkSession, sources: Sources, store: Store) -> dict:
-    folder = sources.request_files
-    lines = read_lines(spark, folder) if folder else read_input(spark, sources.data_dir, "extract_lines")
+def _ingest_csv(spark: SparkSession, night: Night, store: Store) -> dict:
+    folder = night.request_files
+    lines = read_lines(spark, folder) if folder else read_input(spark, night.data_dir, "extract_lines")
     return land_request_files(lines, store)
 
 
-def _ingest_excel(spark: SparkSession, sources: Sources, store: Store) -> dict:
-    folder = sources.workbooks
-    files = read_workbook_files(spark, folder) if folder else read_input(spark, sources.data_dir, "budget_workbooks")
+def _ingest_excel(spark: SparkSession, night: Night, store: Store) -> dict:
+    folder = night.workbooks
+    files = read_workbook_files(spark, folder) if folder else read_input(spark, night.data_dir, "budget_workbooks")
     return land_budgets(files, store)
 
 
-def _ingest_api(spark: SparkSession, sources: Sources, store: Store) -> dict:
-    path = sources.feeds or f"{sources.data_dir}/holiday_feeds.parquet"
-    return land_holidays(spark.read.schema(SCHEMAS["holiday_feeds"]).parquet(path), store, sources.transport)
+def _ingest_api(spark: SparkSession, night: Night, store: Store) -> dict:
+    path = night.feeds or f"{night.data_dir}/holiday_feeds.parquet"
+    return land_holidays(spark.read.schema(SCHEMAS["holiday_feeds"]).parquet(path), store, night.transport)
 
 
-def _transform(spark: SparkSession, sources: Sources, store: Store) -> dict:
-    build = warehouse.build(spark, sources.data_dir, store)
+def _transform(spark: SparkSession, night: Night, store: Store) -> dict:
+    build = warehouse.build(spark, night.data_dir, store)
     if build.errors:
         raise ChecksFailed(build.errors)
     warnings = sum(result.status == "warn" for result in build.results)
     return {"rows": build.objects[marts.FACT].count(), "checks": len(build.results), "warnings": warnings}
 
 
-def _score(spark: SparkSession, sources: Sources, store: Store) -> dict:
-    return score_features(store.read(marts.FEATURES), store)
+def _score(spark: SparkSession, night: Night, store: Store) -> dict:
+    return score_features(store.read(marts.FEATURES), store, night.trees)
 
 
-def _report(spark: SparkSession, sources: Sources, store: Store) -> dict:
-    (risk,) = as_records(risk_of(store.read(PREDICTIONS)))
+def _report(spark: SparkSession, night: Night, store: Store) -> dict:
+    database = night.destination
+    predictions = database.read_table(spark, PREDICTIONS, "request_id") if database else store.read(PREDICTIONS)
+    (risk,) = as_records(risk_of(predictions))
     return {"rows": risk["open_requests"], **risk}
 
 
@@ -99,14 +117,16 @@ PHASES: Sequence[dict[str, Callable[[SparkSession, Sources, Store], dict]]] = (
 STEPS = {name: step for phase in PHASES for name, step in phase.items()}
 
 
-def run_steps(spark: SparkSession, sources: Sources, store: Store, steps: Sequence[str]) -> list[StepResult]:
+def run_steps(spark: SparkSession, night: Night, store: Store, steps: Sequence[str]) -> list[StepResult]:
     """Run the named steps in their order, reporting each. After a failure the later phases are skipped."""
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {list(STEPS)}")
 
     def attempt(name: str) -> StepResult:
         try:
-            figures = STEPS[name](spark, sources, store)
+            figures = STEPS[name](spark, night, store)
+            if night.destination and name in DELIVERED:
+                night.destination.publish({there: store.read(here) for here, there in DELIVERED[name].items()})
         except Exception as error:
             LOG.exception("step %s failed", name)
             return StepResult(name, "failed", None, {"error": str(error)})
@@ -125,9 +145,20 @@ def run_steps(spark: SparkSession, sources: Sources, store: Store, steps: Sequen
     return results
 
 
+def delivered_measures(spark: SparkSession, database: Database, results: Sequence[StepResult]) -> DataFrame:
+    """The :func:`column_measures` of what the successful steps delivered, taken on the rows read back.
+
+    The variety of the columns that the model decides says nothing about a loss, and is left null.
+    """
+    names = [name for result in results if result.status == "ok" for name in DELIVERED.get(result.step, {}).values()]
+    measures = column_measures({name.partition(".")[2]: database.read_table(spark, name) for name in names})
+    is_given = ~F.col("column_name").isin("split", "predicted_sla_met", "predicted_probability")
+    return measures.withColumns({name: F.when(is_given, F.col(name)) for name in ("distinct_count", "total_chars")})
+
+
 @job
 def nightly_run(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
     """Run the whole night on the tables of ``data_dir``, and return one row per step."""
-    results = run_steps(spark, Sources(data_dir), store or Store(spark), list(STEPS))
+    results = run_steps(spark, Night(data_dir), store or Store(spark), list(STEPS))
     rows = [result._replace(summary=json.dumps(result.summary)) for result in results]
     return small_table(spark, rows, "step string, status string, row_count bigint, summary string")

@@ -1,4 +1,4 @@
-"""The production SLA model: training it, scoring every request and summing up the risk."""
+"""The production SLA model: training it, scoring every request, summing up the risk and following it up."""
 
 from __future__ import annotations
 
@@ -6,15 +6,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.functions.arithmetic import rounded_ratio
+from casemill.functions.arithmetic import rounded_ratio, safe_divide
 from casemill.functions.columns import flag
 from casemill.ml.comparison import with_chance
 from casemill.ml.preparation import model_inputs
-from casemill.ml.trees import random_forest
+from casemill.ml.trees import TreeSettings, random_forest
 from casemill.operators.sampling import train_test_split
+from casemill.plans.deliveries import merge_late_deliveries
 from casemill.plans.features import KEY, LABEL, OUTCOMES
 from casemill.plans.inputs import Inputs
-from casemill.plans.marts import FEATURES, request_features
+from casemill.plans.marts import FEATURES, enrich, read_dimensions, request_features
 from casemill.plans.models import TRAIN, held_out_quality
 from casemill.plans.registry import job
 from casemill.reporting import as_records, report
@@ -30,14 +31,15 @@ MIN_LEAF_ROWS = 5
 PROBABILITY_DECIMALS = 4
 
 
-def _fit(features: DataFrame) -> tuple[PipelineModel, DataFrame, dict]:
+def _fit(features: DataFrame, settings: TreeSettings) -> tuple[PipelineModel, DataFrame, dict]:
     """The model fitted on the training rows, all rows with their ``split``, and the sizes of the problem."""
     inputs = model_inputs(features, LABEL, withheld=[KEY, *OUTCOMES])
     total, labelled, met = features.agg(F.count("*"), F.count(LABEL), F.count_if(F.col(LABEL) == 1)).first()
     if met in (0, labelled):
         raise ValueError("the model needs both requests that met their target and requests that missed it")
     rows = train_test_split(features, KEY, LABEL)
-    model = random_forest(inputs, LABEL, TREES, MIN_LEAF_ROWS, scale=True).fit(rows.where(TRAIN))
+    forest = random_forest(inputs, LABEL, KEY, TREES, settings, min_leaf_rows=MIN_LEAF_ROWS, scale=True)
+    model = forest.fit(rows.where(TRAIN))
     sizes = {"rows": total, "rows_labelled": labelled, "rows_unlabelled": total - labelled, "inputs": len(inputs)}
     return model, rows, sizes
 
@@ -46,17 +48,19 @@ def _stored_features(spark: SparkSession, data_dir: Inputs, store: Store) -> Dat
     return store.read_or_build(FEATURES, lambda: request_features(spark, data_dir, store))
 
 
-def stored_sla_model(spark: SparkSession, data_dir: Inputs, store: Store) -> PipelineModel:
+def stored_sla_model(
+    spark: SparkSession, data_dir: Inputs, store: Store, settings: TreeSettings = TreeSettings()
+) -> PipelineModel:
     """The saved model for scoring new requests. If there is none it is first fitted as in :func:`train_and_score`."""
     if not store.exists(SLA_MODEL):
-        model, _, _ = _fit(_stored_features(spark, data_dir, store))
+        model, _, _ = _fit(_stored_features(spark, data_dir, store), settings)
         store.save_model(SLA_MODEL, model)
     return store.load_model(SLA_MODEL)
 
 
-def score_features(features: DataFrame, store: Store) -> dict:
+def score_features(features: DataFrame, store: Store, settings: TreeSettings = TreeSettings()) -> dict:
     """Fit the model, replace the saved model and the predictions, and report the sizes and the held-out quality."""
-    model, rows, sizes = _fit(features)
+    model, rows, sizes = _fit(features, settings)
 
     def predict() -> dict:
         scored = checkpoint(with_chance(model, rows).select(KEY, "split", LABEL, "chance", "predicted"))
@@ -90,14 +94,16 @@ def risk_of(predictions: DataFrame) -> DataFrame:
 
 
 @job
-def train_and_score(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
+def train_and_score(
+    spark: SparkSession, data_dir: Inputs, store: Store | None = None, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Train on judged requests and store a prediction for every request, above all the open ones that can be helped.
 
     ``is_open`` marks every request without a verdict, which includes closed ones without valid hours. The features
     are the stored ones, built first if they are absent.
     """
     store = store or Store(spark)
-    score_features(_stored_features(spark, data_dir, store), store)
+    score_features(_stored_features(spark, data_dir, store), store, settings)
     return store.read(PREDICTIONS)
 
 
@@ -108,3 +114,38 @@ def risk_report(spark: SparkSession, data_dir: Inputs, store: Store | None = Non
     risk = risk_of(store.read_or_build(PREDICTIONS, lambda: train_and_score(spark, data_dir, store)))
     report("risk_report", **as_records(risk)[0])
     return risk
+
+
+@job
+def prediction_outcomes(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
+    """Whether the warnings came true: stored predictions for open requests against what later deliveries brought.
+
+    One row per service and one for all. Of the requests that now have a verdict, ``flagged`` were predicted to miss
+    their target, ``missed`` did, and ``caught`` are both. The predictions are made first if they are absent, and before
+    any delivery is merged, so the model never sees these outcomes.
+    """
+    store = store or Store(spark)
+    predictions = store.read_or_build(PREDICTIONS, lambda: train_and_score(spark, data_dir, store))
+    forecasts = predictions.where("is_open = 1").select(KEY, "predicted_sla_met")
+    followed_up = merge_late_deliveries(spark, data_dir, store).join(forecasts, KEY)
+    outcome, guess = F.col(LABEL), F.col("predicted_sla_met")
+    tallies = {
+        "predictions": F.count("*"),
+        "judged": F.count(outcome),
+        "missed": F.count_if(outcome == 0),
+        "flagged": F.count_if(outcome.isNotNull() & (guess == 0)),
+        "caught": F.count_if((outcome == 0) & (guess == 0)),
+        "right": F.count_if(outcome == guess),
+    }
+    services = checkpoint(
+        enrich(followed_up, read_dimensions(spark, data_dir, "services"))
+        .groupBy(F.lit("service").alias("scope"), "service_id")
+        .agg(*[tally.alias(name) for name, tally in tallies.items()])
+    )
+    overall = services.agg(F.lit("all").alias("scope"), *[F.zeroifnull(F.sum(name)).alias(name) for name in tallies])
+    rates = {
+        "precision": safe_divide("caught", "flagged"),
+        "recall": safe_divide("caught", "missed"),
+        "accuracy": safe_divide("right", "judged"),
+    }
+    return services.unionByName(overall, allowMissingColumns=True).withColumns(rates).drop("right")

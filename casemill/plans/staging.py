@@ -11,6 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill import files
 from casemill.functions.cleaning import ends_before_start, fold_missing, normalize_category, out_of_range
 from casemill.functions.parsing import parse_decimal, parse_iso_timestamp, parse_mixed_timestamp
 from casemill.operators.ordering import ascending
@@ -62,7 +63,8 @@ def is_invalid_duration(hours: Column) -> Column:
 
 
 @cache
-def _repairs() -> dict[str, Column]:
+def repairs() -> dict[str, Column]:
+    """The repaired values and the audit flags of a row that has its :func:`typed_fields`."""
     hours = F.col("resolution_hours")
     return {
         "resolution_hours": F.when(~is_invalid_duration(hours), hours),
@@ -74,19 +76,25 @@ def _repairs() -> dict[str, Column]:
 
 def clean_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type, repair and flag each raw row on its own, so that it also works on a stream. ``keep`` passes through."""
-    return raw.withColumns(typed_fields()).withColumns(_repairs()).select(*STAGED_COLUMNS, *keep)
+    return raw.withColumns(typed_fields()).withColumns(repairs()).select(*STAGED_COLUMNS, *keep)
 
 
 @cache
-def copy_preference() -> list[Column]:
-    """Which cleaned copy of a request wins: one with a submission time, then the earliest resolved.
+def preference_keys() -> list[Column]:
+    """The order in which cleaned copies of a request win: one with a submission time, then the earliest resolved.
 
     The remaining columns settle every tie, so the winner never depends on the order of arrival. As none can then be
     pruned, all branches of a query that read the staged rows also share one shuffle.
     """
     others = [name for name in REQUEST_COLUMNS if name not in ("request_id", "resolved_at")]
     flags = ["has_invalid_duration", "has_impossible_timestamps"]
-    return ascending([F.isnull("submitted_at"), "resolved_at", *others, *flags])
+    return [F.isnull("submitted_at"), *map(F.col, ["resolved_at", *others, *flags])]
+
+
+@cache
+def copy_preference() -> list[Column]:
+    """The :func:`preference_keys` as sort keys."""
+    return ascending(preference_keys())
 
 
 def stage(raw: DataFrame) -> DataFrame:
@@ -107,10 +115,12 @@ def staged_table(store: Store) -> KeyedTable:
 
 
 def seeded_staged_table(spark: SparkSession, data_dir: Inputs, store: Store) -> KeyedTable:
-    """The :func:`staged_table`, which is first filled from the extract if it is absent."""
-    if not store.exists(STAGED):
-        store.replace(STAGED, stage(read_input(spark, data_dir, "service_requests")))
-    return staged_table(store)
+    """The :func:`staged_table` with the extract merged in, which is skipped if these very files were the last."""
+    table, extract = staged_table(store), read_input(spark, data_dir, "service_requests")
+    source = files.fingerprint(spark, extract.inputFiles())
+    if not source or table.state().source != source:
+        table.upsert(clean_rows(extract), source)
+    return table
 
 
 @job

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from casemill.functions.columns import wall_clock
 from casemill.functions.sla import BANDS
 from casemill.operators.series import month_spine
-from casemill.plans import marts
+from casemill.plans import marts, views
 from casemill.plans.history import SERVICE_HISTORY, service_history
-from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, STATUSES, Inputs, read_input
+from casemill.plans.inputs import DIMENSION_KEYS, PRIORITIES, STATUSES, Inputs, RawLayerInputs
 from casemill.plans.registry import job
-from casemill.plans.staging import STAGED, UNKNOWN_AGE, stage, staged_requests
+from casemill.plans.staging import STAGED, UNKNOWN_AGE, staged_requests
+from casemill.plans.views import STAGED_LISTS
 from casemill.quality import checks
 from casemill.quality.rules import Check
 from casemill.quality.suite import CheckResult, grade, results_table
@@ -27,7 +28,6 @@ from casemill.session import run_concurrently, run_together, small_table
 from casemill.sources.store import Store
 
 CHECK_RESULTS = "audit.check_results"
-STAGED_LISTS = {name: f"staging.stg_{name}" for name in DIMENSION_KEYS}
 OBJECTS = (
     STAGED,
     *marts.DIMENSIONS.values(),
@@ -94,12 +94,10 @@ class Build:
 
 def build(spark: SparkSession, data_dir: Inputs, store: Store) -> Build:
     """Publish each layer once the one below has passed its checks. What is skipped keeps its stored version."""
-    staged = columnar_checkpoint(staged_requests(spark, data_dir))
-    lists = marts.read_dimensions(spark, data_dir, *DIMENSION_KEYS)
+    layer = _staging_layer(spark, data_dir, store)
+    staged, lists = layer[STAGED], {name: layer[view] for name, view in STAGED_LISTS.items()}
     run = Build(spark, declared_checks(staged, lists))
-
-    views = {STAGED: staged, **{STAGED_LISTS[name]: lists[name] for name in lists}}
-    run.add({name: partial(store.publish, name, view) for name, view in views.items()})
+    run.add({name: partial(store.publish, name, view) for name, view in layer.items()})
 
     sound = {marts.DIMENSIONS[name]: lists[name] for name in lists if run.is_sound(STAGED_LISTS[name])}
     publishers = {table: partial(store.replace, table, dimension) for table, dimension in sound.items()}
@@ -113,18 +111,38 @@ def build(spark: SparkSession, data_dir: Inputs, store: Store) -> Build:
     return run
 
 
+def _staging_layer(spark: SparkSession, data_dir: Inputs, store: Store) -> dict[str, DataFrame]:
+    """The staged requests, computed once, and the staged lists.
+
+    In the catalog they are views of the raw layer if that is the input. Other inputs have no name there, so the
+    catalog is given tonight's rows.
+    """
+    lists = {STAGED_LISTS[name]: df for name, df in marts.read_dimensions(spark, data_dir, *DIMENSION_KEYS).items()}
+    staged = staged_requests(spark, data_dir)
+    if store.in_catalog:
+        if not isinstance(data_dir, RawLayerInputs):
+            return store.replace_all({STAGED: staged, **lists})
+        views.create_staging_views(store)
+    return {STAGED: columnar_checkpoint(staged), **lists}
+
+
 def _request_marts(staged: DataFrame, lists: Mapping[str, DataFrame], store: Store) -> dict[str, Callable]:
     """The objects made from the requests. Each joins only the dimensions it uses, which Spark cannot work out."""
 
     def enriched(*others: str) -> DataFrame:
         return marts.enrich(staged, {name: lists[name] for name in ("services", *others)})
 
+    def publish_enriched() -> DataFrame:
+        if store.in_catalog:
+            views.create_enriched_view(store)
+        return store.publish(marts.ENRICHED, marts.enrich(staged, lists))
+
     return {
         marts.SLA_MART: lambda: store.replace(marts.SLA_MART, marts.monthly_sla(enriched(), lists["services"])),
         marts.BACKLOG_MART: lambda: store.replace(marts.BACKLOG_MART, _backlog(staged, lists)),
         marts.FACT: lambda: marts.store_fact(enriched(), store),
         marts.FEATURES: lambda: store.replace(marts.FEATURES, marts.features_of(enriched("channels", "districts"))),
-        marts.ENRICHED: lambda: store.publish(marts.ENRICHED, marts.enrich(staged, lists)),
+        marts.ENRICHED: publish_enriched,
     }
 
 
@@ -167,27 +185,38 @@ def warehouse_checks(spark: SparkSession, data_dir: Inputs) -> DataFrame:
 
 
 @job
-def reconcile_warehouse(spark: SparkSession, data_dir: Inputs) -> DataFrame:
-    """Grade the layers against each other: no join lost or multiplied a request, and no period or version is amiss."""
-    raw = read_input(spark, data_dir, "service_requests")
-    staged = columnar_checkpoint(stage(raw))
-    lists = marts.read_dimensions(spark, data_dir, *DIMENSION_KEYS)
-    history = service_history(spark, data_dir).withColumn("valid_to", F.coalesce("valid_to", wall_clock(date.max)))
-    tables = {
-        STAGED: staged,
-        marts.ENRICHED: marts.enrich(staged, lists),
-        marts.BACKLOG_MART: checkpoint(_backlog(staged, lists)),
-        SERVICE_HISTORY: history,
+def reconcile_warehouse(spark: SparkSession, data_dir: Inputs, store: Store | None = None) -> DataFrame:
+    """Grade the stored tables against the extract and each other, to find one that is stale or damaged.
+
+    No request may be lost, multiplied or out of date, and no period or version amiss. An absent table is built first.
+    """
+    store = store or Store(spark)
+    builders = {
+        marts.FACT: marts.request_fact,
+        marts.FEATURES: marts.request_features,
+        marts.SLA_MART: marts.sla_performance,
+        marts.BACKLOG_MART: marts.department_backlog,
+        SERVICE_HISTORY: service_history,
     }
+
+    def stored(name: str) -> DataFrame:
+        return store.read_or_build(name, partial(builders[name], spark, data_dir, store))
+
+    staged = columnar_checkpoint(staged_requests(spark, data_dir))
+    tables = {STAGED: staged, **dict(zip(builders, run_concurrently(spark, stored, builders)))}
+    open_ended = F.coalesce("valid_to", wall_clock(date.max))
+    fact, tables[SERVICE_HISTORY] = tables[marts.FACT], tables[SERVICE_HISTORY].withColumn("valid_to", open_ended)
+    volumes = fact.groupBy("submitted_month_start", "service_id").count().toDF("month_start", "service_id", "requests")
     declared = {
-        STAGED: [
-            checks.check_equality(raw, columns=["request_id"]),
-            checks.check_fewer_rows(raw).but(severity="warn"),
-            checks.check_rejected_values("citizen_age_band", ["", UNKNOWN_AGE]),
-        ],
-        marts.ENRICHED: [
+        STAGED: [checks.check_rejected_values("citizen_age_band", ["", UNKNOWN_AGE])],
+        marts.FACT: [
+            checks.check_equality(staged, columns=[name for name in fact.columns if name in staged.columns]),
             checks.check_equal_rowcount(staged, ["department_id"]),
-            checks.check_cardinality_equality("district_id", staged),
+        ],
+        marts.FEATURES: [checks.check_cardinality_equality("sla_met", fact)],
+        marts.SLA_MART: [
+            checks.check_equality(volumes, columns=volumes.columns),
+            checks.check_unique_combination("month_start", "service_id"),
         ],
         marts.BACKLOG_MART: [
             checks.check_unique_combination("department_id", "month_start"),

@@ -12,7 +12,7 @@ LOG = logging.getLogger("casemill.report")
 
 def report(event: str, **figures) -> dict:
     """Log ``figures`` as one JSON line and hand them back."""
-    LOG.info(json.dumps({"event": event, **figures}, default=str))
+    LOG.info(json.dumps({"event": event, **figures}, default=str), extra={"figures": figures})
     return figures
 
 

@@ -1,8 +1,11 @@
-"""Tables in Spark's catalog, for results that other applications look up by name."""
+"""Tables and views in Spark's catalog, for results that other applications look up by name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,16 +16,70 @@ def _ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
 
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+@dataclass(frozen=True)
+class ViewText:
+    """The SQL ``text`` of a view, put together from column expressions. Only a view given as text can be stored."""
+
+    spark: SparkSession
+    text: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, table: str) -> ViewText:
+        """All of a catalog table or view."""
+        return cls(spark, f"SELECT * FROM {_quoted(table)}")
+
+    def select(self, columns: Sequence[Column | str]) -> ViewText:
+        """As ``DataFrame.select``."""
+        return ViewText(self.spark, f"SELECT {', '.join(self._as_sql(columns))} FROM ({self.text})")
+
+    def with_columns(self, columns: Mapping[str, Column]) -> ViewText:
+        """As ``DataFrame.withColumns``."""
+        merged = {name: F.col(name) for name in self._names()} | dict(columns)
+        return self.select([column.alias(name) for name, column in merged.items()])
+
+    def renamed(self, names: Mapping[str, str]) -> ViewText:
+        """As ``DataFrame.withColumnsRenamed``."""
+        return self.select([F.col(name).alias(names.get(name, name)) for name in self._names()])
+
+    def left_join(self, table: str, key: str) -> ViewText:
+        """With the other columns of a catalog table after its own."""
+        joined = f"({self.text}) own LEFT JOIN {_quoted(table)} other ON own.`{key}` = other.`{key}`"
+        return ViewText(self.spark, f"SELECT own.*, other.* EXCEPT (`{key}`) FROM {joined}")
+
+    def first_per_key(self, key: str, order: Sequence[Column]) -> ViewText:
+        """The first row of each key in ascending ``order`` with nulls last."""
+        keys = {f"_order{number}": column for number, column in enumerate(order)}
+        window = f"PARTITION BY `{key}` ORDER BY {', '.join(f'{name} NULLS LAST' for name in keys)}"
+        ranked = f"SELECT *, row_number() OVER ({window}) AS _place FROM ({self.with_columns(keys).text})"
+        return ViewText(self.spark, f"SELECT {', '.join(map(_quoted, self._names()))} FROM ({ranked}) WHERE _place = 1")
+
+    def create(self, name: str) -> None:
+        """Create or replace the lasting view ``database.view``. Readers switch over in one step."""
+        _ensure_database(self.spark, name.partition(".")[0])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS {self.text}")
+
+    def _names(self) -> list[str]:
+        return self.spark.sql(self.text).columns
+
+    def _as_sql(self, columns: Sequence[Column | str]) -> list[str]:
+        # Spark writes an expression as SQL once it is resolved. Renaming drops the qualifiers of the columns.
+        selected = self.spark.sql(self.text).toDF(*self._names()).select(*columns)
+        resolved = selected._jdf.queryExecution().analyzed().projectList()
+        return [resolved.apply(index).sql() for index in range(len(columns))]
+
+
 def point_view_at(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Make the lasting view ``database.view`` show a Parquet folder. Readers switch over in one step."""
-    database, view = name.split(".")
-    _ensure_database(spark, database)
+    """Make the lasting view ``database.view`` show a Parquet folder."""
     if spark.read.schema(schema).parquet(path).inputFiles():
         values, source = [f"`{column}`" for column in schema.names], f"FROM parquet.`{path}`"
     else:
         values, source = ["NULL"] * len(schema), "WHERE false"
     columns = [f"CAST({value} AS {f.dataType.simpleString()}) AS `{f.name}`" for value, f in zip(values, schema)]
-    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS SELECT {', '.join(columns)} {source}")
+    ViewText(spark, f"SELECT {', '.join(columns)} {source}").create(name)
 
 
 def land_table(df: DataFrame, database: str, table: str) -> int:

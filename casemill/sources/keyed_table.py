@@ -1,66 +1,124 @@
-"""Upserts into a stored table with one row per key."""
+"""Upserts into a stored table with one row per key, at a cost that follows what they change."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from casemill.operators.ranking import dedupe_by_key
-from casemill.operators.sets import union_all
+from casemill import files
+from casemill.operators.ranking import dedupe_by_key, top_k
 from casemill.scratch import checkpoint
 from casemill.sources.store import Store
 
+MAX_RANGES_PER_UPSERT = 1_000_000
+
+
+class Change(NamedTuple):
+    """The rows that an upsert put in, and the rows that they displaced."""
+
+    added: DataFrame
+    displaced: DataFrame
+
+
+@dataclass(frozen=True)
+class State:
+    """A ``version`` of the table: each key range's folders, oldest first, and the mark of the last ``source``."""
+
+    version: int = 0
+    schema: dict | None = None
+    ranges: dict[str, list[str]] = field(default_factory=dict)
+    source: int | None = None
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table that holds, for each key, the first row under ``preference`` of all it was ever offered.
+    """A stored table that holds, for each integer key, the first row under ``preference`` of all it was ever offered.
 
-    An upsert appends only the rows that win, so it writes as much as it changes. Readers lay those parts over the
-    base; once there are ``max_parts`` they are folded into a new base. If the preference leaves no ties between
-    different rows, the table does not depend on the order, grouping or repetition of the offers.
+    It is partitioned into ranges of ``range_width`` keys, which must stay the same for its lifetime. An upsert reads
+    only the ranges of its keys and appends only the rows that win. A range that has reached ``max_parts`` is folded
+    into one when it is next touched. If the preference leaves no ties between different rows, the table does not
+    depend on the order, grouping or repetition of the offers.
     """
 
     store: Store
     table: str
     key: str
     preference: Sequence[Column]
+    range_width: int = 1 << 20
     max_parts: int = 16
 
+    def state(self) -> State:
+        """What the last finished upsert left; version 0 before the first."""
+        names = [name for name in files.list_names(self.store.spark, self._path("versions")) if name.endswith(".json")]
+        if not names:
+            return State()
+        return State(**json.loads(files.read_text(self.store.spark, self._path(f"versions/{names[-1]}"))))
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = self.store.parts(self.table)
-        if len(parts) < 2:
-            return self.store.read(self.table)
-        changes = union_all(parts[1:])
-        return parts[0].join(changes, self.key, "left_anti").unionByName(self._best(changes))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace rows that are outranked. Offering the same rows again changes nothing."""
-        if not self.store.exists(self.table):
-            self.store.replace(self.table, self._best(rows), is_whole=False)
-            return
-        if len(self.store.paths(self.table)) >= self.max_parts:
-            self.store.replace(self.table, self.read(), is_whole=False)
-        offered = checkpoint(self._best(rows))
-        held = self._with_keys_of(offered, self.store.read(self.table))
-        contest = offered.withColumn("_offered", F.lit(True)).unionByName(held.withColumn("_offered", F.lit(False)))
-        winners = dedupe_by_key(contest, [self.key], [*self.preference, "_offered"])
-        self.store.append(self.table, winners.where("_offered").drop("_offered"))
-        self.store.publish(self.table, self.read())
-
-    def last_change(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that the latest upsert put in, and the rows that they displaced."""
-        *earlier, added = self.store.parts(self.table)
-        before = union_all([added.limit(0), *earlier])
-        return added, self._best(self._with_keys_of(added, before))
-
-    def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """The stored rows with those keys. Files are sorted by key, so the range lets Parquet skip the older pages."""
-        lowest, highest = rows.agg(F.min(self.key), F.max(self.key)).first()
-        return stored.where(F.col(self.key).between(lowest, highest)).join(rows, self.key, "left_semi")
+        state = self.state()
+        if not state.version:
+            raise FileNotFoundError(f"{self.table} is not stored under {self.store.root}")
+        schema = StructType.fromJson(state.schema)
+        bases = self._load(schema, [parts[:1] for parts in state.ranges.values()])
+        if all(len(parts) == 1 for parts in state.ranges.values()):
+            return bases
+        changes = self._load(schema, [parts[1:] for parts in state.ranges.values()])
+        return bases.join(changes, self.key, "left_anti").unionByName(self._best(changes)).select(*schema.names)
+
+    def upsert(self, rows: DataFrame, source: int | None = None) -> Change:
+        """Insert new keys and replace rows that are outranked. Offering the same rows again changes nothing.
+
+        Rows without a key are ignored. ``source`` is a mark of where the rows came from, kept in the :class:`State`.
+        """
+        state, offered = self.state(), checkpoint(self._best(rows.dropna(subset=self.key)))
+        touched = {name: state.ranges[name] for name in self._ranges_of(offered) if name in state.ranges}
+        change = self._contest(offered, touched.values()) if touched else Change(offered, offered.limit(0))
+
+        full, written = {name: parts for name, parts in touched.items() if len(parts) >= self.max_parts}, change.added
+        if full:
+            written = self._best(written.unionByName(self._load(offered.schema, full.values())))
+        folder = f"rows/{uuid.uuid4().hex}"
+        arranged = written.withColumn("_range", self._range()).hint("rebalance", "_range")
+        arranged.sortWithinPartitions("_range", self.key).write.partitionBy("_range").parquet(self._path(folder))
+
+        ranges = state.ranges | dict.fromkeys(full, [])
+        for part in files.list_names(self.store.spark, self._path(folder)):
+            if name := part.partition("=")[2]:
+                ranges[name] = [*ranges.get(name, []), f"{folder}/{part}"]
+        after = State(state.version + 1, offered.schema.jsonValue(), ranges, state.source if source is None else source)
+        files.create_text(self.store.spark, self._path(f"versions/{after.version:010d}.json"), json.dumps(vars(after)))
+        return change
+
+    def _contest(self, offered: DataFrame, touched: Iterable[list[str]]) -> Change:
+        held = self._load(offered.schema, touched).join(offered.select(self.key), self.key, "left_semi")
+        both = offered.withColumn("_offered", F.lit(True)).unionByName(held.withColumn("_offered", F.lit(False)))
+        ranked = checkpoint(top_k(both, 2, [*self.preference, "_offered"], [self.key], "_place"))
+        added = ranked.where("_offered AND _place = 1").select(*offered.columns)
+        displaced = ranked.where("_place = 2").join(added.select(self.key), self.key, "left_semi")
+        return Change(added, displaced.select(*offered.columns))
+
+    def _range(self) -> Column:
+        return F.call_function("div", F.col(self.key).cast("bigint"), F.lit(self.range_width))
+
+    def _ranges_of(self, rows: DataFrame) -> list[str]:
+        found = rows.select(self._range()).distinct().limit(MAX_RANGES_PER_UPSERT + 1).collect()
+        if len(found) > MAX_RANGES_PER_UPSERT:
+            raise ValueError(f"the keys are too scattered for ranges of {self.range_width}; choose wider ones")
+        return [str(number) for (number,) in found]
+
+    def _load(self, schema: StructType, ranges: Iterable[list[str]]) -> DataFrame:
+        return self.store.spark.read.schema(schema).parquet(*[self._path(part) for parts in ranges for part in parts])
+
+    def _path(self, name: str) -> str:
+        return f"{self.store.location(self.table)}/{name}"
 
     def _best(self, rows: DataFrame) -> DataFrame:
         return dedupe_by_key(rows, [self.key], self.preference)

@@ -43,13 +43,18 @@ class Store:
     """Tables named ``layer.table`` under one root folder; without a root, under a new one in the shared folder.
 
     With ``in_catalog`` each replaced table is also entered in Spark's catalog under its name, with a database per
-    layer, so that other applications always find its current version.
+    layer, so that other applications always find its current version. ``catalog_prefix``, such as ``dev_``, goes before
+    the databases' names and lets several warehouses share a catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, in_catalog: bool = False):
-        self.spark, self.in_catalog = spark, in_catalog
+    def __init__(self, spark: SparkSession, root: str | None = None, in_catalog: bool = False, catalog_prefix: str = ""):
+        self.spark, self.in_catalog, self.catalog_prefix = spark, in_catalog, catalog_prefix
         self.root = root.rstrip("/") if root else scratch.new_folder(spark, "warehouse")
 
+    def catalog_name(self, table: str) -> str:
+        """The name under which other sessions find a table or view."""
+        return f"{self.catalog_prefix}{table}"
+
     def location(self, table: str) -> str:
         """The folder that holds everything written under a name."""
         layer, name = table.split(".")
@@ -67,18 +72,21 @@ class Store:
         *,
         partition_by: Sequence[str] = (),
         source_version: int | None = None,
-        is_whole: bool = True,
     ) -> DataFrame:
         """Store ``df`` as Parquet in place of the earlier table, publish it and return it as read back.
 
-        ``source_version`` is kept for :meth:`reflects`. A base that later parts will amend is not ``is_whole``, and
-        stays out of the catalog.
+        ``source_version`` is kept for :meth:`reflects`.
         """
         stored = self._write_parquet(table, df, partition_by, True, source_version)
-        if self.in_catalog and is_whole:
-            point_view_at(self.spark, table, self.paths(table)[-1], df.schema)
+        if self.in_catalog:
+            self.enter_in_catalog(table)
         return self.publish(table, stored)
 
+    def enter_in_catalog(self, table: str) -> None:
+        """Let other sessions find the table's last replacement under its :meth:`catalog_name`."""
+        schema = self.read(table).schema
+        point_view_at(self.spark, self.catalog_name(table), self.paths(table)[0], schema)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`replace` for several tables side by side."""
         return dict(zip(tables, run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)))
@@ -113,17 +121,9 @@ class Store:
         """The folders that make up the table now, oldest first."""
         return list(self._current(table))
 
-    def versions(self, table: str) -> list[int]:
-        """The rising serial numbers of the writes that make up the table now."""
-        return [_serial(path) for path in self._current(table)]
-
-    def parts(self, table: str) -> list[DataFrame]:
-        """The last replacement and each part appended since, oldest first."""
-        return [self._load(path, write) for path, write in self._current(table).items()]
-
     def read(self, table: str) -> DataFrame:
-        """The table as it is stored now."""
-        parts = self.parts(table)
+        """The table as it is stored now: the last replacement and each part appended since."""
+        parts = [self._load(path, write) for path, write in self._current(table).items()]
         if not parts:
             raise FileNotFoundError(f"{table} is not stored under {self.root}")
         return union_all(parts)
@@ -135,7 +135,7 @@ class Store:
         return self.read(table)
 
     def reflects(self, table: str, source_version: int) -> bool:
-        """Whether the table was derived from that one of the :meth:`versions` of its source."""
+        """Whether the table was derived from that version of its source."""
         return any(write.source_version == source_version for write in self._current(table).values())
 
     def _write_parquet(

@@ -22,9 +22,11 @@ ALERT_SCHEMA = ", ".join(
 )
 
 
-def score_open_rows(raw: DataFrame, model: Transformer, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def score_open_rows(
+    raw: DataFrame, model: Transformer, dimensions: Mapping[str, DataFrame], typical: DataFrame | None = None
+) -> DataFrame:
     """The inputs, the chance of meeting the target and ``at_risk`` for each open row of a table or a stream."""
-    features = features_of(enrich(clean_rows(raw.where(F.col("status") == "Open")), dimensions))
+    features = features_of(enrich(clean_rows(raw.where(F.col("status") == "Open")), dimensions, typical))
     return with_chance(model, features).select(
         "request_id",
         *INPUTS,
@@ -34,10 +36,18 @@ def score_open_rows(raw: DataFrame, model: Transformer, dimensions: Mapping[str,
 
 
 def score_arrivals(
-    spark: SparkSession, inbox: Inbox, store: Store, model: Transformer, dimensions: Mapping[str, DataFrame]
+    spark: SparkSession,
+    inbox: Inbox,
+    store: Store,
+    model: Transformer,
+    dimensions: Mapping[str, DataFrame],
+    earlier: DataFrame,
 ) -> StreamingQuery:
-    """Append :func:`score_open_rows` to the stored alerts. Spark's file sink makes each batch count exactly once."""
-    scored = score_open_rows(inbox.read(spark), model, dimensions)
+    """Append :func:`score_open_rows` to the stored alerts. Spark's file sink makes each batch count exactly once.
+
+    The ``earlier`` requests, such as those the model was trained on, tell which keys of a large dimension are hot.
+    """
+    scored = score_open_rows(inbox.read(spark), model, dimensions, earlier)
     return inbox.writer(scored, store, "arrival_predictions").start(store.location(ALERTS), "parquet")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casemill.operators.sets import union_all
 from casemill.plans.marts import BACKLOG_MART, backlog_of, monthly_activity
 from casemill.plans.staging import clean_rows, staged_table
-from casemill.sources.keyed_table import KeyedTable
+from casemill.sources.keyed_table import Change, KeyedTable
 from casemill.sources.store import Store
 from casemill.streaming.inbox import Inbox
 
@@ -36,28 +36,28 @@ def maintain_backlog(spark: SparkSession, inbox: Inbox, store: Store, department
     staged = staged_table(store)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        staged.upsert(rows)
-        store.replace(BACKLOG_MART, backlog_of(_current_activity(store, staged), departments))
+        change = staged.upsert(rows)
+        store.replace(BACKLOG_MART, backlog_of(_current_activity(store, staged, change), departments))
 
     return inbox.writer(clean_rows(inbox.read(spark)), store, PROGRESS).foreachBatch(apply).start()
 
 
-def _current_activity(store: Store, staged: KeyedTable) -> DataFrame:
+def _current_activity(store: Store, staged: KeyedTable, change: Change) -> DataFrame:
     """The stored monthly counts, brought up to date.
 
     They are tagged with the version of the staged table that they reflect. If they are more than one upsert behind,
-    as after a stop, a compaction or another job's merge, they are recounted.
+    as after a stop or another job's merge, they are recounted.
     """
-    *earlier, latest = store.versions(staged.table)
-    one_behind = earlier and store.reflects(ACTIVITY, earlier[-1])
-    activity = _corrected(store.read(ACTIVITY), staged) if one_behind else monthly_activity(staged.read())
+    latest = staged.state().version
+    one_behind = store.reflects(ACTIVITY, latest - 1)
+    activity = _corrected(store.read(ACTIVITY), change) if one_behind else monthly_activity(staged.read())
     return store.replace(ACTIVITY, activity, source_version=latest)
 
 
-def _corrected(activity: DataFrame, staged: KeyedTable) -> DataFrame:
+def _corrected(activity: DataFrame, change: Change) -> DataFrame:
     """The counts after the latest upsert. A month left without requests goes, as it may have been the first or last."""
     group = ["department_id", "month_start"]
     counts = [name for name in activity.columns if name not in group]
-    gained, lost = map(monthly_activity, staged.last_change())
+    gained, lost = map(monthly_activity, change)
     changes = union_all([activity, gained, lost.withColumns({name: -F.col(name) for name in counts})])
     return changes.groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts]).where("requests_opened > 0")

@@ -3,20 +3,25 @@
 import contextlib
 import io
 import json
+import os
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from casemill import cli
-from casemill.plans import deliveries, features, nightly, scoring
-from casemill.plans.deliveries_sql import INGEST_REQUEST_FILES
+from casemill.plans import deliveries, features, nightly, raw_layer, scoring
+from casemill.plans.deliveries_sql import INGEST_REQUEST_FILES, MERGE_LATE_DELIVERIES
+from casemill.plans.inputs import read_input
 from casemill.plans.marts import FEATURES, INPUTS
+from casemill.plans.marts_sql import ENRICH_REQUESTS
 from casemill.plans.visits_sql import VISIT_COSTS
+from casemill.sources.database import Database
+from casemill.sources.delimited import write_csv
 from casemill.sources.store import Store
 from casemill.streaming.alerts import read_alerts
 from tests import brute_force
-from tests.support import as_frame, assert_matches_sql, deliver, input_rows
+from tests.support import as_frame, assert_matches_sql, assert_rows, deliver, input_rows, request, run_sql, write_inputs
 
 
 def command(*arguments):
@@ -31,8 +36,16 @@ def steps_of(lines):
 
 
 @pytest.fixture(scope="module")
-def night(spark, data_dir, tmp_path_factory):
-    """The store and the step lines after a whole night on real files."""
+def database(spark, data_dir):
+    """A database inside Spark's own process that holds the extract."""
+    private = Database(f"jdbc:derby:memory:night{os.getpid()};create=true")
+    private.replace_table(read_input(spark, data_dir, "service_requests"), "service_requests")
+    return private
+
+
+@pytest.fixture(scope="module")
+def night(spark, data_dir, database, tmp_path_factory):
+    """The store and the step lines after a whole night on real files, from and into a database."""
     csv_dir, workbook_dir, root = map(tmp_path_factory.mktemp, ["csv", "workbooks", "warehouse"])
     files = defaultdict(str)
     for row in sorted(input_rows(data_dir, "extract_lines"), key=lambda row: row["line_no"]):
@@ -41,8 +54,9 @@ def night(spark, data_dir, tmp_path_factory):
         (csv_dir / name).write_text(text, encoding="utf-8")
     for row in input_rows(data_dir, "budget_workbooks"):
         (workbook_dir / row["file_name"]).write_bytes(row["content"])
-    sources = ["--request-files", csv_dir, "--workbooks", workbook_dir]
-    code, lines = command("nightly", "--data", data_dir, "--warehouse", root, *sources)
+    sources = ["--request-files", csv_dir, "--workbooks", workbook_dir, "--from-database", database.url]
+    sinks = ["--warehouse", root, "--to-database", database.url, "--catalog", "--catalog-prefix", "night_"]
+    code, lines = command("nightly", "--data", data_dir, *sources, *sinks)
     assert code == 0
     return Store(spark, str(root)), steps_of(lines)
 
@@ -54,6 +68,55 @@ def test_every_step_runs_and_lands_its_tables(data_dir, night):
     assert steps["transform"]["row_count"] == steps["score"]["row_count"] == len(brute_force.feature_frame(data_dir))
 
 
+def test_the_database_and_the_catalog_hold_what_the_store_does(spark, data_dir, database, night):
+    store, steps = night
+    for tables in nightly.DELIVERED.values():
+        for here, there in tables.items():
+            assert_rows(database.read_table(spark, there), store.read(here).collect())
+    assert_matches_sql(spark.newSession().table("night_intermediate.int_requests_enriched"), data_dir, ENRICH_REQUESTS)
+
+    results = [nightly.StepResult("score", "ok", None, {}), nightly.StepResult("transform", "failed", None, {})]
+    measures = {row.column_name: row[2:] for row in nightly.delivered_measures(spark, database, results).collect()}
+    rows = steps["score"]["row_count"]
+    assert len(measures) == 6 and measures["split"] == (rows, rows, None, None) and measures["is_open"][2] == 2
+
+
+def test_the_extract_is_read_from_its_csv_copy_when_the_database_is_down(spark, data_dir, database, tmp_path):
+    rows, copy = input_rows(data_dir, "service_requests"), f"{tmp_path}/copy"
+    write_csv(read_input(spark, data_dir, "service_requests"), copy)
+    for source, address in {"database": database, "csv": Database("jdbc:derby:memory:absent")}.items():
+        read = raw_layer.read_requests(spark, address, "service_requests", copy)
+        assert_rows(read, [(*row.values(), source) for row in rows])
+    unresolved = raw_layer.intake_by_channel({"query": raw_layer.read_unresolved_requests(spark, database, "service_requests")})
+    assert sum(row.row_count for row in unresolved.collect()) == sum(row["resolved_at"] is None for row in rows)
+
+
+def test_predictions_are_held_against_the_outcomes_that_deliveries_bring(spark, data_dir, night):
+    store, _ = night
+    stored_at, warned = store.paths(scoring.PREDICTIONS), as_frame(store.read(scoring.PREDICTIONS), "request_id")
+    _, rows = run_sql(
+        data_dir,
+        f"""SELECT request_id, service_id, CASE WHEN status IS DISTINCT FROM 'Open' AND resolution_hours IS NOT NULL
+            THEN coalesce(resolution_hours <= target_resolution_hours, false)::INT END
+        FROM ({MERGE_LATE_DELIVERIES}) LEFT JOIN services USING (service_id)""",
+    )
+    groups = defaultdict(list)
+    for request_id, service, outcome in rows:
+        for group in [("all", None), ("service", service)] if warned.is_open.get(request_id) else []:
+            groups[group].append((outcome, int(warned.predicted_sla_met[request_id])))
+
+    def figures(pairs):
+        (caught, unwarned), (alarms, fine) = [[pairs.count((outcome, guess)) for guess in (0, 1)] for outcome in (0, 1)]
+        judged, missed, flagged = caught + unwarned + alarms + fine, caught + unwarned, caught + alarms
+        ratios = [(caught, flagged), (caught, missed), (caught + fine, judged)]
+        return len(pairs), judged, missed, flagged, caught, *[part / whole if whole else None for part, whole in ratios]
+
+    assert figures(groups["all", None])[4] > 0
+    expected = [(*group, *figures(pairs)) for group, pairs in groups.items()]
+    assert_rows(scoring.prediction_outcomes(spark, data_dir, store), expected)
+    assert store.paths(scoring.PREDICTIONS) == stored_at
+
+
 def test_predictions_cover_every_request_and_beat_priority_alone(spark, data_dir, night):
     store, steps = night
     predictions, inputs = as_frame(store.read(scoring.PREDICTIONS), "request_id"), brute_force.feature_frame(data_dir)
@@ -108,6 +171,12 @@ def test_the_check_command_fails_on_an_error(spark, odd_dir):
     assert code == 1 and sum(line["event"] == "check" for line in lines) == 34
 
 
+@pytest.mark.parametrize("job", ["build_warehouse", "source_freshness"])
+def test_running_a_job_fails_on_an_error_status(spark, data_dir, tmp_path, job):
+    inputs = write_inputs(data_dir, tmp_path, service_requests=[request(1, status="Lost")])
+    assert command("run", job, "--data", inputs, "--output", tmp_path / "out")[0] == 1
+
+
 def test_the_documented_list_of_jobs_is_current(capsys):
     assert cli.main(["jobs"]) == 0
     assert capsys.readouterr().out == (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")

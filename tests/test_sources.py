@@ -2,10 +2,12 @@
 
 import io
 import os
+import re
 import urllib.error
 import urllib.request
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,12 +15,15 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from casemill import scratch
+from casemill.plans import holidays
+from casemill.plans.inputs import SCHEMAS
 from casemill.sources import catalog, delimited
 from casemill.sources.database import Database, read_with_fallback
 from casemill.sources.feeds import HttpTransport, RecordedTransport, Reply, RetryPolicy, fetch_feeds
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.store import Store
-from tests.support import assert_rows
+from casemill.sources.workbooks import scan_workbooks
+from tests.support import assert_rows, workbook
 
 TEXTS = [None, "", " pad ", "a,b", '"', '""x', "\\", '\\"', "#é😀", "NA", "x" * 50_000]
 LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb", "\n"]
@@ -41,6 +46,15 @@ def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
     assert rows.rdd.getNumPartitions() > 1 and rows.count() == 10_000
 
 
+def test_a_stray_quote_or_another_file_with_line_breaks_does_not_stop_the_splitting(spark, tmp_path):
+    (tmp_path / "large.csv").write_text('a,b\n1,a 5" pipe\n' + f'2,"{"x," * 500}"\n' * 20_000)
+    (tmp_path / "small 1.csv").write_text('a,b\n3,"two ""\nlines"\n')
+    rows = delimited.read_raw_csv(spark, str(tmp_path), ["a", "b"])
+    assert_rows(rows.where("a != '2'"), [("1", 'a 5" pipe'), ("3", 'two "\nlines')])
+    tasks = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 20_002 and max(tasks) < 10_000
+
+
 def test_a_missing_file_or_a_wrong_header_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         delimited.read_raw_csv(spark, f"{tmp_path}/t.csv", ["a", "b"])
@@ -90,17 +104,36 @@ def test_partitioned_tables_keep_their_schema_in_the_store_and_the_catalog(spark
 
 
 def test_upserts_write_only_winners_and_survive_compaction(table, store):
-    keyed = KeyedTable(store, "a.t", "id", [F.desc("version")], max_parts=3)
+    keyed = KeyedTable(store, "a.t", "id", [F.desc("version")], max_parts=2)
     offers = [[(1, 1), (1, 2), (2, 5)], [(1, 3), (2, 4), (3, 1)], [(1, 3)], [(1, 4), (3, 1)]]
     changes = [([(1, 2), (2, 5)], []), ([(1, 3), (3, 1)], [(1, 2)]), ([], []), ([(1, 4)], [(1, 3)])]
     for rows, expected in zip(offers, changes):
-        keyed.upsert(table("id int, version int", rows))
-        for got, wanted in zip(keyed.last_change(), expected):
+        for got, wanted in zip(keyed.upsert(table("id int, version int", rows)), expected):
             assert_rows(got, wanted)
-    assert len(store.paths("a.t")) == 2
+    assert [len(parts) for parts in keyed.state().ranges.values()] == [2]
     assert_rows(keyed.read(), [(1, 4), (2, 5), (3, 1)])
 
 
+def test_an_upsert_reads_and_rewrites_only_the_ranges_of_its_keys(table, store):
+    keyed = KeyedTable(store, "a.t", "id", [F.desc("version")], range_width=100, max_parts=1)
+    keyed.upsert(table("id int, version int", []))
+    assert keyed.read().count() == 0
+    keyed.upsert(table("id int, version int", [(n, 1) for n in range(1000)]))
+    before = keyed.state().ranges
+
+    # The other ranges' files are made unreadable for as long as the upsert takes.
+    folder = Path(store.location("a.t"))
+    others = {file: file.read_bytes() for file in folder.rglob("*.parquet") if file.parent.name != "_range=3"}
+    for file in others:
+        file.write_bytes(b"not to be read")
+    keyed.upsert(table("id int, version int", [(350, 2), (1000, 1)]))
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert {name for name, parts in keyed.state().ranges.items() if parts != before.get(name)} == {"3", "10"}
+    assert_rows(keyed.read(), [(n, 1 + (n == 350)) for n in range(1001)])
+
+
 def test_scratch_space_is_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.new_folder(spark, "trial")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -127,6 +160,18 @@ def test_database_round_trip(spark, table):
     assert_rows(database.read_query(spark, 'SELECT "id" FROM things WHERE "id" > 17', "id"), [(18,), (19,)])
 
 
+def test_publishing_replaces_all_tables_or_none(spark):
+    database = Database(f"jdbc:derby:memory:published{os.getpid()};create=true")
+    for rows in (5, 2):
+        database.publish({"fresh.one": spark.range(rows), "fresh.two": spark.range(rows)})
+    failing = spark.range(9).where(F.when(F.col("id") < 8, True).otherwise(F.raise_error("stop")))
+    for second in (failing, spark.range(3).toDF("unknown_column")):
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            database.publish({"fresh.one": spark.range(7), "fresh.two": second})
+        for name in ("fresh.one", "fresh.two"):
+            assert_rows(database.read_table(spark, name), [(0,), (1,)])
+
+
 def test_fallback_covers_a_source_that_fails_halfway(spark, reported):
     def failing():
         return spark.range(9).where(F.when(F.col("id") < 8, True).otherwise(F.raise_error("connection lost")))
@@ -144,6 +189,34 @@ def test_retry_policy_is_adjustable(table):
     assert_rows(fetched, [("ok", 4, 12, 200, "[1]"), ("exhausted", 5, 20, None, None)])
 
 
+def test_only_strict_json_is_landed_and_a_bad_element_costs_only_itself(table, store):
+    holiday = '{"date": "2024-05-01", "name": "May\\u0020Day", "scope": "all"}'
+    good = f'{{"holidays": [{holiday}]}}'
+    feeds = [
+        (1, "u", [(200, 0.1, "NaN"), (200, 0.1, good)], None),
+        (2, "u", [(200, 0.1, '{"count": NaN, "holidays": []}')], good),
+        (3, "u", [(200, 0.1, f'{{"count": "x", "holidays": [{holiday}, "x", null, 5, [{holiday}], {holiday}]}}')], None),
+        (4, "u", [], f"{good} <html>"),
+        (5, "u", [(200, 0.1, '{"holidays": "none"}')], good),
+    ]
+    holidays.land_holidays(table(SCHEMAS["holiday_feeds"], feeds), store, RecordedTransport())
+    sound, blank = (date(2024, 5, 1), "May Day", "all"), (None, None, None)
+    elements = [(3, position, *(sound if position in (1, 6) else blank), "api") for position in range(1, 7)]
+    assert_rows(store.read(holidays.HOLIDAYS), [(1, 1, *sound, "api"), (2, 1, *sound, "fixture"), *elements])
+    problems = store.read(holidays.FEED_PROBLEMS).select("district_id", "problem")
+    assert_rows(problems, [(2, "fell back"), (4, "failed"), (5, "failed")])
+
+
+def test_no_damage_to_one_workbook_stops_the_others(table):
+    sound = workbook({"s": {1: {"A": "heading"}}})
+    # The compression method of every part is changed to bzip2, and a row is given a number too large to store.
+    mislabelled = re.sub(rb"(?s)(PK\x01\x02.{6})\x00", lambda entry: entry[1] + b"\x0c", sound)
+    overflowing = workbook({"s": {1: {"A": "heading"}, 2**40: {"A": "x"}}})
+    files = table("file_name string, content binary", [("a", sound), ("b", mislabelled), ("c", overflowing)])
+    scanned = scan_workbooks(files, ["s"], 1).select("file_name", "problem")
+    assert_rows(scanned, [("a", None), ("b", "unreadable workbook"), ("c", "unreadable workbook")])
+
+
 def test_http_transport_runs_on_the_executors_and_opens_no_local_files(table):
     feeds = table("url string", [("file:///feeds/holidays.json",)])
     fetched = fetch_feeds(feeds, HttpTransport(), RetryPolicy(backoff=0))

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from casemill.operators.joins import star_join
 from casemill.plans.inputs import read_input
 from casemill.plans.marts import BACKLOG_MART
 from casemill.plans.marts_sql import DEPARTMENT_BACKLOG
@@ -79,3 +80,15 @@ def test_intake_counts_each_row_once_across_a_stop(spark, odd_dir, store, inbox)
         intake.monitor_intake(spark, inbox, StoppingStore(store, intake.INTAKE_QUALITY)).awaitTermination()
     intake.monitor_intake(spark, inbox, store).awaitTermination()
     assert_matches_sql(store.read(intake.INTAKE_QUALITY), odd_dir, DAILY_FAULTS)
+
+
+def test_a_stream_salts_the_keys_that_were_hot_before(spark, data_dir, table, store, inbox, many_partitions):
+    deliver(data_dir, inbox.folder, [request(n, district_id=1 if n < 300 else n) for n in range(400)])
+    districts = table("district_id bigint, name string", [(n, str(n)) for n in range(350)])
+    joined = star_join(inbox.read(spark), {"district_id": districts}, typical=spark.read.parquet(inbox.folder))
+    query = inbox.writer(joined, store, "joined").start(store.location("a.joined"), "parquet")
+    query.awaitTermination()
+    rows = spark.read.parquet(store.location("a.joined"))
+    expected = [(n, "1" if n < 300 else str(n) if n < 350 else None) for n in range(400)]
+    assert_rows(rows.select("request_id", "name"), expected)
+    assert rows.where("district_id = 1").select("_metadata.file_name").distinct().count() > 1

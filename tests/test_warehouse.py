@@ -1,20 +1,22 @@
 """What the publishing jobs leave in the store, on a first run, a repeat and a failure."""
 
 import csv
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from casemill.plans import analyst, deliveries, exports, marts, raw_layer, reports, staging, warehouse
+from casemill.plans import analyst, deliveries, exports, marts, raw_layer, reports, staging, views, visits, warehouse
 from casemill.plans.deliveries_sql import MERGE_LATE_DELIVERIES
 from casemill.plans.history import SERVICE_HISTORY
 from casemill.plans.history_sql import SERVICE_HISTORY as HISTORY_SQL
-from casemill.plans.inputs import StagedInputs, read_input
-from casemill.plans.marts_sql import DEPARTMENT_BACKLOG, REQUEST_FACT, REQUEST_FEATURES, SLA_PERFORMANCE
+from casemill.plans.inputs import RAW_TABLES, RawLayerInputs, StagedInputs, read_input
+from casemill.plans.marts_sql import DEPARTMENT_BACKLOG, ENRICH_REQUESTS, REQUEST_FACT, REQUEST_FEATURES, SLA_PERFORMANCE
 from casemill.plans.staging_sql import STAGE_REQUESTS
 from casemill.plans.warehouse_sql import BUILD_WAREHOUSE, WAREHOUSE_CHECKS
 from casemill.sources.delimited import write_csv
+from casemill.sources.store import Store
 from tests.support import assert_matches_sql, assert_rows, input_rows, request, run_sql, write_inputs
 
 MARTS = {
@@ -79,7 +81,7 @@ def test_cleaning_reports_what_it_removed(spark, data_dir, tmp_path, reported):
 def test_the_raw_layer_holds_what_was_delivered(spark, odd_dir, store, tmp_path):
     with pytest.raises(AnalysisException):
         raw_layer.load_raw_layer(spark, str(tmp_path), store)
-    for name in raw_layer.RAW_TABLES:
+    for name in RAW_TABLES:
         write_csv(read_input(spark, odd_dir, name), f"{tmp_path}/{name}.csv")
     raw_layer.load_raw_layer(spark, str(tmp_path), store)
     measures = raw_layer.load_raw_layer(spark, str(tmp_path), store)
@@ -109,13 +111,89 @@ def test_the_sample_consists_of_staged_requests(spark, odd_dir):
     assert len(sample) == 500 and sample <= set(run_sql(odd_dir, STAGE_REQUESTS)[1])
 
 
-def test_the_layers_reconcile_even_when_the_extract_is_faulty(spark, odd_dir):
-    assert_rows(warehouse.reconcile_warehouse(spark, odd_dir).groupBy("status").count(), [("pass", 8)])
+def test_a_newer_extract_is_merged_into_the_staged_table_once(spark, data_dir, store, tmp_path):
+    inputs = StagedInputs(write_inputs(data_dir, tmp_path / "in put", service_requests=[request(1)]), store)
+    assert staging.stage_requests(spark, inputs).count() == 1
+    write_inputs(data_dir, inputs.folder, service_requests=list(map(request, range(1, 6))))
+    assert [staging.stage_requests(spark, inputs).count() for _ in range(2)] == [5, 5]
+    assert staging.staged_table(store).state().version == 2
+
+
+def test_lasting_views_follow_the_raw_layer_and_the_fact_only_a_build(spark, data_dir, tmp_path):
+    for name in RAW_TABLES:
+        write_csv(read_input(spark, data_dir, name), f"{tmp_path}/{name}.csv")
+    store = Store(spark, f"{tmp_path}/warehouse", in_catalog=True, catalog_prefix="live_")
+    raw_layer.store_raw_layer(spark, str(tmp_path), store)
+    inputs, reader = RawLayerInputs(data_dir, store), spark.newSession()
+    assert_matches_sql(warehouse.build_warehouse(spark, inputs, store), data_dir, BUILD_WAREHOUSE)
+    assert_matches_sql(reader.table("live_intermediate.int_requests_enriched"), data_dir, ENRICH_REQUESTS)
+
+    raw_layer.land_deliveries(spark, inputs, store)
+    merged = [row[:-1] for row in run_sql(data_dir, MERGE_LATE_DELIVERIES)[1]]
+    assert_rows(reader.table("live_staging.stg_service_requests"), merged)
+    totals = dict(views.published_figures(reader, store).groupBy("object_name").sum("requests").collect())
+    built = len(run_sql(data_dir, STAGE_REQUESTS)[1])
+    assert totals["stg_service_requests"] == totals["int_requests_enriched"] > totals["fct_service_requests"] == built
+
+
+def test_the_views_clean_awkward_rows_as_the_jobs_do(spark, odd_dir, tmp_path):
+    store = Store(spark, str(tmp_path), in_catalog=True, catalog_prefix="odd_")
+    tables = {name: read_input(spark, odd_dir, name) for name in RAW_TABLES}
+    extract = tables["service_requests"]
+    tables["service_requests"] = extract.select(*[extract[name].cast("string") for name in extract.columns])
+    store.replace_all({f"raw.{name}": rows for name, rows in tables.items()})
+    views.create_staging_views(store)
+    assert_rows(views.published_figures(spark, store).select("object_name").distinct(), [("stg_service_requests",)])
+    views.create_enriched_view(store)
+    assert_matches_sql(spark.newSession().table("odd_intermediate.int_requests_enriched"), odd_dir, ENRICH_REQUESTS)
+
+
+def test_reconciling_finds_a_lost_or_doubled_row_of_the_stored_fact(spark, odd_dir, store):
+    assert_rows(warehouse.reconcile_warehouse(spark, odd_dir, store).groupBy("status").count(), [("pass", 9)])
+    fact = store.read(marts.FACT)
+    is_chosen = fact.request_id == fact.first().request_id
+    for damaged in (fact.where(~is_chosen), fact.union(fact.where(is_chosen))):
+        store.replace(marts.FACT, damaged)
+        errors = warehouse.reconcile_warehouse(spark, odd_dir, store).where("status = 'error'").collect()
+        assert ("fct_service_requests", "*", "equal_rowcount", 1, "error") in errors
 
 
 def test_the_channel_mix_pivots_on_the_busiest_channels(spark, data_dir, tmp_path):
     routes = [(1, 33), (1, 33), (1, 31), (None, 33), (None, 36), (2, 31), (2, None), (2, None), (2, None), (2, None)]
     rows = [request(n, district_id=district, channel_id=channel) for n, (district, channel) in enumerate(routes)]
     mix = reports.district_channel_mix(spark, write_inputs(data_dir, tmp_path, service_requests=rows), channels=2)
-    assert mix.columns == ["district_id", "requests", "via_phone_desk", "via_self_service_site"]
-    assert_rows(mix, [(1, 3, 2, 1), (None, 2, 1, 0), (2, 5, 0, 1)])
+    assert mix.columns == ["district_id", "requests", "via_phone_desk", "via_self_service_site", "via_other"]
+    assert_rows(mix, [(1, 3, 2, 1, 0), (None, 2, 1, 0, 1), (2, 5, 0, 1, 4)])
+
+
+def test_channels_without_a_slug_of_their_own_go_by_id(spark, data_dir, tmp_path):
+    names = {1: "Post", 2: "Other", 3: "E-mail", 4: "e mail", 5: "مركز الخدمة", 6: "هاتف"}
+    channels = [{"channel_id": number, "channel_name": name} for number, name in names.items()]
+    rows = [request(10 * number + n, channel_id=number) for number in names for n in range(number)]
+    inputs = write_inputs(data_dir, tmp_path, service_requests=rows, channels=channels)
+    expected = {f"via_channel_{number}": number for number in (6, 5, 4, 3, 2)} | {"via_post": 1, "via_other": 0}
+    mix = reports.district_channel_mix(spark, inputs, channels=9)
+    assert mix.first().asDict() == {"district_id": 5000, "requests": 21, **expected}
+
+
+def test_month_ends_stop_at_the_as_of_time_and_only_resolutions_close_a_request(spark, data_dir, tmp_path):
+    rows = [
+        request(1, resolved_at="9999-12-31 00:00:00"),
+        request(2, resolved_at="2024-06-30 23:59:59", status=None),
+        request(3, resolved_at=None),
+        request(4, resolved_at=None, status="Reopened"),
+        request(5, resolved_at="2024-05-01 00:00:00", status=None),
+        request(6, status="Open"),
+        request(7, submitted_at="2024-08-01 00:00:00"),
+    ]
+    inputs = write_inputs(data_dir, tmp_path, service_requests=rows, departments=[{"department_id": 61}])
+    backlog = reports.month_end_backlog(spark, inputs, datetime(2024, 8, 15)).drop("department_id", "department_name")
+    assert_rows(backlog, [(date(2024, 5, 1), 6, 1, 5), (date(2024, 6, 1), 0, 1, 4), (date(2024, 7, 1), 0, 0, 4)])
+
+
+def test_void_and_test_entries_are_no_bookings(spark, data_dir, tmp_path):
+    outcomes = [(1, "TEST"), (2, "Void"), (3, None), (4, "Void"), (4, "Follow-up")]
+    log = [{"visit_id": n, "request_id": booked, "outcome": outcome} for n, (booked, outcome) in enumerate(outcomes)]
+    waiting = [request(n, status="Open") for n in range(1, 6)]
+    inputs = write_inputs(data_dir, tmp_path, service_requests=waiting, crew_visits=log)
+    assert_rows(visits.unvisited_open_requests(spark, inputs).select("request_id"), [(1,), (2,), (5,)])
