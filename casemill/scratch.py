@@ -45,8 +45,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def columnar_checkpoint(df: DataFrame) -> DataFrame:
+def columnar_checkpoint(df: DataFrame, compression: str | None = None) -> DataFrame:
     """:func:`checkpoint` as Parquet: dearer to write, but cheaper when many readers each want a few columns."""
     path = new_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
