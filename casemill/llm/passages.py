@@ -64,14 +64,14 @@ def find_repeated_passages(
 
     The columns are the integer id, ``start_word`` and ``end_word``, the same three with the prefix ``source_``, and
     the ``similarity``. Words are parted by ASCII white space, with A to Z lowered, and count from 0; ends are
-    exclusive. Passages with different sources may overlap. Repeats within one document are not reported, nor are
+    exclusive. Passages may overlap, but none lies within another. Repeats within one document are not reported, nor are
     passages pieced together from short parts of several earlier ones. Null, empty and short texts and rows with a null
     id have no passages. Rows with the same id count as one document.
     """
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text").dropna()
     windows = stored(_windows(texts, repetition))
     candidates = stored(_agreements(_matches(windows), repetition))
-    passages = _verify(_with_texts(candidates, texts), repetition)
+    passages = _outermost(_verify(_with_texts(candidates, texts), repetition))
     return passages.withColumnsRenamed({"source_id": f"source_{id_column}", "id": id_column})
 
 
@@ -187,9 +187,14 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
                 passage = (document, offset + first, offset + last + width)
                 yield *passage, source, source_offset + low, source_offset + high + width, similarity
 
-    found = map_rows(candidates, run, _PASSAGES)
-    passage, source = found.columns[:3], found.columns[3:]
-    return found.groupBy(*passage).agg(F.min(F.struct(*source)).alias("earliest")).select(*passage, "earliest.*")
+    return map_rows(candidates, run, _PASSAGES)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other of their document; of equal ones, that with the earliest source."""
+    in_order = Window.partitionBy("id").orderBy("start_word", F.desc("end_word"), *passages.columns[3:])
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", F.zeroifnull(reached)).where("end_word > reached").drop("reached")
 
 
 def _alike_runs(own: np.ndarray, other: np.ndarray, expected: np.ndarray, repetition: Repetition) -> Iterator[tuple]:
