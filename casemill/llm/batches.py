@@ -54,9 +54,9 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
 
 
 def map_groups(
-    df: DataFrame, keys: Sequence[str], function: Callable[[list[tuple]], Iterable[tuple]], schema: str
+    df: DataFrame, keys: Sequence[str], function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Call ``function`` with the other columns of each group's rows. The caller must bound the size of a group.
+    """Stream each group's rows, ``keys`` first, through ``function``. The caller must bound the size of a group.
 
     Unlike ``applyInArrow`` this sends many small groups in one batch.
     """
@@ -64,7 +64,7 @@ def map_groups(
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, group in groupby(rows, lambda row: row[:width]):
-            yield from function([row[width:] for row in group])
+            yield from function(group)
 
     ordered = df.select(*keys, *(name for name in df.columns if name not in keys))
     return map_rows(ordered.repartition(*keys).sortWithinPartitions(*keys), run, schema)

@@ -62,6 +62,15 @@ def hash_words(texts: Sequence[bytes]) -> Sequences:
     return Sequences(hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])))
 
 
+def hash_runs(values: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of ``width`` consecutive hashes."""
+    combined = np.zeros(max(len(values) - width + 1, 0), np.uint64)
+    for offset in range(width):
+        combined *= GOLDEN
+        combined += values[offset : offset + len(combined)]
+    return combined
+
+
 def hash_shingles(texts: Sequence[bytes], width: int) -> Sequences:
     """The runs of ``width`` words of each text, in order. A shorter text is one shingle, an empty one has none."""
     words = hash_words(texts)
@@ -70,10 +79,6 @@ def hash_shingles(texts: Sequence[bytes], width: int) -> Sequences:
     padding = width * np.arange(len(texts))
     padded = np.zeros(len(words.values) + width * (len(texts) + 1), np.uint64)
     padded[np.arange(len(words.values)) + np.repeat(padding, counts)] = words.values
-    combined = np.zeros(len(padded) - width, np.uint64)
-    for offset in range(width):
-        combined *= GOLDEN
-        combined += padded[offset : offset - width]
     sizes = np.maximum(counts - width + 1, counts > 0)
     firsts = np.repeat(words.bounds[:-1] + padding, sizes) + places(sizes)
-    return Sequences(combined[firsts], np.concatenate([[0], np.cumsum(sizes)]))
+    return Sequences(hash_runs(padded, width)[firsts], np.concatenate([[0], np.cumsum(sizes)]))

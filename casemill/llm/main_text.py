@@ -5,27 +5,32 @@ goes at that point, since a rotating advert, a reader's comment or the menu of a
 token streams of a host's pages are then laid end to end, and a suffix array shows the long substrings that many
 distinct pages share. Blocks covered by them are removed, and the unique runs of blocks are kept.
 
-A host too large for one task is dealt at random into parts with a suffix array each. A template must be on a share
-of the pages, not on a number of them, so it shows in every part.
+A host too large for one task is dealt into parts with a suffix array each. A substring that is on n of the host's
+pages is on n / parts pages of some part, so the parts' findings hold all of the template. They are then counted on all
+the host's pages, which makes the result independent of the parts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
-from pyspark.sql import DataFrame
+import xxhash
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import map_groups, map_last_column
+from casemill.llm.batches import map_groups, map_last_column, map_rows
 from casemill.llm.expressions import whole_text
-from casemill.llm.hashing import hash_words
+from casemill.llm.hashing import Sequences, hash_runs, hash_words
 from casemill.llm.html_blocks import HINTED, MAIN, page_blocks
-from casemill.llm.suffix_array import pages_sharing
+from casemill.llm.suffix_array import shared_substrings
 from casemill.llm.tables import broadcast_if_small, stored
 from casemill.llm.url_filter import url_host
+from casemill.operators.joins import lookup_join
 
 # A token of its own before every block, so that a row of short blocks is as telling as one long one.
 _BLOCK_START = b"\x00 "
@@ -36,16 +41,17 @@ class Template:
     """When repeated text is a host's template.
 
     A block is, if ``min_cover`` of its tokens lie in substrings of ``min_tokens`` that are on ``min_pages`` distinct
-    pages and on ``min_share`` of them. Inside an article or main element the two stricter limits apply, because
-    articles quote and copy each other. ``part_bytes`` of HTML, or ``part_pages``, share one suffix array.
+    pages and on ``min_percent`` of them. Inside an article or main element the two stricter limits apply, because
+    articles quote and copy each other. A suffix array holds about ``part_bytes`` of text or ``part_pages``, which has
+    no effect on the result.
     """
 
     min_tokens: int = 6
     min_cover: float = 0.8
     min_pages: int = 3
-    min_share: float = 0.4
+    min_percent: int = 40
     min_pages_in_article: int = 10
-    min_share_in_article: float = 0.8
+    min_percent_in_article: int = 80
     part_bytes: int = 4 << 20
     part_pages: int = 512
 
@@ -60,55 +66,117 @@ def extract_main_text(
     """One row per input row: the id, the URL, its ``text`` and ``n_template_blocks``, the repeated blocks removed.
 
     Blocks are joined by line feeds. Where the markup names an article, only that is read. Pages with the same blocks
-    count as one, and a page that would lose nearly all its text is taken for a copy and loses none. Null or empty HTML
-    gives an empty text. Pages without a host count as one host. Ids may be null or repeated.
+    count as one, and an article that would lose nearly all its text is taken for a copy and loses none. Null or empty
+    HTML gives an empty text. Pages without a host count as one host. Ids may be null or repeated.
     """
-    host = F.xxhash64(url_host(url_column))
-    raw = pages.select(host, id_column, url_column, whole_text(html_column)).toDF("host", "id", "url", "html")
-    load = F.greatest(F.octet_length("html"), F.lit(template.part_bytes // template.part_pages))
-    sizes = raw.groupBy("host").agg(F.ceil(F.sum(load) / template.part_bytes).alias("parts"))
-    large_hosts = broadcast_if_small(stored(sizes.where("parts > 1")))
 
     def reduce_page(html: str) -> tuple:
         blocks = page_blocks(html)
-        return bytes(mark for mark, _ in blocks), "\n".join(text for _, text in blocks).encode()
-
-    def clean_part(rows: list[tuple]) -> Iterator[tuple]:
-        contents = list({row[2:] for row in rows if row[2]})
-        cleaned = dict(zip(contents, _without_template(contents, template))) if contents else {}
-        return ((*row[:2], *cleaned.get(row[2:], ("", 0))) for row in rows)
-
-    reduced = map_last_column(raw, reduce_page, "marks binary, blocks binary").join(large_hosts, "host", "left")
-    part = F.pmod(F.xxhash64("id", "url", "blocks"), F.coalesce("parts", F.lit(1)))
-    dealt = reduced.select("host", part.alias("part"), "id", F.make_valid_utf8("url").alias("url"), "marks", "blocks")
-    schema = f"id {raw.schema['id'].dataType.simpleString()}, url string, text string, n_template_blocks int"
-    return map_groups(dealt, ["host", "part"], clean_part, schema).toDF(id_column, url_column, "text", "n_template_blocks")
-
-
-def _without_template(contents: Sequence[tuple[bytes, bytes]], template: Template) -> Iterator[tuple[str, int]]:
-    """The text and the number of template blocks of each page of one part, given its marks and its blocks."""
-    blocks = [page.split(b"\n") for _, page in contents]
-    marks = np.frombuffer(b"".join(page_marks for page_marks, _ in contents), np.uint8)
-    counts = np.array([len(page) for page in blocks])
-    firsts = np.cumsum(counts) - counts
-    tokens = hash_words([_BLOCK_START + block for page in blocks for block in page])
-    sizes = np.diff(tokens.bounds)
-    sharing = pages_sharing(tokens.values, np.add.reduceat(sizes, firsts), template.min_tokens)
-
-    def page_tokens(chosen: np.ndarray) -> np.ndarray:
-        return np.repeat(np.add.reduceat(sizes * chosen, firsts), counts)
-
-    outside = max(template.min_pages, template.min_share * len(contents))
-    inside = max(template.min_pages_in_article, template.min_share_in_article * len(contents))
-    is_covered = sharing >= np.repeat(np.where(marks >= MAIN, inside, outside), sizes)
-    repeated = np.add.reduceat(is_covered, tokens.bounds[:-1], dtype=np.int64) >= template.min_cover * sizes
-
+        text = "\n".join(text for _, text in blocks).encode()
+        return bytes(mark for mark, _ in blocks), text, xxhash.xxh3_64_digest(text), len(text)
+
+    def clean(page: dict) -> tuple:
+        return _without_template(template, **page) if page["blocks"] else ("", 0)
+
+    columns = [F.xxhash64(url_host(url_column)), id_column, url_column, whole_text(html_column)]
+    raw = pages.select(*columns).toDF("host", "id", "url", "html")
+    reduced = stored(map_last_column(raw, reduce_page, "marks binary, blocks binary, digest binary, size int"), "zstd")
+    with_text = reduced.where("size > 0")
+    hosts = _hosts(with_text, template)
+    templates = _confirm(with_text, _candidates(with_text, hosts, template), hosts, template)
+    page = F.struct("marks", "blocks", "anywhere", "in_article").alias("page")
+    matched = lookup_join(reduced, templates, "host").select("id", "url", page)
+    cleaned = map_last_column(matched, clean, "text string, n_template_blocks int")
+    return cleaned.toDF(id_column, url_column, "text", "n_template_blocks")
+
+
+def _hosts(pages: DataFrame, template: Template) -> DataFrame:
+    """The hosts large enough for a template: their ``parts``, and the pages ``needed`` outside and in articles."""
+
+    def needed(least: int, percent: int) -> Column:
+        return F.greatest(F.lit(least), F.ceil(F.count("*") * percent / 100))
+
+    # A part gets a few pages at least, even huge ones, or all their text would be a candidate.
+    load = F.greatest(F.least(F.col("size") / template.part_bytes, F.lit(1 / 8)), F.lit(1 / template.part_pages))
+    hosts = pages.select("host", "digest", "size").distinct().groupBy("host")
+    sized = hosts.agg(
+        F.count("*").alias("pages"),
+        F.ceil(F.sum(load)).alias("parts"),
+        needed(template.min_pages, template.min_percent).alias("needed"),
+        needed(template.min_pages_in_article, template.min_percent_in_article).alias("needed_in_article"),
+    )
+    return broadcast_if_small(stored(sized.where("pages >= needed")))
+
+
+def _candidates(pages: DataFrame, hosts: DataFrame, template: Template) -> DataFrame:
+    """Per ``host``, the hashes of the ``runs`` of tokens that the suffix array of some part finds often enough."""
+
+    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
+        sent = set()
+        for host, part, enough, digest, blocks in rows:
+            if (host, digest) not in sent:
+                sent.add((host, digest))
+                yield host, part, enough, zstandard.compress(blocks)
+
+    def search(part: Iterator[tuple]) -> list[tuple]:
+        (host, *_), _, (enough, *_), packed = zip(*set(part))
+        texts = [zstandard.decompress(page).replace(b"\n", b" " + _BLOCK_START) for page in packed]
+        tokens = _tokens(texts)
+        starts = shared_substrings(tokens.values, np.diff(tokens.bounds), template.min_tokens, math.ceil(enough))
+        return [(host, _runs(tokens, template)[starts])]
+
+    placed = pages.join(hosts, "host").selectExpr(
+        "host", "pmod(xxhash64(digest), parts)", "needed / parts", "digest", "blocks"
+    )
+    distinct_pages = map_rows(placed, pack, "host bigint, part bigint, enough double, packed binary")
+    found = map_groups(distinct_pages, ["host", "part"], search, "host bigint, runs array<bigint>")
+    runs = found.select("host", F.explode("runs").alias("run")).distinct()
+    return stored(runs.groupBy("host").agg(F.collect_list("run").alias("runs")))
+
+
+def _confirm(pages: DataFrame, candidates: DataFrame, hosts: DataFrame, template: Template) -> DataFrame:
+    """Per ``host``, the runs that are on enough of all its pages to go ``anywhere`` but articles, or ``in_article``."""
+
+    def present(page: dict) -> tuple:
+        return (np.intersect1d(_runs(_tokens(page["blocks"].split(b"\n")), template), page["runs"]),)
+
+    asked = lookup_join(pages, candidates, "host", "inner").select("host", "digest", F.struct("blocks", "runs"))
+    held = map_last_column(asked, present, "runs array<bigint>").dropDuplicates(["host", "digest"])
+    counts = held.select("host", F.explode("runs").alias("run")).groupBy("host", "run").count()
+    in_article = F.collect_list(F.when(F.col("count") >= F.col("needed_in_article"), F.col("run")))
+    frequent = counts.join(hosts, "host").where("count >= needed").groupBy("host")
+    return stored(frequent.agg(F.collect_list("run").alias("anywhere"), in_article.alias("in_article")))
+
+
+def _without_template(
+    template: Template, marks: bytes, blocks: bytes, anywhere: list[int] | None, in_article: list[int] | None
+) -> tuple[str, int]:
+    """The text and the number of template blocks of one page."""
+    texts, best = blocks.split(b"\n"), max(marks)
+    body, lengths = np.frombuffer(marks, np.uint8) == best, np.array([len(text) for text in texts])
+    repeated = _covered(texts, in_article if best >= MAIN else anywhere, template)
+    unique = lengths[body & ~repeated].sum()
     # An article or main element is trusted. A class name is only if it holds most of the page's unique text.
-    is_best = marks == np.repeat(np.maximum.reduceat(marks, firsts), counts)
-    is_trusted = (page_tokens(marks > HINTED) > 0) | (2 * page_tokens(is_best & ~repeated) >= page_tokens(~repeated))
-    body = is_best | ~is_trusted
-    unique = page_tokens(body & ~repeated)
-    is_copy = np.where(marks >= MAIN, 4 * unique < page_tokens(body), (unique == 0) & (marks == HINTED))
-    removed = repeated & ~(body & is_copy)
-    for page, kept, lost in zip(blocks, np.split(body & ~removed, firsts[1:]), np.split(removed, firsts[1:])):
-        yield b"\n".join(compress(page, kept)).decode(), np.count_nonzero(lost)
+    if best == HINTED and 2 * unique < lengths[~repeated].sum():
+        body[:] = True
+    elif (best >= MAIN and 4 * unique < lengths[body].sum()) or (best == HINTED and not unique):
+        repeated[:] = False
+    return b"\n".join(compress(texts, body & ~repeated)).decode(), np.count_nonzero(body & repeated)
+
+
+def _covered(blocks: Sequence[bytes], runs: list[int] | None, template: Template) -> np.ndarray:
+    """Whether enough of each block lies in one of the ``runs``."""
+    if not runs:
+        return np.zeros(len(blocks), bool)
+    tokens = _tokens(blocks)
+    starts, is_covered = np.flatnonzero(np.isin(_runs(tokens, template), runs)), np.zeros(len(tokens.values))
+    is_covered[starts[:, None] + np.arange(template.min_tokens)] = 1
+    return np.add.reduceat(is_covered, tokens.bounds[:-1]) >= template.min_cover * np.diff(tokens.bounds)
+
+
+def _tokens(blocks: Sequence[bytes]) -> Sequences:
+    return hash_words([_BLOCK_START + block for block in blocks])
+
+
+def _runs(tokens: Sequences, template: Template) -> np.ndarray:
+    return hash_runs(tokens.values, template.min_tokens).view(np.int64)

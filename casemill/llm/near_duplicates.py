@@ -188,8 +188,8 @@ def _outsider_cells(crowded: DataFrame, roots: DataFrame) -> DataFrame:
 def _verify(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The links of a spanning forest of each cell. All columns of ``cells`` but ``id`` name the cell."""
 
-    def forest(cell: list[tuple]) -> Iterable[tuple]:
-        ids, contents = zip(*cell)
+    def forest(cell: Iterator[tuple]) -> Iterable[tuple]:
+        *_, ids, contents = zip(*cell)
         left, right = linked_pairs(likeness.shingle_sets(contents), likeness.percent)
         return zip(*union_find(np.array(ids)[left], np.array(ids)[right]))
 

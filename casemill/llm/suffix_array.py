@@ -26,18 +26,14 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         length += step
 
 
-def pages_sharing(tokens: np.ndarray, page_sizes: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct pages that have one and the same substring of ``length`` that covers it."""
+def shared_substrings(tokens: np.ndarray, page_sizes: np.ndarray, length: int, min_pages: int) -> np.ndarray:
+    """Where each substring of ``length`` that at least ``min_pages`` distinct pages have starts, in one of them."""
     suffixes, intervals = suffix_array(tokens, length)
-    is_repeat = np.bincount(intervals)[intervals] > 1
+    is_repeat = np.bincount(intervals)[intervals] >= min_pages
     suffixes, intervals = suffixes[is_repeat], intervals[is_repeat]
-    pages = np.repeat(np.arange(len(page_sizes)), page_sizes)[suffixes]
-    within_page = suffixes + length <= np.cumsum(page_sizes)[pages]
-    suffixes, intervals, pages = suffixes[within_page], intervals[within_page], pages[within_page]
-
-    starting = np.ones(len(tokens), np.int32)
-    starting[suffixes] = np.bincount(np.unique(intervals << 32 | pages) >> 32)[intervals]
-    covering = starting.copy()
-    for offset in range(1, length):
-        np.maximum(covering[offset:], starting[:-offset], out=covering[offset:])
-    return covering
+    page_ends = np.cumsum(page_sizes)
+    pages = np.searchsorted(page_ends, suffixes, side="right")
+    within_page = suffixes + length <= page_ends[pages]
+    pairs, occurrence = np.unique((intervals << 32 | pages)[within_page], return_index=True)
+    _, first_page, page_counts = np.unique(pairs >> 32, return_index=True, return_counts=True)
+    return suffixes[within_page][occurrence[first_page[page_counts >= min_pages]]]

@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, compression: str | None = None) -> DataFrame:
     """``df`` computed once into the shared folder. Spark frees the step's shuffle files as soon as it is written.
 
     A join of stored tables shuffles both sides afresh, which lets adaptive execution split the task of a hot key.
@@ -31,7 +31,7 @@ def stored(df: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return columnar_checkpoint(df)
+        return columnar_checkpoint(df, compression)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -5,8 +7,8 @@ from hypothesis import strategies as st
 
 from casemill.llm.html_blocks import page_blocks
 from casemill.llm.main_text import Template, extract_main_text
-from casemill.llm.suffix_array import pages_sharing, suffix_array
-from tests.llm.corpus import prose
+from casemill.llm.suffix_array import shared_substrings, suffix_array
+from tests.llm.corpus import prose, runs
 from tests.support import assert_rows
 
 PAGES = "page_id bigint, url string, html string"
@@ -24,15 +26,9 @@ def test_the_suffix_array_orders_suffixes_and_counts_distinct_pages(pages, lengt
     heads = [tokens[start : start + length] for start in suffix_array(np.array(tokens), length)[0]]
     assert heads == sorted(tokens[start : start + length] for start in range(len(tokens)))
 
-    def substrings(page):
-        return {start: page[start : start + length] for start in range(len(page) - length + 1)}
-
-    def sharing(page, at):
-        covering = [run for start, run in substrings(page).items() if start <= at < start + length]
-        return max([1, *(sum(run in substrings(other).values() for other in pages) for run in covering)])
-
-    expected = [sharing(page, at) for page in pages for at in range(len(page))]
-    assert pages_sharing(np.array(tokens), np.array(list(map(len, pages))), length).tolist() == expected
+    held = Counter(run for page in pages if len(page) >= length for run in set(runs(page, length)))
+    starts = shared_substrings(np.array(tokens), np.array(list(map(len, pages))), length, 2)
+    assert [tuple(tokens[start : start + length]) for start in starts] == sorted(run for run in held if held[run] >= 2)
 
 
 @pytest.mark.parametrize(
@@ -59,15 +55,15 @@ def test_hostile_markup_takes_linear_time(piece):
     assert len(page_blocks(piece * 100_000)) <= 1
 
 
-@pytest.mark.parametrize("part_pages", [512, 20])
+@pytest.mark.parametrize("part_pages", [512, 8])
 def test_an_unmarked_template_goes_on_its_own_host_only(table, many_partitions, part_pages):
-    banner, legal, quote = sentence("banner", 12), sentence("legal", 25), sentence("quote")
+    banner, legal, quote, plug = sentence("banner", 12), sentence("legal", 25), sentence("quote"), sentence("plug")
     rows, expected = [], []
     for number in range(100):
-        body = [sentence(number), *[quote] * (number < 5), f"{sentence(-number - 1)} {banner}"]
-        blocks = [banner, "Log in", "Help me", f"{legal} {number}", *body, legal]
+        body = [sentence(number), *[quote] * (number < 39), f"{sentence(-number - 1)} {banner}"]
+        blocks = [banner, "Log in", "Help me", f"{legal} {number}", *body, legal, *[plug] * (number < 40)]
         rows.append((number, f"http://BIG.example/{number}", "".join(f"<div>{block}</div>" for block in blocks)))
-        expected.append((number, "\n".join(body), 5))
+        expected.append((number, "\n".join(body), len(blocks) - len(body)))
     rows.append((100, "http://other.example/", f"<div>{legal}</div>"))
     extracted = extract_main_text(table(PAGES, rows), Template(part_pages=part_pages))
     assert_rows(extracted.drop("url"), [*expected, (100, legal, 0)])
