@@ -102,11 +102,11 @@ def _child(parent: _Element, tag: str, is_block: bool, attributes: str) -> _Elem
     if "main" in (tag, role):
         mark, left_out = max(mark, MAIN), ""
     elif tag in _FURNITURE_TAGS or role in _FURNITURE_WORDS or role == "hidden":
-        left_out = "furniture" if left_out else tag
+        left_out = "furniture" if left_out else tag if tag in _FURNITURE_TAGS else role
     elif "article" in (tag, role):
         # Some sites wrap the whole page in one form.
         mark, left_out = ARTICLE, "" if left_out == "form" else left_out
-    elif tag == "h1" and left_out == "header" and mark >= MAIN:
+    elif tag == "h1" and left_out == "header" and mark > UNMARKED:
         left_out = ""
     elif role == "content":
         mark = max(mark, HINTED)

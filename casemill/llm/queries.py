@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from casemill.llm import (
     byte_pairs,
+    credentials,
     decontamination,
     licenses,
     main_text,
     near_duplicates,
     passages,
     quality,
-    secrets,
     sharding,
     url_filter,
 )
@@ -99,14 +99,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return secrets.scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return credentials.scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *[_count(having("kind", kind)).alias(f"n_{kind}") for kind in BASE_SECRET_KINDS],
         F.sha2(joined(having("kind", *BASE_SECRET_KINDS)), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
-        _count(having("verdict", secrets.LIVE)).alias("n_live"),
-        _count(having("verdict", secrets.SHARED)).alias("n_shared"),
-        _count(having("verdict", secrets.EXAMPLE)).alias("n_examples"),
+        _count(having("verdict", credentials.LIVE)).alias("n_live"),
+        _count(having("verdict", credentials.SHARED)).alias("n_shared"),
+        _count(having("verdict", credentials.EXAMPLE)).alias("n_examples"),
     )
 
 
@@ -131,3 +131,17 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
+
+
+REPORTS = (
+    url_verdicts,
+    token_digests,
+    near_copy_groups,
+    repeated_passages,
+    benchmark_overlap,
+    quality_verdicts,
+    license_labels,
+    secret_spans,
+    page_texts,
+    shard_placement,
+)

@@ -1,6 +1,6 @@
 import hashlib
 
-from casemill.llm.secrets import Ownership, redact_secrets, scan_secrets
+from casemill.llm.credentials import Ownership, redact_secrets, scan_secrets
 from tests.llm.corpus import DOCS, ODD_TEXTS, numbered
 from tests.support import assert_rows
 

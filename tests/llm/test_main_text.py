@@ -41,6 +41,7 @@ def test_the_suffix_array_orders_suffixes_and_counts_distinct_pages(pages, lengt
         ('<div class="cookie-notice"><div>c</div>c</div><div id=comments><article>c</article></div>x', ["x"]),
         ('<div class="has-sidebar load">a<span class="ad">b<span>c</span>d</span></div>', ["a"]),
         ("<header><h1>site</h1></header><article><header><h1>head</h1>by me</header>text", ["head", "text"]),
+        ("<div class=post><div class=post-header><h1>head</h1>by me</div>text</div>", ["head", "text"]),
         ("<ul><li class=ad>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", ["b", "c", "d", "e"]),
         ("<p><a href=/>Home</a> | <a href=/b>About</a><p>see <a href=/c>this</a> page", ["see this page"]),
         ("<form><article><a href=/>only a link</a><svg><title/><text>t</text></svg></article></form>", ["only a link"]),

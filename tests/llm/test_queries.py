@@ -8,6 +8,7 @@ import zlib
 import pytest
 
 from casemill.llm import queries
+from casemill.llm.__main__ import main
 from tests.llm.corpus import near_groups, overlap, plain_words, runs, spaced_words
 from tests.support import assert_rows, input_rows
 
@@ -104,8 +105,9 @@ def test_page_texts_are_the_articles(spark, data_dir):
     assert_rows(queries.page_texts(spark, data_dir).drop("n_template_blocks"), expected)
 
 
-def test_shard_placement(spark, data_dir, documents):
-    placed = queries.shard_placement(spark, data_dir)
+def test_shard_placement_from_the_command_line(spark, data_dir, documents, tmp_path):
+    main(["shard_placement", "--data", data_dir, "--output", f"{tmp_path}/out"])
+    placed = spark.read.parquet(f"{tmp_path}/out")
     expected = [(number, len(text.encode()) + 1, zlib.crc32(text.encode())) for number, text in documents]
     assert_rows(placed.select("doc_id", "size", "text_crc32"), expected)
     assert {row.grown_shard for row in placed.where("grown_shard != shard").collect()} == {8}
