@@ -6,13 +6,16 @@ is written as Parquet and read again, so a failure costs one stage. All but the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.llm import byte_pairs, decontamination, near_duplicates, quality, secrets
+from casemill.llm import byte_pairs, credentials, decontamination, near_duplicates, quality
 from casemill.llm.queries import RANK_FILE
 from casemill.llm.tables import read_table, stored
 from casemill.reporting import report
+from casemill.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact every credential but widely copied examples, and count ``n_chars`` anew. No document is dropped."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return credentials.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = stored(stage(spark, docs, sf_dir))
         report("corpus_stage", stage=name, rows=docs.count())
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="folder of the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the token ids as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
