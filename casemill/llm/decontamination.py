@@ -128,8 +128,9 @@ def _terms(windows: DataFrame) -> DataFrame:
 def _rarest_terms(index: DataFrame, windows: DataFrame) -> DataFrame:
     """The ``rarest`` and the ``second`` term, with their offsets, of the windows whose words all occur in the index."""
     counted = _terms(windows).join(index.groupBy("term").count(), "term", "left").fillna({"count": 0})
-    ranked = counted.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("by"))
-    rarest, second = F.get("by", 0), F.coalesce(F.get("by", 1), F.get("by", 0))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
+    ranked = counted.groupBy("window").agg(rarest_first.alias("terms"))
+    rarest, second = F.get("terms", 0), F.coalesce(F.get("terms", 1), F.get("terms", 0))
     probes = ranked.where(rarest["count"] > 0).select("window", rarest.alias("rarest"), second.alias("second"))
     return broadcast_if_small(stored(probes))
 

@@ -71,5 +71,6 @@ def covered_length(spans: Column) -> Column:
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """``text`` with each run of touching ``spans``, in code points from 0, replaced. Null spans change nothing."""
-    kept = F.transform(gaps(spans, F.length(text)), lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]))
+    between = gaps(spans, F.length(text))
+    kept = F.transform(between, lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]))
     return F.when(spans.isNull(), text).otherwise(F.array_join(kept, replacement))

@@ -32,14 +32,14 @@ _DENIALS = r"""
 # Sentences from the licences' own texts.
 _WORDINGS = r"""
 mit            hereby        permission is hereby granted free of charge to any person obtaining a copy of this software
-mit            substantial   this permission notice shall be included in all copies or substantial portions of the software
+mit            substantial   this permission notice shall be included in all copies or substantial portions
 x11            consortium    the name of the x consortium shall not be used in advertising
 ncsa           deal          to deal with the software without restriction
 isc            fee           distribute this software for any purpose with or without fee is hereby granted provided
 0bsd           fee           for any purpose with or without fee is hereby granted the software is provided
 hpnd           fee           its documentation for any purpose and without fee is hereby granted
 postgresql     fee           without fee and without a written agreement is hereby granted
-bsd            binary        redistribution and use in source and binary forms with or without modification are permitted
+bsd            binary        redistribution and use in source and binary forms with or without modification
 bsd            retain        redistributions of source code must retain the above copyright notice
 bsd            reproduce     redistributions in binary form must reproduce the above copyright notice
 bsd-3-clause   endorse       may (?:not )?be used to endorse or promote products derived from this software
@@ -53,7 +53,7 @@ epl-2.0        secondary     may also be made available under the following seco
 cddl           cddl          include this cddl header in each file
 zlib           misrepresented  the origin of this software must not be misrepresented
 zlib           plainly       altered source versions must be plainly marked as such
-bsl-1.0        organization  to any person or organization obtaining a copy of the software and accompanying documentation
+bsl-1.0        organization  to any person or organization obtaining a copy of the software
 unlicense      unencumbered  free and unencumbered software released into the public domain
 cc0-1.0        waived        has waived all copyright and related or neighbou?ring rights
 cc0-1.0        dedicated     dedicated all copyright and related and neighbou?ring rights
@@ -268,7 +268,12 @@ _GNU = (
 )
 
 # The Creative Commons terms in words, the licences made of them, and their versions.
-_CC_TERMS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
+_CC_TERMS = {
+    "by": "attribution",
+    "nc": "non ?commercial",
+    "sa": "share ?alike",
+    "nd": "no ?deriv(?:s|atives|ative works)",
+}
 _CC_LICENCES = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 

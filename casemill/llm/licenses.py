@@ -71,7 +71,7 @@ class SignatureScanner:
         for start, end, number in matches:
             rule = self._rules[number]
             rivals = {claim for word in range(start, end) for claim in claims.get(word, ())}
-            suppressed = any(priority > rule.priority or (low <= start and end <= high) for priority, low, high in rivals)
+            suppressed = any(rank > rule.priority or (low <= start and end <= high) for rank, low, high in rivals)
             for word in () if suppressed else range(start, end):
                 claims[word].append((rule.priority, start, end))
             detections.append(Detection(start, end, number, rule.label, rule.confidence, suppressed))

@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.llm import superminhash
 from casemill.llm.batches import map_batches, map_groups
@@ -132,13 +133,8 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Replace ``text`` by the size and the ``fingerprint`` of its set and by its ``buckets``, one per band."""
     rows = likeness.band_rows
     bands = superminhash.bands_needed(likeness.percent / 100, rows, likeness.miss_chance)
-    schema = texts.select("key", "id").withColumns(
-        {
-            "n_shingles": F.lit(None).cast("long"),
-            "fingerprint": F.lit(None).cast("binary"),
-            "buckets": F.lit(None).cast("array<long>"),
-        }
-    ).schema
+    added = StructType.fromDDL("n_shingles bigint, fingerprint binary, buckets array<bigint>")
+    schema = StructType([*texts.drop("text").schema, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -223,7 +223,7 @@ def _alike_runs(own: np.ndarray, other: np.ndarray, expected: np.ndarray, repeti
 def _counterparts(own: np.ndarray, other: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """The places of the shingles of ``own`` that ``other`` has, over their places there nearest to the expected."""
     numbers = np.unique(np.concatenate([own, other]), return_inverse=True)[1]
-    # A shingle and a place make one number, spaced so that any place of the same shingle is nearer than another shingle.
+    # A shingle and a place make one number, spaced so that any place of the same shingle is nearer than another.
     spacing = 2 * len(other)
     offered = np.sort(numbers[len(own) :] * spacing + np.arange(len(other)))
     wanted = numbers[: len(own)] * spacing + np.rint(expected).clip(0, len(other) - 1).astype(np.int64)

@@ -81,7 +81,9 @@ class ShardTree:
         return [node(*region) for region in regions.items()]
 
 
-def assign_shards(df: DataFrame, tree: ShardTree, key_column: str = "doc_id", tie_break: Sequence[str] = ()) -> DataFrame:
+def assign_shards(
+    df: DataFrame, tree: ShardTree, key_column: str = "doc_id", tie_break: Sequence[str] = ()
+) -> DataFrame:
     """``df`` with each row's ``shard`` and its ``slot`` there, gapless from 0. Columns of those names are replaced.
 
     The key alone decides the shard, so rows with the same or a null key stay together. Slots follow a hash of the key

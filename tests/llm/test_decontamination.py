@@ -40,7 +40,7 @@ def test_a_full_index_of_only_common_words_gives_the_same_without_broadcasts(tab
 
 def test_proximity_matches_allow_a_few_inserted_or_swapped_words(table):
     item = list("abcdefghij")
-    texts = [["x", *item], item[:4] + ["x", "y"] + item[4:], list("abdcefghij"), item[:4] + list("xyz") + item[4:], item[:9]]
+    texts = list(map(list, ["xabcdefghij", "abcdxyefghij", "abdcefghij", "abcdxyzefghij", "abcdefghi"]))
     docs, windows = table(DOCS, numbered(texts)), benchmark_windows(table(ITEMS, numbered([item])))
     found = find_contamination(docs, windows).sort("doc_id").collect()
     assert [(row.item_ids, row.near_item_ids) for row in found] == [([1], []), ([], [1]), ([], [1]), ([], []), ([], [])]

@@ -34,7 +34,8 @@ def test_the_suffix_array_orders_suffixes_and_counts_distinct_pages(pages, lengt
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p>a &amp;amp; b&#233;&nbsp; &lt;p&gt;\n c<p><b>un<i>closed<br>line<p>1 < 2", ["a &amp; bé <p> c", "unclosed line", "1 < 2"]),
+        ("<p>a &amp;amp; b&#233;&nbsp; &lt;p&gt;\n c", ["a &amp; bé <p> c"]),
+        ("<p><b>un<i>closed<br>line<p>1 < 2", ["unclosed line", "1 < 2"]),
         ('<title>t</title><SCRIPT>x="</p>"</SCRIPT ><style>p{}</style>a<!-- <p>no --> b<!-- open', ["a b"]),
         ("<p title='a>b' data-x=\"<nav>\">kept</p></div></p>after", ["kept", "after"]),
         ("<nav><ul><li>menu</nav><aside>s</aside><form><p>f</form><footer>f</footer><p hidden>h<p>body", ["body"]),
@@ -79,7 +80,7 @@ def test_articles_lose_a_line_that_all_have_but_copies_stay_whole(table):
         "same": [([story],) * 2] * 30,
     }
     pages = [(host, *page) for host, own in articles.items() for page in own]
-    rows = [(n, f"http://{host}.example", f"x<article><p>{'<p>'.join(given)}") for n, (host, given, _) in enumerate(pages)]
+    rows = [(n, f"http://{host}.test", "x<article>" + "<p>".join(given)) for n, (host, given, _) in enumerate(pages)]
     extracted = extract_main_text(table(PAGES, rows)).select("page_id", "text")
     assert_rows(extracted, [(n, "\n".join(kept)) for n, (_, _, kept) in enumerate(pages)])
 

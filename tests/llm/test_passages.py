@@ -46,13 +46,15 @@ def test_near_copies_are_found_and_every_report_is_true(table):
     for number in range(150):
         passage = prose(number, 60)
         changed = [edited(passage, [30]), passage[:25] + passage[26:], passage[:35] + ["extra"] + passage[35:]]
-        texts += [prose(f"a{number}", 40) + passage, prose(f"b{number}", 7) + changed[number % 3] + prose(f"c{number}", 9)]
+        texts.append(prose(f"a{number}", 40) + passage)
+        texts.append(prose(f"b{number}", 7) + changed[number % 3] + prose(f"c{number}", 9))
     distant = prose("distant", 300)
     rows = numbered([*texts, distant, edited(distant, range(0, 300, 15))])
     found, words = find_repeated_passages(table(DOCS, rows)).collect(), {n: spaced_words(text) for n, text in rows}
     for document, start, end, source, source_start, source_end, similarity in found:
         assert source == document - 1 < 300 and end - start >= 50
-        assert 0.8 <= similarity == pytest.approx(jaccard(words[document][start:end], words[source][source_start:source_end]))
+        exact = jaccard(words[document][start:end], words[source][source_start:source_end])
+        assert 0.8 <= similarity == pytest.approx(exact)
     assert len({row.doc_id for row in found}) >= 147
 
 

@@ -23,8 +23,8 @@ def measures(text):
 
 
 def test_measures_equal_plain_counts(table):
-    generator = random.Random(1)
-    noise = ["".join(generator.choices(["a ", "b ", "A ", "a\n", "\n", " \n", "#|", "\r"], k=n)) for n in range(0, 300, 3)]
+    generator, pieces = random.Random(1), ["a ", "b ", "A ", "a\n", "\n", " \n", "#|", "\r"]
+    noise = ["".join(generator.choices(pieces, k=n)) for n in range(0, 300, 3)]
     rows = numbered([*ODD_TEXTS, *noise, "a a a a a", "a a a a a a", prose(1, 100_000) + prose(1, 50)])
     judged = judge_quality(table(HOSTED, [(*row, None) for row in rows]))
     assert_rows(judged.select("doc_id", *MEASURES), [(number, *measures(text)) for number, text in rows])

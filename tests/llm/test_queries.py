@@ -72,7 +72,8 @@ def test_plain_licence_phrases_stay_beside_the_exact_labels(spark, data_dir, doc
     phrases, expected = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}, []
     for number, text in documents:
         words = plain_words(text)
-        starts = {at: phrases.get(" ".join(run)) for n in (2, 3) for at, run in enumerate(runs(words, n)) if " ".join(run) in phrases}
+        said = [(at, " ".join(run)) for width in (2, 3) for at, run in enumerate(runs(words, width))]
+        starts = {at: phrases[phrase] for at, phrase in said if phrase in phrases}
         places = (len(starts), min(starts, default=None), max(starts, default=None))
         expected.append((number, len(words), *places, ",".join(sorted(set(starts.values())))))
     labelled = queries.license_labels(spark, data_dir)
