@@ -43,7 +43,8 @@ class Forest(Estimator):
 
     def __init__(self, inputs: Sequence[str], label: str, key: str, trees: int, min_leaf_rows: int = 1):
         super().__init__()
-        self.inputs, self.label, self.key, self.trees, self.min_leaf_rows = list(inputs), label, key, trees, min_leaf_rows
+        self.inputs, self.label, self.key = list(inputs), label, key
+        self.trees, self.min_leaf_rows = trees, min_leaf_rows
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
         inputs, label, key, trees, min_leaf_rows = self.inputs, self.label, self.key, self.trees, self.min_leaf_rows
@@ -133,10 +134,11 @@ def _grow_tree(
         totals, nodes = np.add.reduceat(votes[rows], np.cumsum(sizes) - sizes), nodes + len(sizes)
         split, on, below, above, purity = _best_splits(ranks[rows], votes[rows], sizes, totals, min_leaf_rows, random)
         np.add.at(gains, on, purity - _purity(totals[split]))
-        feature, threshold, pair = np.full(len(sizes), -1, np.int16), np.zeros(len(sizes)), np.zeros(len(sizes), np.int32)
+        feature, pair = np.full(len(sizes), -1, np.int16), np.zeros(len(sizes), np.int32)
         feature[split], pair[split] = on, 2 * np.arange(len(split))
+        threshold, shares = np.zeros(len(sizes)), totals / totals.sum(axis=1)[:, None]
         threshold[split] = (values[rows[below], on] + values[rows[above], on]) / 2
-        levels.append((feature, threshold, nodes + pair, (totals / totals.sum(axis=1)[:, None]).astype(np.float32).ravel()))
+        levels.append((feature, threshold, nodes + pair, shares.astype(np.float32).ravel()))
 
         rows, node = rows[np.repeat(feature >= 0, sizes)], np.repeat(split, sizes[split])
         child = pair[node] + (values[rows, feature[node]] > threshold[node])

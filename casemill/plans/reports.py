@@ -89,7 +89,8 @@ def district_channel_mix(spark: SparkSession, data_dir: Inputs, channels: int =
     counts = checkpoint(staged_requests(spark, data_dir).groupBy("district_id", "channel_id").count())
     leaders = top_values(counts.join(listed, "channel_id", "left_semi"), "channel_id", channels, F.sum("count"))
     busiest = leaders.join(listed, "channel_id").sort("position").collect()
-    ids, slugs = [row.channel_id for row in busiest], [slugify_name(row.channel_name or "").strip("_") for row in busiest]
+    ids = [row.channel_id for row in busiest]
+    slugs = [slugify_name(row.channel_name or "").strip("_") for row in busiest]
     by_id = [slugify_name(f"channel_{channel_id}") for channel_id in ids]
     taken = ["", "other", *by_id, *slugs]
     labels = [slug if taken.count(slug) == 1 else plain for slug, plain in zip(slugs, by_id)]

@@ -47,7 +47,9 @@ class Store:
     the databases' names and lets several warehouses share a catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, in_catalog: bool = False, catalog_prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, in_catalog: bool = False, catalog_prefix: str = ""
+    ):
         self.spark, self.in_catalog, self.catalog_prefix = spark, in_catalog, catalog_prefix
         self.root = root.rstrip("/") if root else scratch.new_folder(spark, "warehouse")
 

@@ -73,7 +73,8 @@ def test_blanks_were_missing_already_and_only_the_unreadable_are_lost(table):
 
 def test_correlations_count_by_their_size_and_constants_have_none(table):
     rows = table("a int, b int, c int, same int", [(1, 4, 2, 0), (2, 3, 1, 0), (3, 2, 4, 0), (4, 1, 3, 0)])
-    assert_rows(correlated_pairs(rows, rows.columns, 0.59), [("a", "b", 1.0, 1), ("a", "c", 0.6, 2), ("b", "c", 0.6, 3)])
+    expected = [("a", "b", 1.0, 1), ("a", "c", 0.6, 2), ("b", "c", 0.6, 3)]
+    assert_rows(correlated_pairs(rows, rows.columns, 0.59), expected)
     assert correlated_pairs(rows, rows.columns, 0.61).count() == 1
 
 

@@ -87,8 +87,9 @@ def test_the_extract_is_read_from_its_csv_copy_when_the_database_is_down(spark,
     for source, address in {"database": database, "csv": Database("jdbc:derby:memory:absent")}.items():
         read = raw_layer.read_requests(spark, address, "service_requests", copy)
         assert_rows(read, [(*row.values(), source) for row in rows])
-    unresolved = raw_layer.intake_by_channel({"query": raw_layer.read_unresolved_requests(spark, database, "service_requests")})
-    assert sum(row.row_count for row in unresolved.collect()) == sum(row["resolved_at"] is None for row in rows)
+    unresolved = raw_layer.read_unresolved_requests(spark, database, "service_requests")
+    intake = raw_layer.intake_by_channel({"query": unresolved})
+    assert sum(row.row_count for row in intake.collect()) == sum(row["resolved_at"] is None for row in rows)
 
 
 def test_predictions_are_held_against_the_outcomes_that_deliveries_bring(spark, data_dir, night):

@@ -192,10 +192,11 @@ def test_retry_policy_is_adjustable(table):
 def test_only_strict_json_is_landed_and_a_bad_element_costs_only_itself(table, store):
     holiday = '{"date": "2024-05-01", "name": "May\\u0020Day", "scope": "all"}'
     good = f'{{"holidays": [{holiday}]}}'
+    mixed = f'{{"count": "x", "holidays": [{holiday}, "x", null, 5, [{holiday}], {holiday}]}}'
     feeds = [
         (1, "u", [(200, 0.1, "NaN"), (200, 0.1, good)], None),
         (2, "u", [(200, 0.1, '{"count": NaN, "holidays": []}')], good),
-        (3, "u", [(200, 0.1, f'{{"count": "x", "holidays": [{holiday}, "x", null, 5, [{holiday}], {holiday}]}}')], None),
+        (3, "u", [(200, 0.1, mixed)], None),
         (4, "u", [], f"{good} <html>"),
         (5, "u", [(200, 0.1, '{"holidays": "none"}')], good),
     ]

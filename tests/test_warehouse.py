@@ -12,7 +12,13 @@ from casemill.plans.deliveries_sql import MERGE_LATE_DELIVERIES
 from casemill.plans.history import SERVICE_HISTORY
 from casemill.plans.history_sql import SERVICE_HISTORY as HISTORY_SQL
 from casemill.plans.inputs import RAW_TABLES, RawLayerInputs, StagedInputs, read_input
-from casemill.plans.marts_sql import DEPARTMENT_BACKLOG, ENRICH_REQUESTS, REQUEST_FACT, REQUEST_FEATURES, SLA_PERFORMANCE
+from casemill.plans.marts_sql import (
+    DEPARTMENT_BACKLOG,
+    ENRICH_REQUESTS,
+    REQUEST_FACT,
+    REQUEST_FEATURES,
+    SLA_PERFORMANCE,
+)
 from casemill.plans.staging_sql import STAGE_REQUESTS
 from casemill.plans.warehouse_sql import BUILD_WAREHOUSE, WAREHOUSE_CHECKS
 from casemill.sources.delimited import write_csv
