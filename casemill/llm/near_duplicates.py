@@ -6,8 +6,9 @@ Neighbourhoods are verified in cells of bounded size, each of which returns a sp
 
 1. A neighbourhood that fits a cell is finished at once. A crowded one is dealt into cells twice, differently, which
    is enough to join up a large group of true near copies in linear work.
-2. Members that are then still outside their neighbourhood's largest group meet all its others, block by block. No
-   link is lost, and the extra work is in proportion to those outsiders times the size of the neighbourhood.
+2. Members with so many shingles of their own that they can reach no other are set aside, which empties the crowds
+   that only share boilerplate. Those left outside their neighbourhood's largest group meet all its other members,
+   block by block. No link is lost, and the extra work follows those outsiders times the size of the neighbourhood.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemill.llm import superminhash
-from casemill.llm.batches import map_batches, map_groups
+from casemill.llm.batches import map_batches, map_groups, map_last_column
 from casemill.llm.components import LINKS, connected_components, union_find
 from casemill.llm.expressions import whole_text
 from casemill.llm.hashing import distinct, hash_shingles
@@ -121,7 +122,8 @@ def _groups(docs: DataFrame, likeness: Likeness, id_column: str, text_column: st
     roots = connected_components(_verify(_dealt_cells(members), member_texts, likeness))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
-        roots = connected_components(roots.union(_verify(_outsider_cells(crowded, roots), member_texts, likeness)))
+        cells = _outsider_cells(_linkable(crowded, member_texts, likeness), roots)
+        roots = connected_components(roots.union(_verify(cells, member_texts, likeness)))
 
     grouped = _with_group(representatives, roots).where("copies > 1 OR group != id").select("fingerprint", "group")
     component = F.coalesce(F.when(comparable, F.col("group")), "id")
@@ -162,6 +164,26 @@ def _dealt_cells(members: DataFrame) -> DataFrame:
     return deals.select("id", "leader", "deal", F.pmod(F.xxhash64("id", "leader", "deal"), "blocks").alias("block"))
 
 
+def _linkable(crowded: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that would be alike enough to their neighbourhood's smallest if it had all their shared shingles."""
+
+    def shingles(text: bytes) -> tuple:
+        (own,) = likeness.shingle_sets([text])
+        return len(own), own.view(np.int64)
+
+    sets = stored(map_last_column(texts.join(crowded, "id", "left_semi"), shingles, "size int, shingles array<bigint>"))
+    holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.min("id").alias("id"), F.count("*").alias("holders")).where("holders = 1")
+    counts = sets.select("id", "size").unionByName(private.select("id", "holders"), allowMissingColumns=True)
+    profiles = counts.groupBy("id").agg(F.max("size").cast("long").alias("size"), F.count("holders").alias("private"))
+    members = stored(crowded.join(profiles, "id"))
+    smallest = broadcast_if_small(stored(members.groupBy("leader").agg(F.min("size").alias("smallest"))))
+    most_in_common = F.col("size") - F.col("private")
+    least_union = F.greatest("smallest", most_in_common) + F.col("private")
+    linkable = members.join(smallest, "leader").where(100 * most_in_common >= likeness.percent * least_union)
+    return linkable.select(*crowded.columns)
+
+
 def _outsider_cells(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     """One cell for every two blocks of a neighbourhood of which at least one holds outsiders."""
     grouped = stored(_with_group(crowded, roots))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from casemill.llm import superminhash
 from casemill.llm.components import LINKS, connected_components
 from casemill.llm.hashing import hash_shingles, mix
-from casemill.llm.near_duplicates import Likeness, drop_near_duplicates, linked_pairs, near_duplicate_groups
+from casemill.llm.near_duplicates import Likeness, _linkable, drop_near_duplicates, linked_pairs, near_duplicate_groups
 from tests.llm.corpus import DOCS, ODD_TEXTS, components, edited, near_groups, numbered, prose, runs, spaced_words
 from tests.support import assert_rows
 
@@ -89,6 +89,14 @@ def test_crowded_neighbourhoods_lose_no_link(table):
     assert_rows(near_duplicate_groups(table(DOCS, rows), Likeness(block_documents=4)), expected)
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_block_by_block(table):
+    boilerplate = prose("boilerplate", 100)
+    texts = [boilerplate + prose(number, 20) for number in range(30)] + [boilerplate + prose(0, 15) + ["own"] * 5]
+    rows = [(number, text.encode()) for number, text in numbered(texts)]
+    crowd = table("leader bigint, id bigint", [(1, number) for number, _ in rows])
+    assert_rows(_linkable(crowd, table("id bigint, text binary", rows), Likeness()), [(1, 1), (1, 31)])
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(table):
     schema = f"{DOCS}, key string, `row` string, component_id string"
     rows = [(2, "same"), (2, "same"), (3, "Same"), (None, "same"), (None, "other"), (4, None), (5, None), (5, "more")]
