@@ -140,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--from-raw", action="store_true", help="take the extract and the lists from the raw layer")
     extract.add_argument("--from-database", metavar="URL", help="take the extract from this JDBC address")
     batch.add_argument("--extract-table", default="service_requests", help="the extract's name in that database")
-    batch.add_argument("--jdbc-properties", metavar="FILE", help="JSON file with the user, password and driver")
+    batch.add_argument("--jdbc-properties", metavar="FILE", help="JSON file with the user, password and so on")
     batch.add_argument("--max-training-rows", type=int, help="most labelled rows that a tree model is fitted on")
     batch.add_argument("--bins", type=int, default=TreeSettings.bins, help="per input, for single and boosted trees")
 

@@ -1,6 +1,6 @@
 """A random forest whose trees are grown side by side in Spark tasks, each on its own bootstrap of the rows.
 
-MLlib keeps every node as an object in the driver and exchanges a histogram per node and level, which suits shallow
+MLlib keeps every node as an object in one JVM and exchanges a histogram per node and level, which suits shallow
 trees. Unpruned ones have millions of tiny nodes. Here Spark deals the rows to one task per few trees, a task returns
 its trees as flat arrays, and rows are scored in Arrow batches. There is no limit on depth and there are no bins.
 """
