@@ -88,7 +88,8 @@ def assign_shards(
 
     The key alone decides the shard, so rows with the same or a null key stay together. Slots follow a hash of the key
     and the ``tie_break`` columns, which shuffles a shard reproducibly; rows equal in all of those take neighbouring
-    slots. A shard is numbered in many ranges of that hash side by side, never by one task.
+    slots. A shard is numbered in many ranges of that hash side by side, never by one task. ``df`` is read twice and
+    must give the same rows both times.
     """
     order = F.xxhash64(F.lit("slot"), key_column, *tie_break)
     placed = df.select(
