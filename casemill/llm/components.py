@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.batches import map_batches
-from casemill.llm.tables import stored
+from casemill.llm.tables import broadcast_if_small, stored
 
 LINKS = "node bigint, root bigint"
 _LINKS_AT_ONCE = 1 << 20
@@ -33,17 +33,18 @@ def union_find(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` of a table of ``LINKS`` that reaches a smaller one, with the smallest as its ``root``.
 
-    A round reduces each partition's links to stars and then lets every node skip to its root's root, so a chain takes
-    about the logarithm of its length in rounds. Links are dealt by their larger end, never by the root, so a large
+    A pass reduces each partition's links to stars and then lets every node skip to its root's root, so a chain takes
+    about the logarithm of its length in passes. Links are dealt by their larger end, never by the root, so a large
     component is spread over all tasks.
     """
     while True:
         dealt = links.select("node", "root").repartition("node").sortWithinPartitions("node")
         forest = stored(map_batches(dealt, _reduce_to_stars, LINKS))
-        if _is_flat(forest):
+        shortcuts = stored(_shortcuts(forest))
+        if shortcuts.isEmpty():
             return forest
-        lowest = stored(forest.groupBy("node").agg(F.min("root").alias("higher")).toDF("root", "higher"))
-        links = forest.join(lowest, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
+        jumped = forest.join(broadcast_if_small(shortcuts), "root", "left")
+        links = jumped.select("node", F.coalesce("higher", "root").alias("root"))
 
 
 def _reduce_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,8 @@ def _reduce_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield stars(held)
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether no node has two roots, or has a root and is one."""
-    roles = forest.select(F.posexplode(F.array("node", "root")).alias("is_root", "id"))
-    return roles.groupBy("id").agg(((F.min("is_root") == 0) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+def _shortcuts(forest: DataFrame) -> DataFrame:
+    """The nodes that have two roots, or have one and are a ``root`` too, each with its smallest root as ``higher``."""
+    mentions = forest.selectExpr("stack(2, node, root, root, NULL) AS (root, higher)").groupBy("root")
+    counted = mentions.agg(F.min("higher").alias("higher"), F.count("*").alias("mentions"))
+    return counted.where("higher IS NOT NULL AND mentions > 1").drop("mentions")

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,11 +117,12 @@ def _groups(docs: DataFrame, likeness: Likeness, id_column: str, text_column: st
     representatives = stored(by_set.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *alike))
 
     members = _neighbourhoods(representatives, likeness)
-    member_ids = broadcast_if_small(stored(members.select("id").distinct()))
-    member_texts = stored(texts.select("id", "text").join(member_ids, "id", "left_semi").distinct())
-    roots = connected_components(_verify(_dealt_cells(members), member_texts, likeness))
-    crowded = members.where("blocks > 1")
-    if not crowded.isEmpty():
+    blocks = members.groupBy("leader").agg(F.ceil(F.sum("load")).cast("long").alias("blocks"))
+    crowds = broadcast_if_small(stored(blocks.where("blocks > 1")))
+    member_texts = stored(_texts_of(members, texts))
+    roots = connected_components(_verify(_dealt_cells(members, crowds), member_texts, likeness))
+    if not crowds.isEmpty():
+        crowded = members.join(crowds, "leader", "left_semi")
         cells = _outsider_cells(_linkable(crowded, member_texts, likeness), roots)
         roots = connected_components(roots.union(_verify(cells, member_texts, likeness)))
 
@@ -149,18 +150,22 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _neighbourhoods(representatives: DataFrame, likeness: Likeness) -> DataFrame:
-    """``leader``, ``id``, the ``load`` of the document as a share of a block, and the neighbourhood's ``blocks``."""
+    """Each ``leader`` with the ``id`` of every member and its ``load``, the share of a block that it takes."""
     by_size = F.least(F.col("n_shingles") / likeness.block_shingles, F.lit(0.25))
     load = F.greatest(by_size, F.lit(1 / likeness.block_documents)).cast("decimal(8,7)")
     placed = representatives.select("id", load.alias("load"), F.explode("buckets").alias("bucket"))
     extremes = placed.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = stored(extremes.where("leader != last").drop("last"))
-    members = stored(placed.join(shared, "bucket").select("leader", "id", "load").distinct())
-    return stored(members.join(stored(members.groupBy("leader").agg(_blocks(F.col("load")).alias("blocks"))), "leader"))
+    shared = broadcast_if_small(stored(extremes.where("leader != last").drop("last")))
+    return stored(placed.join(shared, "bucket").select("leader", "id", "load").distinct())
 
 
-def _dealt_cells(members: DataFrame) -> DataFrame:
-    deals = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.select("id", "text").join(broadcast_if_small(members.select("id")), "id", "left_semi")
+
+
+def _dealt_cells(members: DataFrame, crowds: DataFrame) -> DataFrame:
+    sized = members.join(crowds, "leader", "left").fillna({"blocks": 1})
+    deals = sized.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     return deals.select("id", "leader", "deal", F.pmod(F.xxhash64("id", "leader", "deal"), "blocks").alias("block"))
 
 
@@ -171,12 +176,12 @@ def _linkable(crowded: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
         (own,) = likeness.shingle_sets([text])
         return len(own), own.view(np.int64)
 
-    sets = stored(map_last_column(texts.join(crowded, "id", "left_semi"), shingles, "size int, shingles array<bigint>"))
+    sets = stored(map_last_column(_texts_of(crowded, texts), shingles, "size int, shingles array<bigint>"))
     holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = holders.agg(F.min("id").alias("id"), F.count("*").alias("holders")).where("holders = 1")
     counts = sets.select("id", "size").unionByName(private.select("id", "holders"), allowMissingColumns=True)
     profiles = counts.groupBy("id").agg(F.max("size").cast("long").alias("size"), F.count("holders").alias("private"))
-    members = stored(crowded.join(profiles, "id"))
+    members = crowded.join(broadcast_if_small(stored(profiles)), "id")
     smallest = broadcast_if_small(stored(members.groupBy("leader").agg(F.min("size").alias("smallest"))))
     most_in_common = F.col("size") - F.col("private")
     least_union = F.greatest("smallest", most_in_common) + F.col("private")
@@ -197,7 +202,7 @@ def _outsider_cells(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("group") == F.col("largest")
     block = F.when(is_inside, outer + F.pmod(F.xxhash64("id"), inner)).otherwise(F.pmod(F.xxhash64("id"), outer))
     partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    placed = grouped.join(stored(layouts.where(outer > 0)), "leader")
+    placed = grouped.join(broadcast_if_small(stored(layouts.where(outer > 0))), "leader")
     met = placed.select("id", "leader", block.alias("block"), F.explode(partners).alias("partner"))
     pair = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     return met.where("block != partner").select("id", "leader", *pair)
@@ -208,16 +213,15 @@ def _verify(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
 
     def forest(cell: Iterator[tuple]) -> Iterable[tuple]:
         *_, ids, contents = zip(*cell)
-        left, right = linked_pairs(likeness.shingle_sets(contents), likeness.percent)
+        left, right = linked_pairs(likeness.shingle_sets([text.encode() for text in contents]), likeness.percent)
         return zip(*union_find(np.array(ids)[left], np.array(ids)[right]))
 
-    return map_groups(cells.join(texts, "id"), cells.drop("id").columns, forest, LINKS)
+    # Gathering by id drops repeated rows on the way to the join, which needs that same shuffle.
+    versions = texts.groupBy("id").agg(F.collect_set(F.col("text").cast("string")).alias("versions"))
+    filled = cells.join(versions, "id").select(*cells.columns, F.explode("versions").alias("text"))
+    return map_groups(filled, cells.drop("id").columns, forest, LINKS)
 
 
 def _with_group(documents: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = documents.join(roots.withColumnRenamed("node", "id"), "id", "left")
+    rooted = documents.join(broadcast_if_small(roots.withColumnRenamed("node", "id")), "id", "left")
     return rooted.select(*documents.columns, F.coalesce("root", "id").alias("group"))
-
-
-def _blocks(load: Column) -> Column:
-    return F.ceil(F.sum(load)).cast("long")
