@@ -18,7 +18,7 @@ from casemill.mining.cells import Cells, summarise_points
 from casemill.ml.blocks import squared_distances
 from casemill.session import small_table
 
-TOLERANCE = 0.02
+TOLERANCE = 0.01
 
 _NODE = "node int, left_node int, right_node int, size long, centre array<double>, height double, above_cut boolean"
 

@@ -44,8 +44,11 @@ def auc(scores, labels):
     return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
 
 
-def tree_chances(inputs, labels, queries, depth, random=None):
-    """The chance of label 1 by a Gini tree that tries every threshold, of two random inputs if ``random`` is given."""
+def tree_chances(inputs, labels, queries, depth, random=None, gains=None):
+    """The chance of label 1 by a Gini tree that tries every threshold, of two random inputs if ``random`` is given.
+
+    The impurity that each input removes on the way to the queries is added to ``gains``.
+    """
     varying = np.flatnonzero(np.ptp(inputs, axis=0))
     if not (depth and len(queries) and len(varying) and np.ptp(labels)):
         return np.full(len(queries), labels.mean())
@@ -53,19 +56,21 @@ def tree_chances(inputs, labels, queries, depth, random=None):
     for column in random.permutation(varying)[:2] if random else varying:
         values, place = np.unique(inputs[:, column], return_inverse=True)
         rows, ones = np.bincount(place).cumsum()[:-1], np.bincount(place, labels).cumsum()[:-1]
-        gain = ones**2 / rows + (labels.sum() - ones) ** 2 / (len(labels) - rows)
+        gain = ones**2 / rows + (labels.sum() - ones) ** 2 / (len(labels) - rows) - labels.sum() * labels.mean()
         options.append((gain.max(), column, values[gain.argmax() :][:2].mean()))
-    (_, column, threshold), chances = max(options), np.empty(len(queries))
+    (gain, column, threshold), chances = max(options, key=lambda option: option[0]), np.empty(len(queries))
+    if gains is not None:
+        gains[column] += gain
     for side in (np.less_equal, np.greater):
         known, asked = side(inputs[:, column], threshold), side(queries[:, column], threshold)
-        chances[asked] = tree_chances(inputs[known], labels[known], queries[asked], depth - 1, random)
+        chances[asked] = tree_chances(inputs[known], labels[known], queries[asked], depth - 1, random, gains)
     return chances
 
 
-def forest_chances(inputs, labels, queries, trees):
+def forest_chances(inputs, labels, queries, trees, gains=None):
     random = np.random.default_rng(0)
     draws = random.integers(len(labels), size=(trees, len(labels)))
-    return np.mean([tree_chances(inputs[drawn], labels[drawn], queries, 99, random) for drawn in draws], axis=0)
+    return np.mean([tree_chances(inputs[drawn], labels[drawn], queries, 99, random, gains) for drawn in draws], axis=0)
 
 
 def distances(points, others):

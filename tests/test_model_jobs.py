@@ -5,10 +5,9 @@ import pytest
 
 from casemill.operators.sampling import assign_folds
 from casemill.plans import features, models
-from casemill.plans.features_sql import FEATURE_FILTER_SCORES
 from casemill.plans.marts import INPUTS
 from tests import brute_force
-from tests.support import as_frame, run_sql
+from tests.support import as_frame
 
 COLUMNS = list(INPUTS)
 CANDIDATES = list(features.CANDIDATES)
@@ -153,13 +152,12 @@ def test_deep_trees_overfit(spark, odd_dir, labelled):
     assert curve.train_accuracy[20] > 0.95 and curve.test_accuracy[20] < curve.test_accuracy.max()
 
 
-def test_the_forest_leans_on_the_inputs_with_most_information(spark, odd_dir):
-    _, informative = run_sql(
-        odd_dir,
-        f"SELECT feature FROM ({FEATURE_FILTER_SCORES}) WHERE feature IN {INPUTS} ORDER BY mutual_information DESC",
-    )
+def test_importances_are_those_of_a_plain_unpruned_forest(spark, odd_dir, labelled):
+    train, gains = labelled[labelled.split == "train"], np.zeros(len(COLUMNS))
+    inputs = train[COLUMNS].fillna(train[COLUMNS].median()).to_numpy()
+    brute_force.forest_chances(inputs, train.sla_met.to_numpy(), inputs, 60, gains)
     ranking = as_frame(models.forest_feature_importances(spark, odd_dir), "position")
-    assert set(ranking.feature.loc[:2]) == {name for (name,) in informative[:2]}
+    assert ranking.set_index("feature").importance[COLUMNS].to_numpy() == pytest.approx(gains / gains.sum(), abs=0.01)
     assert sorted(ranking.feature) == sorted(INPUTS)
     assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
 
