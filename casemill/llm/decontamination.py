@@ -127,7 +127,9 @@ def _terms(windows: DataFrame) -> DataFrame:
 
 def _rarest_terms(index: DataFrame, windows: DataFrame) -> DataFrame:
     """The ``rarest`` and the ``second`` term, with their offsets, of the windows whose words all occur in the index."""
-    counted = _terms(windows).join(index.groupBy("term").count(), "term", "left").fillna({"count": 0})
+    terms = _terms(windows)
+    counts = stored(index.groupBy("term").count().join(terms.select("term").distinct(), "term"))
+    counted = terms.join(broadcast_if_small(counts), "term", "left").fillna({"count": 0})
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
     ranked = counted.groupBy("window").agg(rarest_first.alias("terms"))
     rarest, second = F.get("terms", 0), F.coalesce(F.get("terms", 1), F.get("terms", 0))
