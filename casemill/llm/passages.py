@@ -4,6 +4,9 @@ Tokens are word shingles, because the min-hash of single words would be shared b
 hash functions, the compact windows of all documents are matched by min-hash with the first window that has it, so a
 passage with a million copies gives a million matches and not their pairs. An interval join then finds where enough
 hash functions agree on the same source and alignment. Only those stretches of text are brought together and verified.
+
+The first window may come from a document that has only a piece of the passage. The true copies are then all candidates
+of that document, so whatever it leaves unexplained in them is hashed exactly and matched among them.
 """
 
 from __future__ import annotations
@@ -19,15 +22,13 @@ from pyspark.sql import functions as F
 from casemill.llm.batches import map_batches, map_rows
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.expressions import bind, gaps, whole_text
-from casemill.llm.hashing import Sequences, distinct, hash_shingles, mix
+from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, mix
 from casemill.llm.tables import keyed_rows, stored
 
 CHUNK_WORDS = 64
 _WINDOWS = "id bigint, minhash bigint, centre int, first_start int, last_start int"
-_PASSAGES = (
-    "id bigint, start_word int, end_word int, "
-    "source_id bigint, source_start_word int, source_end_word int, similarity double"
-)
+_PASSAGE = "start_word int, end_word int, source_id long, source_start_word int, source_end_word int, similarity double"
+_VERIFIED = f"id long, passages array<struct<{_PASSAGE}>>, starts array<int>, runs array<long>, is_open array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -64,14 +65,15 @@ def find_repeated_passages(
 
     The columns are the integer id, ``start_word`` and ``end_word``, the same three with the prefix ``source_``, and
     the ``similarity``. Words are parted by ASCII white space, with A to Z lowered, and count from 0; ends are
-    exclusive. Passages may overlap, but none lies within another. Repeats within one document are not reported, nor are
-    passages pieced together from short parts of several earlier ones. Null, empty and short texts and rows with a null
-    id have no passages. Rows with the same id count as one document.
+    exclusive. Passages may overlap, but none lies within another. Repeats within one document are not reported, and a
+    passage pieced together from scraps of many earlier documents may not be. Null, empty and short texts and rows with
+    a null id have no passages. Rows with the same id count as one document.
     """
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text").dropna()
     windows = stored(_windows(texts, repetition))
-    candidates = stored(_agreements(_matches(windows), repetition))
-    passages = _outermost(_verify(_with_texts(candidates, texts), repetition))
+    candidates = stored(_agreements(_matches(windows, windows), repetition))
+    verified = stored(_verify(_with_texts(candidates, texts), repetition))
+    passages = _outermost(verified.select("id", F.inline("passages")).union(_among_leftovers(verified, repetition)))
     return passages.withColumnsRenamed({"source_id": f"source_{id_column}", "id": id_column})
 
 
@@ -116,12 +118,12 @@ def _windows(texts: DataFrame, repetition: Repetition) -> DataFrame:
     return map_batches(texts.withColumn("text", F.col("text").cast("binary")), run, _WINDOWS)
 
 
-def _matches(windows: DataFrame) -> DataFrame:
-    """The windows whose min-hash an earlier document has, with that ``source`` and the ``shift`` to its place there."""
-    seen = windows.groupBy("minhash").agg(F.min(F.struct("id", "centre")).alias("first"), F.max("id").alias("last"))
+def _matches(windows: DataFrame, among: DataFrame) -> DataFrame:
+    """The windows whose hash is first seen in another document: with that ``source`` and the ``shift`` to it."""
+    seen = among.groupBy("minhash").agg(F.min(F.struct("id", "centre")).alias("first"), F.max("id").alias("last"))
     shared = stored(seen.where("first.id != last").drop("last"))
     later = windows.join(shared, "minhash").where("id != first.id")
-    return later.selectExpr("id", "first.id AS source", "first.centre - centre AS shift", "first_start", "last_start")
+    return later.selectExpr("*", "first.id AS source", "first.centre - centre AS shift")
 
 
 def _agreements(matches: DataFrame, repetition: Repetition) -> DataFrame:
@@ -177,17 +179,39 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
-    width = repetition.shingle_words
+    """Each candidate's ``passages``, and the hashes and ``starts`` of its shortest ``runs`` that the source lacks.
+
+    Such a run ``is_open`` unless it lies within one of the passages.
+    """
+    width, length = repetition.shingle_words, repetition.min_shingles
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for document, source, start, end, source_start, source_end, text, offset, source_text, source_offset in rows:
             own, other = hash_shingles([text, source_text], width).split()
             expected = np.interp(np.arange(len(own)) + offset, [start, end], [source_start, source_end]) - source_offset
-            for (first, last), (low, high), similarity in _alike_runs(own, other, expected, repetition):
-                passage = (document, offset + first, offset + last + width)
-                yield *passage, source, source_offset + low, source_offset + high + width, similarity
-
-    return map_rows(candidates, run, _PASSAGES)
+            passages = [
+                (offset + first, offset + after, source, source_offset + low, source_offset + high, similarity)
+                for (first, after), (low, high), similarity in _alike_runs(own, other, expected, repetition)
+            ]
+            runs = hash_runs(own[start - offset : end - offset - width + 1], length)
+            starts, is_open = np.arange(len(runs), dtype=np.int32) + start, np.ones(len(runs), bool)
+            for first, after, *_ in passages:
+                is_open[slice(*np.searchsorted(starts, [first, after - repetition.min_words + 1]))] = False
+            left = is_open | ~np.isin(runs, hash_runs(other, length))
+            yield document, passages, starts[left], runs[left].view(np.int64), is_open[left]
+
+    return map_rows(candidates, run, _VERIFIED)
+
+
+def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
+    """The exact passages that consecutive open runs form with the first leftover runs equal to them."""
+    runs = verified.selectExpr("id", "inline(arrays_zip(runs, starts, is_open)) AS (minhash, centre, is_open)")
+    matches = _matches(runs.where("is_open"), runs).select("id", "source", "shift", "centre")
+    in_order = Window.partitionBy("id", "source", "shift").orderBy("centre")
+    chained = matches.withColumn("chain", F.col("centre") - F.dense_rank().over(in_order))
+    start, end = F.min("centre").alias("start"), (F.max("centre") + repetition.min_words).alias("end")
+    chains = chained.groupBy("id", "source", "shift", "chain").agg(start, end)
+    return chains.selectExpr("id", "start", "end", "source", "start + shift", "end + shift", "1D")
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -198,22 +222,23 @@ def _outermost(passages: DataFrame) -> DataFrame:
 
 
 def _alike_runs(own: np.ndarray, other: np.ndarray, expected: np.ndarray, repetition: Repetition) -> Iterator[tuple]:
-    """The first and last shingle on both sides, and the similarity, of the passages within a candidate.
+    """The first word and the end on both sides, and the similarity, of the passages within a candidate.
 
     A run of shared shingles that does not qualify is cut where it is most broken, so an exact run is never cut.
     """
+    width = repetition.shingle_words
     runs = [_counterparts(own, other, expected)] if len(own) and len(other) else []
     while runs:
         here, there = run = runs.pop()
         if not len(here) or here[-1] - here[0] + 1 < repetition.min_shingles:
             continue
         steps = np.diff(here)
-        if steps.max() <= repetition.max_gap_words + repetition.shingle_words:
+        if steps.max() <= repetition.max_gap_words + width:
             ours, theirs = distinct(own[here[0] : here[-1] + 1]), distinct(other[there.min() : there.max() + 1])
             union = len(distinct(np.concatenate([ours, theirs])))
             common = len(ours) + len(theirs) - union
             if 100 * common >= repetition.percent * union:
-                yield (here[0], here[-1]), (there.min(), there.max()), common / union
+                yield (here[0], here[-1] + width), (there.min(), there.max() + width), common / union
                 continue
         breaks = np.maximum(steps, np.abs(np.diff(there) - 1) + 1)
         worst = np.flatnonzero(breaks == breaks.max())

@@ -58,6 +58,15 @@ def test_near_copies_are_found_and_every_report_is_true(table):
     assert len({row.doc_id for row in found}) >= 147
 
 
+def test_an_earlier_piece_of_a_passage_does_not_hide_its_copies(table):
+    texts, expected = [], []
+    for number, length in enumerate([50, 51, 52] * 10):
+        passage = prose(number, length)
+        texts += [passage[1:50] + prose(f"a{number}", 30), prose(f"b{number}", 70) + passage, passage + ["end"]]
+        expected.append((len(texts), 0, length, len(texts) - 1, 70, 70 + length, 1.0))
+    assert_rows(find_repeated_passages(table(DOCS, numbered(texts))), expected)
+
+
 def test_a_passage_in_every_document_is_reported_once_for_each(table):
     common = prose("common", 80)
     found = find_repeated_passages(table(DOCS, numbered([prose(n, 20) + common for n in range(300)])))

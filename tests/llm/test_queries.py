@@ -47,7 +47,7 @@ def test_repeated_passages_cover_the_exact_repeats(spark, data_dir, documents):
                 repeated.update((number, word) for word in range(start, start + 50))
     found = queries.repeated_passages(spark, data_dir).collect()
     covered = {(row.doc_id, word) for row in found for word in range(row.start_word, row.end_word)}
-    assert len(repeated) > 1000 and len(repeated - covered) <= 0.005 * len(repeated)
+    assert len(repeated) > 1000 and repeated <= covered
 
 
 def test_benchmark_overlap(spark, data_dir, documents):
