@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -71,6 +72,14 @@ def covered_length(spans: Column) -> Column:
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """``text`` with each run of touching ``spans``, in code points from 0, replaced. Null spans change nothing."""
-    between = gaps(spans, F.length(text))
-    kept = F.transform(between, lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]))
-    return F.when(spans.isNull(), text).otherwise(F.array_join(kept, replacement))
+
+    def kept(code_points: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            content = code_points.substr(4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), content), "UTF-32")
+
+        return F.transform(gaps(spans, F.length(text)), piece)
+
+    # Finding a place in UTF-8 takes a scan from the start, so the pieces are cut from a fixed-width encoding.
+    pieces = bind(F.encode(whole_text(text), "UTF-32"), kept)
+    return F.when(spans.isNull(), text).otherwise(F.array_join(pieces, replacement))

@@ -49,6 +49,7 @@ def test_redaction_merges_overlaps_and_spares_examples(table):
         f'é token = "{HEX}" and {HEX[:30]}': 'é token = "[REDACTED]" and [REDACTED]',
         f"{HEX}AKIA{'Z' * 16}, password=X{HEX}X.": "[REDACTED], password=[REDACTED]",
         HEX[5:]: "[REDACTED]",
+        f"\ufeff😀{'é' * 200}{HEX}" * 20_000: f"\ufeff😀{'é' * 200}[REDACTED]" * 20_000,
     }
     rows = [(None, text, "owner", 1) for text in [*redacted, *redacted, *ODD_TEXTS]]
     rows += [(n, "token=FromTheManual01", f"owner{n}", None) for n in range(10)]
