@@ -5,8 +5,10 @@ hash functions, the compact windows of all documents are matched by min-hash wit
 passage with a million copies gives a million matches and not their pairs. An interval join then finds where enough
 hash functions agree on the same source and alignment. Only those stretches of text are brought together and verified.
 
-The first window may come from a document that has only a piece of the passage. The true copies are then all candidates
-of that document, so whatever it leaves unexplained in them is hashed exactly and matched among them.
+In a large corpus every shingle of a passage may first occur in a different document, and then no two functions agree.
+One further function, the anchor, therefore hashes tokens too long to be shared by chance, and its match is enough by
+itself. Even its first window may come from a document that has only a piece of the passage. The true copies are then
+all candidates of that document, so whatever it leaves unexplained in them is hashed exactly and matched among them.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles,
 from casemill.llm.tables import keyed_rows, stored
 
 CHUNK_WORDS = 64
-_WINDOWS = "id bigint, minhash bigint, centre int, first_start int, last_start int"
+_WINDOWS = "id bigint, minhash bigint, centre int, first_start int, last_start int, is_anchor boolean"
 _PASSAGE = "start_word int, end_word int, source_id long, source_start_word int, source_end_word int, similarity double"
 _VERIFIED = f"id long, passages array<struct<{_PASSAGE}>>, starts array<int>, runs array<long>, is_open array<boolean>"
 
@@ -37,8 +39,8 @@ class Repetition:
 
     A passage has at least ``min_words``, begins and ends with a shingle of its source, never skips more than
     ``max_gap_words`` of its own, and its shingle set is at least ``percent`` like the source's. It is examined if
-    ``min_agreeing`` of the ``hash_functions`` give some ``min_words`` of it the source's min-hash. All do for an exact
-    copy; for the shortest and least alike passage the defaults agree 99 times in 100.
+    the anchor, or ``min_agreeing`` of the ``hash_functions``, give some ``min_words`` of it the source's min-hash. An
+    exact copy always is; for the shortest and least alike passage the defaults agree 99 times in 100.
     """
 
     min_words: int = 50
@@ -57,6 +59,11 @@ class Repetition:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def anchor_words(self) -> int:
+        """The words in a token of the anchor function."""
+        return max(self.shingle_words, self.min_words // 4)
+
 
 def find_repeated_passages(
     docs: DataFrame, repetition: Repetition = Repetition(), id_column: str = "doc_id", text_column: str = "text"
@@ -65,14 +72,14 @@ def find_repeated_passages(
 
     The columns are the integer id, ``start_word`` and ``end_word``, the same three with the prefix ``source_``, and
     the ``similarity``. Words are parted by ASCII white space, with A to Z lowered, and count from 0; ends are
-    exclusive. Passages may overlap, but none lies within another. Repeats within one document are not reported, and a
-    passage pieced together from scraps of many earlier documents may not be. Null, empty and short texts and rows with
-    a null id have no passages. Rows with the same id count as one document.
+    exclusive. Passages may overlap, but none lies within another. Every run of ``min_words`` that an earlier document
+    has word for word lies in one; repeats within one document are not reported. Null, empty and short texts and rows
+    with a null id have no passages. Rows with the same id count as one document.
     """
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text").dropna()
     windows = stored(_windows(texts, repetition))
     candidates = stored(_agreements(_matches(windows, windows), repetition))
-    verified = stored(_verify(_with_texts(candidates, texts), repetition))
+    verified = stored(_verify(_with_texts(candidates, texts, repetition), repetition))
     passages = _outermost(verified.select("id", F.inline("passages")).union(_among_leftovers(verified, repetition)))
     return passages.withColumnsRenamed({"source_id": f"source_{id_column}", "id": id_column})
 
@@ -97,45 +104,56 @@ def drop_repeated_passages(
 
 def _windows(texts: DataFrame, repetition: Repetition) -> DataFrame:
     """Each compact window's min-hash, with the interval in which its subsequences of the least length start."""
-    length = repetition.min_shingles
+    anchor = repetition.hash_functions
+
+    def windows(ids: pa.Array, tokens: Sequences, width: int, function: int) -> pa.RecordBatch:
+        hashes, length = mix(tokens.values, function), repetition.min_words - width + 1
+        text, left, centre, right = compact_windows(Sequences(hashes, tokens.bounds), length)
+        return pa.record_batch(
+            {
+                "id": ids.take(text),
+                "minhash": hashes[tokens.bounds[text] + centre].view(np.int64),
+                "centre": centre.astype(np.int32),
+                "first_start": np.maximum(left, centre - length + 1).astype(np.int32),
+                "last_start": np.minimum(centre, right - length).astype(np.int32),
+                "is_anchor": np.full(len(text), function == anchor),
+            }
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            shingles = hash_shingles(batch["text"].to_pylist(), repetition.shingle_words)
-            for function in range(repetition.hash_functions):
-                hashes = mix(shingles.values, function)
-                text, left, centre, right = compact_windows(Sequences(hashes, shingles.bounds), length)
-                yield pa.record_batch(
-                    {
-                        "id": batch["id"].take(text),
-                        "minhash": hashes[shingles.bounds[text] + centre].view(np.int64),
-                        "centre": centre.astype(np.int32),
-                        "first_start": np.maximum(left, centre - length + 1).astype(np.int32),
-                        "last_start": np.minimum(centre, right - length).astype(np.int32),
-                    }
-                )
+            contents = batch["text"].to_pylist()
+            for width, functions in ((repetition.shingle_words, range(anchor)), (repetition.anchor_words, [anchor])):
+                tokens = hash_shingles(contents, width)
+                yield from (windows(batch["id"], tokens, width, function) for function in functions)
 
     return map_batches(texts.withColumn("text", F.col("text").cast("binary")), run, _WINDOWS)
 
 
 def _matches(windows: DataFrame, among: DataFrame) -> DataFrame:
-    """The windows whose hash is first seen in another document: with that ``source`` and the ``shift`` to it."""
+    """The windows whose hash several documents have: with the first as ``source``, and the ``shift`` to its place."""
     seen = among.groupBy("minhash").agg(F.min(F.struct("id", "centre")).alias("first"), F.max("id").alias("last"))
     shared = stored(seen.where("first.id != last").drop("last"))
-    later = windows.join(shared, "minhash").where("id != first.id")
-    return later.selectExpr("*", "first.id AS source", "first.centre - centre AS shift")
+    return windows.join(shared, "minhash").selectExpr("*", "first.id AS source", "first.centre - centre AS shift")
 
 
 def _agreements(matches: DataFrame, repetition: Repetition) -> DataFrame:
     """The interval join: stretches of a document and its source in which enough start intervals overlap somewhere.
 
-    The intervals of one hash function never overlap, so a sweep over their ends counts the functions that agree.
+    The intervals of one hash function never overlap, so a sweep over their ends counts the functions that agree. Where
+    a source has an anchor again, the copies may stem from there, so that stretch is a candidate with itself as source.
     """
     reach = repetition.min_shingles
+    voters = matches.where("id != source OR (is_anchor AND shift != 0)").withColumns(
+        {
+            "shift": F.when(F.col("id") != F.col("source"), F.col("shift")).otherwise(0),
+            "votes": F.when(F.col("is_anchor"), repetition.min_agreeing).otherwise(1),
+        }
+    )
     by_shift = Window.partitionBy("id", "source").orderBy("shift")
-    aligned = matches.withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) > reach)
+    aligned = voters.withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) > reach)
     ends = aligned.withColumn("alignment", F.count_if("jumps").over(by_shift)).selectExpr(
-        "id", "source", "alignment", "shift", "stack(2, first_start, 1, last_start + 1, -1) AS (at, change)"
+        "id", "source", "alignment", "shift", "stack(2, first_start, votes, last_start + 1, -votes) AS (at, change)"
     )
     sweep = Window.partitionBy("id", "source", "alignment").orderBy("at")
     swept = ends.withColumns(
@@ -152,10 +170,11 @@ def _agreements(matches: DataFrame, repetition: Repetition) -> DataFrame:
     return stretches.where(F.col("agreeing") >= repetition.min_agreeing).drop("alignment", "stretch", "agreeing")
 
 
-def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_texts(candidates: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
     """Each candidate with the chunks that cover its two stretches: per side, their text and first word.
 
-    Texts travel in chunks, so a long document is not copied for each of its passages.
+    Texts travel in chunks, so a long document is not copied for each of its passages. The source gets a margin, because
+    a token that a passage has twice can put the alignment off by the distance between the two.
     """
     pieces = F.regexp_extract_all("text", F.lit(rf"(?:\S++\s*+){{1,{CHUNK_WORDS}}}"), 0)
     chunks = texts.select(F.col("id").alias("owner"), F.posexplode(pieces).alias("chunk", "words"))
@@ -163,42 +182,54 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     def chunk_of(position: Column) -> Column:
         return F.floor(F.greatest(position, F.lit(0)) / CHUNK_WORDS).cast("int")
 
-    def needed(owner: str, start: str, end: str) -> DataFrame:
-        numbers = F.explode(F.sequence(chunk_of(F.col(start)), chunk_of(F.col(end) - 1)))
+    def needed(owner: str, start: str, end: str, margin: int = 0) -> DataFrame:
+        numbers = F.explode(F.sequence(chunk_of(F.col(start) - margin), chunk_of(F.col(end) + margin - 1)))
         return candidates.select("*", F.col(owner).alias("owner"), numbers.alias("chunk"))
 
-    def side(owner: str, start: str) -> list[Column]:
+    def side(owner: str) -> list[Column]:
         own = F.filter("chunks", lambda entry: entry["owner"] == F.col(owner))
         text = F.array_join(own["words"], " ").cast("binary")
-        return [text.alias(f"{owner}_text"), (chunk_of(F.col(start)) * CHUNK_WORDS).alias(f"{owner}_offset")]
+        return [text.alias(f"{owner}_text"), (F.array_min(own["chunk"]) * CHUNK_WORDS).alias(f"{owner}_offset")]
 
-    fetched = needed("id", "start", "end").union(needed("source", "source_start", "source_end"))
+    margin = repetition.min_words - repetition.anchor_words
+    fetched = needed("id", "start", "end").union(needed("source", "source_start", "source_end", margin))
     gathered = fetched.join(chunks, ["owner", "chunk"]).groupBy(*candidates.columns)
     both = gathered.agg(F.sort_array(F.collect_set(F.struct("owner", "chunk", "words"))).alias("chunks"))
-    return both.select(*candidates.columns, *side("id", "start"), *side("source", "source_start"))
+    return both.select(*candidates.columns, *side("id"), *side("source"))
 
 
 def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
     """Each candidate's ``passages``, and the hashes and ``starts`` of its shortest ``runs`` that the source lacks.
 
-    Such a run ``is_open`` unless it lies within one of the passages.
+    Such a run ``is_open`` unless it lies within one of the passages. Further rows offer the runs of a source that open
+    runs may equal: all those of a candidate that is its own source, and otherwise those that the alignment passed over.
     """
     width, length = repetition.shingle_words, repetition.min_shingles
 
+    def offer(source: int, offset: int, runs: np.ndarray, chosen: np.ndarray) -> tuple:
+        return source, [], (chosen + offset).astype(np.int32), runs[chosen].view(np.int64), np.zeros(len(chosen), bool)
+
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for document, source, start, end, source_start, source_end, text, offset, source_text, source_offset in rows:
             own, other = hash_shingles([text, source_text], width).split()
+            runs = hash_runs(own[start - offset : end - offset - width + 1], length)
+            if document == source:
+                yield offer(source, start, runs, np.unique(runs, return_index=True)[1])
+                continue
             expected = np.interp(np.arange(len(own)) + offset, [start, end], [source_start, source_end]) - source_offset
             passages = [
                 (offset + first, offset + after, source, source_offset + low, source_offset + high, similarity)
                 for (first, after), (low, high), similarity in _alike_runs(own, other, expected, repetition)
             ]
-            runs = hash_runs(own[start - offset : end - offset - width + 1], length)
             starts, is_open = np.arange(len(runs), dtype=np.int32) + start, np.ones(len(runs), bool)
             for first, after, *_ in passages:
                 is_open[slice(*np.searchsorted(starts, [first, after - repetition.min_words + 1]))] = False
-            left = is_open | ~np.isin(runs, hash_runs(other, length))
+            source_runs = hash_runs(other, length)
+            in_source = np.isin(runs, source_runs)
+            left = is_open | ~in_source
             yield document, passages, starts[left], runs[left].view(np.int64), is_open[left]
+            if len(passed_over := runs[is_open & in_source]):
+                yield offer(source, source_offset, source_runs, np.flatnonzero(np.isin(source_runs, passed_over)))
 
     return map_rows(candidates, run, _VERIFIED)
 
@@ -206,7 +237,7 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
 def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
     """The exact passages that consecutive open runs form with the first leftover runs equal to them."""
     runs = verified.selectExpr("id", "inline(arrays_zip(runs, starts, is_open)) AS (minhash, centre, is_open)")
-    matches = _matches(runs.where("is_open"), runs).select("id", "source", "shift", "centre")
+    matches = _matches(runs.where("is_open"), runs).where("id != source").select("id", "source", "shift", "centre")
     in_order = Window.partitionBy("id", "source", "shift").orderBy("centre")
     chained = matches.withColumn("chain", F.col("centre") - F.dense_rank().over(in_order))
     start, end = F.min("centre").alias("start"), (F.max("centre") + repetition.min_words).alias("end")

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.hashing import Sequences
 from casemill.llm.passages import drop_repeated_passages, find_repeated_passages
-from tests.llm.corpus import DOCS, ODD_TEXTS, edited, jaccard, numbered, prose, spaced_words
+from tests.llm.corpus import DOCS, ODD_TEXTS, edited, jaccard, numbered, prose, runs, spaced_words
 from tests.support import assert_rows
 
 
@@ -67,6 +67,35 @@ def test_an_earlier_piece_of_a_passage_does_not_hide_its_copies(table):
     assert_rows(find_repeated_passages(table(DOCS, numbered(texts))), expected)
 
 
+def test_a_passage_whose_shingles_each_occur_earlier_elsewhere_is_found(table):
+    texts, expected = [], []
+    for number, scrap in enumerate([5, 6, 12, 20] * 2):
+        passage = prose(number, 50)
+        for start in range(51 - scrap):
+            around = prose(f"{number}.{start}", 60)
+            texts.append(around[:30] + passage[start : start + scrap] + around[30:])
+        texts += [prose(f"b{number}", 70) + passage, passage + ["end"]]
+        expected.append((len(texts), 0, 50, len(texts) - 1, 70, 120, 1.0))
+    assert_rows(find_repeated_passages(table(DOCS, numbered(texts))), expected)
+
+
+@pytest.mark.parametrize("phrases, longest", [(3, 16), (8, 30), (40, 40)])
+def test_every_exact_repeat_is_covered_in_texts_made_of_a_few_stock_phrases(table, many_partitions, phrases, longest):
+    generator = random.Random(phrases)
+    stock = [prose(number, generator.randint(longest // 3, longest)) for number in range(phrases)]
+    texts = [[word for phrase in generator.choices(stock, k=25) for word in phrase] for _ in range(80)]
+    covered = set()
+    for found in find_repeated_passages(table(DOCS, numbered(texts))).collect():
+        document, start, end, source, source_start, source_end, _ = found
+        assert source < document
+        assert jaccard(texts[document - 1][start:end], texts[source - 1][source_start:source_end]) >= 0.8
+        covered.update((document, place) for place in range(start, end - 49))
+    places = [(number, *placed) for number, text in enumerate(texts, 1) for placed in enumerate(runs(text, 50))]
+    first = {run: number for number, _, run in reversed(places)}
+    repeats = {(number, place) for number, place, run in places if first[run] < number}
+    assert repeats and not repeats - covered
+
+
 def test_a_passage_in_every_document_is_reported_once_for_each(table):
     common = prose("common", 80)
     found = find_repeated_passages(table(DOCS, numbered([prose(n, 20) + common for n in range(300)])))
