@@ -138,21 +138,28 @@ def _rarest_terms(index: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _intersect(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
-    """The ``key``, ``window`` and ``start`` where the two lists agree, within ``slop``, on the window's start."""
+    """The ``key``, ``window`` and ``start`` where the two lists agree, within ``slop``, on the window's start.
+
+    The second list is folded into one bitmap per 64 places before it is shuffled. A posting of the first thus meets one
+    row per stretch, however often a document is repeated and however full of both words it is.
+    """
 
     def shifted(probe: str, name: str) -> DataFrame:
         postings = index.join(probes.select("window", f"{probe}.term", f"{probe}.offset"), "term")
         return postings.select("key", "window", (F.col("position") - F.col("offset")).alias(name))
 
     def stretch(position: Column) -> Column:
-        return F.floor(position / (8 * slop + 1))
+        return F.shiftright(position, 6)
 
-    # Postings meet only within a short stretch, so a long text full of both words does not pair them all.
-    start, other = F.col("start"), F.col("other")
+    start, meeting = F.col("start"), ["key", "window", "stretch"]
     reach = F.explode(F.sequence(stretch(start - slop), stretch(start + slop)))
     first = shifted("rarest", "start").withColumn("stretch", reach)
-    second = shifted("second", "other").withColumn("stretch", stretch(other))
-    return first.join(second, ["key", "window", "stretch"]).where(F.abs(start - other) <= slop)
+    second = shifted("second", "other").withColumn("stretch", stretch(F.col("other")))
+    bitmaps = second.groupBy(meeting).agg(F.expr("bit_or(shiftleft(1L, other & 63)) AS places"))
+    bit = start - 64 * F.col("stretch")
+    bounds = {"low": F.greatest(bit - slop, F.lit(0)), "high": F.least(bit + slop, F.lit(63))}
+    met = first.join(bitmaps, meeting).withColumns(bounds)
+    return met.where("shiftleft(shiftrightunsigned(places, low), 63 - high + low) != 0")
 
 
 def _confirm(words: Column, candidates: Column, slop: int) -> Column:

@@ -48,6 +48,21 @@ def test_proximity_matches_allow_a_few_inserted_or_swapped_words(table):
     assert_rows(drop_contaminated(docs, windows, slop=2).select("doc_id"), [(4,), (5,)])
 
 
+def test_matches_do_not_depend_on_where_in_a_text_they_stand(table):
+    windows = benchmark_windows(table(ITEMS, numbered([list("abcdefghij")])))
+    variants = {"abcdefghij": ([1], []), "bacdefghij": ([], [1]), "aycdefghijb": ([], [])}
+    # Two filler documents make the first two words the rarest, so that theirs are the lists that must meet.
+    texts = [["x"] * place + list(variant) for place in range(135) for variant in variants] + [list("cdefghij")] * 2
+    found = find_contamination(table(DOCS, numbered(texts)), windows).sort("doc_id").collect()
+    assert [(row.item_ids, row.near_item_ids) for row in found] == [*variants.values()] * 135 + [([], [])] * 2
+
+
+def test_the_postings_of_a_much_repeated_row_are_not_paired(spark, table):
+    docs = spark.range(200_000).selectExpr("CAST(NULL AS bigint) AS doc_id", "'see the answer' AS text")
+    found = find_contamination(docs, benchmark_windows(table(ITEMS, [(1, "the answer")])))
+    assert_rows(found.groupBy("n_hit").count(), [(2, 200_000)])
+
+
 def test_dropping_keeps_other_columns_and_accepts_empty_tables(table):
     rows = [(1, "the answer", "k", "m"), (None, "an answer", "k", None), (2, None, None, "m")]
     docs = table(f"{DOCS}, key string, matches string", rows)
