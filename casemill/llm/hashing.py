@@ -42,6 +42,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which ``values`` occur in ``others``. For short runs this is several times faster than ``np.isin``."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
+
 def hash_words(texts: Sequence[bytes]) -> Sequences:
     """The words of UTF-8 texts, parted by ASCII white space and with A to Z lowered."""
     joined = b" ".join([b"", *texts, b" " * 8]).lower()
@@ -63,12 +71,13 @@ def hash_words(texts: Sequence[bytes]) -> Sequences:
 
 
 def hash_runs(values: np.ndarray, width: int) -> np.ndarray:
-    """One hash for each run of ``width`` consecutive hashes."""
-    combined = np.zeros(max(len(values) - width + 1, 0), np.uint64)
-    for offset in range(width):
-        combined *= GOLDEN
-        combined += values[offset : offset + len(combined)]
-    return combined
+    """One hash for each run of ``width`` consecutive hashes: a polynomial, put together from those of its halves."""
+    if width == 1:
+        return values
+    half = width // 2
+    halves = hash_runs(values, half)
+    doubled = halves[:-half] * np.uint64(pow(GOLDEN, half, 2**64)) + halves[half:]
+    return doubled[:-1] * np.uint64(GOLDEN) + values[width - 1 :] if width % 2 else doubled
 
 
 def hash_shingles(texts: Sequence[bytes], width: int) -> Sequences:

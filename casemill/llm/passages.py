@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from casemill.llm.batches import map_batches, map_rows
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.expressions import bind, gaps, whole_text
-from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, mix
+from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, is_among, mix
 from casemill.llm.tables import keyed_rows, stored
 
 CHUNK_WORDS = 64
@@ -225,11 +225,11 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
             for first, after, *_ in passages:
                 is_open[slice(*np.searchsorted(starts, [first, after - repetition.min_words + 1]))] = False
             source_runs = hash_runs(other, length)
-            in_source = np.isin(runs, source_runs)
+            in_source = is_among(runs, source_runs)
             left = is_open | ~in_source
             yield document, passages, starts[left], runs[left].view(np.int64), is_open[left]
             if len(passed_over := runs[is_open & in_source]):
-                yield offer(source, source_offset, source_runs, np.flatnonzero(np.isin(source_runs, passed_over)))
+                yield offer(source, source_offset, source_runs, np.flatnonzero(is_among(source_runs, passed_over)))
 
     return map_rows(candidates, run, _VERIFIED)
 
@@ -273,7 +273,8 @@ def _alike_runs(own: np.ndarray, other: np.ndarray, expected: np.ndarray, repeti
                 continue
         breaks = np.maximum(steps, np.abs(np.diff(there) - 1) + 1)
         worst = np.flatnonzero(breaks == breaks.max())
-        runs += np.split(run, [worst[len(worst) // 2] + 1], axis=1)
+        cut = worst[len(worst) // 2] + 1
+        runs += [run[:, :cut], run[:, cut:]]
 
 
 def _counterparts(own: np.ndarray, other: np.ndarray, expected: np.ndarray) -> np.ndarray:
