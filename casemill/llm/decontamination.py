@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.expressions import NOT_ALPHANUMERIC, bind, covered_length, fold_case, split_words, whole_text
-from casemill.llm.tables import broadcast_if_small, keyed_rows, stored
+from casemill.llm.tables import broadcast_if_small, stored, with_findings
 
 WINDOW_WORDS = 10
 
@@ -114,7 +114,7 @@ def _search(
         .groupBy("key")
         .agg(F.collect_list(F.struct("phrase", "item_ids", "starts")).alias("candidates"))
     )
-    rows = keyed_rows(docs, F.xxhash64(id_column, text_column)).join(stored(candidates), "key", "left")
+    rows = with_findings(docs, F.xxhash64(id_column, text_column), stored(candidates))
     words = split_words(fold_case(whole_text(F.col("row")[text_column])), NOT_ALPHANUMERIC)
     confirmed = bind(words, lambda words: _confirm(words, F.col("candidates"), slop))
     return rows.select("row", F.when(F.isnull("candidates"), F.array()).otherwise(confirmed).alias("matches"))

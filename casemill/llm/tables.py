@@ -51,6 +51,20 @@ def keyed_rows(df: DataFrame, key: Column) -> DataFrame:
     return df.select(key.alias("key"), F.struct("*").alias("row"))
 
 
+def with_findings(df: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+    """:func:`keyed_rows` with the columns of ``findings``, a stored table with one row per ``key``, or with nulls.
+
+    Findings can be of any size, so only their keys are broadcast, and only the rows that have one are shuffled. If the
+    keys are too many for that, all rows are. ``df`` may be read twice and must give the same rows both times.
+    """
+    rows = keyed_rows(df, key)
+    if findings.count() > MAX_BROADCAST_ROWS:
+        return rows.join(findings.hint("merge"), "key", "left")
+    keys = F.broadcast(findings.select("key"))
+    concerned = rows.join(keys, "key", "left_semi").join(findings.hint("merge"), "key")
+    return concerned.unionByName(rows.join(keys, "key", "left_anti"), allowMissingColumns=True)
+
+
 def without_keys(df: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not in the column ``key`` of ``unwanted``."""
     keys = broadcast_if_small(stored(unwanted.select("key").distinct()))
