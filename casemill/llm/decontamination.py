@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents with a positional inverted index, in DataFrame functions only.
 
 The postings of the training words are stored and counted. For each window of a benchmark item, the lists of its two
-rarest words are shifted to the window's start and intersected. The lists of common words, which are most of the
-index, are never joined: the few places that survive are checked word by word against the document itself.
+rarest words are shifted by their distance and intersected, once for all windows that have the same two. The lists of
+common words, which are most of the index, are never joined: the few places that survive are checked word by word
+against the document itself.
 
 Words are runs of anything but ASCII punctuation, controls and spaces, with A to Z in lower case.
 """
@@ -126,15 +127,24 @@ def _terms(windows: DataFrame) -> DataFrame:
 
 
 def _rarest_terms(index: DataFrame, windows: DataFrame) -> DataFrame:
-    """The ``rarest`` and the ``second`` term, with their offsets, of the windows whose words all occur in the index."""
+    """Per ``window`` whose words all occur: its ``rarest`` term at ``offset``, and the ``second`` at a ``distance``.
+
+    Neighbouring windows of an item mostly have the same two terms, and then the same ``pair``.
+    """
     terms = _terms(windows)
     counts = stored(index.groupBy("term").count().join(terms.select("term").distinct(), "term"))
     counted = terms.join(broadcast_if_small(counts), "term", "left").fillna({"count": 0})
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
     ranked = counted.groupBy("window").agg(rarest_first.alias("terms"))
     rarest, second = F.get("terms", 0), F.coalesce(F.get("terms", 1), F.get("terms", 0))
-    probes = ranked.where(rarest["count"] > 0).select("window", rarest.alias("rarest"), second.alias("second"))
-    return broadcast_if_small(stored(probes))
+    probes = ranked.where(rarest["count"] > 0).select(
+        "window",
+        rarest["offset"].alias("offset"),
+        rarest["term"].alias("rarest"),
+        second["term"].alias("second"),
+        (second["offset"] - rarest["offset"]).alias("distance"),
+    )
+    return stored(probes.withColumn("pair", F.xxhash64("rarest", "second", "distance")))
 
 
 def _intersect(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
@@ -143,23 +153,24 @@ def _intersect(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
     The second list is folded into one bitmap per 64 places before it is shuffled. A posting of the first thus meets one
     row per stretch, however often a document is repeated and however full of both words it is.
     """
+    pairs = broadcast_if_small(stored(probes.drop("window", "offset").distinct()))
 
-    def shifted(probe: str, name: str) -> DataFrame:
-        postings = index.join(probes.select("window", f"{probe}.term", f"{probe}.offset"), "term")
-        return postings.select("key", "window", (F.col("position") - F.col("offset")).alias(name))
+    def postings(term: str, position: Column) -> DataFrame:
+        return index.join(pairs.withColumnRenamed(term, "term"), "term").select("key", "pair", position.alias("at"))
 
     def stretch(position: Column) -> Column:
         return F.shiftright(position, 6)
 
-    start, meeting = F.col("start"), ["key", "window", "stretch"]
-    reach = F.explode(F.sequence(stretch(start - slop), stretch(start + slop)))
-    first = shifted("rarest", "start").withColumn("stretch", reach)
-    second = shifted("second", "other").withColumn("stretch", stretch(F.col("other")))
-    bitmaps = second.groupBy(meeting).agg(F.expr("bit_or(shiftleft(1L, other & 63)) AS places"))
-    bit = start - 64 * F.col("stretch")
+    at, meeting = F.col("at"), ["key", "pair", "stretch"]
+    reach = F.explode(F.sequence(stretch(at - slop), stretch(at + slop)))
+    first = postings("rarest", F.col("position")).withColumn("stretch", reach)
+    second = postings("second", F.col("position") - F.col("distance")).withColumn("stretch", stretch(at))
+    bitmaps = second.groupBy(meeting).agg(F.expr("bit_or(shiftleft(1L, at & 63)) AS places"))
+    bit = at - 64 * F.col("stretch")
     bounds = {"low": F.greatest(bit - slop, F.lit(0)), "high": F.least(bit + slop, F.lit(63))}
     met = first.join(bitmaps, meeting).withColumns(bounds)
-    return met.where("shiftleft(shiftrightunsigned(places, low), 63 - high + low) != 0")
+    agreeing = met.where("shiftleft(shiftrightunsigned(places, low), 63 - high + low) != 0")
+    return agreeing.join(broadcast_if_small(probes), "pair").selectExpr("key", "window", "at - offset AS start")
 
 
 def _confirm(words: Column, candidates: Column, slop: int) -> Column:
