@@ -25,7 +25,7 @@ from casemill.llm.batches import map_batches, map_rows
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.expressions import bind, gaps, whole_text
 from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, is_among, mix
-from casemill.llm.tables import keyed_rows, stored
+from casemill.llm.tables import stored, with_findings
 
 CHUNK_WORDS = 64
 _WINDOWS = "id bigint, minhash bigint, centre int, first_start int, last_start int, is_anchor boolean"
@@ -99,7 +99,7 @@ def drop_repeated_passages(
     text = F.col("row")[text_column]
     cut = F.array_join(bind(F.regexp_extract_all(text, F.lit(r"(?:\A\s+)?\S+\s*"), 0), remainder), "")
     row = F.col("row").withField(text_column, F.when(F.isnull("spans"), text).otherwise(cut))
-    return keyed_rows(docs, F.col(id_column)).join(stored(spans), "key", "left").select(F.inline(F.array(row)))
+    return with_findings(docs, F.col(id_column), stored(spans)).select(F.inline(F.array(row)))
 
 
 def _windows(texts: DataFrame, repetition: Repetition) -> DataFrame:
