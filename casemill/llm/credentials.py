@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casemill.llm.batches import map_last_column
 from casemill.llm.expressions import replace_spans, whole_text
-from casemill.llm.tables import keyed_rows, row_key, stored
+from casemill.llm.tables import row_key, stored, with_findings
 from casemill.operators.joins import lookup_join
 
 EXAMPLE, SHARED, WEAK, LIVE = "example", "shared", "weak", "live"
@@ -106,7 +106,7 @@ def redact_secrets(
     """``docs`` with every value that :func:`scan_secrets` finds replaced, except examples. Null texts stay null."""
     found = _secrets_by_key(_scan(docs, ownership, id_column, text_column), ownership)
     spans = found.select("key", F.filter("secrets", lambda secret: secret["verdict"] != EXAMPLE).alias("spans"))
-    rows = keyed_rows(docs, row_key(id_column, text_column)).join(spans, "key", "left")
+    rows = with_findings(docs, row_key(id_column, text_column), spans)
     redacted = replace_spans(F.col("row")[text_column], F.col("spans"), replacement)
     return rows.select(F.inline(F.array(F.col("row").withField(text_column, redacted))))
 
