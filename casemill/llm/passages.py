@@ -9,12 +9,18 @@ In a large corpus every shingle of a passage may first occur in a different docu
 One further function, the anchor, therefore hashes tokens too long to be shared by chance, and its match is enough by
 itself. Even its first window may come from a document that has only a piece of the passage. The true copies are then
 all candidates of that document, so whatever it leaves unexplained in them is hashed exactly and matched among them.
+
+Near copies can be hidden by a first window in the same way. So all stretches whose min-hashes recur, in whichever
+documents, are indexed by shingle. One that still has unexplained shingles is compared with the earlier holders of its
+rarest ones: the first, then ever more, until it is explained or none is left. Stretches in which too little recurs for
+a passage, such as a common line in unique text, are compared with nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +31,15 @@ from casemill.llm.batches import map_batches, map_rows
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.expressions import bind, gaps, whole_text
 from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, is_among, mix
-from casemill.llm.tables import stored, with_findings
+from casemill.llm.tables import broadcast_if_small, stored, with_findings
 
 CHUNK_WORDS = 64
+# Each turn tries this many times more holders of a shingle than the last, so that a few turns reach them all.
+_WIDENING = 32
 _WINDOWS = "id bigint, minhash bigint, centre int, first_start int, last_start int, is_anchor boolean"
 _PASSAGE = "start_word int, end_word int, source_id long, source_start_word int, source_end_word int, similarity double"
 _VERIFIED = f"id long, passages array<struct<{_PASSAGE}>>, starts array<int>, runs array<long>, is_open array<boolean>"
+_PROBES = "id long, stretch int, start int, end int, shingles array<long>, places array<int>"
 
 
 @dataclass(frozen=True)
@@ -78,9 +87,12 @@ def find_repeated_passages(
     """
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text").dropna()
     windows = stored(_windows(texts, repetition))
-    candidates = stored(_agreements(_matches(windows, windows), repetition))
+    matches = stored(_matches(windows, windows).drop("minhash", "centre", "first"))
+    candidates = stored(_agreements(matches.where("id != source OR (is_anchor AND shift != 0)"), repetition))
     verified = stored(_verify(_with_texts(candidates, texts, repetition), repetition))
     passages = _outermost(verified.select("id", F.inline("passages")).union(_among_leftovers(verified, repetition)))
+    recurring = _agreements(matches.withColumn("source", F.col("id")), repetition)
+    passages = _with_later_sources(stored(passages), recurring, texts, repetition)
     return passages.withColumnsRenamed({"source_id": f"source_{id_column}", "id": id_column})
 
 
@@ -144,7 +156,7 @@ def _agreements(matches: DataFrame, repetition: Repetition) -> DataFrame:
     a source has an anchor again, the copies may stem from there, so that stretch is a candidate with itself as source.
     """
     reach = repetition.min_shingles
-    voters = matches.where("id != source OR (is_anchor AND shift != 0)").withColumns(
+    voters = matches.withColumns(
         {
             "shift": F.when(F.col("id") != F.col("source"), F.col("shift")).otherwise(0),
             "votes": F.when(F.col("is_anchor"), repetition.min_agreeing).otherwise(1),
@@ -177,7 +189,9 @@ def _with_texts(candidates: DataFrame, texts: DataFrame, repetition: Repetition)
     a token that a passage has twice can put the alignment off by the distance between the two.
     """
     pieces = F.regexp_extract_all("text", F.lit(rf"(?:\S++\s*+){{1,{CHUNK_WORDS}}}"), 0)
-    chunks = texts.select(F.col("id").alias("owner"), F.posexplode(pieces).alias("chunk", "words"))
+    owners = stored(candidates.select(F.explode(F.array("id", "source")).alias("id")).distinct())
+    wanted = texts.join(broadcast_if_small(owners), "id", "left_semi")
+    chunks = wanted.select(F.col("id").alias("owner"), F.posexplode(pieces).alias("chunk", "words"))
 
     def chunk_of(position: Column) -> Column:
         return F.floor(F.greatest(position, F.lit(0)) / CHUNK_WORDS).cast("int")
@@ -245,6 +259,124 @@ def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
     return chains.selectExpr("id", "start", "end", "source", "start + shift", "end + shift", "1D")
 
 
+def _with_later_sources(found: DataFrame, recurring: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
+    """``found`` and the passages that the ``recurring`` stretches share among themselves where it leaves them open."""
+    stretches = stored(_shingled(recurring, found, texts, repetition))
+    holders = stored(_holders(stretches))
+    seen = holders.where("first < id").groupBy("id", "stretch")
+    counted = seen.agg(F.expr("flatten(collect_list(array(place - stretch, holders, shingle))) AS counts"))
+    waiting = stored(stretches.select("id", "stretch", "firsts").join(counted.hint("merge"), ["id", "stretch"]))
+    for turn in count():
+        probes = stored(_probes(_with_spans(waiting, found), turn, repetition))
+        if probes.isEmpty():
+            return _outermost(found)
+        asked = probes.selectExpr("id", "start", "end", "inline(arrays_zip(shingles, places)) AS (shingle, at)")
+        offered = holders.where(F.col("turn") == turn).withColumnRenamed("id", "source")
+        met = asked.join(offered.hint("merge"), "shingle").where("source < id")
+        shift = F.col("place") - F.col("at")
+        aligned = met.groupBy("id", "source", "start", "end", "stretch").agg(
+            (F.col("start") + F.min(shift)).alias("source_start"), (F.col("end") + F.max(shift)).alias("source_end")
+        )
+        verified = _verify(_with_texts(stored(aligned.drop("stretch")), texts, repetition), repetition)
+        found = found.union(stored(_outermost(verified.select("id", F.inline("passages")))))
+        waiting = stored(waiting.join(probes, ["id", "stretch"], "left_semi"))
+
+
+def _with_spans(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """Each stretch with the ``spans`` of words of the passages that reach into it."""
+    known = found.groupBy("id").agg(F.collect_list(F.array("start_word", "end_word")).alias("spans"))
+    near = "filter(spans, span -> span[0] < stretch + size(firsts) AND span[1] > stretch) AS spans"
+    return stretches.join(known, "id", "left").selectExpr("id", "stretch", "firsts", "counts", near)
+
+
+def _shingled(recurring: DataFrame, found: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
+    """Each stretch with a margin: its first word, distinct ``shingles`` and their ``places``. Exact copies add nothing.
+
+    ``firsts`` tells for every shingle in order where in the stretch it first occurs.
+    """
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for document, text, offset in rows:
+            shingles = hash_shingles([text], repetition.shingle_words).values.view(np.int64)
+            values, places, numbers = np.unique(shingles, return_index=True, return_inverse=True)
+            places = places.astype(np.int32)
+            yield document, offset, values, places + offset, places[numbers]
+
+    copied = found.where("similarity = 1").selectExpr("id AS copy", "start_word", "end_word")
+    novel = stored(recurring.join(copied, F.expr("id = copy AND start_word <= start AND end <= end_word"), "left_anti"))
+    fetched = _with_texts(novel, texts, repetition).groupBy("id", "id_offset")
+    longest = fetched.agg(F.max_by("id_text", F.length("id_text")).alias("text")).select("id", "text", "id_offset")
+    return map_rows(longest, run, "id long, stretch int, shingles array<long>, places array<int>, firsts array<int>")
+
+
+def _holders(stretches: DataFrame) -> DataFrame:
+    """The shingles that several documents have: each ``place``, the ``first`` id, and the number of ``holders``.
+
+    The first holder is tried in ``turn`` 0, and about ``_WIDENING ** n`` holders have been tried after turn n.
+    """
+    held = stretches.selectExpr("id", "stretch", "inline(arrays_zip(shingles, places)) AS (shingle, place)")
+    seen = held.groupBy("shingle").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("holders")
+    )
+    shared = stored(seen.where("first != last").drop("last"))
+    rank = F.greatest(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / (1 << 32) * F.col("holders"), F.lit(2))
+    turn = F.when(F.col("id") == F.col("first"), 0).otherwise(F.ceil(F.log(float(_WIDENING), rank)))
+    return held.join(shared, "shingle").withColumn("turn", turn)
+
+
+def _probes(stretches: DataFrame, turn: int, repetition: Repetition) -> DataFrame:
+    """The words in which a passage could hold an unexplained shingle, and the ``shingles`` that lead to its source.
+
+    All that a passage shares with its source is at least as common as the rarest shingle it shares. A shingle is
+    therefore asked for only where those as common, to a power of two, leave room for a passage.
+    """
+    width, exhausted = repetition.shingle_words, max(2, _WIDENING ** (turn - 1)) if turn else 0
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for document, offset, firsts, counts, spans in rows:
+            places, numbers, hashes = np.array(counts, np.int64).reshape(-1, 3).T
+            firsts, known = np.array(firsts), np.zeros((2, len(firsts)), np.int64)
+            known[:, places] = numbers, hashes
+            holders, shingles = known[:, firsts]
+            is_open, levels = holders > 0, np.frexp(holders)[1]
+            for first, after in spans or ():
+                is_open[max(first - offset, 0) : max(after - offset - width + 1, 0)] = False
+            for level in distinct(levels[(holders > exhausted) & (levels <= levels[is_open].max(initial=0))]):
+                is_common, is_asked = levels >= level, (levels == level) & (holders > exhausted)
+                for low, high in _room_for_passages(is_common, firsts, repetition):
+                    asked = low + np.flatnonzero(is_asked[low:high])
+                    if len(asked) and (is_open[low:high] & is_common[low:high]).any():
+                        values, chosen = np.unique(shingles[asked], return_index=True)
+                        at = (offset + asked[chosen]).astype(np.int32)
+                        yield document, offset, offset + low, offset + high + width - 1, values, at
+
+    return map_rows(stretches, run, _PROBES)
+
+
+def _room_for_passages(is_shared: np.ndarray, firsts: np.ndarray, repetition: Repetition) -> list[tuple]:
+    """The spans of shingles that hold every passage there can be, if its source has at most the shared shingles.
+
+    A gap counts on both sides, since the source needs shingles of its own to get from one edge of it to the other.
+    """
+    at, spare = np.arange(len(firsts)), 100 - repetition.percent
+    is_lacking = ~is_shared & (at == firsts)
+    lacking = np.cumsum(is_lacking)
+    in_gap = lacking - np.maximum.accumulate(lacking * is_shared)
+    costs = 1 + ((in_gap > 1) & (in_gap <= repetition.shingle_words))
+    # However often the shared shingles repeat, each makes up for a gap only once.
+    costs[repetition.percent * in_gap > spare * len(distinct(firsts[is_shared]))] = 100 * len(firsts)
+    gains = np.where(is_shared, spare, -repetition.percent * costs * is_lacking)
+    shared, totals = np.flatnonzero(is_shared), np.concatenate([[0], np.cumsum(gains)])
+    best_ahead = np.maximum.accumulate(totals[shared + 1][::-1])[::-1]
+    ends = shared[np.searchsorted(-best_ahead, -totals[shared], "right") - 1] + 1
+    is_long = ends - shared >= repetition.min_shingles
+    if not is_long.any():
+        return []
+    starts, ends = shared[is_long], np.maximum.accumulate(ends[is_long])
+    apart = starts[1:] >= ends[:-1]
+    return list(zip(starts[np.append(True, apart)], ends[np.append(apart, True)]))
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """The passages that lie within no other of their document; of equal ones, that with the earliest source."""
     in_order = Window.partitionBy("id").orderBy("start_word", F.desc("end_word"), *passages.columns[3:])

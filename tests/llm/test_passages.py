@@ -67,6 +67,28 @@ def test_an_earlier_piece_of_a_passage_does_not_hide_its_copies(table):
     assert_rows(find_repeated_passages(table(DOCS, numbered(texts))), expected)
 
 
+def test_earlier_pieces_of_a_passage_do_not_hide_its_near_copies(table):
+    texts, expected = [], []
+    for number, pieces in enumerate([1, 1, 1, 2, 40] * 3):
+        passage = prose(number, 54)
+        texts += [passage[:49] + prose(f"a{number}.{piece}", 30) for piece in range(pieces)]
+        texts += [passage, edited(passage, [27])]
+        expected.append((len(texts), 0, 54, len(texts) - 1, 0, 54, 45 / 55))
+    assert_rows(find_repeated_passages(table(DOCS, numbered(texts))), expected)
+
+
+def test_a_near_copy_is_found_when_its_source_is_the_first_to_have_none_of_its_shingles(table):
+    texts, expected = [], []
+    for number, (scrap, copies) in enumerate([(5, 1), (6, 1), (20, 1), (49, 40)]):
+        passage = prose(number, 54)
+        for start in list(range(55 - scrap)) * copies:
+            around = [f"filler{len(texts)}.{place}" for place in range(60)]
+            texts.append(around[:30] + passage[start : start + scrap] + around[30:])
+        texts += [passage, edited(passage, [27])]
+        expected.append((len(texts), 0, 54, len(texts) - 1, 0, 54, 45 / 55))
+    assert_rows(find_repeated_passages(table(DOCS, numbered(texts))), expected)
+
+
 def test_a_passage_whose_shingles_each_occur_earlier_elsewhere_is_found(table):
     texts, expected = [], []
     for number, scrap in enumerate([5, 6, 12, 20] * 2):
