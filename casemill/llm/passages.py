@@ -46,8 +46,9 @@ _PROBES = "id long, stretch int, start int, end int, shingles array<long>, place
 class Repetition:
     """What counts as a repeated passage, and how hard it is searched for.
 
-    A passage has at least ``min_words``, begins and ends with a shingle of its source, never skips more than
-    ``max_gap_words`` of its own, and its shingle set is at least ``percent`` like the source's. It is examined if
+    A passage has at least ``min_words``, begins and ends with a shingle of its source, and its shingle set is at least
+    ``percent`` like the source's. Where it skips more than ``max_gap_words`` of its own it is reported in pieces, if
+    each of them is a passage too, and otherwise whole. It is examined if
     the anchor, or ``min_agreeing`` of the ``hash_functions``, give some ``min_words`` of it the source's min-hash. An
     exact copy always is; for the shortest and least alike passage the defaults agree 99 times in 100.
     """
@@ -390,19 +391,29 @@ def _alike_runs(own: np.ndarray, other: np.ndarray, expected: np.ndarray, repeti
     A run of shared shingles that does not qualify is cut where it is most broken, so an exact run is never cut.
     """
     width = repetition.shingle_words
+
+    def passage(run: np.ndarray) -> tuple | None:
+        here, there = run
+        if here[-1] - here[0] + 1 < repetition.min_shingles:
+            return None
+        ours, theirs = distinct(own[here[0] : here[-1] + 1]), distinct(other[there.min() : there.max() + 1])
+        union = len(distinct(np.concatenate([ours, theirs])))
+        common = len(ours) + len(theirs) - union
+        if 100 * common < repetition.percent * union:
+            return None
+        return (here[0], here[-1] + width), (there.min(), there.max() + width), common / union
+
     runs = [_counterparts(own, other, expected)] if len(own) and len(other) else []
     while runs:
         here, there = run = runs.pop()
         if not len(here) or here[-1] - here[0] + 1 < repetition.min_shingles:
             continue
         steps = np.diff(here)
-        if steps.max() <= repetition.max_gap_words + width:
-            ours, theirs = distinct(own[here[0] : here[-1] + 1]), distinct(other[there.min() : there.max() + 1])
-            union = len(distinct(np.concatenate([ours, theirs])))
-            common = len(ours) + len(theirs) - union
-            if 100 * common >= repetition.percent * union:
-                yield (here[0], here[-1] + width), (there.min(), there.max() + width), common / union
-                continue
+        if whole := passage(run):
+            skips = np.flatnonzero(steps > repetition.max_gap_words + width) + 1
+            pieces = [passage(piece) for piece in np.split(run, skips, axis=1)] if len(skips) else [whole]
+            yield from pieces if all(pieces) else [whole]
+            continue
         breaks = np.maximum(steps, np.abs(np.diff(there) - 1) + 1)
         worst = np.flatnonzero(breaks == breaks.max())
         cut = worst[len(worst) // 2] + 1

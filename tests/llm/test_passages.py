@@ -58,6 +58,15 @@ def test_near_copies_are_found_and_every_report_is_true(table):
     assert len({row.doc_id for row in found}) >= 147
 
 
+def test_a_long_insertion_splits_a_passage_only_if_no_piece_is_lost(table):
+    first, second, long, extra = prose(1, 90), prose(2, 90), prose(3, 120), prose(4, 33)
+    texts = [first, first[:45] + extra[:11] + first[45:], second[:45] + extra[11:22] + second[45:], second]
+    texts += [long, long[:60] + extra[22:] + long[60:]]
+    whole = [(2, 0, 101, 1, 0, 90, 82 / 101), (4, 0, 90, 3, 0, 101, 82 / 101)]
+    pieces = [(6, 0, 60, 5, 0, 60, 1.0), (6, 71, 131, 5, 60, 120, 1.0)]
+    assert_rows(find_repeated_passages(table(DOCS, numbered(texts))), whole + pieces)
+
+
 def test_an_earlier_piece_of_a_passage_does_not_hide_its_copies(table):
     texts, expected = [], []
     for number, length in enumerate([50, 51, 52] * 10):
