@@ -91,13 +91,23 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document holds credentials. A source counts as an owner, and a document as a repository."""
+    """Where every document holds credentials. A source counts as an owner, and a document as a repository.
+
+    The span of a base kind is its whole match, so that of an assignment begins at the name.
+    """
+    kinds = F.lit([detector.kind for detector in credentials.DETECTORS])
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def span(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(*BASE_SECRET_KINDS), secret["match_start"]).otherwise(secret["start"])
+        text = F.concat_ws(":", kind, start, secret["end"])
+        return F.struct(start.alias("start"), F.array_position(kinds, kind).alias("rank"), text.alias("text"))
+
     def joined(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(found, span))["text"], ",")
 
     return credentials.scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -90,12 +90,25 @@ def test_secret_spans(spark, data_dir, documents):
     ]
     expected = []
     for number, text in documents:
-        found = [[(kind, *m.span(1)) for m in re.finditer(p, text) if len(m[1]) >= least] for kind, p, least in kinds]
+        found = [[(kind, *m.span()) for m in re.finditer(p, text) if len(m[1]) >= least] for kind, p, least in kinds]
         spans = ",".join("{}:{}:{}".format(*span) for span in sorted(sum(found, []), key=lambda span: span[1]))
         expected.append((number, *map(len, found), digest(spans), spans))
     assert_rows(queries.secret_spans(spark, data_dir).drop("n_live", "n_shared", "n_examples"), expected)
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, table, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        f"😀 Token = 'AKIA{'Z' * 16}'": (1, 1, 0, "assign:2:31,access:11:31"),
+        f"{'0' * 23}api_key:{'f' * 24}": (1, 0, 2, "hex:0:24,assign:23:55,hex:31:55"),
+        "password=short": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    table("doc_id long, text string", enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(number, *counts, digest(spans), spans) for number, (*counts, spans) in enumerate(cases.values())]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)).drop("n_live", "n_shared", "n_examples"), expected)
+
+
 def test_page_texts_are_the_articles(spark, data_dir):
     expected = []
     for page in input_rows(data_dir, "pages"):
