@@ -154,6 +154,21 @@ def test_the_views_clean_awkward_rows_as_the_jobs_do(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.newSession().table("odd_intermediate.int_requests_enriched"), odd_dir, ENRICH_REQUESTS)
 
 
+def test_the_figures_of_both_views_clean_the_raw_extract_once(spark, data_dir, tmp_path, capsys):
+    store = Store(spark, str(tmp_path), in_catalog=True, catalog_prefix="once_")
+    tables = {name: read_input(spark, data_dir, name) for name in RAW_TABLES}
+    extract = tables["service_requests"]
+    tables["service_requests"] = extract.select(*[extract[name].cast("string") for name in extract.columns])
+    store.replace_all({f"raw.{name}": rows for name, rows in tables.items()})
+    views.create_staging_views(store)
+    views.create_enriched_view(store)
+    figures = views.published_figures(spark, store)
+    assert len({row.object_name for row in figures.collect()}) == 2
+    figures.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("row_number(), 1, Partial") == 1
+
+
 def test_reconciling_finds_a_lost_or_doubled_row_of_the_stored_fact(spark, odd_dir, store):
     assert_rows(warehouse.reconcile_warehouse(spark, odd_dir, store).groupBy("status").count(), [("pass", 9)])
     fact = store.read(marts.FACT)
