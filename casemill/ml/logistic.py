@@ -93,16 +93,22 @@ def _derivatives(
 ) -> _Derivatives:
     """Evaluate every row of ``coefficients``, intercept first, in one scan. Each row of ``df`` has its ``_copies``."""
     models, size = coefficients.shape
+    # The Hessian is symmetric, so only one half is summed.
+    first, second = np.triu_indices(size)
 
     def statistic(rows: np.ndarray) -> np.ndarray:
-        design, sign, copies = np.column_stack([np.ones(len(rows)), rows[:, 2:]]), 2 * rows[:, :1] - 1, rows[:, 1:2]
-        right = 1 / (1 + np.exp(np.minimum(-coefficients @ (design * sign).T, 700)))
-        wrong, counted = 1 - right, design * copies
-        outer = (design[:, :, None] * counted[:, None, :]).reshape(len(rows), -1)
-        return np.hstack([np.log(right + log_guard) @ -copies, wrong @ (counted * -sign), (right * wrong) @ outer])
-
-    sums = sum_over_rows(df, [label, "_copies", *inputs], statistic, (models, 1 + size + size * size))
-    return _Derivatives(sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(models, size, size))
+        design, sign, copies = np.vstack([np.ones(len(rows)), rows.T[2:]]), 2 * rows[:, 0] - 1, rows[:, 1]
+        right = 1 / (1 + np.exp(np.minimum(-coefficients @ (design * sign), 700)))
+        wrong, counted, outer = 1 - right, design * copies, np.empty((len(first), len(rows)))
+        for axis, at in enumerate(np.flatnonzero(first == second)):
+            np.multiply(design[axis], counted[axis:], out=outer[at : at + size - axis])
+        loss = np.log(right + log_guard) @ -copies
+        return np.column_stack([loss, wrong @ (counted * -sign).T, (right * wrong) @ outer.T])
+
+    sums = sum_over_rows(df, [label, "_copies", *inputs], statistic, (models, 1 + size + len(first)))
+    hessian = np.empty((models, size, size))
+    hessian[:, first, second] = hessian[:, second, first] = sums[:, size + 1 :]
+    return _Derivatives(sums[:, 0], sums[:, 1 : size + 1], hessian)
 
 
 def fit_subsets(

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from casemill.plans import audits, exports, marts, reports, staging, visits
+from casemill.plans import audits, exports, features, marts, reports, staging, visits
 
 
 def plan_of(df):
@@ -46,6 +46,10 @@ def test_only_the_needed_columns_are_read(spark, data_dir):
     assert "ReadSchema: struct<request_id:bigint,status:string>" in plan and "EqualTo(outcome,Fixed)" in plan
 
 
+def test_a_pass_over_the_labelled_rows_reads_only_its_columns(spark, data_dir):
+    assert "ReadSchema: struct<sla_met:int>" in plan_of(features.labelled_rows(spark, data_dir).select("sla_met"))
+
+
 @pytest.mark.parametrize(
     "job",
     [visits.visit_distances, visits.visit_url_fields, exports.unpivot_requests, exports.request_surrogate_keys],
