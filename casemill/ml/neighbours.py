@@ -11,16 +11,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casemill.ml import regions
-from casemill.ml.blocks import row_blocks, squared_distances
-from casemill.operators.joins import compare_group_counts, lookup_join
+from casemill.ml.blocks import as_matrix, row_blocks, squared_distances
+from casemill.operators.joins import compare_group_counts
 from casemill.operators.ranking import top_k
 from casemill.operators.sampling import SEED
-from casemill.scratch import checkpoint
+from casemill.scratch import checkpoint, columnar_checkpoint
 from casemill.session import shuffle_partitions
 
 MAX_REGIONS = 2**15
@@ -29,8 +28,9 @@ ROWS_PER_REGION = 200_000
 ROWS_PER_TASK = 400_000
 ROWS_PER_SUBREGION = 96
 
+_AXIS = "axis_"
 _FOUND = (
-    "point array<double>, reach double, elsewhere array<int>, distance array<double>, id array<bigint>, "
+    "_query bigint, is_first boolean, reach double, elsewhere array<int>, distance array<double>, id array<bigint>, "
     "label array<bigint>"
 )
 
@@ -43,20 +43,25 @@ def nearest_neighbours(
     They come nearest first; among equally near rows any may be chosen. Inputs must be complete, and ``key`` and
     ``label`` integers.
     """
-    point = F.array(*[F.col(name).cast("double") for name in inputs]).alias("point")
-    # Rows at the same point are interchangeable, so k of them can stand for any number, and equal queries for one.
-    rows = known.select(point, F.col(key).cast("bigint").alias("id"), F.col(label).cast("bigint").alias("label"))
-    candidates = checkpoint(top_k(rows, k, ["id"], ["point"]).drop("position"))
+    # Spark sorts and joins plain columns far faster than arrays, so points travel as columns and queries are numbered.
+    point = [F.col(name).cast("double").alias(f"{_AXIS}{number}") for number, name in enumerate(inputs)]
+    rows = known.select(*point, F.col(key).cast("bigint").alias("id"), F.col(label).cast("bigint").alias("label"))
+    # Rows at the same point are interchangeable, so k of them can stand for any number.
+    candidates = checkpoint(top_k(rows, k, ["id"], _axes(rows)).drop("position"))
     division = _divide_space(candidates, k)
-    candidates = checkpoint(_with_region(candidates, division))
-    places = _with_region(queries.select(point).distinct(), division).withColumn("reach", F.lit(float("inf")))
+    candidates = columnar_checkpoint(_with_region(candidates, division))
+    numbered = columnar_checkpoint(queries.withColumn("_query", F.monotonically_increasing_id()))
+    places = _with_region(numbered.select("_query", *point), division).withColumn("reach", F.lit(float("inf")))
 
-    at_home = checkpoint(_search(candidates, checkpoint(places), k, division))
-    visits = at_home.select("point", F.explode("elsewhere").alias("region"), "reach")
+    at_home = checkpoint(_search(candidates, columnar_checkpoint(places), k, division))
+    visits = at_home.select("_query", *_axes(rows), F.explode("elsewhere").alias("region"), "reach")
     abroad = _search(candidates, visits, k, regions.UNDIVIDED)
-    found = F.flatten(F.collect_list(F.arrays_zip("distance", "id", "label")))
-    nearest = at_home.unionByName(abroad).groupBy("point").agg(F.slice(F.sort_array(found), 1, k).alias("neighbours"))
-    return lookup_join(queries.select("*", point), nearest, "point").drop("point")
+    found = F.arrays_zip("distance", "id", "label")
+    others = at_home.where("NOT is_first").unionByName(abroad).where(F.size("id") > 0)
+    further = others.groupBy("_query").agg(F.flatten(F.collect_list(found)).alias("further"))
+    best = F.slice(F.sort_array(F.concat(found, F.coalesce("further", F.array()))), 1, k).alias("neighbours")
+    nearest = at_home.where("is_first").join(further.hint("merge"), "_query", "left").select("_query", best)
+    return numbered.join(nearest.hint("merge"), "_query", "left").drop("_query")
 
 
 def knn_classify(
@@ -72,8 +77,12 @@ def knn_classify(
     return nearest_neighbours(known, queries, inputs, key, label, k).withColumn("predicted", winner["label"])
 
 
+def _axes(rows: DataFrame | pa.RecordBatch | pa.Table) -> list[str]:
+    return [name for name in rows.schema.names if name.startswith(_AXIS)]
+
+
 def _points(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.asarray(pc.list_flatten(batch["point"])).reshape(batch.num_rows, -1 if batch.num_rows else 0)
+    return np.ascontiguousarray(as_matrix(batch, _axes(batch)))
 
 
 def _divide_space(candidates: DataFrame, k: int) -> regions.Division:
@@ -82,7 +91,7 @@ def _divide_space(candidates: DataFrame, k: int) -> regions.Division:
     wanted = min(MAX_REGIONS, max(2 * shuffle_partitions(spark), size // ROWS_PER_REGION))
     per_region = max(SAMPLE_PER_REGION, k)
     fraction = min(1.0, 1.5 * wanted * per_region / max(size, 1))
-    sample = candidates.sample(fraction=fraction, seed=SEED).select("point").toArrow()
+    sample = candidates.sample(fraction=fraction, seed=SEED).select(*_axes(candidates)).toArrow()
     return regions.divide(np.unique(_points(sample), axis=0), per_region)
 
 
@@ -115,13 +124,13 @@ def _in_tasks(queries: DataFrame, candidates: DataFrame) -> tuple[GroupedData, G
             .groupBy("region", "part_0", "part_1")
         )
 
-    return grouped(queries, 0, "point"), grouped(candidates, 1, "id")
+    return grouped(queries, 0, "_query"), grouped(candidates, 1, "id")
 
 
 def _search(candidates: DataFrame, queries: DataFrame, k: int, onward: regions.Division) -> DataFrame:
     """Each query's nearest candidates of its ``region`` within its ``reach``, and the ``onward`` regions to try.
 
-    Only the first part of a region's candidates names onward regions, so that none is visited twice.
+    Only the part of a region's candidates that ``is_first`` names onward regions, so that none is visited twice.
     """
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -133,7 +142,8 @@ def _search(candidates: DataFrame, queries: DataFrame, k: int, onward: regions.D
         offsets = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
         return pa.table(
             {
-                "point": asked["point"].cast(pa.list_(pa.float64())),
+                **{name: asked[name] for name in (*_axes(asked), "_query")},
+                "is_first": np.full(len(points), not is_later_part),
                 "reach": reach,
                 "elsewhere": _regions_to_visit(regions.UNDIVIDED if is_later_part else onward, points, reach),
                 "distance": pa.ListArray.from_arrays(offsets, distances[found]),
@@ -142,7 +152,8 @@ def _search(candidates: DataFrame, queries: DataFrame, k: int, onward: regions.D
         )
 
     asking, offering = _in_tasks(queries, candidates)
-    return asking.cogroup(offering).applyInArrow(search, _FOUND)
+    schema = ", ".join([*(f"{name} double" for name in _axes(queries)), _FOUND])
+    return asking.cogroup(offering).applyInArrow(search, schema)
 
 
 def _regions_to_visit(division: regions.Division, points: np.ndarray, reach: np.ndarray) -> pa.Array:

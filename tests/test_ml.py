@@ -173,3 +173,14 @@ def test_neighbours_equal_an_exhaustive_search(table, monkeypatch, known_rows, r
         assert len(set(ids)) == min(k, known_rows)
         assert exact[ids] == pytest.approx(np.sort(exact)[:k])
         assert query.predicted == np.bincount(np.array(ids) % 3).argmax()
+
+
+def test_neighbours_reach_repeated_and_unnamed_queries_without_a_shuffle_by_array(table, capsys):
+    schema = "id long, a double, label int"
+    known = table(schema, [(n, float(n), n % 2) for n in range(200)])
+    asked = table(schema, [(None, 0.0, 0), (None, 99.4, 0), (7, 99.4, 0), (7, 99.4, 0)])
+    found = neighbours.nearest_neighbours(known, asked, ["a"], "id", "label", 2)
+    answers = Counter((row.id, *(neighbour.id for neighbour in row.neighbours)) for row in found.collect())
+    assert answers == {(None, 0, 1): 1, (None, 99, 100): 1, (7, 99, 100): 2}
+    found.explain()
+    assert "hashpartitioning(point" not in capsys.readouterr().out
