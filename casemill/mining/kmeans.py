@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.mining.cells import summarise_points
-from casemill.ml.blocks import squared_distances, sum_over_rows
+from casemill.ml.blocks import PackedRows, squared_distances
 from casemill.operators.sampling import SEED
 
 SUMMARY_TOLERANCE = 0.03
@@ -76,8 +76,12 @@ def _in_order(centres: np.ndarray) -> np.ndarray:
 def _cluster_sums(points: np.ndarray, weights: np.ndarray | float, centres: np.ndarray) -> np.ndarray:
     """For each centre, over the points nearest to it: their weight, squared distances and coordinates, summed."""
     distances = squared_distances(centres, points)
-    membership = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-    return membership @ np.column_stack([np.ones(len(points)), distances.min(axis=0), points])
+    least = distances.min(axis=0)
+    is_nearest, is_free = distances == least, np.ones(len(points), bool)
+    for members in is_nearest:
+        members &= is_free
+        is_free ^= members
+    return (is_nearest * weights) @ np.vstack([np.ones(len(points)), least, points.T]).T
 
 
 def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -105,9 +109,9 @@ def _settle(sites: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.nda
 
 def _finish(df: DataFrame, columns: Sequence[str], starts: Sequence[np.ndarray]) -> list[Clustering]:
     """Lloyd's iterations on all points, advancing every unfinished run in each scan."""
-    moving, results = dict(enumerate(starts)), {}
+    packed, moving, results = PackedRows(df, columns), dict(enumerate(starts)), {}
     for _ in range(MAX_ITERATIONS):
-        for (run, centres), sums in zip(list(moving.items()), _scan(df, columns, list(moving.values()))):
+        for (run, centres), sums in zip(list(moving.items()), _scan(packed, list(moving.values()))):
             points, inertia = sums[:, :2].sum(axis=0)
             results[run] = Clustering(columns, _in_order(centres), float(inertia), int(points))
             moving[run] = _means(sums, centres)
@@ -118,11 +122,11 @@ def _finish(df: DataFrame, columns: Sequence[str], starts: Sequence[np.ndarray])
     raise ArithmeticError(f"k-means did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _scan(df: DataFrame, columns: Sequence[str], runs: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _scan(packed: PackedRows, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The :func:`_cluster_sums` of all points for each run's centres."""
 
     def statistic(points: np.ndarray) -> np.ndarray:
         return np.vstack([_cluster_sums(points, 1.0, centres) for centres in runs])
 
     ends = np.cumsum([len(centres) for centres in runs])
-    return np.split(sum_over_rows(df, columns, statistic, (ends[-1], len(columns) + 2)), ends[:-1])
+    return np.split(packed.sum(statistic, (ends[-1], packed.width + 2), max(map(len, runs))), ends[:-1])

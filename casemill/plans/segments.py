@@ -15,7 +15,7 @@ from casemill.plans.inputs import Inputs
 from casemill.plans.marts import INPUTS
 from casemill.plans.registry import job
 from casemill.reporting import report
-from casemill.scratch import checkpoint
+from casemill.scratch import columnar_checkpoint
 from casemill.session import small_table
 
 PLANE = ("pc1", "pc2")
@@ -23,7 +23,7 @@ PLANE = ("pc1", "pc2")
 
 def _projected(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The requests that have all their inputs, with those inputs and their coordinates in the plane."""
-    complete = checkpoint(modelling_table(spark, data_dir).select(KEY, *INPUTS).dropna())
+    complete = columnar_checkpoint(modelling_table(spark, data_dir).select(KEY, *INPUTS).dropna())
     components = pca(complete, INPUTS, len(PLANE))
     report("request_components", variance_shares=components.variance_shares.tolist())
     return complete.withColumns(components.coordinates())
