@@ -35,11 +35,11 @@ class Clustering:
 
     def nearest(self) -> Column:
         """A row's ``squared_distance`` to its nearest centre, and that centre's number from 0 as ``cluster``."""
-        options = [
-            F.struct(sum((F.col(name) - at) ** 2 for name, at in zip(self.columns, centre)), F.lit(number))
-            for number, centre in enumerate(self.centres.tolist())
-        ]
-        return F.array_min(F.array(*options).cast("array<struct<squared_distance: double, cluster: int>>"))
+        squares = [sum((F.col(name) - at) ** 2 for name, at in zip(self.columns, own)) for own in self.centres.tolist()]
+        distances = F.array(*squares).cast("array<double>")
+        least = F.array_min(distances)
+        cluster = F.zeroifnull(F.array_position(distances, least) - 1).cast("int")
+        return F.struct(least.alias("squared_distance"), cluster.alias("cluster"))
 
 
 def kmeans(df: DataFrame, columns: Sequence[str], k: int, starts: int = 10, seed: int = SEED) -> Clustering:

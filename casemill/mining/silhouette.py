@@ -20,6 +20,9 @@ from casemill.ml.blocks import as_matrix, row_blocks, squared_distances
 
 TOLERANCE = 0.035
 
+# The spread, as a share of a cell's squared distance from the mean, that hides the rounding of a matrix product.
+_LEAST_SPREAD = 1e-8
+
 
 def with_silhouettes(
     df: DataFrame, columns: Sequence[str], clusterings: Mapping[str, str], tolerance: float = TOLERANCE
@@ -37,18 +40,14 @@ def with_silhouettes(
     labels = {name: np.asarray(cells.table[cluster]) for name, cluster in clusterings.items()}
     clusters = {name: np.unique(own) for name, own in labels.items()}
     weights = {name: (own[:, None] == clusters[name]) * sizes[:, None] for name, own in labels.items()}
+    all_weights, ends = np.hstack(list(weights.values())), np.cumsum([len(own) for own in clusters.values()])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = as_matrix(batch, columns)
-            sums = {name: np.zeros((len(points), len(own))) for name, own in clusters.items()}
-            for block in row_blocks(len(points), len(centres)):
-                distances = np.sqrt(squared_distances(points[block], centres) + lateral)
-                for name, weight in weights.items():
-                    sums[name][block] = distances @ weight
-            for name, cluster in clusterings.items():
+            sums = _distance_sums(as_matrix(batch, columns), centres, lateral, all_weights)
+            for (name, cluster), to_clusters in zip(clusterings.items(), np.hsplit(sums, ends[:-1])):
                 own = np.searchsorted(clusters[name], np.asarray(batch[cluster]))
-                scores = _silhouettes(sums[name], weights[name].sum(axis=0), own)
+                scores = _silhouettes(to_clusters, weights[name].sum(axis=0), own)
                 batch = batch.append_column(name, pa.array(scores, from_pandas=True))
             yield batch
 
@@ -65,6 +64,28 @@ def mean_silhouettes(
     return scored.agg(*[F.avg(f"{name}_score").alias(name) for name in clusters]).first().asDict()
 
 
+def _distance_sums(points: np.ndarray, centres: np.ndarray, lateral: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each point's distances to the cells, summed under each column of ``weights``.
+
+    One matrix product gives the squared distances. Its rounding only shows beside a cell with next to no spread, so
+    such cells are measured coordinate by coordinate.
+    """
+    origin = np.average(centres, axis=0, weights=weights.sum(axis=1))
+    moved, sites = points - origin, centres - origin
+    lengths = np.square(sites).sum(axis=1)
+    is_wide = lateral > _LEAST_SPREAD * lengths
+    left = np.column_stack([moved, np.square(moved).sum(axis=1), np.ones(len(points))])
+    right = np.ascontiguousarray(np.column_stack([-2 * sites, np.ones(len(sites)), lengths + lateral])[is_wide].T)
+    wide_weights, sums = weights[is_wide], np.empty((len(points), weights.shape[1]))
+    for block in row_blocks(len(points), len(wide_weights)):
+        squares = left[block] @ right
+        sums[block] = np.sqrt(squares, out=squares) @ wide_weights
+    centres, lateral, weights = centres[~is_wide], lateral[~is_wide], weights[~is_wide]
+    for block in row_blocks(len(points), len(centres)):
+        sums[block] += np.sqrt(squared_distances(points[block], centres) + lateral) @ weights
+    return sums
+
+
 def _silhouettes(distance_sums: np.ndarray, cluster_sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Scores from each point's summed distance to every cluster and the number of its own."""
     if len(cluster_sizes) < 2:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemill.mining import baskets
 from casemill.mining.cells import summarise_points
 from casemill.mining.kmeans import _contenders, kmeans
-from casemill.mining.silhouette import with_silhouettes
+from casemill.mining.silhouette import _distance_sums, with_silhouettes
 from casemill.mining.ward import ward_hierarchy
 from casemill.plans import associations
 from casemill.plans.analyst_sql import WITH_CLEANED
@@ -57,6 +57,13 @@ def test_every_distinct_start_is_finished_and_must_converge(table, blobs, monkey
         kmeans(table("x double, y double", points), PLANE, 9)
 
 
+def test_distances_to_cells_stay_precise_far_from_the_origin_and_on_a_cell_without_spread(blobs):
+    points = blobs[0][::40] + 1e6
+    lateral, weights = np.arange(len(points)) % 2 * 0.01, np.eye(len(points))
+    expected = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2) + lateral)
+    assert _distance_sums(points, points, lateral, weights) == pytest.approx(expected, rel=1e-9, abs=0)
+
+
 def test_ward_stays_near_exact_with_far_more_points_than_cells(table):
     points = np.random.default_rng(5).uniform(size=(8000, 2)) * [3, 1]
     df, costs = table("x double, y double", points), brute_force.ward_costs(points)
