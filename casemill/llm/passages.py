@@ -32,10 +32,13 @@ from casemill.llm.compact_windows import compact_windows
 from casemill.llm.expressions import bind, gaps, whole_text
 from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, is_among, mix
 from casemill.llm.tables import broadcast_if_small, stored, with_findings
+from casemill.scratch import discard
 
 CHUNK_WORDS = 64
 # Each turn tries this many times more holders of a shingle than the last, so that a few turns reach them all.
 _WIDENING = 32
+# Short texts are hashed this many bytes at a time: enough to share the cost of a call, and few enough for the cache.
+_HASHED_BYTES = 1 << 16
 _WINDOWS = "id bigint, minhash bigint, centre int, first_start int, last_start int, is_anchor boolean"
 _PASSAGE = "start_word int, end_word int, source_id long, source_start_word int, source_end_word int, similarity double"
 _VERIFIED = f"id long, passages array<struct<{_PASSAGE}>>, starts array<int>, runs array<long>, is_open array<boolean>"
@@ -88,12 +91,17 @@ def find_repeated_passages(
     """
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text").dropna()
     windows = stored(_windows(texts, repetition))
-    matches = stored(_matches(windows, windows).drop("minhash", "centre", "first"))
+    shared = _first_windows(windows)
+    matches = stored(_matches(windows, shared).drop("minhash", "centre", "first"))
+    discard(windows, shared)
     candidates = stored(_agreements(matches.where("id != source OR (is_anchor AND shift != 0)"), repetition))
+    recurring = stored(_agreements(matches.withColumn("source", F.col("id")), repetition))
+    discard(matches)
     verified = stored(_verify(_with_texts(candidates, texts, repetition), repetition))
-    passages = _outermost(verified.select("id", F.inline("passages")).union(_among_leftovers(verified, repetition)))
-    recurring = _agreements(matches.withColumn("source", F.col("id")), repetition)
-    passages = _with_later_sources(stored(passages), recurring, texts, repetition)
+    leftovers = _among_leftovers(verified, repetition)
+    found = stored(_outermost(verified.select("id", F.inline("passages")).union(leftovers)))
+    discard(candidates, verified)
+    passages = _with_later_sources(found, recurring, texts, repetition)
     return passages.withColumnsRenamed({"source_id": f"source_{id_column}", "id": id_column})
 
 
@@ -143,10 +151,14 @@ def _windows(texts: DataFrame, repetition: Repetition) -> DataFrame:
     return map_batches(texts.withColumn("text", F.col("text").cast("binary")), run, _WINDOWS)
 
 
-def _matches(windows: DataFrame, among: DataFrame) -> DataFrame:
-    """The windows whose hash several documents have: with the first as ``source``, and the ``shift`` to its place."""
-    seen = among.groupBy("minhash").agg(F.min(F.struct("id", "centre")).alias("first"), F.max("id").alias("last"))
-    shared = stored(seen.where("first.id != last").drop("last"))
+def _first_windows(windows: DataFrame) -> DataFrame:
+    """The stored hashes that several documents have, each with the id and centre of its ``first`` window."""
+    seen = windows.groupBy("minhash").agg(F.min(F.struct("id", "centre")).alias("first"), F.max("id").alias("last"))
+    return stored(seen.where("first.id != last").drop("last"))
+
+
+def _matches(windows: DataFrame, shared: DataFrame) -> DataFrame:
+    """The windows whose hash is ``shared``: with its first document as ``source``, and the ``shift`` to its place."""
     return windows.join(shared, "minhash").selectExpr("*", "first.id AS source", "first.centre - centre AS shift")
 
 
@@ -213,6 +225,43 @@ def _with_texts(candidates: DataFrame, texts: DataFrame, repetition: Repetition)
     return both.select(*candidates.columns, *side("id"), *side("source"))
 
 
+def _hashed(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
+    """``rows`` with each text, a field of bytes, replaced by the hashes of its shingles."""
+    while True:
+        batch, texts, size = [], [], 0
+        for row in rows:
+            own = [field for field in row if isinstance(field, bytes)]
+            batch.append(row)
+            texts += own
+            if (size := size + 1 + sum(map(len, own))) >= _HASHED_BYTES:
+                break
+        if not batch:
+            return
+        shingles = iter(hash_shingles(texts, width).split())
+        for row in batch:
+            yield tuple(next(shingles) if isinstance(field, bytes) else field for field in row)
+
+
+def _passages_of(candidate: tuple, repetition: Repetition) -> list[tuple]:
+    """The passages within a candidate whose texts are hashed."""
+    _, source, start, end, source_start, source_end, own, offset, other, source_offset = candidate
+    expected = np.interp(np.arange(len(own)) + offset, [start, end], [source_start, source_end]) - source_offset
+    return [
+        (offset + first, offset + after, source, source_offset + low, source_offset + high, similarity)
+        for (first, after), (low, high), similarity in _alike_runs(own, other, expected, repetition)
+    ]
+
+
+def _confirmed(candidates: DataFrame, repetition: Repetition) -> DataFrame:
+    """One row for each passage within a candidate."""
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for candidate in _hashed(rows, repetition.shingle_words):
+            yield from ((candidate[0], *passage) for passage in _passages_of(candidate, repetition))
+
+    return map_rows(candidates, run, f"id long, {_PASSAGE}")
+
+
 def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
     """Each candidate's ``passages``, and the hashes and ``starts`` of its shortest ``runs`` that the source lacks.
 
@@ -225,17 +274,13 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
         return source, [], (chosen + offset).astype(np.int32), runs[chosen].view(np.int64), np.zeros(len(chosen), bool)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for document, source, start, end, source_start, source_end, text, offset, source_text, source_offset in rows:
-            own, other = hash_shingles([text, source_text], width).split()
+        for candidate in _hashed(rows, width):
+            document, source, start, end, _, _, own, offset, other, source_offset = candidate
             runs = hash_runs(own[start - offset : end - offset - width + 1], length)
             if document == source:
                 yield offer(source, start, runs, np.unique(runs, return_index=True)[1])
                 continue
-            expected = np.interp(np.arange(len(own)) + offset, [start, end], [source_start, source_end]) - source_offset
-            passages = [
-                (offset + first, offset + after, source, source_offset + low, source_offset + high, similarity)
-                for (first, after), (low, high), similarity in _alike_runs(own, other, expected, repetition)
-            ]
+            passages = _passages_of(candidate, repetition)
             starts, is_open = np.arange(len(runs), dtype=np.int32) + start, np.ones(len(runs), bool)
             for first, after, *_ in passages:
                 is_open[slice(*np.searchsorted(starts, [first, after - repetition.min_words + 1]))] = False
@@ -252,7 +297,8 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
 def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
     """The exact passages that consecutive open runs form with the first leftover runs equal to them."""
     runs = verified.selectExpr("id", "inline(arrays_zip(runs, starts, is_open)) AS (minhash, centre, is_open)")
-    matches = _matches(runs.where("is_open"), runs).where("id != source").select("id", "source", "shift", "centre")
+    matched = _matches(runs.where("is_open"), _first_windows(runs))
+    matches = matched.where("id != source").select("id", "source", "shift", "centre")
     in_order = Window.partitionBy("id", "source", "shift").orderBy("centre")
     chained = matches.withColumn("chain", F.col("centre") - F.dense_rank().over(in_order))
     start, end = F.min("centre").alias("start"), (F.max("centre") + repetition.min_words).alias("end")
@@ -263,13 +309,15 @@ def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
 def _with_later_sources(found: DataFrame, recurring: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
     """``found`` and the passages that the ``recurring`` stretches share among themselves where it leaves them open."""
     stretches = stored(_shingled(recurring, found, texts, repetition))
-    holders = stored(_holders(stretches))
+    holders = _holders(stretches)
     seen = holders.where("first < id").groupBy("id", "stretch")
     counted = seen.agg(F.expr("flatten(collect_list(array(place - stretch, holders, shingle))) AS counts"))
     waiting = stored(stretches.select("id", "stretch", "firsts").join(counted.hint("merge"), ["id", "stretch"]))
+    discard(stretches)
     for turn in count():
         probes = stored(_probes(_with_spans(waiting, found), turn, repetition))
         if probes.isEmpty():
+            discard(holders, waiting, probes)
             return _outermost(found)
         asked = probes.selectExpr("id", "start", "end", "inline(arrays_zip(shingles, places)) AS (shingle, at)")
         offered = holders.where(F.col("turn") == turn).withColumnRenamed("id", "source")
@@ -278,9 +326,11 @@ def _with_later_sources(found: DataFrame, recurring: DataFrame, texts: DataFrame
         aligned = met.groupBy("id", "source", "start", "end", "stretch").agg(
             (F.col("start") + F.min(shift)).alias("source_start"), (F.col("end") + F.max(shift)).alias("source_end")
         )
-        verified = _verify(_with_texts(stored(aligned.drop("stretch")), texts, repetition), repetition)
-        found = found.union(stored(_outermost(verified.select("id", F.inline("passages")))))
-        waiting = stored(waiting.join(probes, ["id", "stretch"], "left_semi"))
+        candidates = stored(aligned.drop("stretch"))
+        waited, waiting = waiting, stored(waiting.join(probes, ["id", "stretch"], "left_semi"))
+        discard(waited, probes)
+        found = found.union(stored(_outermost(_confirmed(_with_texts(candidates, texts, repetition), repetition))))
+        discard(candidates)
 
 
 def _with_spans(stretches: DataFrame, found: DataFrame) -> DataFrame:
@@ -297,9 +347,8 @@ def _shingled(recurring: DataFrame, found: DataFrame, texts: DataFrame, repetiti
     """
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for document, text, offset in rows:
-            shingles = hash_shingles([text], repetition.shingle_words).values.view(np.int64)
-            values, places, numbers = np.unique(shingles, return_index=True, return_inverse=True)
+        for document, shingles, offset in _hashed(rows, repetition.shingle_words):
+            values, places, numbers = np.unique(shingles.view(np.int64), return_index=True, return_inverse=True)
             places = places.astype(np.int32)
             yield document, offset, values, places + offset, places[numbers]
 
@@ -311,7 +360,7 @@ def _shingled(recurring: DataFrame, found: DataFrame, texts: DataFrame, repetiti
 
 
 def _holders(stretches: DataFrame) -> DataFrame:
-    """The shingles that several documents have: each ``place``, the ``first`` id, and the number of ``holders``.
+    """The stored shingles that several documents have: each ``place``, the ``first`` id, and the number of ``holders``.
 
     The first holder is tried in ``turn`` 0, and about ``_WIDENING ** n`` holders have been tried after turn n.
     """
@@ -322,7 +371,9 @@ def _holders(stretches: DataFrame) -> DataFrame:
     shared = stored(seen.where("first != last").drop("last"))
     rank = F.greatest(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / (1 << 32) * F.col("holders"), F.lit(2))
     turn = F.when(F.col("id") == F.col("first"), 0).otherwise(F.ceil(F.log(float(_WIDENING), rank)))
-    return held.join(shared, "shingle").withColumn("turn", turn)
+    holders = stored(held.join(shared, "shingle").withColumn("turn", turn))
+    discard(shared)
+    return holders
 
 
 def _probes(stretches: DataFrame, turn: int, repetition: Repetition) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from casemill import files, scratch
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.hashing import Sequences
 from casemill.llm.passages import drop_repeated_passages, find_repeated_passages
@@ -145,3 +146,13 @@ def test_only_later_occurrences_are_cut_out_of_odd_tables(table):
     docs = table(f"{DOCS}, spans int, key int", [(*row, 1, None) for row in rows])
     assert_rows(drop_repeated_passages(docs), [(row[0], changed.get(row, row[1]), 1, None) for row in rows])
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_the_search_frees_its_windows_and_its_shingle_index(spark, table):
+    folder, passage = scratch.shared_folder(spark), prose("freed", 60)
+    before = set(files.list_names(spark, folder))
+    found = find_repeated_passages(table(DOCS, numbered([passage, passage])))
+    left = set(files.list_names(spark, folder)) - before
+    columns = {column for name in left for column in spark.read.parquet(f"{folder}/{name}").columns}
+    assert not columns & {"is_anchor", "runs", "shingle", "shingles", "counts"}
+    assert_rows(found, [(2, 0, 60, 1, 0, 60, 1.0)])
