@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.ml import forest
+from casemill.ml.comparison import with_chance
 
 INPUTS = ["kind", "amount", "level"]
 SCHEMA = "id long, kind double, amount double, level double, label int"
@@ -42,3 +43,20 @@ def test_rows_that_differ_in_one_input_go_down_a_tree_together():
 def test_equal_rows_are_not_gathered_in_one_task(spark):
     dealt = forest._alike_together(spark.range(0, 8000, numPartitions=8), [F.lit(1.0)])
     assert max(size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 2000
+
+
+def test_equal_rows_go_down_a_tree_once_and_all_get_its_vote():
+    values = np.array([np.arange(9000) % 3, np.ones(9000)], float)
+    tree = np.array([0, -1, -1]), np.array([0.5, 0, 0]), np.array([1, 0, 0]), np.float32([0.5, 0.5, 1, 0, 0.25, 0.75])
+    assert forest._Runs(values, along=0).leaves(*tree[:3])[1].tolist() == [1, 2]
+    assert forest._mean_shares(values, 0, [tree, tree]).tolist() == [[1, 0], [0.25, 0.75], [0.25, 0.75]] * 3000
+
+
+def test_a_chance_is_read_without_building_a_vector(table, capsys):
+    rows = table(SCHEMA, [(n, 1.0, float(n), 2.0, int(n >= 20)) for n in range(40)])
+    model = forest.Forest(INPUTS, "label", "id", trees=3).fit(rows)
+    scored = with_chance(model, rows)
+    scored.explain()
+    assert "UDF(" not in capsys.readouterr().out
+    expected = {row.id: row.probability[1] for row in model.transform(rows).collect()}
+    assert {row.id: row.chance for row in scored.collect()} == expected
