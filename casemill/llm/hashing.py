@@ -82,11 +82,15 @@ def hash_runs(values: np.ndarray, width: int) -> np.ndarray:
 
 def hash_shingles(texts: Sequence[bytes], width: int) -> Sequences:
     """The runs of ``width`` words of each text, in order. A shorter text is one shingle, an empty one has none."""
-    words = hash_words(texts)
+    return shingles_of(hash_words(texts), width)
+
+
+def shingles_of(words: Sequences, width: int) -> Sequences:
+    """:func:`hash_shingles` for texts whose words are hashed already."""
     counts = np.diff(words.bounds)
     # Zeros after each text keep a short text's only shingle from reaching into the next.
-    padding = width * np.arange(len(texts))
-    padded = np.zeros(len(words.values) + width * (len(texts) + 1), np.uint64)
+    padding = width * np.arange(len(counts))
+    padded = np.zeros(len(words.values) + width * (len(counts) + 1), np.uint64)
     padded[np.arange(len(words.values)) + np.repeat(padding, counts)] = words.values
     sizes = np.maximum(counts - width + 1, counts > 0)
     firsts = np.repeat(words.bounds[:-1] + padding, sizes) + places(sizes)

@@ -13,12 +13,13 @@ all candidates of that document, so whatever it leaves unexplained in them is ha
 Near copies can be hidden by a first window in the same way. So all stretches whose min-hashes recur, in whichever
 documents, are indexed by shingle. One that still has unexplained shingles is compared with the earlier holders of its
 rarest ones: the first, then ever more, until it is explained or none is left. Stretches in which too little recurs for
-a passage, such as a common line in unique text, are compared with nothing.
+a passage, such as a common line in unique text, are compared with nothing. Stretches that ask for the same shingles look
+them up together and meet their holders block against block, so no table has a row for each pair of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -27,10 +28,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import map_batches, map_rows
+from casemill.llm.alignment import Sources
+from casemill.llm.batches import map_batches, map_groups, map_rows, map_whole_keys, rows_of
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.expressions import bind, gaps, whole_text
-from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, is_among, mix
+from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, hash_words, is_among, mix, shingles_of
 from casemill.llm.tables import broadcast_if_small, stored, with_findings
 from casemill.scratch import discard
 
@@ -39,10 +41,15 @@ CHUNK_WORDS = 64
 _WIDENING = 32
 # Short texts are hashed this many bytes at a time: enough to share the cost of a call, and few enough for the cache.
 _HASHED_BYTES = 1 << 16
-_WINDOWS = "id bigint, minhash bigint, centre int, first_start int, last_start int, is_anchor boolean"
+# A crowd of stretches is compared in blocks of about this many words. Every block meets every other.
+_BLOCK_WORDS = 1 << 16
+_WINDOWS = "id bigint, minhash bigint, centre int, since_first int, first_start int, last_start int, is_anchor boolean"
+_AGREED = "id long, source long, start int, end int, source_start int, source_end int, is_candidate boolean"
 _PASSAGE = "start_word int, end_word int, source_id long, source_start_word int, source_end_word int, similarity double"
 _VERIFIED = f"id long, passages array<struct<{_PASSAGE}>>, starts array<int>, runs array<long>, is_open array<boolean>"
-_PROBES = "id long, stretch int, start int, end int, shingles array<long>, places array<int>"
+# The binary columns hold NumPy arrays with an entry for each shingle, from the chunk that ``start`` lies in.
+_MARKED = "id long, leader long, start int, end int, shingles binary, marks binary"
+_PROBES = f"{_MARKED}, holders binary, is_open binary"
 
 
 @dataclass(frozen=True)
@@ -77,6 +84,11 @@ class Repetition:
         """The words in a token of the anchor function."""
         return max(self.shingle_words, self.min_words // 4)
 
+    @property
+    def margin(self) -> int:
+        """The words by which a token that a passage has twice can put its alignment off."""
+        return self.min_words - self.anchor_words
+
 
 def find_repeated_passages(
     docs: DataFrame, repetition: Repetition = Repetition(), id_column: str = "doc_id", text_column: str = "text"
@@ -92,16 +104,15 @@ def find_repeated_passages(
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text").dropna()
     windows = stored(_windows(texts, repetition))
     shared = _first_windows(windows)
-    matches = stored(_matches(windows, shared).drop("minhash", "centre", "first"))
+    agreed = stored(_agreements(_matches(windows, shared), repetition))
     discard(windows, shared)
-    candidates = stored(_agreements(matches.where("id != source OR (is_anchor AND shift != 0)"), repetition))
-    recurring = stored(_agreements(matches.withColumn("source", F.col("id")), repetition))
-    discard(matches)
+    candidates = agreed.where("is_candidate").drop("is_candidate")
     verified = stored(_verify(_with_texts(candidates, texts, repetition), repetition))
     leftovers = _among_leftovers(verified, repetition)
     found = stored(_outermost(verified.select("id", F.inline("passages")).union(leftovers)))
-    discard(candidates, verified)
-    passages = _with_later_sources(found, recurring, texts, repetition)
+    discard(verified)
+    passages = _with_later_sources(found, agreed.where("NOT is_candidate"), texts, repetition)
+    discard(agreed)
     return passages.withColumnsRenamed({"source_id": f"source_{id_column}", "id": id_column})
 
 
@@ -124,17 +135,25 @@ def drop_repeated_passages(
 
 
 def _windows(texts: DataFrame, repetition: Repetition) -> DataFrame:
-    """Each compact window's min-hash, with the interval in which its subsequences of the least length start."""
+    """Each compact window's min-hash, with the interval in which its subsequences of the least length start.
+
+    ``since_first`` is its distance from the first window of the text with that min-hash.
+    """
     anchor = repetition.hash_functions
 
     def windows(ids: pa.Array, tokens: Sequences, width: int, function: int) -> pa.RecordBatch:
         hashes, length = mix(tokens.values, function), repetition.min_words - width + 1
         text, left, centre, right = compact_windows(Sequences(hashes, tokens.bounds), length)
+        order = np.argsort(tokens.bounds[text] + centre)
+        text, left, centre, right = text[order], left[order], centre[order], right[order]
+        minhash = hashes[tokens.bounds[text] + centre].view(np.int64)
+        in_text = text << 32 | np.unique(minhash, return_inverse=True)[1]
         return pa.record_batch(
             {
                 "id": ids.take(text),
-                "minhash": hashes[tokens.bounds[text] + centre].view(np.int64),
+                "minhash": minhash,
                 "centre": centre.astype(np.int32),
+                "since_first": (centre - centre[_firsts(in_text)]).astype(np.int32),
                 "first_start": np.maximum(left, centre - length + 1).astype(np.int32),
                 "last_start": np.minimum(centre, right - length).astype(np.int32),
                 "is_anchor": np.full(len(text), function == anchor),
@@ -143,17 +162,29 @@ def _windows(texts: DataFrame, repetition: Repetition) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            contents = batch["text"].to_pylist()
+            words = hash_words(batch["text"].to_pylist())
             for width, functions in ((repetition.shingle_words, range(anchor)), (repetition.anchor_words, [anchor])):
-                tokens = hash_shingles(contents, width)
+                tokens = shingles_of(words, width)
                 yield from (windows(batch["id"], tokens, width, function) for function in functions)
 
     return map_batches(texts.withColumn("text", F.col("text").cast("binary")), run, _WINDOWS)
 
 
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """For each value, where it first occurs."""
+    _, places, numbers = np.unique(values, return_index=True, return_inverse=True)
+    return places[numbers]
+
+
 def _first_windows(windows: DataFrame) -> DataFrame:
+    """:func:`_shared` for windows that know the first of their text, which lets Spark aggregate without sorting."""
+    centre = F.min_by(F.col("centre") - F.col("since_first"), "id")
+    return _shared(windows, F.struct(F.min("id").alias("id"), centre.alias("centre")))
+
+
+def _shared(windows: DataFrame, first: Column) -> DataFrame:
     """The stored hashes that several documents have, each with the id and centre of its ``first`` window."""
-    seen = windows.groupBy("minhash").agg(F.min(F.struct("id", "centre")).alias("first"), F.max("id").alias("last"))
+    seen = windows.groupBy("minhash").agg(first.alias("first"), F.max("id").alias("last"))
     return stored(seen.where("first.id != last").drop("last"))
 
 
@@ -163,36 +194,44 @@ def _matches(windows: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _agreements(matches: DataFrame, repetition: Repetition) -> DataFrame:
+    """The stretches in which enough hash functions agree: on one source if ``is_candidate``, else only on recurring.
+
+    Where a source has an anchor again, the copies may stem from there, so that stretch is a candidate with itself as
+    source.
+    """
+    names = ["id", "source", "shift", "first_start", "last_start", "is_anchor"]
+
+    def run(table: pa.Table) -> Iterator[tuple]:
+        ids, sources, shifts, firsts, lasts, is_anchor = (table[name].to_numpy() for name in names)
+        votes, is_foreign = np.where(is_anchor, repetition.min_agreeing, 1), ids != sources
+        voters = np.stack([ids, sources, shifts * is_foreign, firsts, lasts, votes])
+        yield from ((*row, True) for row in _overlaps(voters[:, is_foreign | is_anchor & (shifts != 0)], repetition))
+        voters[1], voters[2] = ids, 0
+        yield from ((*row, False) for row in _overlaps(voters, repetition))
+
+    return map_whole_keys(matches.select(*names), "id", run, _AGREED)
+
+
+def _overlaps(voters: np.ndarray, repetition: Repetition) -> list[list[int]]:
     """The interval join: stretches of a document and its source in which enough start intervals overlap somewhere.
 
-    The intervals of one hash function never overlap, so a sweep over their ends counts the functions that agree. Where
-    a source has an anchor again, the copies may stem from there, so that stretch is a candidate with itself as source.
+    The intervals of one hash function never overlap, so a sweep over their ends counts the functions that agree.
     """
-    reach = repetition.min_shingles
-    voters = matches.withColumns(
-        {
-            "shift": F.when(F.col("id") != F.col("source"), F.col("shift")).otherwise(0),
-            "votes": F.when(F.col("is_anchor"), repetition.min_agreeing).otherwise(1),
-        }
-    )
-    by_shift = Window.partitionBy("id", "source").orderBy("shift")
-    aligned = voters.withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) > reach)
-    ends = aligned.withColumn("alignment", F.count_if("jumps").over(by_shift)).selectExpr(
-        "id", "source", "alignment", "shift", "stack(2, first_start, votes, last_start + 1, -votes) AS (at, change)"
-    )
-    sweep = Window.partitionBy("id", "source", "alignment").orderBy("at")
-    swept = ends.withColumns(
-        {"agreeing": F.sum("change").over(sweep), "apart": F.col("at") - F.lag("at").over(sweep) > reach}
-    ).withColumn("stretch", F.count_if("apart").over(sweep))
-    in_source, tail = F.col("at") + F.col("shift"), repetition.min_words - 1
-    stretches = swept.groupBy("id", "source", "alignment", "stretch").agg(
-        F.min("at").alias("start"),
-        (F.max("at") + tail).alias("end"),
-        F.min(in_source).alias("source_start"),
-        (F.max(in_source) + tail).alias("source_end"),
-        F.max("agreeing").alias("agreeing"),
-    )
-    return stretches.where(F.col("agreeing") >= repetition.min_agreeing).drop("alignment", "stretch", "agreeing")
+    if not voters.size:
+        return []
+    reach, tail = repetition.min_shingles, repetition.min_words - 1
+    ids, sources, shifts, firsts, lasts, votes = voters[:, np.lexsort(voters[2::-1])]
+    jumps = (ids[1:] != ids[:-1]) | (sources[1:] != sources[:-1]) | (np.diff(shifts) > reach)
+    # An alignment and a place make one number, so that all alignments are swept in turn.
+    ends = np.tile(np.append(0, jumps.cumsum()), 2) << 32 | np.append(firsts, lasts + 1)
+    order = ends.argsort()
+    ends, voter = ends[order], order % len(ids)
+    agreeing = np.append(votes, -votes)[order].cumsum() * np.append(ends[1:] != ends[:-1], True)
+    heads, at = np.flatnonzero(np.append(True, np.diff(ends) > reach)), ends & 0xFFFFFFFF
+    stretches = [ids[voter[heads]], sources[voter[heads]]]
+    for side in (at, at + shifts[voter]):
+        stretches += [np.minimum.reduceat(side, heads), np.maximum.reduceat(side, heads) + tail]
+    return np.column_stack(stretches)[np.maximum.reduceat(agreeing, heads) >= repetition.min_agreeing].tolist()
 
 
 def _with_texts(candidates: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
@@ -218,8 +257,7 @@ def _with_texts(candidates: DataFrame, texts: DataFrame, repetition: Repetition)
         text = F.array_join(own["words"], " ").cast("binary")
         return [text.alias(f"{owner}_text"), (F.array_min(own["chunk"]) * CHUNK_WORDS).alias(f"{owner}_offset")]
 
-    margin = repetition.min_words - repetition.anchor_words
-    fetched = needed("id", "start", "end").union(needed("source", "source_start", "source_end", margin))
+    fetched = needed("id", "start", "end").union(needed("source", "source_start", "source_end", repetition.margin))
     gathered = fetched.join(chunks, ["owner", "chunk"]).groupBy(*candidates.columns)
     both = gathered.agg(F.sort_array(F.collect_set(F.struct("owner", "chunk", "words"))).alias("chunks"))
     return both.select(*candidates.columns, *side("id"), *side("source"))
@@ -245,21 +283,12 @@ def _hashed(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
 def _passages_of(candidate: tuple, repetition: Repetition) -> list[tuple]:
     """The passages within a candidate whose texts are hashed."""
     _, source, start, end, source_start, source_end, own, offset, other, source_offset = candidate
-    expected = np.interp(np.arange(len(own)) + offset, [start, end], [source_start, source_end]) - source_offset
-    return [
-        (offset + first, offset + after, source, source_offset + low, source_offset + high, similarity)
-        for (first, after), (low, high), similarity in _alike_runs(own, other, expected, repetition)
-    ]
-
-
-def _confirmed(candidates: DataFrame, repetition: Repetition) -> DataFrame:
-    """One row for each passage within a candidate."""
-
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for candidate in _hashed(rows, repetition.shingle_words):
-            yield from ((candidate[0], *passage) for passage in _passages_of(candidate, repetition))
-
-    return map_rows(candidates, run, f"id long, {_PASSAGE}")
+    if not len(other):
+        return []
+    searched = source_offset, source_offset + len(other) + repetition.shingle_words - 1
+    place = np.array([[0, source_start, source_end, *searched]]).T
+    found = Sources([other], [source_offset]).passages(own, offset, (start, end), place, repetition)
+    return [(first, after, source, *rest) for first, after, _, *rest in found]
 
 
 def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
@@ -297,7 +326,7 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
 def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
     """The exact passages that consecutive open runs form with the first leftover runs equal to them."""
     runs = verified.selectExpr("id", "inline(arrays_zip(runs, starts, is_open)) AS (minhash, centre, is_open)")
-    matched = _matches(runs.where("is_open"), _first_windows(runs))
+    matched = _matches(runs.where("is_open"), _shared(runs, F.min(F.struct("id", "centre"))))
     matches = matched.where("id != source").select("id", "source", "shift", "centre")
     in_order = Window.partitionBy("id", "source", "shift").orderBy("centre")
     chained = matches.withColumn("chain", F.col("centre") - F.dense_rank().over(in_order))
@@ -308,101 +337,250 @@ def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
 
 def _with_later_sources(found: DataFrame, recurring: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
     """``found`` and the passages that the ``recurring`` stretches share among themselves where it leaves them open."""
-    stretches = stored(_shingled(recurring, found, texts, repetition))
+    stretches = _shingled(recurring, found, texts, repetition)
     holders = _holders(stretches)
-    seen = holders.where("first < id").groupBy("id", "stretch")
-    counted = seen.agg(F.expr("flatten(collect_list(array(place - stretch, holders, shingle))) AS counts"))
-    waiting = stored(stretches.select("id", "stretch", "firsts").join(counted.hint("merge"), ["id", "stretch"]))
+    probes = stored(_probes(stretches, holders, repetition))
     discard(stretches)
     for turn in count():
-        probes = stored(_probes(_with_spans(waiting, found), turn, repetition))
         if probes.isEmpty():
-            discard(holders, waiting, probes)
+            discard(holders, probes)
             return _outermost(found)
-        asked = probes.selectExpr("id", "start", "end", "inline(arrays_zip(shingles, places)) AS (shingle, at)")
-        offered = holders.where(F.col("turn") == turn).withColumnRenamed("id", "source")
-        met = asked.join(offered.hint("merge"), "shingle").where("source < id")
-        shift = F.col("place") - F.col("at")
-        aligned = met.groupBy("id", "source", "start", "end", "stretch").agg(
-            (F.col("start") + F.min(shift)).alias("source_start"), (F.col("end") + F.max(shift)).alias("source_end")
-        )
-        candidates = stored(aligned.drop("stretch"))
-        waited, waiting = waiting, stored(waiting.join(probes, ["id", "stretch"], "left_semi"))
-        discard(waited, probes)
-        found = found.union(stored(_outermost(_confirmed(_with_texts(candidates, texts, repetition), repetition))))
-        discard(candidates)
+        offers = stored(_offers(probes, holders.where(F.col("turn") == turn), repetition))
+        new = stored(_outermost(_compared(probes, offers, texts, repetition)))
+        asked, probes = probes, stored(_still_open(probes, new, max(2, _WIDENING**turn), repetition))
+        discard(asked, offers)
+        found = found.union(new)
+
+
+def _whole_chunks(start: int | np.ndarray, end: int | np.ndarray) -> tuple:
+    """The first word and the end of the chunks that cover these words."""
+    return start * (start > 0) // CHUNK_WORDS * CHUNK_WORDS, -(-end // CHUNK_WORDS) * CHUNK_WORDS
+
+
+def _from_shingles(
+    requests: DataFrame, texts: DataFrame, function: Callable[..., tuple], schema: str, repetition: Repetition
+) -> DataFrame:
+    """What ``function`` makes of the shingles of a document and the fields of each stored request for its ``id``."""
+    wanted = texts.join(broadcast_if_small(requests.select("id")), "id", "left_semi")
+    both = requests.unionByName(wanted.withColumn("text", F.col("text").cast("binary")), allowMissingColumns=True)
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        shingles = None
+        for *request, text in _hashed(rows, repetition.shingle_words):
+            if text is None:
+                yield function(shingles, *request)
+            else:
+                shingles = text
+
+    return map_rows(both.repartition("id").sortWithinPartitions("id", F.asc_nulls_last("text")), run, schema)
 
 
 def _with_spans(stretches: DataFrame, found: DataFrame) -> DataFrame:
     """Each stretch with the ``spans`` of words of the passages that reach into it."""
     known = found.groupBy("id").agg(F.collect_list(F.array("start_word", "end_word")).alias("spans"))
-    near = "filter(spans, span -> span[0] < stretch + size(firsts) AND span[1] > stretch) AS spans"
-    return stretches.join(known, "id", "left").selectExpr("id", "stretch", "firsts", "counts", near)
+    near = F.expr("filter(spans, span -> span[0] < end AND span[1] > start)")
+    return stretches.join(known, "id", "left").withColumn("spans", near)
 
 
-def _shingled(recurring: DataFrame, found: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
-    """Each stretch with a margin: its first word, distinct ``shingles`` and their ``places``. Exact copies add nothing.
+def _unexplained(size: int, offset: int, spans: Sequence | None, repetition: Repetition) -> np.ndarray:
+    """Which of ``size`` shingles from word ``offset`` on lie in none of the ``spans``."""
+    is_open = np.ones(size, bool)
+    for first, after in spans or ():
+        is_open[max(first - offset, 0) : max(after - offset - repetition.shingle_words + 1, 0)] = False
+    return is_open
 
-    ``firsts`` tells for every shingle in order where in the stretch it first occurs.
-    """
 
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for document, shingles, offset in _hashed(rows, repetition.shingle_words):
-            values, places, numbers = np.unique(shingles.view(np.int64), return_index=True, return_inverse=True)
-            places = places.astype(np.int32)
-            yield document, offset, values, places + offset, places[numbers]
+def _shingled(recurring: DataFrame, found: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
+    """The stored stretches with a margin: first word, ``shingles`` and which are open. Exact copies add nothing."""
+
+    def cut(shingles: np.ndarray, document: int, start: int, end: int, spans: list | None) -> tuple:
+        own = shingles[start : end - repetition.shingle_words + 1]
+        return document, start, own.tobytes(), _unexplained(len(own), start, spans, repetition).tobytes()
 
     copied = found.where("similarity = 1").selectExpr("id AS copy", "start_word", "end_word")
-    novel = stored(recurring.join(copied, F.expr("id = copy AND start_word <= start AND end <= end_word"), "left_anti"))
-    fetched = _with_texts(novel, texts, repetition).groupBy("id", "id_offset")
-    longest = fetched.agg(F.max_by("id_text", F.length("id_text")).alias("text")).select("id", "text", "id_offset")
-    return map_rows(longest, run, "id long, stretch int, shingles array<long>, places array<int>, firsts array<int>")
+    novel = recurring.join(copied, F.expr("id = copy AND start_word <= start AND end <= end_word"), "left_anti")
+    start = F.floor(F.greatest(F.col("start") - repetition.margin, F.lit(0)) / CHUNK_WORDS) * CHUNK_WORDS
+    end = F.ceil((F.max("end") + repetition.margin) / CHUNK_WORDS) * CHUNK_WORDS
+    longest = stored(_with_spans(novel.groupBy("id", start.alias("start")).agg(end.alias("end")), found))
+    schema = "id long, stretch int, shingles binary, is_open binary"
+    stretches = stored(_from_shingles(longest, texts, cut, schema, repetition))
+    discard(longest)
+    return stretches
 
 
 def _holders(stretches: DataFrame) -> DataFrame:
-    """The stored shingles that several documents have: each ``place``, the ``first`` id, and the number of ``holders``.
+    """The stored shingles that several documents have: the first ``place`` in a stretch, and how many ``holders``.
 
     The first holder is tried in ``turn`` 0, and about ``_WIDENING ** n`` holders have been tried after turn n.
     """
-    held = stretches.selectExpr("id", "stretch", "inline(arrays_zip(shingles, places)) AS (shingle, place)")
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for document, offset, shingles in rows:
+            values, places = np.unique(np.frombuffer(shingles, np.int64), return_index=True)
+            yield document, offset, values, (places + offset).astype(np.int32)
+
+    listed = map_rows(stretches.drop("is_open"), run, "id long, stretch int, shingles array<long>, places array<int>")
+    held = listed.selectExpr("id", "stretch", "inline(arrays_zip(shingles, places)) AS (shingle, place)")
     seen = held.groupBy("shingle").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("holders")
     )
     shared = stored(seen.where("first != last").drop("last"))
     rank = F.greatest(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / (1 << 32) * F.col("holders"), F.lit(2))
     turn = F.when(F.col("id") == F.col("first"), 0).otherwise(F.ceil(F.log(float(_WIDENING), rank)))
-    holders = stored(held.join(shared, "shingle").withColumn("turn", turn))
+    holders = stored(held.join(shared, "shingle").withColumn("turn", turn).drop("first"))
     discard(shared)
     return holders
 
 
-def _probes(stretches: DataFrame, turn: int, repetition: Repetition) -> DataFrame:
-    """The words in which a passage could hold an unexplained shingle, and the ``shingles`` that lead to its source.
+def _probes(stretches: DataFrame, holders: DataFrame, repetition: Repetition) -> DataFrame:
+    """The words in which a passage could hold an unexplained shingle, with ``marks`` on those that lead to its source.
 
     All that a passage shares with its source is at least as common as the rarest shingle it shares. A shingle is
     therefore asked for only where those as common, to a power of two, leave room for a passage.
     """
-    width, exhausted = repetition.shingle_words, max(2, _WIDENING ** (turn - 1)) if turn else 0
+    tail = repetition.shingle_words - 1
+
+    def within(document: int, offset: int, shingles: bytes, is_open: bytes, known: np.ndarray) -> Iterator[tuple]:
+        shingles = np.frombuffer(shingles, np.int64)
+        firsts, counts = _firsts(shingles), np.zeros_like(shingles)
+        counts[known[0] - offset] = known[1]
+        counts = counts[firsts]
+        is_open, levels = np.frombuffer(is_open, bool) & (counts > 0), np.frexp(counts)[1]
+        for level in distinct(levels[(counts > 0) & (levels <= levels[is_open].max(initial=0))]):
+            is_common = levels >= level
+            for low, high in _room_for_passages(is_common, firsts, repetition):
+                asked = low + np.flatnonzero(levels[low:high] == level)
+                if len(asked) and len(left := low + np.flatnonzero(is_open[low:high] & is_common[low:high])):
+                    asked = asked[np.unique(shingles[asked], return_index=True)[1]]
+                    first, after = _whole_chunks(low, high + tail)
+                    own = shingles[first : after - tail]
+                    wanted, is_left = np.zeros_like(own), np.zeros(len(own), bool)
+                    wanted[asked - first], is_left[left - first] = counts[asked], True
+                    yield _probe(document, offset + low, offset + high + tail, own, wanted, is_left)
+
+    def run(table: pa.Table) -> Iterator[tuple]:
+        known = np.stack([table["place"].to_numpy(), table["holders"].to_numpy()])
+        order = np.lexsort((known[1] > 0, table["stretch"].to_numpy(), table["id"].to_numpy()))
+        heads = np.flatnonzero(known[1, order] == 0)
+        texts = table.select(["id", "stretch", "shingles", "is_open"]).take(order[heads])
+        for stretch, rows in zip(rows_of(texts), np.split(order, heads[1:])):
+            if len(rows) > 1:
+                yield from within(*stretch, known[:, rows[1:]])
+
+    seen_before = holders.where("turn > 0").select("id", "stretch", "place", "holders")
+    headed = stretches.withColumns({"place": F.lit(0), "holders": F.lit(0)})
+    return map_whole_keys(headed.unionByName(seen_before, allowMissingColumns=True), "id", run, _PROBES)
+
+
+def _probe(document: int, start: int, end: int, own: np.ndarray, holders: np.ndarray, is_open: np.ndarray) -> tuple:
+    """A row that asks for the shingles with ``holders``. The lowest is its ``leader``, which alike probes share."""
+    marks = holders > 0
+    return document, own[marks].min(), start, end, *(values.tobytes() for values in (own, marks, holders, is_open))
+
+
+def _still_open(probes: DataFrame, found: DataFrame, exhausted: int, repetition: Repetition) -> DataFrame:
+    """The probes that ``found`` leaves unexplained, asking only for shingles with over ``exhausted`` holders."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for document, offset, firsts, counts, spans in rows:
-            places, numbers, hashes = np.array(counts, np.int64).reshape(-1, 3).T
-            firsts, known = np.array(firsts), np.zeros((2, len(firsts)), np.int64)
-            known[:, places] = numbers, hashes
-            holders, shingles = known[:, firsts]
-            is_open, levels = holders > 0, np.frexp(holders)[1]
-            for first, after in spans or ():
-                is_open[max(first - offset, 0) : max(after - offset - width + 1, 0)] = False
-            for level in distinct(levels[(holders > exhausted) & (levels <= levels[is_open].max(initial=0))]):
-                is_common, is_asked = levels >= level, (levels == level) & (holders > exhausted)
-                for low, high in _room_for_passages(is_common, firsts, repetition):
-                    asked = low + np.flatnonzero(is_asked[low:high])
-                    if len(asked) and (is_open[low:high] & is_common[low:high]).any():
-                        values, chosen = np.unique(shingles[asked], return_index=True)
-                        at = (offset + asked[chosen]).astype(np.int32)
-                        yield document, offset, offset + low, offset + high + width - 1, values, at
-
-    return map_rows(stretches, run, _PROBES)
+        for document, start, end, shingles, holders, was_open, spans in rows:
+            own, holders = np.frombuffer(shingles, np.int64), np.frombuffer(holders, np.int64)
+            offset, _ = _whole_chunks(start, end)
+            is_open = np.frombuffer(was_open, bool) & _unexplained(len(own), offset, spans, repetition)
+            if is_open.any() and holders.max() > exhausted:
+                yield _probe(document, start, end, own, holders * (holders > exhausted), is_open)
+
+    return map_rows(_with_spans(probes.drop("leader", "marks"), found), run, _PROBES)
+
+
+def _offers(probes: DataFrame, holders: DataFrame, repetition: Repetition) -> DataFrame:
+    """For each leader, the stretches that hold what its probes ask for: the words needed, and the ``places`` as bits.
+
+    A shingle is looked up once for a leader, however many probes ask for it.
+    """
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for document, leader, start, end, shingles, marks in rows:
+            asked, (offset, _) = np.flatnonzero(np.frombuffer(marks, bool)), _whole_chunks(start, end)
+            yield document, leader, start, end, np.frombuffer(shingles, np.int64)[asked], asked + offset
+
+    schema = "id long, leader long, start int, end int, shingles array<long>, places array<long>"
+    asked = map_rows(probes.drop("holders", "is_open"), run, schema).selectExpr(
+        "id", "leader", "start", "end", "inline(arrays_zip(shingles, places)) AS (shingle, at)"
+    )
+    reach = [F.expr("max(at - start) AS before"), F.expr("max(end - at) AS after")]
+    together = asked.groupBy("leader", "shingle").agg(F.max("id").alias("last"), *reach)
+    met = together.join(holders.hint("merge"), "shingle").where("id < last")
+    packed = met.groupBy("id", "leader", "stretch", F.expr("place DIV 64 AS block")).agg(
+        F.expr("min(place - before) AS start"),
+        F.expr("max(place + after) AS end"),
+        F.expr("bit_or(shiftleft(1L, place % 64)) AS bits"),
+    )
+    offers = packed.groupBy("id", "leader", "stretch").agg(
+        (F.min("start") - repetition.margin).alias("start"),
+        (F.max("end") + repetition.margin).alias("end"),
+        F.flatten(F.collect_list(F.array("block", "bits"))).alias("places"),
+    )
+    return offers.drop("stretch")
+
+
+def _compared(probes: DataFrame, offers: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
+    """The passages that the probes of each leader share with its offers, found block against block."""
+
+    def cut(shingles: np.ndarray, document: int, leader: int, start: int, end: int, places: list[int]) -> tuple:
+        start, end = _whole_chunks(start, end)
+        own = shingles[start : end - repetition.shingle_words + 1]
+        bits = np.flatnonzero(np.unpackbits(np.array(places[1::2], "<i8").view(np.uint8), bitorder="little"))
+        marks = np.zeros(len(own), bool)
+        marks[np.array(places[::2])[bits // 64] * 64 + bits % 64 - start] = True
+        return document, leader, start, end, own.tobytes(), marks.tobytes()
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        needed = F.ceil(F.sum(F.col("end") - F.col("start")) / _BLOCK_WORDS)
+        return side.groupBy("leader").agg(F.least(needed, F.count("*")).alias(name))
+
+    sizes = blocks(probes, "probes").join(blocks(offers, "offers"), "leader", "left").fillna(1, "offers")
+    crowded = broadcast_if_small(stored(sizes.where("probes > 1 OR offers > 1")))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(crowded, "leader", "left").fillna(1, [own, other])
+        placed = sized.withColumns({own: F.pmod(F.xxhash64("start", "id"), own), "is_probe": F.lit(own == "probes")})
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    asking = dealt(probes.drop("holders", "is_open"), "probes", "offers")
+    both = asking.unionByName(dealt(_from_shingles(offers, texts, cut, _MARKED, repetition), "offers", "probes"))
+    keys = ["leader", "probes", "offers"]
+    return map_groups(both, keys, lambda rows: _between_blocks(rows, repetition), f"id long, {_PASSAGE}")
+
+
+def _between_blocks(rows: Iterator[tuple], repetition: Repetition) -> Iterator[tuple]:
+    """The passages of each probe in the earlier offers that share a marked shingle with it; of equal ones the first."""
+    probes, offers = [], []
+    for *_, document, start, end, shingles, marks, is_probe in rows:
+        row = document, start, end, np.frombuffer(shingles, np.int64), np.frombuffer(marks, bool)
+        (probes if is_probe else offers).append(row)
+    if not probes or not offers:
+        return
+    ids, offsets, _, runs, marks = zip(*sorted(offers, key=lambda offer: offer[0]))
+    sources, offered = Sources(runs, offsets), np.flatnonzero(np.concatenate(marks))
+    owners, (values, numbers) = sources.owners[offered], np.unique(sources.values[offered], return_inverse=True)
+    documents, places = np.array(ids)[owners], offered - sources.origins[owners]
+    for document, start, end, own, is_asked in probes:
+        asked, (offset, _) = np.flatnonzero(is_asked), _whole_chunks(start, end)
+        number, at = values.searchsorted(own[asked]), np.full(len(values), -1)
+        is_held = values.take(number, mode="clip") == own[asked]
+        at[number[is_held]] = offset + asked[is_held]
+        met = np.flatnonzero(at[numbers[: documents.searchsorted(document)]] >= 0)
+        if not len(met):
+            continue
+        shifts, owner = places[met] - at[numbers[met]], owners[met]
+        heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        low, high = start + np.minimum.reduceat(shifts, heads), end + np.maximum.reduceat(shifts, heads)
+        searched = _whole_chunks(low - repetition.margin, high + repetition.margin)
+        candidates, best = np.stack([owner[heads], low, high, *searched]), {}
+        for first, after, run, *rest in sources.passages(own, offset, (start, end), candidates, repetition):
+            source = ids[run], *rest
+            best[first, after] = min(best.get((first, after), source), source)
+        yield from ((document, *span, *source) for span, source in best.items())
 
 
 def _room_for_passages(is_shared: np.ndarray, firsts: np.ndarray, repetition: Repetition) -> list[tuple]:
@@ -434,52 +612,3 @@ def _outermost(passages: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("start_word", F.desc("end_word"), *passages.columns[3:])
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return passages.withColumn("reached", F.zeroifnull(reached)).where("end_word > reached").drop("reached")
-
-
-def _alike_runs(own: np.ndarray, other: np.ndarray, expected: np.ndarray, repetition: Repetition) -> Iterator[tuple]:
-    """The first word and the end on both sides, and the similarity, of the passages within a candidate.
-
-    A run of shared shingles that does not qualify is cut where it is most broken, so an exact run is never cut.
-    """
-    width = repetition.shingle_words
-
-    def passage(run: np.ndarray) -> tuple | None:
-        here, there = run
-        if here[-1] - here[0] + 1 < repetition.min_shingles:
-            return None
-        ours, theirs = distinct(own[here[0] : here[-1] + 1]), distinct(other[there.min() : there.max() + 1])
-        union = len(distinct(np.concatenate([ours, theirs])))
-        common = len(ours) + len(theirs) - union
-        if 100 * common < repetition.percent * union:
-            return None
-        return (here[0], here[-1] + width), (there.min(), there.max() + width), common / union
-
-    runs = [_counterparts(own, other, expected)] if len(own) and len(other) else []
-    while runs:
-        here, there = run = runs.pop()
-        if not len(here) or here[-1] - here[0] + 1 < repetition.min_shingles:
-            continue
-        steps = np.diff(here)
-        if whole := passage(run):
-            skips = np.flatnonzero(steps > repetition.max_gap_words + width) + 1
-            pieces = [passage(piece) for piece in np.split(run, skips, axis=1)] if len(skips) else [whole]
-            yield from pieces if all(pieces) else [whole]
-            continue
-        breaks = np.maximum(steps, np.abs(np.diff(there) - 1) + 1)
-        worst = np.flatnonzero(breaks == breaks.max())
-        cut = worst[len(worst) // 2] + 1
-        runs += [run[:, :cut], run[:, cut:]]
-
-
-def _counterparts(own: np.ndarray, other: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The places of the shingles of ``own`` that ``other`` has, over their places there nearest to the expected."""
-    numbers = np.unique(np.concatenate([own, other]), return_inverse=True)[1]
-    # A shingle and a place make one number, spaced so that any place of the same shingle is nearer than another.
-    spacing = 2 * len(other)
-    offered = np.sort(numbers[len(own) :] * spacing + np.arange(len(other)))
-    wanted = numbers[: len(own)] * spacing + np.rint(expected).clip(0, len(other) - 1).astype(np.int64)
-    after = np.searchsorted(offered, wanted).clip(max=len(other) - 1)
-    above, below = offered[after], offered[after - 1]
-    number, place = np.divmod(np.where(abs(above - wanted) <= abs(below - wanted), above, below), spacing)
-    shared = np.flatnonzero(number == numbers[: len(own)])
-    return np.stack([shared, place[shared]])

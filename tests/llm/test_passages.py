@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from casemill import files, scratch
+from casemill.llm import passages
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.hashing import Sequences
 from casemill.llm.passages import drop_repeated_passages, find_repeated_passages
@@ -156,3 +157,20 @@ def test_the_search_frees_its_windows_and_its_shingle_index(spark, table):
     columns = {column for name in left for column in spark.read.parquet(f"{folder}/{name}").columns}
     assert not columns & {"is_anchor", "runs", "shingle", "shingles", "counts"}
     assert_rows(found, [(2, 0, 60, 1, 0, 60, 1.0)])
+
+
+def test_a_crowd_just_under_the_threshold_finds_its_one_source_without_a_table_of_pairs(table, monkeypatch):
+    common, store, sizes = prose("crowd", 49), passages.stored, []
+    texts = [[*common[:25], f"one{number}", f"two{number}", *common[25:]] for number in range(300)]
+    texts[249] = [*common, "end"]
+
+    def counted(df):
+        kept = store(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(passages, "stored", counted)
+    monkeypatch.setattr(passages, "_BLOCK_WORDS", 4096, raising=False)
+    found = find_repeated_passages(table(DOCS, numbered(texts)))
+    assert_rows(found, [(number, 0, 51, 250, 0, 49, 41 / 51) for number in range(251, 301)])
+    assert max(sizes) <= sum(map(len, texts))
