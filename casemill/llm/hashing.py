@@ -50,12 +50,16 @@ def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ordered.take(ordered.searchsorted(values), mode="clip") == values
 
 
+def is_space(codes: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (codes == 32) | ((codes >= 9) & (codes <= 13))
+
+
 def hash_words(texts: Sequence[bytes]) -> Sequences:
     """The words of UTF-8 texts, parted by ASCII white space and with A to Z lowered."""
     joined = b" ".join([b"", *texts, b" " * 8]).lower()
-    codes = np.frombuffer(joined, np.uint8)
-    is_space = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    spaces = is_space(np.frombuffer(joined, np.uint8))
+    starts, ends = (np.flatnonzero(spaces[1:] != spaces[:-1]) + 1).reshape(-1, 2).T
     eight_bytes_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
 
     def piece(start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -28,11 +28,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemill.llm import hashing
 from casemill.llm.alignment import Sources
-from casemill.llm.batches import map_batches, map_groups, map_rows, map_whole_keys, rows_of
+from casemill.llm.batches import by_rows, in_slices, map_batches, map_groups, map_rows, map_whole_keys, packed, unpacked
 from casemill.llm.compact_windows import compact_windows
 from casemill.llm.expressions import bind, gaps, whole_text
 from casemill.llm.hashing import Sequences, distinct, hash_runs, hash_shingles, hash_words, is_among, mix, shingles_of
+from casemill.llm.shared_hashes import Shared, map_into_blocks, map_shared, shared_tallies
 from casemill.llm.tables import broadcast_if_small, stored, with_findings
 from casemill.scratch import discard
 
@@ -41,12 +43,19 @@ CHUNK_WORDS = 64
 _WIDENING = 32
 # Short texts are hashed this many bytes at a time: enough to share the cost of a call, and few enough for the cache.
 _HASHED_BYTES = 1 << 16
+# Whole texts are worked through in slices of this many bytes, whose arrays stay in the cache from step to step.
+_SLICE_BYTES = 1 << 19
 # A crowd of stretches is compared in blocks of about this many words. Every block meets every other.
 _BLOCK_WORDS = 1 << 16
-_WINDOWS = "id bigint, minhash bigint, centre int, since_first int, first_start int, last_start int, is_anchor boolean"
+_WINDOWS = "id long, hashes binary, places binary, intervals binary"
+# The leads tell how many words before its centre a window's first and last subsequence of the least length start.
+_INTERVAL = [("first_lead", "i4"), ("last_lead", "i4"), ("is_anchor", "?")]
+_MATCH = [("source", "i8"), ("shift", "i4"), ("first_start", "i4"), ("last_start", "i4"), ("is_anchor", "?")]
 _AGREED = "id long, source long, start int, end int, source_start int, source_end int, is_candidate boolean"
+_CHUNKS = "owner long, chunk int, words binary"
 _PASSAGE = "start_word int, end_word int, source_id long, source_start_word int, source_end_word int, similarity double"
-_VERIFIED = f"id long, passages array<struct<{_PASSAGE}>>, starts array<int>, runs array<long>, is_open array<boolean>"
+_VERIFIED = f"id long, passages array<struct<{_PASSAGE}>>, places binary, hashes binary, is_open binary"
+_COUNTED = "id long, stretch int, shingles binary, is_open binary, holders binary, is_first binary"
 # The binary columns hold NumPy arrays with an entry for each shingle, from the chunk that ``start`` lies in.
 _MARKED = "id long, leader long, start int, end int, shingles binary, marks binary"
 _PROBES = f"{_MARKED}, holders binary, is_open binary"
@@ -103,14 +112,15 @@ def find_repeated_passages(
     """
     texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text").dropna()
     windows = stored(_windows(texts, repetition))
-    shared = _first_windows(windows)
+    shared = stored(shared_tallies(windows))
     agreed = stored(_agreements(_matches(windows, shared), repetition))
     discard(windows, shared)
     candidates = agreed.where("is_candidate").drop("is_candidate")
     verified = stored(_verify(_with_texts(candidates, texts, repetition), repetition))
-    leftovers = _among_leftovers(verified, repetition)
+    shared = stored(shared_tallies(verified))
+    leftovers = _among_leftovers(verified, shared, repetition)
     found = stored(_outermost(verified.select("id", F.inline("passages")).union(leftovers)))
-    discard(verified)
+    discard(verified, shared)
     passages = _with_later_sources(found, agreed.where("NOT is_candidate"), texts, repetition)
     discard(agreed)
     return passages.withColumnsRenamed({"source_id": f"source_{id_column}", "id": id_column})
@@ -135,39 +145,28 @@ def drop_repeated_passages(
 
 
 def _windows(texts: DataFrame, repetition: Repetition) -> DataFrame:
-    """Each compact window's min-hash, with the interval in which its subsequences of the least length start.
-
-    ``since_first`` is its distance from the first window of the text with that min-hash.
-    """
+    """Each text's compact windows: their min-hashes, their centres as ``places``, and their start ``intervals``."""
     anchor = repetition.hash_functions
 
-    def windows(ids: pa.Array, tokens: Sequences, width: int, function: int) -> pa.RecordBatch:
+    def windows(tokens: Sequences, width: int, function: int) -> tuple:
         hashes, length = mix(tokens.values, function), repetition.min_words - width + 1
         text, left, centre, right = compact_windows(Sequences(hashes, tokens.bounds), length)
-        order = np.argsort(tokens.bounds[text] + centre)
-        text, left, centre, right = text[order], left[order], centre[order], right[order]
-        minhash = hashes[tokens.bounds[text] + centre].view(np.int64)
-        in_text = text << 32 | np.unique(minhash, return_inverse=True)[1]
-        return pa.record_batch(
-            {
-                "id": ids.take(text),
-                "minhash": minhash,
-                "centre": centre.astype(np.int32),
-                "since_first": (centre - centre[_firsts(in_text)]).astype(np.int32),
-                "first_start": np.maximum(left, centre - length + 1).astype(np.int32),
-                "last_start": np.minimum(centre, right - length).astype(np.int32),
-                "is_anchor": np.full(len(text), function == anchor),
-            }
-        )
+        leads = np.minimum(centre - left, length - 1), np.maximum(centre + length - right, 0)
+        return text, hashes[tokens.bounds[text] + centre], centre, *leads, np.full(len(text), function == anchor)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            words = hash_words(batch["text"].to_pylist())
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
+            words, parts = hash_words(batch["text"].to_pylist()), []
             for width, functions in ((repetition.shingle_words, range(anchor)), (repetition.anchor_words, [anchor])):
                 tokens = shingles_of(words, width)
-                yield from (windows(batch["id"], tokens, width, function) for function in functions)
+                parts += [windows(tokens, width, function) for function in functions]
+            text, minhash, centre, *interval = map(np.concatenate, zip(*parts))
+            order, sizes = text.argsort(kind="stable"), np.bincount(text, minlength=len(batch))
+            columns = minhash, centre.astype(np.int32), np.rec.fromarrays(interval, _INTERVAL)
+            made = [batch["id"], *(packed(values.take(order), sizes) for values in columns)]
+            yield pa.record_batch(made, names=["id", "hashes", "places", "intervals"]).filter(sizes > 0)
 
-    return map_batches(texts.withColumn("text", F.col("text").cast("binary")), run, _WINDOWS)
+    return map_into_blocks(texts.withColumn("text", F.col("text").cast("binary")), run, _WINDOWS)
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
@@ -176,21 +175,18 @@ def _firsts(values: np.ndarray) -> np.ndarray:
     return places[numbers]
 
 
-def _first_windows(windows: DataFrame) -> DataFrame:
-    """:func:`_shared` for windows that know the first of their text, which lets Spark aggregate without sorting."""
-    centre = F.min_by(F.col("centre") - F.col("since_first"), "id")
-    return _shared(windows, F.struct(F.min("id").alias("id"), centre.alias("centre")))
-
+def _matches(windows: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each text's windows whose hash is shared: with its first document as source, and the shift to its place there."""
 
-def _shared(windows: DataFrame, first: Column) -> DataFrame:
-    """The stored hashes that several documents have, each with the id and centre of its ``first`` window."""
-    seen = windows.groupBy("minhash").agg(first.alias("first"), F.max("id").alias("last"))
-    return stored(seen.where("first.id != last").drop("last"))
+    def run(table: pa.Table, shared: Shared) -> pa.Table:
+        centres = unpacked(table["places"], np.int32)[0][shared.at]
+        own = unpacked(table["intervals"], _INTERVAL)[0].take(shared.at)
+        starts = centres - own["first_lead"], centres - own["last_lead"]
+        matches = np.rec.fromarrays([shared.first, shared.place - centres, *starts, own["is_anchor"]], _MATCH)
+        sizes = np.bincount(shared.row, minlength=len(table))
+        return pa.table({"id": table["id"], "matches": packed(matches, sizes)}).filter(sizes > 0)
 
-
-def _matches(windows: DataFrame, shared: DataFrame) -> DataFrame:
-    """The windows whose hash is ``shared``: with its first document as ``source``, and the ``shift`` to its place."""
-    return windows.join(shared, "minhash").selectExpr("*", "first.id AS source", "first.centre - centre AS shift")
+    return map_shared(windows, tallies, run, "id long, matches binary")
 
 
 def _agreements(matches: DataFrame, repetition: Repetition) -> DataFrame:
@@ -199,17 +195,18 @@ def _agreements(matches: DataFrame, repetition: Repetition) -> DataFrame:
     Where a source has an anchor again, the copies may stem from there, so that stretch is a candidate with itself as
     source.
     """
-    names = ["id", "source", "shift", "first_start", "last_start", "is_anchor"]
 
     def run(table: pa.Table) -> Iterator[tuple]:
-        ids, sources, shifts, firsts, lasts, is_anchor = (table[name].to_numpy() for name in names)
+        own, sizes = unpacked(table["matches"], _MATCH)
+        ids = table["id"].to_numpy().repeat(sizes)
+        sources, shifts, firsts, lasts, is_anchor = (own[name] for name, _ in _MATCH)
         votes, is_foreign = np.where(is_anchor, repetition.min_agreeing, 1), ids != sources
         voters = np.stack([ids, sources, shifts * is_foreign, firsts, lasts, votes])
         yield from ((*row, True) for row in _overlaps(voters[:, is_foreign | is_anchor & (shifts != 0)], repetition))
         voters[1], voters[2] = ids, 0
         yield from ((*row, False) for row in _overlaps(voters, repetition))
 
-    return map_whole_keys(matches.select(*names), "id", run, _AGREED)
+    return map_whole_keys(matches, "id", run, _AGREED)
 
 
 def _overlaps(voters: np.ndarray, repetition: Repetition) -> list[list[int]]:
@@ -234,16 +231,36 @@ def _overlaps(voters: np.ndarray, repetition: Repetition) -> list[list[int]]:
     return np.column_stack(stretches)[np.maximum.reduceat(agreeing, heads) >= repetition.min_agreeing].tolist()
 
 
+def _chunks(texts: DataFrame) -> DataFrame:
+    """The ``words`` of each ``owner`` in numbered chunks of ``CHUNK_WORDS``, each with the white space after it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
+            codes, sizes = unpacked(batch["text"], np.uint8)
+            in_word, ends = np.append(~hashing.is_space(codes), False), sizes.cumsum()
+            is_start = in_word & ~np.roll(in_word, 1)
+            is_start[ends] = in_word[ends]
+            starts = np.flatnonzero(is_start)
+            firsts = starts.searchsorted(np.append(0, ends))
+            counts = -(-np.diff(firsts) // CHUNK_WORDS)
+            rows, numbers = np.arange(len(batch)).repeat(counts), hashing.places(counts)
+            heads = starts[firsts[rows] + numbers * CHUNK_WORDS]
+            tails = np.minimum(np.append(heads, len(codes))[1:], ends[rows])
+            words = pa.array([codes[head:tail].tobytes() for head, tail in zip(heads, tails)], pa.binary())
+            yield pa.record_batch({"owner": batch["id"].take(rows), "chunk": numbers.astype(np.int32), "words": words})
+
+    chunks = map_batches(texts.withColumn("text", F.col("text").cast("binary")), run, _CHUNKS)
+    return chunks.withColumn("words", F.col("words").cast("string"))
+
+
 def _with_texts(candidates: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
     """Each candidate with the chunks that cover its two stretches: per side, their text and first word.
 
     Texts travel in chunks, so a long document is not copied for each of its passages. The source gets a margin, because
     a token that a passage has twice can put the alignment off by the distance between the two.
     """
-    pieces = F.regexp_extract_all("text", F.lit(rf"(?:\S++\s*+){{1,{CHUNK_WORDS}}}"), 0)
     owners = stored(candidates.select(F.explode(F.array("id", "source")).alias("id")).distinct())
-    wanted = texts.join(broadcast_if_small(owners), "id", "left_semi")
-    chunks = wanted.select(F.col("id").alias("owner"), F.posexplode(pieces).alias("chunk", "words"))
+    chunks = _chunks(texts.join(broadcast_if_small(owners), "id", "left_semi"))
 
     def chunk_of(position: Column) -> Column:
         return F.floor(F.greatest(position, F.lit(0)) / CHUNK_WORDS).cast("int")
@@ -292,7 +309,7 @@ def _passages_of(candidate: tuple, repetition: Repetition) -> list[tuple]:
 
 
 def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
-    """Each candidate's ``passages``, and the hashes and ``starts`` of its shortest ``runs`` that the source lacks.
+    """Each candidate's ``passages``, and the ``hashes`` and ``places`` of its shortest runs that the source lacks.
 
     Such a run ``is_open`` unless it lies within one of the passages. Further rows offer the runs of a source that open
     runs may equal: all those of a candidate that is its own source, and otherwise those that the alignment passed over.
@@ -300,7 +317,7 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
     width, length = repetition.shingle_words, repetition.min_shingles
 
     def offer(source: int, offset: int, runs: np.ndarray, chosen: np.ndarray) -> tuple:
-        return source, [], (chosen + offset).astype(np.int32), runs[chosen].view(np.int64), np.zeros(len(chosen), bool)
+        return source, [], (chosen + offset).astype(np.int32).tobytes(), runs[chosen].tobytes(), bytes(len(chosen))
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for candidate in _hashed(rows, width):
@@ -316,18 +333,22 @@ def _verify(candidates: DataFrame, repetition: Repetition) -> DataFrame:
             source_runs = hash_runs(other, length)
             in_source = is_among(runs, source_runs)
             left = is_open | ~in_source
-            yield document, passages, starts[left], runs[left].view(np.int64), is_open[left]
+            yield document, passages, *(values[left].tobytes() for values in (starts, runs, is_open))
             if len(passed_over := runs[is_open & in_source]):
                 yield offer(source, source_offset, source_runs, np.flatnonzero(is_among(source_runs, passed_over)))
 
-    return map_rows(candidates, run, _VERIFIED)
+    return map_into_blocks(candidates, by_rows(run, _VERIFIED), _VERIFIED)
 
 
-def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
+def _among_leftovers(verified: DataFrame, tallies: DataFrame, repetition: Repetition) -> DataFrame:
     """The exact passages that consecutive open runs form with the first leftover runs equal to them."""
-    runs = verified.selectExpr("id", "inline(arrays_zip(runs, starts, is_open)) AS (minhash, centre, is_open)")
-    matched = _matches(runs.where("is_open"), _shared(runs, F.min(F.struct("id", "centre"))))
-    matches = matched.where("id != source").select("id", "source", "shift", "centre")
+
+    def run(table: pa.Table, shared: Shared) -> pa.Table:
+        ids, centres = table["id"].to_numpy()[shared.row], unpacked(table["places"], np.int32)[0][shared.at]
+        matched = pa.table({"id": ids, "source": shared.first, "shift": shared.place - centres, "centre": centres})
+        return matched.filter(unpacked(table["is_open"], bool)[0][shared.at] & (ids != shared.first))
+
+    matches = map_shared(verified.drop("passages"), tallies, run, "id long, source long, shift int, centre int")
     in_order = Window.partitionBy("id", "source", "shift").orderBy("centre")
     chained = matches.withColumn("chain", F.col("centre") - F.dense_rank().over(in_order))
     start, end = F.min("centre").alias("start"), (F.max("centre") + repetition.min_words).alias("end")
@@ -337,9 +358,8 @@ def _among_leftovers(verified: DataFrame, repetition: Repetition) -> DataFrame:
 
 def _with_later_sources(found: DataFrame, recurring: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
     """``found`` and the passages that the ``recurring`` stretches share among themselves where it leaves them open."""
-    stretches = _shingled(recurring, found, texts, repetition)
-    holders = _holders(stretches)
-    probes = stored(_probes(stretches, holders, repetition))
+    stretches = _counted(_shingled(recurring, found, texts, repetition))
+    holders, probes = stored(_holders(stretches)), stored(_probes(stretches, repetition))
     discard(stretches)
     for turn in count():
         if probes.isEmpty():
@@ -358,7 +378,12 @@ def _whole_chunks(start: int | np.ndarray, end: int | np.ndarray) -> tuple:
 
 
 def _from_shingles(
-    requests: DataFrame, texts: DataFrame, function: Callable[..., tuple], schema: str, repetition: Repetition
+    requests: DataFrame,
+    texts: DataFrame,
+    function: Callable[..., tuple],
+    schema: str,
+    repetition: Repetition,
+    mapper: Callable[..., DataFrame] = map_batches,
 ) -> DataFrame:
     """What ``function`` makes of the shingles of a document and the fields of each stored request for its ``id``."""
     wanted = texts.join(broadcast_if_small(requests.select("id")), "id", "left_semi")
@@ -372,7 +397,8 @@ def _from_shingles(
             else:
                 shingles = text
 
-    return map_rows(both.repartition("id").sortWithinPartitions("id", F.asc_nulls_last("text")), run, schema)
+    ordered = both.repartition("id").sortWithinPartitions("id", F.asc_nulls_last("text"))
+    return mapper(ordered, by_rows(run, schema), schema)
 
 
 def _with_spans(stretches: DataFrame, found: DataFrame) -> DataFrame:
@@ -391,7 +417,7 @@ def _unexplained(size: int, offset: int, spans: Sequence | None, repetition: Rep
 
 
 def _shingled(recurring: DataFrame, found: DataFrame, texts: DataFrame, repetition: Repetition) -> DataFrame:
-    """The stored stretches with a margin: first word, ``shingles`` and which are open. Exact copies add nothing."""
+    """The stored stretches with a margin: first word, shingle ``hashes`` and which are open. Exact copies add none."""
 
     def cut(shingles: np.ndarray, document: int, start: int, end: int, spans: list | None) -> tuple:
         own = shingles[start : end - repetition.shingle_words + 1]
@@ -402,37 +428,65 @@ def _shingled(recurring: DataFrame, found: DataFrame, texts: DataFrame, repetiti
     start = F.floor(F.greatest(F.col("start") - repetition.margin, F.lit(0)) / CHUNK_WORDS) * CHUNK_WORDS
     end = F.ceil((F.max("end") + repetition.margin) / CHUNK_WORDS) * CHUNK_WORDS
     longest = stored(_with_spans(novel.groupBy("id", start.alias("start")).agg(end.alias("end")), found))
-    schema = "id long, stretch int, shingles binary, is_open binary"
-    stretches = stored(_from_shingles(longest, texts, cut, schema, repetition))
+    schema = "id long, stretch int, hashes binary, is_open binary"
+    stretches = stored(_from_shingles(longest, texts, cut, schema, repetition, map_into_blocks))
     discard(longest)
     return stretches
 
 
+def _counted(stretches: DataFrame) -> DataFrame:
+    """The stretches that share a shingle with another document, stored in place of ``stretches``.
+
+    Each shared shingle has the number of its ``holders``, and tells whether the document ``is_first`` among them.
+    """
+
+    def run(table: pa.Table, shared: Shared) -> pa.Table:
+        is_open, sizes = unpacked(table["is_open"], bool)
+        holders, is_first = np.zeros(len(is_open), np.int64), np.zeros_like(is_open)
+        holders[shared.at], is_first[shared.at] = shared.holders, shared.first == table["id"].to_numpy()[shared.row]
+        columns = [*table.columns, packed(holders, sizes), packed(is_first, sizes)]
+        counted = pa.table(columns, names=["id", "stretch", "shingles", "is_open", "holders", "is_first"])
+        return counted.take(distinct(shared.row))
+
+    tallies = stored(shared_tallies(stretches))
+    counted = stored(map_shared(stretches, tallies, run, _COUNTED))
+    discard(stretches, tallies)
+    return counted
+
+
 def _holders(stretches: DataFrame) -> DataFrame:
-    """The stored shingles that several documents have: the first ``place`` in a stretch, and how many ``holders``.
+    """The shingles that several documents have, with their first ``place`` in each stretch that holds them.
 
     The first holder is tried in ``turn`` 0, and about ``_WIDENING ** n`` holders have been tried after turn n.
     """
 
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for document, offset, shingles in rows:
-            values, places = np.unique(np.frombuffer(shingles, np.int64), return_index=True)
-            yield document, offset, values, (places + offset).astype(np.int32)
-
-    listed = map_rows(stretches.drop("is_open"), run, "id long, stretch int, shingles array<long>, places array<int>")
-    held = listed.selectExpr("id", "stretch", "inline(arrays_zip(shingles, places)) AS (shingle, place)")
-    seen = held.groupBy("shingle").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("holders")
-    )
-    shared = stored(seen.where("first != last").drop("last"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            holders, sizes = unpacked(batch["holders"], np.int64)
+            at = np.flatnonzero(holders)
+            rows, shingles = np.arange(len(sizes)).repeat(sizes)[at], unpacked(batch["shingles"], np.int64)[0][at]
+            _, once = np.unique(rows << 32 | np.unique(shingles, return_inverse=True)[1], return_index=True)
+            at, rows = at[once], rows[once]
+            origins = batch["stretch"].to_numpy() - sizes.cumsum() + sizes
+            yield pa.record_batch(
+                {
+                    "id": batch["id"].take(rows),
+                    "stretch": batch["stretch"].take(rows),
+                    "shingle": shingles[once],
+                    "place": (at + origins[rows]).astype(np.int32),
+                    "holders": holders[at],
+                    "is_first": unpacked(batch["is_first"], bool)[0][at],
+                }
+            )
+
+    schema = "id long, stretch int, shingle long, place int, holders long, is_first boolean"
+    held = map_batches(stretches.drop("is_open"), run, schema)
     rank = F.greatest(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / (1 << 32) * F.col("holders"), F.lit(2))
-    turn = F.when(F.col("id") == F.col("first"), 0).otherwise(F.ceil(F.log(float(_WIDENING), rank)))
-    holders = stored(held.join(shared, "shingle").withColumn("turn", turn).drop("first"))
-    discard(shared)
-    return holders
+    turn = F.when(F.col("is_first"), 0).otherwise(F.ceil(F.log(float(_WIDENING), rank)))
+    return held.withColumn("turn", turn).drop("holders", "is_first")
 
 
-def _probes(stretches: DataFrame, holders: DataFrame, repetition: Repetition) -> DataFrame:
+def _probes(stretches: DataFrame, repetition: Repetition) -> DataFrame:
     """The words in which a passage could hold an unexplained shingle, with ``marks`` on those that lead to its source.
 
     All that a passage shares with its source is at least as common as the rarest shingle it shares. A shingle is
@@ -440,12 +494,12 @@ def _probes(stretches: DataFrame, holders: DataFrame, repetition: Repetition) ->
     """
     tail = repetition.shingle_words - 1
 
-    def within(document: int, offset: int, shingles: bytes, is_open: bytes, known: np.ndarray) -> Iterator[tuple]:
-        shingles = np.frombuffer(shingles, np.int64)
-        firsts, counts = _firsts(shingles), np.zeros_like(shingles)
-        counts[known[0] - offset] = known[1]
-        counts = counts[firsts]
-        is_open, levels = np.frombuffer(is_open, bool) & (counts > 0), np.frexp(counts)[1]
+    def within(document: int, offset: int, *columns: bytes) -> Iterator[tuple]:
+        shingles, is_open, holders, is_first = map(np.frombuffer, columns, (np.int64, bool, np.int64, bool))
+        counts = holders * ~is_first
+        if not (is_open := is_open & (counts > 0)).any():
+            return
+        firsts, levels = _firsts(shingles), np.frexp(counts)[1]
         for level in distinct(levels[(counts > 0) & (levels <= levels[is_open].max(initial=0))]):
             is_common = levels >= level
             for low, high in _room_for_passages(is_common, firsts, repetition):
@@ -458,18 +512,7 @@ def _probes(stretches: DataFrame, holders: DataFrame, repetition: Repetition) ->
                     wanted[asked - first], is_left[left - first] = counts[asked], True
                     yield _probe(document, offset + low, offset + high + tail, own, wanted, is_left)
 
-    def run(table: pa.Table) -> Iterator[tuple]:
-        known = np.stack([table["place"].to_numpy(), table["holders"].to_numpy()])
-        order = np.lexsort((known[1] > 0, table["stretch"].to_numpy(), table["id"].to_numpy()))
-        heads = np.flatnonzero(known[1, order] == 0)
-        texts = table.select(["id", "stretch", "shingles", "is_open"]).take(order[heads])
-        for stretch, rows in zip(rows_of(texts), np.split(order, heads[1:])):
-            if len(rows) > 1:
-                yield from within(*stretch, known[:, rows[1:]])
-
-    seen_before = holders.where("turn > 0").select("id", "stretch", "place", "holders")
-    headed = stretches.withColumns({"place": F.lit(0), "holders": F.lit(0)})
-    return map_whole_keys(headed.unionByName(seen_before, allowMissingColumns=True), "id", run, _PROBES)
+    return map_rows(stretches, lambda rows: (probe for row in rows for probe in within(*row)), _PROBES)
 
 
 def _probe(document: int, start: int, end: int, own: np.ndarray, holders: np.ndarray, is_open: np.ndarray) -> tuple:
@@ -510,12 +553,12 @@ def _offers(probes: DataFrame, holders: DataFrame, repetition: Repetition) -> Da
     reach = [F.expr("max(at - start) AS before"), F.expr("max(end - at) AS after")]
     together = asked.groupBy("leader", "shingle").agg(F.max("id").alias("last"), *reach)
     met = together.join(holders.hint("merge"), "shingle").where("id < last")
-    packed = met.groupBy("id", "leader", "stretch", F.expr("place DIV 64 AS block")).agg(
+    in_bits = met.groupBy("id", "leader", "stretch", F.expr("place DIV 64 AS block")).agg(
         F.expr("min(place - before) AS start"),
         F.expr("max(place + after) AS end"),
         F.expr("bit_or(shiftleft(1L, place % 64)) AS bits"),
     )
-    offers = packed.groupBy("id", "leader", "stretch").agg(
+    offers = in_bits.groupBy("id", "leader", "stretch").agg(
         (F.min("start") - repetition.margin).alias("start"),
         (F.max("end") + repetition.margin).alias("end"),
         F.flatten(F.collect_list(F.array("block", "bits"))).alias("places"),
@@ -590,6 +633,10 @@ def _room_for_passages(is_shared: np.ndarray, firsts: np.ndarray, repetition: Re
     """
     at, spare = np.arange(len(firsts)), 100 - repetition.percent
     is_lacking = ~is_shared & (at == firsts)
+    # A span holds no more lacking shingles than the shared ones make up for, and with those it may still be too short.
+    missing = repetition.min_shingles - len(firsts) + np.count_nonzero(is_lacking)
+    if repetition.percent * missing > spare * np.count_nonzero(is_shared):
+        return []
     lacking = np.cumsum(is_lacking)
     in_gap = lacking - np.maximum.accumulate(lacking * is_shared)
     costs = 1 + ((in_gap > 1) & (in_gap <= repetition.shingle_words))

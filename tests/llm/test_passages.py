@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -174,3 +175,29 @@ def test_a_crowd_just_under_the_threshold_finds_its_one_source_without_a_table_o
     found = find_repeated_passages(table(DOCS, numbered(texts)))
     assert_rows(found, [(number, 0, 51, 250, 0, 49, 41 / 51) for number in range(251, 301)])
     assert max(sizes) <= sum(map(len, texts))
+
+
+def test_text_that_does_not_recur_is_stored_in_a_row_for_each_document_not_for_each_window(table, monkeypatch):
+    passage, store, sizes = prose("twice", 50), passages.stored, []
+    texts = [*(prose(number, 2_000) for number in range(100)), passage, passage]
+
+    def counted(df):
+        kept = store(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(passages, "stored", counted)
+    assert_rows(find_repeated_passages(table(DOCS, numbered(texts))), [(102, 0, 50, 101, 0, 50, 1.0)])
+    assert max(sizes) <= len(texts)
+
+
+def test_chunks_are_cut_at_ascii_white_space_and_never_reach_into_the_next_text(table):
+    generator, spaces = random.Random(3), [" ", "\t", "\r\n", " \x0b\x0c", "\u00a0", "\x1f"]
+    texts = ["", " \n", "ends", "begins", "", " é "]
+    texts += ["".join(word + generator.choice(spaces) for word in prose(size, size)) for size in (90, 200, 700)]
+    texts += [" ".join(prose(size, size)) for size in (63, 64, 65, 128)] + [""]
+    pattern = re.compile(rf"(?:\S+(?:\s+|$)){{1,{passages.CHUNK_WORDS}}}", re.ASCII)
+    expected = [(owner, *chunk) for owner, text in enumerate(texts) for chunk in enumerate(pattern.findall(text))]
+    rows = table("id long, text string", enumerate(texts))
+    assert_rows(passages._chunks(rows.coalesce(1)), expected)
+    assert_rows(passages._chunks(rows.where("id < 2")), [])
